@@ -1,0 +1,108 @@
+"""Order-dependent rules on streams, as batch analyses over the rows that are still undecided.
+
+Keyed state would send all of a hot key's rows through one Python task, and costs a Python call per
+key and batch. These jobs instead run the same skew-safe DataFrame code as their batch versions on
+each micro-batch, together with the few rows that the previous batch could not decide.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from shopsignals.functions.times import Duration, instant, micros
+from shopsignals.sinks.tables import empty_table
+from shopsignals.streaming.clock import require_arrival_order
+from shopsignals.streaming.output import StreamOutput
+from shopsignals.workspace import cached
+
+
+class Carry:
+    """The rows that one micro-batch leaves for the next, kept with the job's checkpoint.
+
+    Batches write to two slots in turn. Spark only ever repeats the latest batch, whose input slot is
+    still intact, and nothing older takes up room.
+    """
+
+    def __init__(self, output: StreamOutput, job: str, schema: str) -> None:
+        self._folder, self._schema = f"{output.checkpoint(job)}/carry", schema
+
+    def read(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        if batch_id == 0:
+            return empty_table(spark, self._schema)
+        return spark.read.schema(self._schema).parquet(f"{self._folder}/{(batch_id - 1) % 2}")
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        rows.write.parquet(f"{self._folder}/{batch_id % 2}", mode="overwrite")
+
+
+@dataclass(frozen=True)
+class Step:
+    """One micro-batch of ``in_event_time``. No event before ``watermark`` can still arrive."""
+
+    batch_id: int
+    watermark: Column
+    resources: ExitStack
+
+    def cache(self, rows: DataFrame) -> DataFrame:
+        """Keep ``rows`` cached until the batch is done."""
+        return self.resources.enter_context(cached(rows))
+
+
+def in_event_time(
+    streams: Sequence[DataFrame],
+    output: StreamOutput,
+    job: str,
+    delay: Duration,
+    decide: Callable[..., Sequence[DataFrame]],
+) -> list[StreamingQuery]:
+    """Hold events back until the watermark has passed them, then let ``decide`` judge them.
+
+    The watermark trails the latest event of the slowest stream by ``delay``. ``decide(step, *events)``
+    gets each stream's released events, writes what is final, and returns per stream the events it needs
+    to see again. Events that arrive behind the watermark go to the table ``JOB_late``.
+    """
+    require_arrival_order(*streams)
+    if micros(delay) < 0:
+        raise ValueError(f"the allowed delay cannot be negative, got {delay!r}")
+    merged = _merge(streams)
+    carry = Carry(output, job, merged.schema.toDDL())
+    time, stream, is_new = F.col("event_ts"), F.col("stream"), F.col("is_new")
+
+    def latest_per_stream(counted: Column) -> Column:
+        return F.array(*(F.max(F.when(counted & (stream == n), F.unix_micros(time))) for n in range(len(streams))))
+
+    def trailing(latest: list[int | None]) -> int | None:
+        return None if None in latest else min(latest) - micros(delay)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        held = carry.read(batch.sparkSession, batch_id)
+        rows = held.withColumn("is_new", F.lit(False)).unionByName(batch.withColumn("is_new", F.lit(True)))
+        # Each stream's latest event is always among the held ones, so they also record the clock.
+        held_latest, latest, earliest_new = rows.agg(
+            latest_per_stream(~is_new), latest_per_stream(F.lit(True)), F.min(F.when(is_new, F.unix_micros(time)))
+        ).first()
+        previous, watermark = trailing(held_latest), instant(trailing(latest))
+        if None not in (previous, earliest_new) and earliest_new < previous:
+            is_late = (is_new & (time < instant(previous))).eqNullSafe(True)
+            output.append(rows.where(is_late).drop("is_new"), f"{job}_late", batch_id)
+            rows = rows.where(~is_late)
+
+        is_released = time.isNull() | (time < watermark).eqNullSafe(True)
+        released = (rows.where(is_released & (stream == n)).select(events.columns) for n, events in enumerate(streams))
+        with ExitStack() as resources:
+            undecided = _merge(decide(Step(batch_id, watermark, resources), *released))
+            carry.write(rows.where(~is_released).drop("is_new").unionByName(undecided, allowMissingColumns=True), batch_id)
+
+    return output.for_each_batch(merged, job, handle)
+
+
+def _merge(frames: Sequence[DataFrame]) -> DataFrame:
+    tagged = (frame.withColumn("stream", F.lit(number)) for number, frame in enumerate(frames))
+    return reduce(lambda merged, frame: merged.unionByName(frame, allowMissingColumns=True), tagged)
