@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from shopsignals.operators.joins import lookup_join
 from shopsignals.workspace import materialize
 
-_ITERATIONS_PER_PLAN = 10
+_ITERATIONS_PER_PLAN = 5
+_COMMON = -1
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -56,31 +57,34 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, iterations: in
     """``node`` and ``score`` after a fixed number of PageRank iterations over edges with a ``weight``.
 
     A node's score is its own part plus a part that all nodes have in common, which comes from random
-    jumps and from nodes without links. The common part is kept on one extra node, null. That makes
-    an iteration a single join and sum, with no total to compute in between.
+    jumps and from nodes without links. The common part is kept on one extra node. That makes an
+    iteration a single join and sum over integers, with no total to compute in between.
     """
-    nodes, edges = materialize(nodes, "rank-nodes"), materialize(edges, "rank-edges")
-    size = max(nodes.count(), 1)
-    common = F.lit(None).cast(nodes.schema["node"].dataType)
-
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    share = (F.col("weight") / F.col("outgoing")).alias("share")
-    followed = lookup_join(edges, outgoing, ["source"]).select("source", "target", share)
-    dead_ends = nodes.toDF("source").join(outgoing, "source", "left_anti").select("source", common, F.lit(1 / size))
-    own = materialize(followed.union(dead_ends), "rank-links")
-    start = nodes.sparkSession.range(1).select(common.alias("node"), F.lit(1 / size).alias("part"))
-    inflow = own.select("target", "share").union(start.select("node", F.lit(0.0)))
-    from_common = inflow.groupBy(common.alias("source"), "target").agg(F.sum("share").alias("share"))
-    links = own.unionByName(materialize(from_common, "rank-inflow"))
-
-    parts = start
-    jump = F.when(F.col("target").isNull(), (1 - damping) / size).otherwise(0.0)
+    ids = materialize(nodes.withColumn("id", F.monotonically_increasing_id()), "rank-nodes")
+    size = max(ids.count(), 1)
+    parts = ids.sparkSession.range(_COMMON, _COMMON + 1, 1, 1).withColumn("part", F.lit(1 / size))
+
+    own = materialize(_link_shares(ids, edges, size), "rank-links")
+    # The common part leaves every node, so it reaches a target by the sum of all shares that lead there.
+    inflow = own.select("target", "share").union(parts.select("id", F.lit(0.0)))
+    from_common = inflow.groupBy(F.lit(_COMMON).alias("id"), "target").agg(F.sum("share").alias("share"))
+    links = materialize(own.unionByName(from_common), "rank-links")
+
+    jump = F.when(F.col("target") == _COMMON, (1 - damping) / size).otherwise(0.0)
     for iteration in range(1, iterations + 1):
-        flows = links.join(parts, F.col("source").eqNullSafe(F.col("node")))
-        parts = flows.groupBy("target").agg(jump + damping * F.sum(F.col("share") * F.col("part"))).toDF("node", "part")
+        received = F.sum(F.col("share") * F.col("part"))
+        parts = links.join(parts, "id").groupBy("target").agg(jump + damping * received).toDF("id", "part")
         if iteration % _ITERATIONS_PER_PLAN == 0 or iteration == iterations:
             parts = materialize(parts, "rank-parts")
 
-    (common_part,) = parts.where(F.col("node").isNull()).select("part").first()
-    score = F.coalesce("part", F.lit(0.0)) + common_part
-    return nodes.join(parts, "node", "left").select("node", score.alias("score"))
+    common_part = parts.where(F.col("id") == _COMMON).select("part").scalar()
+    return ids.join(parts, "id", "left").select("node", (F.coalesce("part", F.lit(0.0)) + common_part).alias("score"))
+
+
+def _link_shares(ids: DataFrame, edges: DataFrame, size: int) -> DataFrame:
+    """The ``share`` of each ``id``'s score that goes to a ``target``; a dead end gives every node an equal one."""
+    edges = materialize(edges, "rank-edges")
+    sources = ids.toDF("source", "id").join(edges.groupBy("source").agg(F.sum("weight").alias("total")), "source", "left")
+    followed = lookup_join(edges, sources, ["source"]).join(ids.toDF("target", "target_id"), "target")
+    shares = followed.select("id", F.col("target_id").alias("target"), (F.col("weight") / F.col("total")).alias("share"))
+    return shares.union(sources.where(F.col("total").isNull()).select("id", F.lit(_COMMON), F.lit(1 / size)))

@@ -8,11 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopsignals.functions.times import utc_text
-from shopsignals.operators.joins import lookup_join
 from shopsignals.operators.windows import SlidingWindow, count_steps, expand_steps
 
-# Up to this overlap, expanding every step costs less than finding out which ones can rank.
-_PRUNE_ABOVE_OVERLAP = 16
+# Up to this overlap, expanding a step costs less than proving that it cannot rank.
+_FEW_WINDOWS = 16
 _PRELIMINARY_HEATS = 256
 _REPORT_RULE = "=" * 24
 
@@ -36,26 +35,31 @@ def top_n(rows: DataFrame, group: Sequence[str], score: str, name: str, n: int)
 
 
 def sliding_top_n(spans: DataFrame, key: str, window: SlidingWindow, n: int) -> DataFrame:
-    """``window_end``, ``rank``, ``key`` and ``cnt`` of the ``n`` keys that count most in each window."""
+    """``window_end``, ``rank``, ``key`` and ``cnt`` of the ``n`` keys that count most in each window.
+
+    Steps that provably rank nowhere are dropped before they are multiplied by their windows. Of
+    those over exactly the same windows only the best ``n`` can rank, so what is expanded depends on
+    the time span and not on the number of keys.
+    """
     steps = count_steps(spans, [key], window)
-    if window.overlap > _PRUNE_ABOVE_OVERLAP:
-        steps = _contenders(steps, key, window, n)
+    if window.overlap <= _FEW_WINDOWS:
+        steps = top_n(steps, ["first", "last"], "cnt", key, n)
+    else:
+        # Some runners-up stay, because a key can set a bar only if none of its steps is missing.
+        steps = _above_bar(top_n(steps, ["first", "last"], "cnt", key, 3 * n), key, window, n)
     counts = expand_steps(steps, [key, "cnt"], window)
     return top_n(counts, ["window_end"], "cnt", key, n).select("window_end", "rank", key, "cnt")
 
 
-def _contenders(steps: DataFrame, key: str, window: SlidingWindow, n: int) -> DataFrame:
-    """Drop the steps that provably rank nowhere, before they are multiplied by their windows.
-
-    If ``n`` keys stay at or above some count in every window of a block, no lower count ranks there.
-    """
+def _above_bar(steps: DataFrame, key: str, window: SlidingWindow, n: int) -> DataFrame:
+    """If ``n`` keys stay at or above some count in every window of a block, no lower count ranks there."""
     lows = (
         steps.groupBy(key, "block")
         .agg(F.min("cnt").alias("bar"), F.sum(F.col("last") - F.col("first") + 1).alias("windows"))
         .where(F.col("windows") == window.overlap)
     )
     bars = top_n(lows, ["block"], "bar", key, n).where(F.col("rank") == n).select("block", "bar")
-    return lookup_join(steps, bars, ["block"]).where(F.col("cnt") >= F.coalesce("bar", F.lit(0)))
+    return steps.join(bars, "block", "left").where(F.col("cnt") >= F.coalesce("bar", F.lit(0)))
 
 
 def ranking_reports(rankings: DataFrame, key: str, noun: str, group: Sequence[str] = ("window_end",)) -> DataFrame:

@@ -117,11 +117,9 @@ class Timeline:
         derived from these, so measure a cheap ancestor rather than the output of a shuffle.
         """
         uncut = cls(tuple(keys), tuple(order))
-        spark, total = rows.sparkSession, rows.count()
-        slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        if not keys:
-            slice_rows = min(slice_rows, total // spark.sparkContext.defaultParallelism)
-        slice_rows = max(slice_rows, math.ceil(total / MAX_SLICES), 1)
+        total = rows.count()
+        configured = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+        slice_rows = max(configured, math.ceil(total / MAX_SLICES), 1)
         if total <= slice_rows:
             return uncut
         stride = min(SAMPLES_PER_SLICE, slice_rows)

@@ -114,6 +114,8 @@ def count_steps(
         .select(*keys, "block", F.inline(F.array(rise, fall)))
         .where(F.col("first") < stop)
     )
+    # A fixed count, or adaptive execution would merge these partitions by their size before expansion.
+    edges = edges.repartition(int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys, "block")
     in_block = Window.partitionBy(*keys, "block").orderBy("first")
     so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     steps = edges.select(

@@ -24,6 +24,8 @@ RECOMMENDATIONS = 10
 CROWD_WEIGHT = 3.0
 
 _WHOLE_SHOP = "all"
+# Outscores everything, so that one aggregation both merges candidates and marks the seen ones.
+_SEEN = float("inf")
 _PLACES_PER_ARRAY = 1_024
 
 
@@ -58,11 +60,14 @@ def recommend(history: DataFrame, n: int = RECOMMENDATIONS) -> DataFrame:
     looks = tastes.withColumn("from", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_ARRAY)))).withColumn(
         "place", F.explode(F.sequence("from", F.least(depth, F.col("from") + _PLACES_PER_ARRAY - 1)))
     )
+    score = F.col("count") * F.col("by_taste") + CROWD_WEIGHT * F.col("by_crowd")
     candidates = (
         looks.join(materialize(placed, "shelves"), ["shelf", "place"])
+        .select("user_id", "item_id", score.alias("score"))
+        .union(seen.select("user_id", "item_id", F.lit(_SEEN)))
         .groupBy("user_id", "item_id")
-        .agg(F.max(F.col("count") * F.col("by_taste") + CROWD_WEIGHT * F.col("by_crowd")).alias("score"))
-        .join(seen, ["user_id", "item_id"], "left_anti")
+        .agg(F.max("score").alias("score"))
+        .where(F.col("score") < _SEEN)
     )
     return top_n(candidates, ["user_id"], "score", "item_id", n).select("user_id", "rank", "item_id")
 

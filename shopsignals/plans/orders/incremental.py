@@ -39,7 +39,7 @@ class OrderBook:
         """Upsert the orders that a load of events names, and the stored open orders that it makes overdue."""
         with cached(creates_and_pays(load)) as events:
             is_overdue = F.col("create_ts") <= minus(instant(self._advance_clock(events)), self._within)
-            stored = self.orders.read_partitions(self.orders.partitions_of(events))
+            stored = self.orders.read_for_update(self.orders.partitions_of(events))
             named = stored.join(events.select("order_id").distinct(), "order_id", "left_semi")
             expired = self.orders.read().where((F.col("status") == "open") & is_overdue)
             facts = earliest_facts(named.unionByName(expired).drop("status").unionByName(order_facts(events)))

@@ -17,7 +17,7 @@ class HourlyTraffic:
 
     ``hourly_visitors`` lists each hour's users once. ``hourly_view_ledger`` records which ranges of
     ``seq`` each hour has counted, and their views. A merge adds only what is missing from both and
-    then recomputes the hours it touched, so it can be repeated after a stop at any point. Loads are
+    then upserts the hours of the days it touched, so it can be repeated after a stop at any point. Loads are
     consecutive ranges of ``seq``; they may overlap and come in any order.
     """
 
@@ -41,18 +41,20 @@ class HourlyTraffic:
                 return
             self._record_visitors(viewed, touched)
             self._record_views(viewed, touched)
-            evidence = self.ledger.read_partitions(touched).unionByName(
-                self.visitors.read_partitions(touched), allowMissingColumns=True
-            )
-            totals = evidence.groupBy("window_end").agg(F.sum("views").alias("views"), F.count("user_id").alias("visitors"))
-            self.hours.upsert(totals.join(viewed.select("window_end").distinct(), "window_end", "left_semi"))
+        ledger, visitors = self.ledger.read_for_update(touched), self.visitors.read_for_update(touched)
+        totals = (
+            ledger.unionByName(visitors, allowMissingColumns=True)
+            .groupBy("window_end")
+            .agg(F.sum("views").alias("views"), F.count("user_id").alias("visitors"))
+        )
+        self.hours.rebuild_partitions(totals)
 
     def _record_visitors(self, viewed: DataFrame, touched: list[int]) -> None:
         users = viewed.where(present("user_id")).select("window_end", "user_id").distinct()
-        self.visitors.append(users.join(self.visitors.read_partitions(touched), ["window_end", "user_id"], "left_anti"))
+        self.visitors.append(users.join(self.visitors.read_for_update(touched), ["window_end", "user_id"], "left_anti"))
 
     def _record_views(self, viewed: DataFrame, touched: list[int]) -> None:
-        counted = self.ledger.read_partitions(touched).withColumnRenamed("window_end", "hour")
+        counted = self.ledger.read_for_update(touched).withColumnRenamed("window_end", "hour")
         is_counted = (F.col("window_end") == F.col("hour")) & F.col("seq").between(F.col("first_seq"), F.col("last_seq"))
         entries = (
             viewed.join(counted, is_counted, "left_anti")

@@ -62,9 +62,10 @@ class BitmapStore:
             touched = self.bitmaps.partitions_of(bitmaps)
             if not touched:
                 return
-            merged = merge_bitmaps(self.bitmaps.read_partitions(touched).unionByName(bitmaps), "window_end")
+            merged = merge_bitmaps(self.bitmaps.read_for_update(touched).unionByName(bitmaps), "window_end")
             self.bitmaps.replace_partitions(merged)
-        self.counts.upsert(self.bitmaps.read_partitions(touched).groupBy("window_end").agg(count_bits().alias("cnt")))
+        counts = self.bitmaps.read_for_update(touched).groupBy("window_end").agg(count_bits().alias("cnt"))
+        self.counts.rebuild_partitions(counts)
 
 
 def visitor_bitmap_rollup(bitmaps: DataFrame, size: Duration = SIZE) -> DataFrame:

@@ -25,9 +25,9 @@ def time_partition(column: str, length: Duration) -> Column:
 class KeyedTable:
     """A table in which an upsert replaces the rows of the given keys; one writer at a time.
 
-    ``partition`` is an integer computed from the key. An upsert reads and rewrites only the
-    partitions it touches. It first stages their complete new content, so that an upsert that dies
-    while partitions are being replaced is finished the next time the table is used.
+    ``partition`` is an integer computed from the key, with few enough values to list. An upsert reads
+    and rewrites only the partitions it touches. It first stages their complete new content, so if it
+    dies while they are being replaced, nothing is lost and the next upsert finishes the job.
     """
 
     spark: SparkSession
@@ -37,14 +37,20 @@ class KeyedTable:
     partition: Column
 
     def read(self) -> DataFrame:
-        return self._stored().drop(_PART)
+        """All rows. Reading never writes: staged partitions stand in for those still being replaced."""
+        if not filesystem.flag_is_raised(self.spark, self._publishing):
+            return self._published().drop(_PART)
+        staged = self._staged()
+        return self._published().where(~F.col(_PART).isin(self.partitions_of(staged))).drop(_PART).unionByName(staged)
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions that hold, or would hold, the keys of ``rows``."""
         return [part for (part,) in rows.select(self.partition).distinct().collect()]
 
-    def read_partitions(self, partitions: Sequence[int]) -> DataFrame:
-        return self._stored().where(F.col(_PART).isin(*partitions)).drop(_PART)
+    def read_for_update(self, partitions: Sequence[int]) -> DataFrame:
+        """The rows of some partitions, for the writer, after finishing any interrupted upsert."""
+        self._publish()
+        return self._published().where(F.col(_PART).isin(*partitions)).drop(_PART)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are not stored yet."""
@@ -55,17 +61,25 @@ class KeyedTable:
         with cached(changes):
             touched = self.partitions_of(changes)
             if touched:
-                kept = self.read_partitions(touched).join(changes, list(self.key), "left_anti")
+                kept = self.read_for_update(touched).join(changes, list(self.key), "left_anti")
                 self.replace_partitions(kept.unionByName(changes))
 
     def replace_partitions(self, content: DataFrame) -> None:
-        """Make ``content``, which may be computed from this table, the whole of its partitions."""
-        self._partitioned(content).write.parquet(self._staged, mode="overwrite")
+        """Make ``content``, computed from ``read_for_update``, the whole of its partitions."""
+        if not filesystem.exists(self.spark, self.path):
+            self.rebuild_partitions(content)
+            return
+        content.write.parquet(self._staging, mode="overwrite")
         filesystem.set_flag(self.spark, self._publishing, True)
         self._publish()
 
+    def rebuild_partitions(self, content: DataFrame) -> None:
+        """Upsert whole partitions without staging, for ``content`` that a rerun can compute again from elsewhere."""
+        writer = self._partitioned(content).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite", partitionBy=_PART)
+
     @property
-    def _staged(self) -> str:
+    def _staging(self) -> str:
         return f"{self.path}/_upsert/staged"
 
     @property
@@ -75,15 +89,13 @@ class KeyedTable:
     def _partitioned(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(_PART, self.partition.cast("bigint"))
 
-    def _scan(self, path: str) -> DataFrame:
-        return read_table(self.spark, path, f"{self.schema}, {_PART} bigint")
+    def _staged(self) -> DataFrame:
+        return read_table(self.spark, self._staging, self.schema)
 
-    def _publish(self) -> None:
-        writer = self._scan(self._staged).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=_PART)
-        filesystem.set_flag(self.spark, self._publishing, False)
+    def _published(self) -> DataFrame:
+        return read_table(self.spark, self.path, f"{self.schema}, {_PART} bigint")
 
-    def _stored(self) -> DataFrame:
+    def _publish(self) -> None:
         if filesystem.flag_is_raised(self.spark, self._publishing):
-            self._publish()
-        return self._scan(self.path)
+            self.rebuild_partitions(self._staged())
+            filesystem.set_flag(self.spark, self._publishing, False)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True, eq=False, repr=False)
 class Feed:
     """One kind of log.
 
@@ -23,6 +23,9 @@ class Feed:
     fields: dict[str, str]
     time_column: str | None = "ts"
 
+    def __repr__(self) -> str:
+        return self.name
+
     @property
     def event_columns(self) -> list[str]:
         return list(self._event_types)

@@ -6,9 +6,7 @@ their text must stay verbatim, so lines are split and checked with column expres
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +22,8 @@ _ACCESS_TIME = r"\A[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}:([01][0-9]|2[0-3]):[0-5][0
 # Where each field stands among the space-separated tokens of an access line.
 _ACCESS_TOKENS = {"ip": 0, "user_id": 1, "event_ts": 3, "method": 5, "url": 6}
 
+_TOKENS = "_tokens"
+
 
 class MalformedLineError(ValueError):
     """A strict load met a line that breaks its feed's layout."""
@@ -36,10 +36,9 @@ def check_lines(lines: DataFrame, feed: Feed, zone: str = "UTC") -> DataFrame:
     ``bad_number`` and ``bad_time``. Extra fields are ignored. ``zone`` is the time zone of access
     lines, whose own zone label is unreliable.
     """
-    tokens = F.col("_tokens")
-    separator, parsed = (" ", _access_fields(tokens, zone)) if feed is ACCESS else (",", _csv_fields(tokens, feed))
-    checked = lines.withColumn("_tokens", F.split("line", separator)).withColumns(parsed)
-    return _parse_once(checked, lines.columns, list(parsed))
+    fields = _fields(feed, zone)
+    parsed = _parse_once(lines, _split(feed), fields)
+    return parsed.withColumn("reason", _reason(feed, {name: F.col(name) for name in fields})).drop(_TOKENS)
 
 
 def check_mixed_lines(lines: DataFrame, feeds: Sequence[Feed] = LANDING_FEEDS, zone: str = "UTC") -> DataFrame:
@@ -47,37 +46,62 @@ def check_mixed_lines(lines: DataFrame, feeds: Sequence[Feed] = LANDING_FEEDS, z
 
     Lines of any other feed are rejected as ``unknown_feed``.
     """
-    tokens = F.col("_tokens")
-    outcome = {"event_ts": F.lit(None).cast("timestamp"), "reason": F.lit("unknown_feed")}
+    tokens, time, reason = F.lit(None), F.lit(None), F.lit("unknown_feed")
     for feed in feeds:
-        parsed = _access_fields(tokens, zone) if feed is ACCESS else _csv_fields(tokens, feed)
-        is_feed = F.col("feed") == feed.name
-        outcome = {name: F.when(is_feed, parsed[name]).otherwise(other) for name, other in outcome.items()}
-    split = F.when(F.col("feed") == ACCESS.name, F.split("line", " ")).otherwise(F.split("line", ","))
-    return _parse_once(lines.withColumn("_tokens", split).withColumns(outcome), lines.columns, list(outcome))
+        is_feed, fields = F.col("feed") == feed.name, _fields(feed, zone)
+        tokens = F.when(is_feed, _split(feed)).otherwise(tokens)
+        time = F.when(is_feed, fields["event_ts"]).otherwise(time)
+        reason = F.when(is_feed, _reason(feed, fields)).otherwise(reason)
+    return _parse_once(lines, tokens, {"event_ts": time, "reason": reason}).drop(_TOKENS)
 
 
 def accepted(checked: DataFrame, feed: Feed, strict: bool = False) -> DataFrame:
     """The events among checked lines. With ``strict``, a rejected line fails the query."""
-    is_good = F.col("reason").isNull()
-    if strict:
-        complaint = F.format_string(f"malformed {feed.name} line (%s): %s", "reason", "line")
-        is_good = F.when(is_good, True).otherwise(F.raise_error(complaint).isNull())
-    return checked.where(is_good).select([name for name in feed.event_columns if name in checked.columns])
+    columns = [name for name in feed.event_columns if name in checked.columns]
+    if not strict:
+        return checked.where(F.col("reason").isNull()).select(columns)
+    complaint = F.format_string(f"malformed {feed.name} line (%s): %s", "reason", "line")
+    # In a generator, the check cannot be skipped by a later filter that would have dropped the line.
+    event = F.when(F.col("reason").isNull(), F.struct(columns)).otherwise(F.raise_error(complaint))
+    return checked.select(F.inline(F.array(event)))
 
 
 def rejected(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull())
 
 
-def _parse_once(checked: DataFrame, given: list[str], parsed: list[str]) -> DataFrame:
-    # Filters are not pushed through a generator. Without it, each later condition on a parsed field
+def _parse_once(lines: DataFrame, tokens: Column, values: Mapping[str, Column]) -> DataFrame:
+    # Filters are not pushed through a generator. Without it, each later condition on a parsed value
     # would be rewritten in terms of the raw line and split that line again.
-    return checked.select(*given, F.inline(F.array(F.struct(*parsed))))
+    parsed = lines.withColumn(_TOKENS, tokens).withColumns(dict(values))
+    return parsed.select(*lines.columns, _TOKENS, F.inline(F.array(F.struct(*values))))
+
+
+def _split(feed: Feed) -> Column:
+    return F.split("line", " " if feed is ACCESS else ",")
 
 
-def _integer(token: Column, kind: str) -> Column:
-    return F.when(token.rlike(_INTEGER), token.try_cast(kind))
+def _fields(feed: Feed, zone: str) -> dict[str, Column]:
+    """The typed value of each field; a number or time that breaks the layout is null."""
+    if feed is ACCESS:
+        tokens = {name: F.get(_TOKENS, position) for name, position in _ACCESS_TOKENS.items()}
+        return {**tokens, "event_ts": _access_time(tokens["event_ts"], zone)}
+    fields = {}
+    for position, (name, kind) in enumerate(feed.fields.items()):
+        token = F.get(_TOKENS, position)
+        fields[name] = F.when(token != "" if kind == "string" else token.rlike(_INTEGER), token.try_cast(kind))
+    return {**fields, "event_ts": _epoch_time(F.get(_TOKENS, len(feed.fields)), feed)}
+
+
+def _reason(feed: Feed, fields: Mapping[str, Column]) -> Column:
+    if feed is ACCESS:
+        reason = F.when(F.coalesce(fields["url"], F.lit("")) == "", "too_few_fields")
+    else:
+        reason = F.when(F.size(_TOKENS) <= len(feed.fields), "too_few_fields")
+    for name, kind in feed.fields.items():
+        if kind in ("int", "bigint"):
+            reason = reason.when(fields[name].isNull(), "bad_number")
+    return reason.when(fields["event_ts"].isNull(), "bad_time")
 
 
 def _epoch_time(token: Column, feed: Feed) -> Column:
@@ -87,35 +111,9 @@ def _epoch_time(token: Column, feed: Feed) -> Column:
     return F.when(is_valid, F.timestamp_millis(value * (1_000 // per_second)))
 
 
-def _csv_fields(tokens: Column, feed: Feed) -> dict[str, Column]:
-    fields, bad_numbers = {}, []
-    for position, (name, kind) in enumerate(feed.fields.items()):
-        token = F.get(tokens, position)
-        if kind == "string":
-            fields[name] = F.when(token != "", token)
-        else:
-            fields[name] = _integer(token, kind)
-            bad_numbers.append(fields[name].isNull())
-    time = _epoch_time(F.get(tokens, len(feed.fields)), feed)
-    reason = (
-        F.when(F.size(tokens) <= len(feed.fields), "too_few_fields")
-        .when(reduce(operator.or_, bad_numbers, F.lit(False)), "bad_number")
-        .when(time.isNull(), "bad_time")
-    )
-    return {**fields, "event_ts": time, "reason": reason}
-
-
 def _access_time(token: Column, zone: str) -> Column:
-    day, month, year, hour, minute, second = (
-        F.substring(token, start, length).try_cast("int")
-        for start, length in ((1, 2), (4, 2), (7, 4), (12, 2), (15, 2), (18, 2))
-    )
-    time = F.try_make_timestamp_ltz(year, month, day, hour, minute, second, F.lit(zone))
-    return F.when(token.rlike(_ACCESS_TIME), time)
-
-
-def _access_fields(tokens: Column, zone: str) -> dict[str, Column]:
-    fields = {name: F.get(tokens, position) for name, position in _ACCESS_TOKENS.items()}
-    time = _access_time(fields["event_ts"], zone)
-    lacks_url = F.coalesce(fields["url"], F.lit("")) == ""
-    return {**fields, "event_ts": time, "reason": F.when(lacks_url, "too_few_fields").when(time.isNull(), "bad_time")}
+    day, month, year = (F.substring(token, start, length) for start, length in ((1, 2), (4, 2), (7, 4)))
+    hour, minute, second = (F.substring(token, start, 2).try_cast("int") for start in (12, 15, 18))
+    days = F.unix_date(F.concat_ws("-", year, month, day).try_cast("date")).cast("bigint")
+    wall_clock = F.timestamp_seconds(((days * 24 + hour) * 60 + minute) * 60 + second)
+    return F.when(token.rlike(_ACCESS_TIME), F.to_utc_timestamp(wall_clock, zone))

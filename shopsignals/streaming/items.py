@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopsignals.functions.times import Duration, interval_text
-from shopsignals.operators.ranking import top_n
+from shopsignals.functions.times import Duration
+from shopsignals.operators.ranking import sliding_top_n
+from shopsignals.operators.windows import SlidingWindow, clip_spans, event_spans
 from shopsignals.plans.behavior import views
 from shopsignals.plans.items.analysis import PLACES, SIZE, SLIDE
 from shopsignals.sources.feeds import BEHAVIOR
-from shopsignals.streaming.clock import IN_ORDER, watermarked
+from shopsignals.streaming.clock import IN_ORDER
 from shopsignals.streaming.output import StreamOutput
+from shopsignals.streaming.panes import WindowStep, follow_windows
 from shopsignals.streaming.replay import replay_logs
 
 RANKING_SCHEMA = "window_end timestamp, rank int, item_id bigint, cnt bigint"
@@ -28,17 +29,18 @@ def start_hot_items(
 ) -> list[StreamingQuery]:
     """Append each sliding window's most viewed items to ``hot_items`` when the window closes.
 
-    All counts of a window leave the state in the same batch, so ranking them needs no further state.
+    A late view is left out of the windows that have closed and still counts in the others.
     """
-    window = F.window("event_ts", interval_text(size), interval_text(slide))
-    counts = views(watermarked(behavior, delay), "item_id").groupBy(window, "item_id").agg(F.count("*").alias("cnt"))
+    window = SlidingWindow.of(size, slide)
 
-    def rank(batch: DataFrame, batch_id: int) -> None:
-        closed = batch.select(F.col("window.end").alias("window_end"), "item_id", "cnt")
-        ranking = top_n(closed, ["window_end"], "cnt", "item_id", n).select("window_end", "rank", "item_id", "cnt")
-        output.append(ranking, "hot_items", batch_id)
+    def publish(step: WindowStep, batch: DataFrame) -> DataFrame:
+        spans = clip_spans(event_spans(views(batch, "item_id"), ["item_id"], window), first=step.first_closed)
+        rankings = sliding_top_n(step.closed_spans(step.cache(spans)), "item_id", window, n)
+        output.append(rankings, "hot_items", step.batch_id)
+        return spans
 
-    return output.for_each_batch(counts, "hot_items", rank)
+    events = behavior.select("behavior", "item_id", "event_ts")
+    return follow_windows(events, output, "hot_items", "item_id", window, publish, delay)
 
 
 def stream_hot_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,15 +6,11 @@ moves only between batches. So the final rankings do not depend on how the log w
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopsignals.functions.filters import present
-from shopsignals.functions.times import Duration, instant, minus
+from shopsignals.functions.times import Duration
 from shopsignals.operators.lateness import ON_TIME, admitted_spans, revising_events
 from shopsignals.operators.ranking import ranking_reports, sliding_top_n
 from shopsignals.operators.windows import SlidingWindow, clip_spans, expand_steps
@@ -22,28 +18,13 @@ from shopsignals.plans.pages.analysis import DELAY, LATENESS, PLACES, SIZE, SLID
 from shopsignals.sinks.console import CONSOLE_ROWS
 from shopsignals.sinks.keyed import KeyedTable, time_partition
 from shopsignals.sources.feeds import ACCESS
-from shopsignals.streaming.carry import Carry
 from shopsignals.streaming.clock import require_arrival_order
 from shopsignals.streaming.output import StreamOutput
+from shopsignals.streaming.panes import WindowStep, follow_windows
 from shopsignals.streaming.replay import replay_logs
-from shopsignals.workspace import cached
 
 REPORTS_SCHEMA = "window_end timestamp, label string, batch bigint, report string"
 
-# The counts of windows that can still change, plus one row with the latest time seen.
-_CARRY_SCHEMA = "url string, first bigint, last bigint, cnt bigint, latest bigint"
-
-
-@dataclass(frozen=True)
-class _Progress:
-    """What one micro-batch brings: its stamped requests, the spans held from before, and the windows it closes."""
-
-    batch_id: int
-    stamped: DataFrame
-    held: DataFrame
-    first_closed: Column
-    last_closed: Column
-
 
 def ranking_table(spark: SparkSession, output: StreamOutput) -> KeyedTable:
     schema = "window_end timestamp, rank int, url string, cnt bigint"
@@ -63,14 +44,17 @@ def start_hot_pages(
 
     Requests that count in no window are appended to ``late_requests``.
     """
+    require_arrival_order(requests)
     window = SlidingWindow.of(size, slide)
 
-    def publish(progress: _Progress) -> None:
-        output.append(late_requests(progress.stamped, size, slide, lateness), "late_requests", progress.batch_id)
-        rankings = sliding_top_n(_closed_spans(progress, window, lateness), "url", window, n)
-        ranking_table(rankings.sparkSession, output).upsert(rankings)
+    def publish(step: WindowStep, batch: DataFrame) -> DataFrame:
+        stamped = step.cache(stamp_page_requests(batch, delay, step.latest_before))
+        output.append(late_requests(stamped, size, slide, lateness), "late_requests", step.batch_id)
+        spans = admitted_spans(stamped, ["url"], window, lateness)
+        ranking_table(batch.sparkSession, output).upsert(sliding_top_n(step.closed_spans(spans), "url", window, n))
+        return spans
 
-    return _follow_requests(requests, output, "hot_pages", window, delay, lateness, publish)
+    return follow_windows(requests, output, "hot_pages", "url", window, publish, delay, lateness)
 
 
 def start_hot_pages_live_reports(
@@ -88,55 +72,27 @@ def start_hot_pages_live_reports(
     The reports are labelled ``closed`` and ``revised``. All are appended to ``hot_page_reports``; when
     the job is catching up, only a batch's newest ``printed`` ones are shown.
     """
+    require_arrival_order(requests)
     window = SlidingWindow.of(size, slide)
 
-    def publish(progress: _Progress) -> None:
-        on_time = clip_spans(_closed_spans(progress, window, ON_TIME), first=progress.first_closed)
-        closed = sliding_top_n(on_time, "url", window, n)
-        changed = expand_steps(revising_events(progress.stamped, window, lateness), [], window).distinct()
-        revised = sliding_top_n(_closed_spans(progress, window, lateness), "url", window, n).join(changed, "window_end")
-        rankings = closed.withColumn("label", F.lit("closed")).unionByName(revised.withColumn("label", F.lit("revised")))
-        with cached(ranking_reports(rankings, "url", "url", ["window_end", "label"])) as reports:
-            output.append(reports, "hot_page_reports", progress.batch_id)
-            for report in reversed(reports.orderBy(F.desc("window_end"), F.desc("label")).take(printed)):
+    def rank(spans: DataFrame, label: str) -> DataFrame:
+        return sliding_top_n(spans, "url", window, n).withColumn("label", F.lit(label))
+
+    def publish(step: WindowStep, batch: DataFrame) -> DataFrame:
+        stamped = step.cache(stamp_page_requests(batch, delay, step.latest_before))
+        on_time, spans = (admitted_spans(stamped, ["url"], window, allowed) for allowed in (ON_TIME, lateness))
+        closed = rank(clip_spans(step.closed_spans(on_time), first=step.first_closed), "closed")
+        changed = expand_steps(revising_events(stamped, window, lateness), [], window).distinct()
+        revised = rank(step.closed_spans(spans), "revised").join(changed, "window_end")
+        reports = ranking_reports(closed.unionByName(revised), "url", "url", ["window_end", "label"])
+        if printed:
+            for report in reversed(step.cache(reports).orderBy(F.desc("window_end"), F.desc("label")).take(printed)):
                 print(f"[{report.label}] {report.report}", end="")
+        output.append(reports, "hot_page_reports", step.batch_id)
+        return spans
 
-    return _follow_requests(requests, output, "hot_page_reports", window, delay, lateness, publish)
-
-
-def _closed_spans(progress: _Progress, window: SlidingWindow, lateness: Duration) -> DataFrame:
-    """The counts of all closed windows that this batch could have changed."""
-    spans = progress.held.unionByName(admitted_spans(progress.stamped, ["url"], window, lateness))
-    return clip_spans(spans, last=progress.last_closed)
-
-
-def _follow_requests(
-    requests: DataFrame,
-    output: StreamOutput,
-    job: str,
-    window: SlidingWindow,
-    delay: Duration,
-    lateness: Duration,
-    publish: Callable[[_Progress], None],
-) -> list[StreamingQuery]:
-    require_arrival_order(requests)
-    carry = Carry(output, job, _CARRY_SCHEMA)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        carried = carry.read(batch.sparkSession, batch_id)
-        held = carried.where(present("url")).drop("latest")
-        with cached(batch):
-            times = carried.select("latest").unionByName(batch.select("event_ts"), allowMissingColumns=True)
-            before, latest = times.agg(F.max("latest"), F.max(F.coalesce("latest", F.unix_micros("event_ts")))).first()
-            old_watermark, watermark = minus(instant(before), delay), minus(instant(latest), delay)
-            with cached(stamp_page_requests(batch, delay, before)) as stamped:
-                publish(_Progress(batch_id, stamped, held, window.first(old_watermark), window.first(watermark) - 1))
-                spans = held.unionByName(admitted_spans(stamped, ["url"], window, lateness))
-                revisable = clip_spans(spans, first=window.first(minus(watermark, lateness)))
-                clock = batch.sparkSession.range(0, 1, 1, 1).select(F.lit(latest).cast("bigint").alias("latest"))
-                carry.write(revisable.unionByName(clock, allowMissingColumns=True), batch_id)
-
-    return output.for_each_batch(requests, job, handle)
+    events = requests.select("seq", "event_ts", "method", "url")
+    return follow_windows(events, output, "hot_page_reports", "url", window, publish, delay, lateness)
 
 
 def stream_hot_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,0 +1,77 @@
+"""Sliding windows over very many keys on a stream, for rankings.
+
+Spark's windowed aggregation keeps a state row per key and open window, and rankings need the counts
+of all keys together. These jobs carry one span per key and slide instead, and rank the windows that
+a batch closes with the batch operator, which never expands the long tail.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from contextlib import ExitStack
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from shopsignals.functions.filters import present
+from shopsignals.functions.times import Duration, instant, minus
+from shopsignals.operators.lateness import ON_TIME
+from shopsignals.operators.windows import SlidingWindow, clip_spans
+from shopsignals.streaming.carry import Carry, Step
+from shopsignals.streaming.output import StreamOutput
+from shopsignals.workspace import cached
+
+
+@dataclass(frozen=True)
+class WindowStep(Step):
+    """One micro-batch of ``follow_windows``, which closes the windows ``first_closed`` to ``last_closed``.
+
+    ``held`` are the spans from earlier batches and ``latest_before`` their highest event time, in
+    epoch microseconds.
+    """
+
+    held: DataFrame
+    latest_before: int | None
+    first_closed: Column
+    last_closed: Column
+
+    def closed_spans(self, new_spans: DataFrame) -> DataFrame:
+        """All counts of the closed windows that this batch could have changed."""
+        return clip_spans(self.held.unionByName(new_spans), last=self.last_closed)
+
+
+def follow_windows(
+    events: DataFrame,
+    output: StreamOutput,
+    job: str,
+    key: str,
+    window: SlidingWindow,
+    publish: Callable[[WindowStep, DataFrame], DataFrame],
+    delay: Duration,
+    lateness: Duration = ON_TIME,
+) -> list[StreamingQuery]:
+    """Keep the spans of every window until the watermark is ``lateness`` past its end.
+
+    ``publish(step, batch)`` writes the results of closed windows and returns the batch's own spans.
+    """
+    # Besides the spans, one row holds the latest event time.
+    carry = Carry(output, job, f"{events.select(key).schema.toDDL()}, first long, last long, cnt long, latest long")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        carried = carry.read(batch.sparkSession, batch_id)
+        held = carried.where(present("cnt")).drop("latest")
+        with cached(batch), ExitStack() as resources:
+            times = carried.select("latest").unionByName(batch.select("event_ts"), allowMissingColumns=True)
+            before, latest = times.agg(F.max("latest"), F.max(F.coalesce("latest", F.unix_micros("event_ts")))).first()
+            watermark = minus(instant(latest), delay)
+            closed = window.first(minus(instant(before), delay)), window.first(watermark) - 1
+            new_spans = publish(WindowStep(batch_id, watermark, resources, held, before, *closed), batch)
+
+            still_needed = clip_spans(held.unionByName(new_spans), first=window.first(minus(watermark, lateness)))
+            merged = still_needed.groupBy(key, "first", "last").agg(F.sum("cnt").alias("cnt"))
+            clock = batch.sparkSession.range(0, 1, 1, 1).select(F.lit(latest).cast("long").alias("latest"))
+            carry.write(merged.unionByName(clock, allowMissingColumns=True), batch_id)
+
+    return output.for_each_batch(events, job, handle)

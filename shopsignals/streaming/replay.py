@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shopsignals import filesystem
 from shopsignals.functions.times import SECOND, instant
 from shopsignals.sources.feeds import Feed
-from shopsignals.sources.loads import BACKFILL_LOADS, split_into_loads
+from shopsignals.sources.loads import split_into_loads
 from shopsignals.sources.readers import read_stored, table_path, to_events
 from shopsignals.streaming.clock import END_OF_INPUT
 from shopsignals.streaming.output import StreamOutput, wait_for
@@ -21,6 +22,9 @@ from shopsignals.workspace import scratch_folder
 
 StreamJob = Callable[..., Sequence[StreamingQuery]]
 
+REPLAY_BATCHES = 2
+
+_LAST_SEQ = 2**63 - 1
 _ROWS_PER_FILE = 50_000
 _MAX_FILES_PER_LOAD = 20_000
 _PARTITIONS_PER_FILE = 4
@@ -34,7 +38,7 @@ class Replay:
     same number of files.
     """
 
-    def __init__(self, spark: SparkSession, feed: Feed, source: str, loads: int = BACKFILL_LOADS) -> None:
+    def __init__(self, spark: SparkSession, feed: Feed, source: str, loads: int = REPLAY_BATCHES) -> None:
         self._spark, self._feed, self._folder = spark, feed, scratch_folder(spark, f"replay-{feed.name}")
         log = read_stored(spark, feed, source).withColumn("is_end", F.lit(False))
         ranges, total = split_into_loads(log, loads)
@@ -48,7 +52,7 @@ class Replay:
     def events(self) -> DataFrame:
         reader = self._spark.readStream.schema(self._schema).option("maxFilesPerTrigger", self.files_per_load)
         staged = reader.parquet(self._folder)
-        end = staged.where("is_end").select(instant(END_OF_INPUT).alias("event_ts"))
+        end = staged.where("is_end").select(F.lit(_LAST_SEQ).alias("seq"), instant(END_OF_INPUT).alias("event_ts"))
         return to_events(staged.where(~F.col("is_end")), self._feed).unionByName(end, allowMissingColumns=True)
 
     def safe_delay(self) -> timedelta:
@@ -67,7 +71,7 @@ def backfill(
     start: StreamJob,
     sources: Mapping[Feed, str],
     output: StreamOutput,
-    loads: int = BACKFILL_LOADS,
+    loads: int = REPLAY_BATCHES,
     fit_delay: bool = True,
     **options: object,
 ) -> None:
@@ -75,6 +79,8 @@ def backfill(
 
     With ``fit_delay``, the job's allowed delay is set so that no event is dropped as late.
     """
+    if filesystem.exists(spark, output.checkpoint("")):
+        raise FileExistsError(f"a stream has already run into {output.folder}; a backfill would count its events again")
     replays = [Replay(spark, feed, source, loads) for feed, source in sources.items()]
     if fit_delay:
         options["delay"] = max(replay.safe_delay() for replay in replays)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from datetime import timedelta
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -19,10 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shopsignals.functions.filters import present
-from shopsignals.functions.times import Duration, interval_text
+from shopsignals.functions.times import Duration, micros
 from shopsignals.operators.windows import SlidingWindow, expand_steps
 from shopsignals.streaming.clock import watermarked
 
+_ARROW_BATCHES_PER_MERGE = 100
+
 
 def live_sliding_counts(
     events: DataFrame, keys: Sequence[str], window: SlidingWindow, delay: Duration, counted: Column | None = None
@@ -39,13 +42,14 @@ def live_sliding_counts(
         F.unix_micros("event_ts").alias("time"),
         F.lit(1).cast("bigint").alias("cnt"),
     )
-    spans = numbered.mapInArrow(_combine, numbered.schema.toNullable()).withColumn("event_ts", F.timestamp_micros("time"))
-    spans = watermarked(spans, delay).where(F.lit(True) if counted is None else counted)
-    # Spark drops a row once the watermark passes the end of this period, not the event's own time.
-    lifetime = F.session_window("event_ts", interval_text(timedelta(microseconds=window.size)))
+    # Spark drops rows that are behind the watermark. So it is given the time at which a span's last
+    # window ends, with the window size added to the delay, which puts the watermark in the same place.
+    expires = F.timestamp_micros(F.col("time") + window.size)
     columns = [*keys, "first", "last", "cnt"]
+    spans = numbered.mapInArrow(_combine, numbered.schema.toNullable()).select(*columns, expires.alias("expires"))
     steps = (
-        spans.select(*columns, lifetime)
+        watermarked(spans, timedelta(microseconds=micros(delay) + window.size), "expires")
+        .where(F.lit(True) if counted is None else counted)
         .groupBy(*keys)
         .applyInPandasWithState(
             partial(_advance, keys=tuple(keys), size=window.size, slide=window.slide),
@@ -60,10 +64,11 @@ def live_sliding_counts(
 
 def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge equal spans before the shuffle, which a stateful function does not do by itself."""
-    for batch in batches:
-        group = batch.schema.names[:-2]
-        merged = pa.table(batch).group_by(group, use_threads=False).aggregate([("time", "max"), ("cnt", "sum")])
-        yield from merged.select([*group, "time_max", "cnt_sum"]).rename_columns(batch.schema.names).to_batches()
+    while chunk := list(islice(batches, _ARROW_BATCHES_PER_MERGE)):
+        spans = pa.Table.from_batches(chunk)
+        group = spans.column_names[:-2]
+        merged = spans.group_by(group, use_threads=False).aggregate([("time", "max"), ("cnt", "sum")])
+        yield from merged.select([*group, "time_max", "cnt_sum"]).rename_columns(spans.column_names).to_batches()
 
 
 def _advance(

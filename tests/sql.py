@@ -16,35 +16,37 @@ def statement(name: str) -> str:
     return path.read_text(encoding="utf-8")
 
 
-def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
-    """An in-process database with a view for every table in a folder."""
+def connect(data_dir: str | Path, **results: DataFrame) -> duckdb.DuckDBPyConnection:
+    """An in-process database with a view for every table in a folder, and for the given results."""
     database = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
         database.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(path.stem)
+    for name, result in results.items():
+        database.register(name, _with_plain_utc_times(result.toArrow()))
     return database
 
 
-def to_arrow(result: DataFrame) -> pa.Table:
-    """A result with its timestamps as plain UTC times."""
-    table = result.toArrow()
-    types = [pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
-    return table.cast(pa.schema(zip(table.column_names, types)))
-
-
-def assert_matches(result: DataFrame, sql: str, data_dir: str | Path) -> None:
+def assert_matches(result: DataFrame, sql: str, data_dir: str | Path, allow_empty: bool = True) -> None:
     """The result has the statement's columns, types and rows, in any order."""
-    with connect(data_dir) as database:
-        database.register("actual", to_arrow(result))
+    with connect(data_dir, actual=result) as database:
         database.sql(f"CREATE TEMP TABLE expected AS {sql}")
-        actual, expected = database.table("actual"), database.table("expected")
-        assert list(zip(actual.columns, map(str, actual.types))) == list(zip(expected.columns, map(str, expected.types)))
-        columns = ", ".join(
-            f'round("{name}", 9)' if str(kind) == "DOUBLE" else f'"{name}"' for name, kind in zip(actual.columns, actual.types)
-        )
-        surplus, missing = (
-            database.sql(f"SELECT columns(*)::VARCHAR FROM (SELECT {columns} FROM {a} EXCEPT ALL SELECT {columns} FROM {b})")
-            .limit(5)
-            .fetchall()
-            for a, b in (("actual", "expected"), ("expected", "actual"))
-        )
+        actual, expected = (_column_types(database, name) for name in ("actual", "expected"))
+        assert actual == expected, f"columns {actual} instead of {expected}"
+        columns = ", ".join(f'round("{name}", 9)' if kind == "DOUBLE" else f'"{name}"' for name, kind in actual)
+
+        def only_in(one: str, other: str) -> list[tuple]:
+            return database.sql(f"SELECT {columns} FROM {one} EXCEPT ALL SELECT {columns} FROM {other}").limit(5).fetchall()
+
+        surplus, missing = only_in("actual", "expected"), only_in("expected", "actual")
         assert not surplus and not missing, f"surplus rows: {surplus}; missing rows: {missing}"
+        assert allow_empty or database.sql("FROM expected LIMIT 1").fetchall(), "the input does not exercise this query"
+
+
+def _column_types(database: duckdb.DuckDBPyConnection, name: str) -> list[tuple[str, str]]:
+    relation = database.table(name)
+    return list(zip(relation.columns, map(str, relation.types)))
+
+
+def _with_plain_utc_times(table: pa.Table) -> pa.Table:
+    types = [pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
+    return table.cast(pa.schema(zip(table.column_names, types)))
