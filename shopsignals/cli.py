@@ -10,7 +10,7 @@ import inspect
 from collections.abc import Callable, Sequence
 from typing import Any, get_type_hints
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from shopsignals.functions.times import Duration, micros
 from shopsignals.plans.ads import jobs as ads
@@ -90,18 +90,11 @@ def build_parser() -> argparse.ArgumentParser:
             job.add_argument("--echo", action="store_true", help="also print the first rows")
     for name, function in _functions(_BATCH_MODULES):
         if not name.startswith("run_") and name not in commands.choices:
-            command(name, function, _run_report).add_argument("--output", help="write the table here instead of printing it")
+            report = command(name, function, _run_report)
+            report.add_argument("--output", help="write the table here instead of printing it")
     for name, function in _functions(_STREAM_MODULES):
         if name.startswith("start_"):
-            job = command(name.replace("start_", "stream_", 1), function, _run_stream)
-            job.add_argument("--every", type=duration, help="keep running at this pace, instead of stopping when idle")
-            job.add_argument("--files-per-batch", type=int, help="take at most this many new files per batch")
-            job.add_argument("--echo", action="store_true", help="also print the appended rows")
-            if function is not landing.start_ingest_files:
-                job.add_argument("--layout", choices=LAYOUTS, help="needed only while the source is still empty")
-                job.add_argument("--backfill", type=int, dest="batches", help="replay a finished log in this many batches")
-            if "delay" in inspect.signature(function).parameters:
-                job.add_argument("--fit-delay", action="store_true", help="in a backfill, allow a delay that loses no event")
+            _add_stream_options(command(name.replace("start_", "stream_", 1), function, _run_stream), function)
     return parser
 
 
@@ -138,7 +131,19 @@ def _add_parameters(job: argparse.ArgumentParser, function: Callable) -> None:
         if types[name] is not SparkSession:
             required = parameter.default is inspect.Parameter.empty
             hint = None if required else f"default: {parameter.default}"
-            job.add_argument(f"--{name.replace('_', '-')}", required=required, help=hint, **parsers.get(types[name], {}))
+            flag = f"--{name.replace('_', '-')}"
+            job.add_argument(flag, required=required, help=hint, **parsers.get(types[name], {}))
+
+
+def _add_stream_options(job: argparse.ArgumentParser, start: Callable) -> None:
+    job.add_argument("--every", type=duration, help="keep running at this pace, instead of stopping when idle")
+    job.add_argument("--files-per-batch", type=int, help="take at most this many new files per batch")
+    job.add_argument("--echo", action="store_true", help="also print the appended rows")
+    if start is not landing.start_ingest_files:
+        job.add_argument("--layout", choices=LAYOUTS, help="needed only while the source is still empty")
+        job.add_argument("--backfill", type=int, dest="batches", help="replay a finished log in this many batches")
+    if "delay" in inspect.signature(start).parameters:
+        job.add_argument("--fit-delay", action="store_true", help="in a backfill, allow a delay that loses no event")
 
 
 def _run_batch(spark: SparkSession, name: str, function: Callable, echo: bool = False, **options: Any) -> None:

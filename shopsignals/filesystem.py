@@ -15,6 +15,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    system, location = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(location) or ()]
+
+
 def depth(spark: SparkSession, path: str) -> int:
     """How many levels below its file system's root a path lies."""
     system, location = _resolve(spark, path)

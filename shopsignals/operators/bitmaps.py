@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 
 def build_bitmaps(rows: DataFrame, offset: str, *group: Column | str) -> DataFrame:
-    """One bitmap per group, with the bit at each row's ``offset`` set. Also works on a stream."""
+    """One bitmap per group, with the bit at each row's ``offset`` set."""
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col(offset) % 64).cast("int"))
     return rows.groupBy(*group, F.shiftright(offset, 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
 

@@ -20,7 +20,8 @@ def train(examples: DataFrame, features: Sequence[str], label: str, path: str) -
     A faint prior of one blank example per outcome keeps the model defined when the examples are
     missing or all alike, as in a shop's first days.
     """
-    observed = examples.select(_vector(features), F.col(label).cast("double").alias("label"), F.lit(1.0).alias("weight"))
+    outcome = F.col(label).cast("double").alias("label")
+    observed = examples.select(_vector(features), outcome, F.lit(1.0).alias("weight"))
     blank = array_to_vector(F.array_repeat(F.lit(0.0), len(features)))
     prior = examples.sparkSession.range(0, 2, 1, 1).select(blank, F.col("id").cast("double"), F.lit(_PRIOR_WEIGHT))
     model = LogisticRegression(weightCol="weight", regParam=0.01, maxIter=50, tol=1e-5).fit(observed.union(prior))

@@ -38,18 +38,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.when(hashes[0] < hashes[1], source).otherwise(target).alias("offer"),
             F.least(*hashes).alias("hash"),
         )
-        move = materialize(offers.groupBy("node").agg(F.min_by("offer", "hash").alias("component")), "component-moves")
+        move = offers.groupBy("node").agg(F.min_by("offer", "hash").alias("component"))
         moves.append(move)
-        edges = (
-            edges.join(move.toDF("source", "new_source"), "source")
-            .join(move.toDF("target", "new_target"), "target")
-            .select(F.col("new_source").alias("source"), F.col("new_target").alias("target"))
-        )
+        for end in ("source", "target"):
+            moved = lookup_join(edges, move.toDF(end, "moved"), [end])
+            edges = moved.drop(end).withColumnRenamed("moved", end)
 
     labels = edges.toDF("node", "component")
     for move in reversed(moves):
-        later = labels.toDF("component", "final")
-        labels = move.join(later, "component", "left").select("node", F.coalesce("final", "component").alias("component"))
+        followed = move.join(labels.toDF("component", "final"), "component", "left")
+        labels = followed.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 
 
@@ -71,9 +69,10 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, iterations: in
     links = materialize(own.unionByName(from_common), "rank-links")
 
     jump = F.when(F.col("target") == _COMMON, (1 - damping) / size).otherwise(0.0)
+    received = F.sum(F.col("share") * F.col("part"))
     for iteration in range(1, iterations + 1):
-        received = F.sum(F.col("share") * F.col("part"))
-        parts = links.join(parts, "id").groupBy("target").agg(jump + damping * received).toDF("id", "part")
+        flows = lookup_join(links, parts, ["id"], "inner")
+        parts = flows.groupBy("target").agg(jump + damping * received).toDF("id", "part")
         if iteration % _ITERATIONS_PER_PLAN == 0 or iteration == iterations:
             parts = materialize(parts, "rank-parts")
 
@@ -84,7 +83,11 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, iterations: in
 def _link_shares(ids: DataFrame, edges: DataFrame, size: int) -> DataFrame:
     """The ``share`` of each ``id``'s score that goes to a ``target``; a dead end gives every node an equal one."""
     edges = materialize(edges, "rank-edges")
-    sources = ids.toDF("source", "id").join(edges.groupBy("source").agg(F.sum("weight").alias("total")), "source", "left")
-    followed = lookup_join(edges, sources, ["source"]).join(ids.toDF("target", "target_id"), "target")
-    shares = followed.select("id", F.col("target_id").alias("target"), (F.col("weight") / F.col("total")).alias("share"))
+    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
+    sources = ids.toDF("source", "id").join(totals, "source", "left")
+    shares = (
+        lookup_join(edges, sources, ["source"])
+        .join(ids.toDF("target", "target_id"), "target")
+        .select("id", F.col("target_id").alias("target"), (F.col("weight") / F.col("total")).alias("share"))
+    )
     return shares.union(sources.where(F.col("total").isNull()).select("id", F.lit(_COMMON), F.lit(1 / size)))

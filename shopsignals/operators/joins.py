@@ -20,14 +20,19 @@ _BANDS_PER_BUCKET = 4
 _ASOF_ORDER = ("event_ts", "_tie", "seq")
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows``, whose keys may be hot, with an aggregated ``table`` that has one row per key.
+def splittable(table: DataFrame, key: str) -> DataFrame:
+    """Prepare an aggregated ``table`` for a join with rows whose ``key`` may be hot.
 
-    Adaptive execution splits a skewed join only if both sides come straight out of a shuffle, which
-    the result of an aggregation on the join keys does not. Rebalancing it costs one shuffle of the
-    smaller side and lets the hot key's rows be shared between tasks.
+    Adaptive execution shares a hot join key between tasks only if both sides come straight out of a
+    shuffle, and a table that is already partitioned by the key gets none. Passing the key through a
+    generator makes the planner forget that partitioning; a broadcast join is not affected.
     """
-    return rows.join(table.hint("rebalance"), list(keys), how)
+    return table.withColumn(key, F.explode(F.array(key)))
+
+
+def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``rows``, whose keys may be hot, with an aggregated ``table`` that has one row per key."""
+    return rows.join(splittable(table, keys[0]), list(keys), how)
 
 
 def band_join(

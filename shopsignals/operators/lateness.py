@@ -12,20 +12,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopsignals.functions.filters import present
 from shopsignals.functions.times import Duration, instant, minus
-from shopsignals.operators.timeline import ARRIVAL_ORDER, max_before, running_count, scan
+from shopsignals.operators.joins import splittable
+from shopsignals.operators.timeline import ARRIVAL_ORDER, Timeline, max_before, running_count, scan
 from shopsignals.operators.windows import SlidingWindow, count_steps
 
 ON_TIME = "0 seconds"
 
 
-def stamp_watermarks(events: DataFrame, delay: Duration, latest_before: int | None = None) -> DataFrame:
+def arrival_timeline(log: DataFrame) -> Timeline:
+    """Measure a log for ``stamp_watermarks``. Only ``seq`` is read, so its lines need not be parsed yet."""
+    return Timeline.measure(log, [], ARRIVAL_ORDER)
+
+
+def stamp_watermarks(
+    events: DataFrame, delay: Duration, latest_before: int | None = None, timeline: Timeline | None = None
+) -> DataFrame:
     """Add each timed event's ``watermark``, null for the first.
 
     ``latest_before`` is the highest time, in epoch microseconds, of arrivals that precede ``events``.
     """
-    timed = events.where(F.col("event_ts").isNotNull())
-    stamped = scan(timed, [], ARRIVAL_ORDER, {"watermark": max_before(F.col("event_ts"))})
+    timeline = timeline or arrival_timeline(events)
+    stamped = timeline.scan(events.where(present("event_ts")), {"watermark": max_before(F.col("event_ts"))})
     return stamped.withColumn("watermark", minus(F.greatest("watermark", instant(latest_before)), delay))
 
 
@@ -61,13 +70,14 @@ def count_revisions(stamped: DataFrame, key: str, window: SlidingWindow, latenes
         "seq", key, F.explode(F.sequence("first", "last")).alias("number")
     )
     numbered = scan(revisions, [key, "number"], ARRIVAL_ORDER, {"revision": running_count()})
-    published = count_steps(admitted_spans(stamped, [key], window, ON_TIME), [key], window)
+    steps = count_steps(admitted_spans(stamped, [key], window, ON_TIME), [key], window)
+    published = splittable(steps, key).withColumnRenamed(key, "published_key")
     # A key has at most one step per window of a block, which bounds the comparisons per revision.
     holds_window = (
         (F.col(key) == F.col("published_key"))
         & (window.block(F.col("number")) == F.col("block"))
         & F.col("number").between(F.col("first"), F.col("last"))
     )
-    return numbered.join(published.withColumnRenamed(key, "published_key"), holds_window, "left").select(
+    return numbered.join(published, holds_window, "left").select(
         "seq", window.end(F.col("number")), key, (F.coalesce("cnt", F.lit(0)) + F.col("revision")).alias("cnt")
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +13,7 @@ from shopsignals.operators.windows import SlidingWindow, count_steps, expand_ste
 
 # Up to this overlap, expanding a step costs less than proving that it cannot rank.
 _FEW_WINDOWS = 16
+_WINDOWS_PER_HEAT = 256
 _PRELIMINARY_HEATS = 256
 _REPORT_RULE = "=" * 24
 
@@ -52,19 +54,29 @@ def sliding_top_n(spans: DataFrame, key: str, window: SlidingWindow, n: int) ->
 
 
 def _above_bar(steps: DataFrame, key: str, window: SlidingWindow, n: int) -> DataFrame:
-    """If ``n`` keys stay at or above some count in every window of a block, no lower count ranks there."""
-    lows = (
-        steps.groupBy(key, "block")
-        .agg(F.min("cnt").alias("bar"), F.sum(F.col("last") - F.col("first") + 1).alias("windows"))
-        .where(F.col("windows") == window.overlap)
+    """If ``n`` keys stay at or above some count in every window of a block, no lower count ranks there.
+
+    The steps left in a block are bounded by the square of its length. Any ``n`` keys set a valid bar,
+    so a long block is judged in as many heats as it takes to keep each of them small.
+    """
+    heats = math.ceil((window.overlap / _WINDOWS_PER_HEAT) ** 2)
+    heat = Window.partitionBy("block", "heat")
+    own_steps = Window.partitionBy("block", "heat", key)
+    is_unbroken = F.sum(F.col("last") - F.col("first") + 1).over(own_steps) == window.overlap
+    is_first_step = F.col("first") == F.col("block") * window.overlap
+    best_first = heat.orderBy(F.desc("low")).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        steps.withColumn("heat", F.pmod(F.xxhash64(key), F.lit(heats)))
+        .repartition("block", "heat")
+        .withColumn("low", F.when(is_first_step & is_unbroken, F.min("cnt").over(own_steps)))
+        .withColumn("bar", F.nth_value("low", n).over(best_first))
+        .where(F.col("cnt") >= F.coalesce("bar", F.lit(0)))
     )
-    bars = top_n(lows, ["block"], "bar", key, n).where(F.col("rank") == n).select("block", "bar")
-    return steps.join(bars, "block", "left").where(F.col("cnt") >= F.coalesce("bar", F.lit(0)))
 
 
 def ranking_reports(rankings: DataFrame, key: str, noun: str, group: Sequence[str] = ("window_end",)) -> DataFrame:
     """Render each window's ranking as one ``report``: a heading, a line per rank, a rule and a blank line."""
-    line = F.format_string(f"NO%s:{noun} = %s\tviews = %s\n", "rank", key, "cnt")
-    lines = F.sort_array(F.collect_list(F.struct("rank", line.alias("text"))))["text"]
-    report = F.format_string(f"Window end: %s.0\n%s{_REPORT_RULE}\n\n", utc_text("window_end"), F.array_join(lines, ""))
-    return rankings.groupBy(*group).agg(report.alias("report"))
+    line = F.concat(F.lit("NO"), "rank", F.lit(f":{noun} = "), key, F.lit("\tviews = "), "cnt", F.lit("\n"))
+    lines = F.array_join(F.sort_array(F.collect_list(F.struct("rank", "line")))["line"], "")
+    report = F.concat(F.lit("Window end: "), utc_text("window_end"), F.lit(".0\n"), lines, F.lit(f"{_REPORT_RULE}\n\n"))
+    return rankings.withColumn("line", line).groupBy(*group).agg(report.alias("report"))

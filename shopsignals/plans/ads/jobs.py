@@ -17,7 +17,7 @@ def run_ad_clicks_by_province(
     spark: SparkSession, source: str, output: str, size: Duration = SIZE, slide: Duration = SLIDE
 ) -> DataFrame:
     """Count ad clicks per sliding window and province into ``ad_clicks_by_province``."""
-    counts = analysis.ad_clicks_by_province(read_events(spark, AD_CLICKS, source), size, slide)
+    counts = analysis.ad_clicks_by_province(read_events(spark, AD_CLICKS, source, numbered=False), size, slide)
     return write_table(counts, output, "ad_clicks_by_province")
 
 
@@ -36,7 +36,8 @@ def run_ad_click_blacklist(
     """
     with cached(analysis.cap_clicks(read_events(spark, AD_CLICKS, source), limit, day_zone)) as capped:
         passed = write_table(analysis.passed_clicks(capped), output, "passed_clicks")
-        write_table(analysis.ad_clicks_by_province(passed if exclude_blocked else capped), output, "ad_clicks_by_province")
+        counts = analysis.ad_clicks_by_province(passed if exclude_blocked else capped)
+        write_table(counts, output, "ad_clicks_by_province")
         return write_table(analysis.cap_warnings(capped, limit, day_zone), output, "click_warnings")
 
 

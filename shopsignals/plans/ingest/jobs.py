@@ -20,7 +20,7 @@ from shopsignals.sources.feeds import (
 )
 from shopsignals.sources.parsing import MalformedLineError, accepted, check_lines, rejected
 from shopsignals.sources.readers import read_lines, read_log, table_path
-from shopsignals.workspace import cached, scratch_folder
+from shopsignals.workspace import scratch_folder
 
 
 def run_ingest(
@@ -31,17 +31,19 @@ def run_ingest(
     Good lines go to ``FEED_events``. Malformed ones go unchanged to ``FEED_quarantine``, or with
     ``strict`` fail the job before anything is written. ``zone`` is the time zone of access lines.
     """
-    with cached(check_lines(read_lines(spark, feed, source), feed, zone)) as checked:
-        malformed = rejected(checked).select("seq", "reason", "line")
-        if strict and (example := malformed.first()):
-            raise MalformedLineError(f"{feed.name} line {example.seq} ({example.reason}): {example.line!r}")
-        write_table(malformed, output, f"{feed.name}_quarantine")
-        return write_table(accepted(checked, feed), output, f"{feed.name}_events")
+    # Parsing twice costs less than caching every line.
+    checked = check_lines(read_lines(spark, feed, source), feed, zone)
+    malformed = rejected(checked).select("seq", "reason", "line")
+    if strict and (example := malformed.first()):
+        raise MalformedLineError(f"{feed.name} line {example.seq} ({example.reason}): {example.line!r}")
+    write_table(malformed.limit(0) if strict else malformed, output, f"{feed.name}_quarantine")
+    return write_table(accepted(checked, feed), output, f"{feed.name}_events")
 
 
 def run_ingest_quarantine(spark: SparkSession, landing: str, access: str, output: str) -> DataFrame:
-    """Check a table of landed lines and the web server's log, and keep the malformed lines by feed in ``quarantine``."""
-    lines = analysis.malformed_lines(spark.read.schema(LANDING_SCHEMA).parquet(landing), read_lines(spark, ACCESS, access))
+    """Keep the malformed lines of a landing table and of the web server's log, by feed, in ``quarantine``."""
+    landed = spark.read.schema(LANDING_SCHEMA).parquet(landing)
+    lines = analysis.malformed_lines(landed, read_lines(spark, ACCESS, access))
     routed = lines.withColumn("route", analysis.quarantine_route())
     return write_table(routed, output, "quarantine", route_by="route").drop("route")
 

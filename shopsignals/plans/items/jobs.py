@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopsignals.functions.times import Duration
 from shopsignals.plans.items import analysis, recommendations
 from shopsignals.plans.items.analysis import PLACES, SIZE, SLIDE
-from shopsignals.sinks.tables import write_table
+from shopsignals.sinks.tables import write_reports, write_table
 from shopsignals.sources.feeds import BEHAVIOR
 from shopsignals.sources.readers import read_events, read_log, table_path
 from shopsignals.workspace import scratch_folder
@@ -18,30 +17,23 @@ def run_hot_items(
     spark: SparkSession, source: str, output: str, size: Duration = SIZE, slide: Duration = SLIDE, n: int = PLACES
 ) -> DataFrame:
     """Rank the most viewed items of each sliding window into the table ``hot_items``."""
-    return write_table(analysis.hot_items(read_events(spark, BEHAVIOR, source), size, slide, n), output, "hot_items")
+    behavior = read_events(spark, BEHAVIOR, source, numbered=False)
+    return write_table(analysis.hot_items(behavior, size, slide, n), output, "hot_items")
 
 
 def run_hot_items_report(
     spark: SparkSession, source: str, output: str, size: Duration = SIZE, slide: Duration = SLIDE, n: int = PLACES
 ) -> DataFrame:
-    """Write each window's top items as readable text.
-
-    ``hot_items_report`` is a table of the reports; the files in ``hot_items_report_text``, taken
-    by name, hold them in window order.
-    """
-    rankings = analysis.hot_items(read_events(spark, BEHAVIOR, source), size, slide, n)
-    reports = write_table(analysis.hot_items_report(rankings), output, "hot_items_report")
-    # The text writer ends every row with a line feed of its own.
-    text = reports.orderBy("window_end").select(F.left(F.col("report"), F.length("report") - 1))
-    text.write.mode("overwrite").text(f"{output}/hot_items_report_text")
-    return reports
+    """Write each window's top items as readable text, to ``hot_items_report`` and ``hot_items_report_text``."""
+    rankings = analysis.hot_items(read_events(spark, BEHAVIOR, source, numbered=False), size, slide, n)
+    return write_reports(analysis.hot_items_report(rankings), output, "hot_items_report")
 
 
 def run_item_recommendations(
     spark: SparkSession, source: str, output: str, n: int = recommendations.RECOMMENDATIONS
 ) -> DataFrame:
     """Recommend unseen items to every user, from views before the latest day, into ``item_recommendations``."""
-    history = recommendations.history_before_last_day(read_events(spark, BEHAVIOR, source))
+    history = recommendations.history_before_last_day(read_events(spark, BEHAVIOR, source, numbered=False))
     return write_table(recommendations.recommend(history, n), output, "item_recommendations")
 
 

@@ -50,7 +50,7 @@ def burst_alerts(found: DataFrame, within: Duration = WITHIN, min_fails: int = M
 
 
 def login_fail_bursts(logins: DataFrame, within: Duration = WITHIN, min_fails: int = MIN_FAILS) -> DataFrame:
-    """One alert per ``min_fails`` or more failures within ``within`` of the first, unless a success falls in that time."""
+    """One alert per ``min_fails`` or more failures up to ``within`` after the first, with no success in that time."""
     return burst_alerts(failure_bursts(logins, within), within, min_fails)
 
 
@@ -100,7 +100,7 @@ def login_success_after_failures(logins: DataFrame, min_fails: int = 3, within:
 
     position = F.struct(*EVENT_ORDER)
     first_uses = timed.where(is_success).groupBy("user_id", "ip").agg(F.min(position).alias("first_use"))
-    return suspects.join(first_uses, ["user_id", "ip"], "left").select(
+    return lookup_join(suspects, first_uses, ["user_id", "ip"]).select(
         "seq",
         "user_id",
         "ip",
@@ -136,7 +136,8 @@ def login_abuse_rings(logins: DataFrame) -> DataFrame:
     links = lookup_join(uses, anchors, ["ip"]).select(F.col("user_id").alias("source"), "target")
     links = materialize(links, "ring-links")
     # An address has exactly one link from its lowest user to itself, which counts it once.
-    users = links.groupBy(F.col("source").alias("node")).agg(F.count_if(F.col("source") == F.col("target")).alias("ips"))
+    addresses = F.count_if(F.col("source") == F.col("target"))
+    users = links.groupBy(F.col("source").alias("node")).agg(addresses.alias("ips"))
     members = users.join(connected_components(links), "node", "left")
     members = materialize(members.withColumn("component", F.coalesce("component", "node")), "ring-members")
     rings = members.groupBy("component").agg(

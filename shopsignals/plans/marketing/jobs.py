@@ -17,7 +17,7 @@ def run_channel_counts(
     spark: SparkSession, source: str, output: str, size: Duration = SIZE, slide: Duration = SLIDE
 ) -> DataFrame:
     """Count marketing events per sliding window, channel and behavior into ``channel_counts``."""
-    counts = analysis.channel_counts(read_events(spark, MARKETING, source), size, slide)
+    counts = analysis.channel_counts(read_events(spark, MARKETING, source, numbered=False), size, slide)
     return write_table(counts, output, "channel_counts")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsignals.functions.filters import null_if_empty, present
-from shopsignals.functions.times import Duration, floor_div, micros, plus, seconds_between, window_end
+from shopsignals.functions.times import Duration, floor_div, micros, plus, seconds_between, utc_text, window_end
 from shopsignals.operators.patterns import followed_by, handshakes
 
 WITHIN = "15 minutes"
@@ -40,12 +40,23 @@ def order_timeouts(orders: DataFrame, within: Duration = WITHIN) -> DataFrame:
     )
 
 
+def order_notices(outcomes: DataFrame) -> DataFrame:
+    """A line for the support desk per row of ``order_timeouts``, stamped with the moment that decided it."""
+    decided = F.coalesce("pay_ts", "deadline_ts")
+    verdict = F.when(F.col("status") == "paid", "was paid").otherwise("timed out")
+    message = F.format_string("Order %s %s at %s UTC", "order_id", verdict, utc_text(decided))
+    return outcomes.select("create_seq", "order_id", "status", decided.alias("decided_ts"), message.alias("msg"))
+
+
 def order_facts(orders: DataFrame) -> DataFrame:
     """What each event says about its order, in the form that ``earliest_facts`` combines."""
-    payment = F.struct(F.col("event_ts").alias("pay_ts"), F.col("seq").alias("pay_seq"), null_if_empty("tx_id").alias("tx_id"))
     return creates_and_pays(orders).select(
-        "order_id", F.when(is_create(), F.col("event_ts")).alias("create_ts"), F.when(is_pay(), payment).alias("payment")
-    ).select("order_id", "create_ts", "payment.*")
+        "order_id",
+        F.when(is_create(), F.col("event_ts")).alias("create_ts"),
+        F.when(is_pay(), F.col("event_ts")).alias("pay_ts"),
+        F.when(is_pay(), F.col("seq")).alias("pay_seq"),
+        F.when(is_pay(), null_if_empty("tx_id")).alias("tx_id"),
+    )
 
 
 def earliest_facts(facts: DataFrame) -> DataFrame:
@@ -77,7 +88,11 @@ def paid_or_not() -> Column:
 def order_status(orders: DataFrame, within: Duration = WITHIN) -> DataFrame:
     """One row per order: ``paid``, ``paid_late``, ``timeout`` or ``pay_without_create``."""
     return earliest_facts(order_facts(orders)).select(
-        "order_id", final_status(within).alias("status"), "create_ts", "pay_ts", plus("create_ts", within).alias("deadline_ts")
+        "order_id",
+        final_status(within).alias("status"),
+        "create_ts",
+        "pay_ts",
+        plus("create_ts", within).alias("deadline_ts"),
     )
 
 

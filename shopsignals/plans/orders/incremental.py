@@ -41,7 +41,7 @@ class OrderBook:
             is_overdue = F.col("create_ts") <= minus(instant(self._advance_clock(events)), self._within)
             stored = self.orders.read_for_update(self.orders.partitions_of(events))
             named = stored.join(events.select("order_id").distinct(), "order_id", "left_semi")
-            expired = self.orders.read().where((F.col("status") == "open") & is_overdue)
+            expired = self.orders.read_for_update().where((F.col("status") == "open") & is_overdue)
             facts = earliest_facts(named.unionByName(expired).drop("status").unionByName(order_facts(events)))
             status = F.when(F.col("pay_ts").isNull() & ~is_overdue, "open").otherwise(final_status(self._within))
             self.orders.upsert(facts.withColumn("status", status))

@@ -48,6 +48,16 @@ def order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_order_status(spark, table_path(data_dir, ORDERS), scratch_folder(spark, "orders"))
 
 
+def order_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A readable notice for every order that was paid or timed out."""
+    return analysis.order_notices(analysis.order_timeouts(read_log(spark, ORDERS, data_dir)))
+
+
+def order_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the live order monitor should have reported, computed from the stored log to audit it."""
+    return analysis.order_outcomes(read_log(spark, ORDERS, data_dir))
+
+
 def merge_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored order table after the whole log has been merged load by load."""
     output = scratch_folder(spark, "orders")

@@ -12,7 +12,8 @@ from shopsignals.functions.times import Duration, utc_day
 from shopsignals.operators.graphs import page_rank
 from shopsignals.operators.lateness import admitted_spans, count_revisions, misses_every_window, stamp_watermarks
 from shopsignals.operators.patterns import adjacent_pairs
-from shopsignals.operators.ranking import sliding_top_n
+from shopsignals.operators.ranking import ranking_reports, sliding_top_n
+from shopsignals.operators.timeline import Timeline
 from shopsignals.operators.windows import SlidingWindow, event_spans
 from shopsignals.plans.behavior import VISIT_GAP
 from shopsignals.workspace import materialize
@@ -37,9 +38,16 @@ def hot_pages(requests: DataFrame, size: Duration = SIZE, slide: Duration = SLID
     return sliding_top_n(event_spans(page_requests(requests), ["url"], window), "url", window, n)
 
 
-def stamp_page_requests(requests: DataFrame, delay: Duration = DELAY, latest_before: int | None = None) -> DataFrame:
+def hot_pages_report(rankings: DataFrame, *labels: str) -> DataFrame:
+    """One readable text per window of a URL ranking, and per value of the ``labels`` columns."""
+    return ranking_reports(rankings, "url", "url", ["window_end", *labels])
+
+
+def stamp_page_requests(
+    requests: DataFrame, delay: Duration = DELAY, latest_before: int | None = None, timeline: Timeline | None = None
+) -> DataFrame:
     """The GETs, each with the ``watermark`` it met on arrival. Requests of every method move the watermark."""
-    return page_requests(stamp_watermarks(requests, delay, latest_before))
+    return page_requests(stamp_watermarks(requests, delay, latest_before, timeline))
 
 
 def hot_pages_with_lateness(

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopsignals.functions.times import Duration
+from shopsignals.operators.lateness import arrival_timeline
 from shopsignals.plans.pages import analysis
 from shopsignals.plans.pages.analysis import DELAY, LATENESS, PLACES, SIZE, SLIDE
-from shopsignals.sinks.tables import write_table
+from shopsignals.sinks.tables import write_reports, write_table
 from shopsignals.sources.feeds import ACCESS
-from shopsignals.sources.readers import read_events, read_log, table_path
+from shopsignals.sources.readers import read_events, read_log, read_stored, table_path, to_events
 from shopsignals.workspace import cached, materialize, scratch_folder
 
 
@@ -17,7 +18,16 @@ def run_hot_pages(
     spark: SparkSession, source: str, output: str, size: Duration = SIZE, slide: Duration = SLIDE, n: int = PLACES
 ) -> DataFrame:
     """Rank the most requested URLs of each sliding window into the table ``hot_pages``."""
-    return write_table(analysis.hot_pages(read_events(spark, ACCESS, source), size, slide, n), output, "hot_pages")
+    requests = read_events(spark, ACCESS, source, numbered=False)
+    return write_table(analysis.hot_pages(requests, size, slide, n), output, "hot_pages")
+
+
+def run_hot_pages_report(
+    spark: SparkSession, source: str, output: str, size: Duration = SIZE, slide: Duration = SLIDE, n: int = PLACES
+) -> DataFrame:
+    """Write each window's top URLs as readable text, to ``hot_pages_report`` and ``hot_pages_report_text``."""
+    rankings = analysis.hot_pages(read_events(spark, ACCESS, source, numbered=False), size, slide, n)
+    return write_reports(analysis.hot_pages_report(rankings), output, "hot_pages_report")
 
 
 def run_hot_pages_with_lateness(
@@ -35,10 +45,7 @@ def run_hot_pages_with_lateness(
     Writes the final rankings to ``hot_pages_with_lateness`` and the requests that counted in no
     window to ``late_requests``.
     """
-    with (
-        cached(read_events(spark, ACCESS, source)) as requests,
-        cached(analysis.stamp_page_requests(requests, delay)) as stamped,
-    ):
+    with cached(_read_stamped(spark, source, delay)) as stamped:
         write_table(analysis.late_requests(stamped, size, slide, lateness), output, "late_requests")
         rankings = analysis.hot_pages_with_lateness(stamped, size, slide, n, lateness)
         return write_table(rankings, output, "hot_pages_with_lateness")
@@ -54,9 +61,8 @@ def run_late_requests(
     lateness: Duration = LATENESS,
 ) -> DataFrame:
     """Write the GET requests that came too late for all their windows to ``late_requests``."""
-    with cached(read_events(spark, ACCESS, source)) as requests:
-        late = analysis.late_requests(analysis.stamp_page_requests(requests, delay), size, slide, lateness)
-        return write_table(late, output, "late_requests")
+    late = analysis.late_requests(_read_stamped(spark, source, delay), size, slide, lateness)
+    return write_table(late, output, "late_requests")
 
 
 def hot_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +70,11 @@ def hot_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_hot_pages(spark, table_path(data_dir, ACCESS), scratch_folder(spark, "pages"))
 
 
+def hot_pages_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hot page ranking of each window as text."""
+    return run_hot_pages_report(spark, table_path(data_dir, ACCESS), scratch_folder(spark, "pages"))
+
+
 def hot_pages_with_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top URLs when a window takes late requests for one minute only."""
     return run_hot_pages_with_lateness(spark, table_path(data_dir, ACCESS), scratch_folder(spark, "pages"))
@@ -76,9 +87,8 @@ def late_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_count_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit trail of corrections that late requests make to published counts."""
-    with cached(read_log(spark, ACCESS, data_dir).drop("ip", "user_id")) as requests:
-        stamped = materialize(analysis.stamp_page_requests(requests).drop("method"), "stamped-requests")
-    return analysis.page_count_revisions(stamped)
+    stamped = _read_stamped(spark, table_path(data_dir, ACCESS), DELAY).select("seq", "url", "event_ts", "watermark")
+    return analysis.page_count_revisions(materialize(stamped, "stamped-requests"))
 
 
 def approx_hot_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,3 +99,8 @@ def approx_hot_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every URL's importance, judged by where visitors' navigation leads."""
     return analysis.page_importance(read_log(spark, ACCESS, data_dir))
+
+
+def _read_stamped(spark: SparkSession, source: str, delay: Duration) -> DataFrame:
+    stored = read_stored(spark, ACCESS, source)
+    return analysis.stamp_page_requests(to_events(stored, ACCESS), delay, timeline=arrival_timeline(stored))

@@ -56,6 +56,11 @@ def reconcile_payments_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_reconcile_payments_by_key(spark, *_paths(data_dir), scratch_folder(spark, "payments"))
 
 
+def reconcile_first_come(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the live reconciliation should have reported, computed from the stored logs to audit it."""
+    return analysis.reconcile_first_come(analysis.ledger_entries(*_read_logs(spark, data_dir)))
+
+
 def payment_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each troubled transaction fails to reconcile."""
     return analysis.payment_exceptions(analysis.ledger_entries(*_read_logs(spark, data_dir)))

@@ -21,7 +21,8 @@ def page_views(behavior: DataFrame, size: Duration = SIZE) -> DataFrame:
 
 def unique_visitors(behavior: DataFrame, size: Duration = SIZE) -> DataFrame:
     """Different viewing users per tumbling window; the work is spread by user, not by window."""
-    return views(behavior, "user_id").groupBy(window_end("event_ts", size)).agg(F.count_distinct("user_id").alias("cnt"))
+    windows = views(behavior, "user_id").groupBy(window_end("event_ts", size))
+    return windows.agg(F.count_distinct("user_id").alias("cnt"))
 
 
 def rolling_unique_visitors(behavior: DataFrame, size: Duration = "1 day", slide: Duration = "5 minutes") -> DataFrame:

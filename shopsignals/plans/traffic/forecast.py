@@ -22,7 +22,8 @@ def category_traffic_forecast(behavior: DataFrame) -> DataFrame:
     day, hour, cnt = F.col("day"), F.col("hour"), F.col("cnt")
     hourly = (
         views(behavior, "category_id")
-        .groupBy("category_id", F.unix_date(utc_day("event_ts")).alias("day"), utc_hour_of_day("event_ts").alias("hour"))
+        .withColumns({"day": F.unix_date(utc_day("event_ts")), "hour": utc_hour_of_day("event_ts")})
+        .groupBy("category_id", day, hour)
         .agg(F.count("*").alias("cnt"))
     )
     hourly = materialize(hourly, "category-hours")
@@ -33,7 +34,8 @@ def category_traffic_forecast(behavior: DataFrame) -> DataFrame:
     shop_rhythm = history.groupBy(hour).agg(F.sum(cnt).alias("cnt"))
     shop_rhythm = shop_rhythm.select(hour, (cnt / history.agg(F.sum(cnt)).scalar()).alias("shop_share"))
     observed = hourly.groupBy("category_id", hour).agg(
-        F.sum(F.when(day < F.lit(last_day), cnt)).alias("own"), F.sum(F.when(day == F.lit(last_day), cnt)).alias("actual")
+        F.sum(F.when(day < F.lit(last_day), cnt)).alias("own"),
+        F.sum(F.when(day == F.lit(last_day), cnt)).alias("actual"),
     )
     grid = (
         levels.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))

@@ -22,9 +22,11 @@ class HourlyTraffic:
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
+        by_day = time_partition("window_end", "1 day")
+
         def table(name: str, columns: str, *key: str) -> KeyedTable:
             schema = f"window_end timestamp, {columns}"
-            return KeyedTable(spark, f"{output}/{name}", schema, ["window_end", *key], time_partition("window_end", "1 day"))
+            return KeyedTable(spark, f"{output}/{name}", schema, ["window_end", *key], by_day)
 
         self.hours = table("hourly_traffic", "views bigint, visitors bigint")
         self.visitors = table("hourly_visitors", "user_id bigint", "user_id")
@@ -55,9 +57,9 @@ class HourlyTraffic:
 
     def _record_views(self, viewed: DataFrame, touched: list[int]) -> None:
         counted = self.ledger.read_for_update(touched).withColumnRenamed("window_end", "hour")
-        is_counted = (F.col("window_end") == F.col("hour")) & F.col("seq").between(F.col("first_seq"), F.col("last_seq"))
+        in_range = F.col("seq").between(F.col("first_seq"), F.col("last_seq"))
         entries = (
-            viewed.join(counted, is_counted, "left_anti")
+            viewed.join(counted, (F.col("window_end") == F.col("hour")) & in_range, "left_anti")
             .groupBy("window_end")
             .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), F.count("*").alias("views"))
         )

@@ -18,12 +18,12 @@ from shopsignals.workspace import scratch_folder
 
 def run_page_views(spark: SparkSession, source: str, output: str, size: Duration = SIZE) -> DataFrame:
     """Count views per tumbling window into the table ``page_views``."""
-    return write_table(analysis.page_views(read_events(spark, BEHAVIOR, source), size), output, "page_views")
+    return write_table(analysis.page_views(_read_behavior(spark, source), size), output, "page_views")
 
 
 def run_unique_visitors(spark: SparkSession, source: str, output: str, size: Duration = SIZE) -> DataFrame:
     """Count different visitors per tumbling window, exactly, into the table ``unique_visitors``."""
-    return write_table(analysis.unique_visitors(read_events(spark, BEHAVIOR, source), size), output, "unique_visitors")
+    return write_table(analysis.unique_visitors(_read_behavior(spark, source), size), output, "unique_visitors")
 
 
 def run_unique_visitors_bitmap(
@@ -34,7 +34,7 @@ def run_unique_visitors_bitmap(
     Runs over different sources accumulate; a rerun changes nothing.
     """
     store = BitmapStore(spark, output, size, bits, multiplier)
-    store.add(summaries.visitor_bitmaps(read_events(spark, BEHAVIOR, source), size, bits, multiplier))
+    store.add(summaries.visitor_bitmaps(_read_behavior(spark, source), size, bits, multiplier))
     return store.counts.read()
 
 
@@ -48,7 +48,7 @@ def run_visitor_bitmap_rollup(
 
 def run_approx_unique_visitors(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Store hourly ``visitor_sketches`` per category, and estimate daily and overall visitors from them."""
-    sketches = write_table(summaries.visitor_sketches(read_events(spark, BEHAVIOR, source)), output, "visitor_sketches")
+    sketches = write_table(summaries.visitor_sketches(_read_behavior(spark, source)), output, "visitor_sketches")
     return write_table(summaries.approx_unique_visitors(sketches), output, "approx_unique_visitors")
 
 
@@ -121,3 +121,7 @@ def merge_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast and actual hourly views per category for the latest day."""
     return forecast.category_traffic_forecast(read_log(spark, BEHAVIOR, data_dir))
+
+
+def _read_behavior(spark: SparkSession, source: str) -> DataFrame:
+    return read_events(spark, BEHAVIOR, source, numbered=False)

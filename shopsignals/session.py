@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the call site of every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A micro-batch generates more classes than the default cache holds, and the next one needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Unlike the legacy INT96 encoding, this one has min/max statistics for time filters to use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot join key even where that costs another shuffle.

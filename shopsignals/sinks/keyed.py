@@ -47,10 +47,11 @@ class KeyedTable:
         """The partitions that hold, or would hold, the keys of ``rows``."""
         return [part for (part,) in rows.select(self.partition).distinct().collect()]
 
-    def read_for_update(self, partitions: Sequence[int]) -> DataFrame:
-        """The rows of some partitions, for the writer, after finishing any interrupted upsert."""
+    def read_for_update(self, partitions: Sequence[int] | None = None) -> DataFrame:
+        """The rows of all or some partitions, for the writer, after finishing any interrupted upsert."""
         self._publish()
-        return self._published().where(F.col(_PART).isin(*partitions)).drop(_PART)
+        rows = self._published()
+        return (rows if partitions is None else rows.where(F.col(_PART).isin(*partitions))).drop(_PART)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are not stored yet."""
@@ -87,7 +88,8 @@ class KeyedTable:
         return f"{self.path}/_upsert/publishing"
 
     def _partitioned(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_PART, self.partition.cast("bigint"))
+        # Rebalancing gives a small partition one file and a large one many, instead of one per task.
+        return rows.withColumn(_PART, self.partition.cast("bigint")).hint("rebalance", _PART)
 
     def _staged(self) -> DataFrame:
         return read_table(self.spark, self._staging, self.schema)

@@ -20,6 +20,15 @@ def write_table(rows: DataFrame, output: str, name: str, route_by: str | None =
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
+def write_reports(reports: DataFrame, output: str, name: str) -> DataFrame:
+    """Write a table of per-window reports, and in ``name_text`` files that, taken by name, hold them in order."""
+    written = write_table(reports, output, name)
+    # The text writer ends every row with a line feed of its own.
+    text = written.orderBy("window_end").select(F.left(F.col("report"), F.length("report") - 1))
+    text.write.mode("overwrite").text(f"{output}/{name}_text")
+    return written
+
+
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The columns of ``schema`` from a Parquet table, which is empty until it is first written."""
     if not filesystem.exists(spark, path):

@@ -34,8 +34,17 @@ def read_log(spark: SparkSession, feed: Feed, data_dir: str) -> DataFrame:
     return read_events(spark, feed, table_path(data_dir, feed), layout="log")
 
 
-def read_events(spark: SparkSession, feed: Feed, source: str, layout: str | None = None) -> DataFrame:
-    """The events of a feed, from text files or a table; the layout is detected unless given."""
+def read_events(
+    spark: SparkSession, feed: Feed, source: str, layout: str | None = None, numbered: bool = True
+) -> DataFrame:
+    """The events of a feed, from text files or a table; the layout is detected unless given.
+
+    Giving the lines of text files their ``seq`` takes an extra pass. A job that ignores arrival order
+    saves it by asking for events that are not ``numbered``.
+    """
+    layout = layout or detect_layout(spark, feed, source)
+    if layout == "text" and not numbered:
+        return to_events(spark.read.text(source, recursiveFileLookup=True).toDF("line"), feed)
     return to_events(read_stored(spark, feed, source, layout), feed)
 
 
@@ -71,7 +80,8 @@ def stream_events(
 
 
 def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    return spark.readStream if files_per_batch is None else spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream
+    return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
 
 
 def to_events(stored: DataFrame, feed: Feed) -> DataFrame:

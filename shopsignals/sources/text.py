@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shopsignals.workspace import materialize
 
 _BLOCK = ["file_path", "block_start"]
+_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
 
 def with_origin(text: DataFrame) -> DataFrame:
@@ -36,11 +37,17 @@ def number_lines(lines: DataFrame, blocks: DataFrame, first_seq: int = 0) -> Dat
     consecutive and repeatable.
     """
     rows = lines.withColumn("_row", F.monotonically_increasing_id())
-    seq = F.lit(first_seq) + F.col("lines_above") + F.col("_row") - F.col("top_row")
-    return rows.join(blocks, _BLOCK, "left").select(seq.alias("seq"), *lines.columns)
+    place = F.col("_row") - F.col("top_row")
+    seq = F.when(place.between(0, F.col("lines") - 1), F.lit(first_seq) + F.col("lines_above") + place)
+    checked = seq.otherwise(F.raise_error("the text files or their splits changed while they were being read"))
+    return rows.join(blocks, _BLOCK, "left").select(checked.alias("seq"), *lines.columns)
 
 
 def read_text(spark: SparkSession, source: str) -> DataFrame:
     """The ``seq`` and ``line`` of every line in a file or below a folder."""
+    # Both passes must split the files alike. By default the splits follow the number of cores, which
+    # changes as executors come and go, so the session keeps the current number from here on.
+    if spark.conf.get(_SPLITS_SETTING, None) is None:
+        spark.conf.set(_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
     lines = with_origin(spark.read.text(source, recursiveFileLookup=True))
     return number_lines(lines, materialize(count_blocks(lines), "text-blocks")).select("seq", "line")

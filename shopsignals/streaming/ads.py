@@ -10,7 +10,8 @@ from shopsignals.functions.filters import present
 from shopsignals.functions.times import Duration, utc_day
 from shopsignals.operators.timeline import running_count, running_max, scan
 from shopsignals.operators.windows import SlidingWindow
-from shopsignals.plans.ads.analysis import CAP_KEY, DAY_ZONE, LIMIT, SIZE, SLIDE, cap_status, cap_warnings, passed_clicks
+from shopsignals.plans.ads import analysis
+from shopsignals.plans.ads.analysis import CAP_KEY, DAY_ZONE, LIMIT, SIZE, SLIDE
 from shopsignals.sources.feeds import AD_CLICKS
 from shopsignals.streaming.clock import IN_ORDER, require_arrival_order, watermarked
 from shopsignals.streaming.output import StreamOutput
@@ -51,11 +52,12 @@ def start_ad_click_blacklist(
 
     def judge(batch: DataFrame, batch_id: int) -> None:
         with cached(batch), cached(_apply_cap(batch, limit).select(*clicks.columns, "status")) as capped:
-            output.append(passed_clicks(capped), "passed_clicks", batch_id)
-            output.append(cap_warnings(capped, limit, day_zone), "click_warnings", batch_id)
+            output.append(analysis.passed_clicks(capped), "passed_clicks", batch_id)
+            output.append(analysis.cap_warnings(capped, limit, day_zone), "click_warnings", batch_id)
             output.append(capped.where(F.col("status").isNull()).drop("status"), "late_clicks", batch_id)
 
-    judging = output.for_each_batch(arrivals.unionByName(totals, allowMissingColumns=True), "click_cap", judge, "update")
+    clicks_and_totals = arrivals.unionByName(totals, allowMissingColumns=True)
+    judging = output.for_each_batch(clicks_and_totals, "click_cap", judge, mode="update")
     return judging + start_ad_clicks_by_province(clicks, output, delay=delay)
 
 
@@ -64,7 +66,8 @@ def _apply_cap(batch: DataFrame, limit: int) -> DataFrame:
     newest_first = {"is_click": F.col("total").isNull(), "recency": F.bitwise_not(F.coalesce("seq", F.lit(0)))}
     running = {"total": running_max(F.col("total")), "from_newest": running_count(F.col("is_click"))}
     counted = scan(batch.withColumns(newest_first), CAP_KEY, list(newest_first), running)
-    return counted.where("is_click").withColumn("status", cap_status(F.col("total") - F.col("from_newest") + 1, limit))
+    number = F.col("total") - F.col("from_newest") + 1
+    return counted.where("is_click").withColumn("status", analysis.cap_status(number, limit))
 
 
 def stream_ad_clicks_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,4 +78,5 @@ def stream_ad_clicks_by_province(spark: SparkSession, data_dir: str) -> DataFram
 
 def stream_ad_click_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warnings for each 101st click of a day in arrival order, from a replay of the click log."""
-    return replay_logs(spark, data_dir, start_ad_click_blacklist, AD_CLICKS).read(spark, "click_warnings", WARNINGS_SCHEMA)
+    output = replay_logs(spark, data_dir, start_ad_click_blacklist, AD_CLICKS)
+    return output.read(spark, "click_warnings", WARNINGS_SCHEMA)

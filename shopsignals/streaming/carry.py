@@ -98,7 +98,8 @@ def in_event_time(
         released = (rows.where(is_released & (stream == n)).select(events.columns) for n, events in enumerate(streams))
         with ExitStack() as resources:
             undecided = _merge(decide(Step(batch_id, watermark, resources), *released))
-            carry.write(rows.where(~is_released).drop("is_new").unionByName(undecided, allowMissingColumns=True), batch_id)
+            unreleased = rows.where(~is_released).drop("is_new")
+            carry.write(unreleased.unionByName(undecided, allowMissingColumns=True), batch_id)
 
     return output.for_each_batch(merged, job, handle)
 

@@ -28,4 +28,4 @@ def watermarked(events: DataFrame, delay: Duration, time: str = "event_ts") -> D
 
 def require_arrival_order(*streams: DataFrame) -> None:
     if any("seq" not in events.columns for events in streams):
-        raise ValueError("this job needs each event's arrival position; load live text files with stream_ingest_files first")
+        raise ValueError("this job needs arrival positions; load live text files with stream_ingest_files first")

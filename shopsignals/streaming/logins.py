@@ -25,14 +25,19 @@ PAIRS_SCHEMA = (
 
 
 def start_login_fail_bursts(
-    logins: DataFrame, output: StreamOutput, within: Duration = WITHIN, min_fails: int = MIN_FAILS, delay: Duration = DELAY
+    logins: DataFrame,
+    output: StreamOutput,
+    within: Duration = WITHIN,
+    min_fails: int = MIN_FAILS,
+    delay: Duration = DELAY,
 ) -> list[StreamingQuery]:
     """Append an alert to ``login_fail_bursts`` once the watermark has closed its burst."""
 
     def decide(step: Step, released: DataFrame) -> list[DataFrame]:
         found = step.cache(analysis.failure_bursts(released, within))
         is_closed = plus("first_ts", within) < step.watermark
-        output.append(analysis.burst_alerts(found.where(is_closed), within, min_fails), "login_fail_bursts", step.batch_id)
+        alerts = analysis.burst_alerts(found.where(is_closed), within, min_fails)
+        output.append(alerts, "login_fail_bursts", step.batch_id)
         recent = released.where(plus("event_ts", within) >= step.watermark)
         in_open_burst = lookup_join(recent, found.where(~is_closed), ["user_id"], "inner")
         return [in_open_burst.where(F.col("event_ts") >= F.col("first_ts")).select(released.columns)]
@@ -81,7 +86,8 @@ def stream_login_fail_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_login_fail_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """Neighbouring failed logins in event time, from a replay of the login log."""
-    return replay_logs(spark, data_dir, start_login_fail_pattern, LOGINS).read(spark, "login_fail_pattern", PAIRS_SCHEMA)
+    output = replay_logs(spark, data_dir, start_login_fail_pattern, LOGINS)
+    return output.read(spark, "login_fail_pattern", PAIRS_SCHEMA)
 
 
 def stream_login_fail_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

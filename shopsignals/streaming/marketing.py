@@ -18,7 +18,11 @@ COUNTS_SCHEMA = "window_start timestamp, window_end timestamp, channel string, b
 
 
 def start_channel_counts(
-    marketing: DataFrame, output: StreamOutput, size: Duration = SIZE, slide: Duration = SLIDE, delay: Duration = IN_ORDER
+    marketing: DataFrame,
+    output: StreamOutput,
+    size: Duration = SIZE,
+    slide: Duration = SLIDE,
+    delay: Duration = IN_ORDER,
 ) -> list[StreamingQuery]:
     """Append each sliding window's counts per channel and behavior to ``channel_counts`` when it closes."""
     counts = live_sliding_counts(marketing, CHANNEL_AND_BEHAVIOR, SlidingWindow.of(size, slide), delay, is_engagement())

@@ -22,7 +22,9 @@ TIMEOUTS_SCHEMA = (
 OUTCOMES_SCHEMA = "open_seq bigint, order_id bigint, status string, create_ts timestamp, pay_ts timestamp"
 
 
-def start_drop_redeliveries(orders: DataFrame, output: StreamOutput, delay: Duration = "1 minute") -> list[StreamingQuery]:
+def start_drop_redeliveries(
+    orders: DataFrame, output: StreamOutput, delay: Duration = "1 minute"
+) -> list[StreamingQuery]:
     """Append each order event's first arrival to ``order_events`` once the allowed delay has passed.
 
     An aggregation rather than ``dropDuplicates``, which keeps an arbitrary one of the copies in a
@@ -31,8 +33,14 @@ def start_drop_redeliveries(orders: DataFrame, output: StreamOutput, delay: Dura
     require_arrival_order(orders)
     # The window alone decides when state is dropped, so the exact time goes in as a plain number.
     same_event = [*ORDERS.fields, F.unix_micros("event_ts").alias("time"), F.window("event_ts", IN_ORDER)]
-    events = watermarked(orders, delay).where(present("order_id")).groupBy(*same_event).agg(F.min("seq").alias("seq"))
-    return output.publish(events.select("seq", *ORDERS.fields, F.timestamp_micros("time").alias("event_ts")), "order_events")
+    first_arrivals = (
+        watermarked(orders, delay)
+        .where(present("order_id"))
+        .groupBy(*same_event)
+        .agg(F.min("seq").alias("seq"))
+        .select("seq", *ORDERS.fields, F.timestamp_micros("time").alias("event_ts"))
+    )
+    return output.publish(first_arrivals, "order_events")
 
 
 def start_order_timeouts(
@@ -72,7 +80,8 @@ def _as_creates(waiting: DataFrame, seq: str) -> DataFrame:
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order events without their redeliveries, from a replay of the order log."""
-    return replay_logs(spark, data_dir, start_drop_redeliveries, ORDERS).read(spark, "order_events", ORDERS.event_schema)
+    output = replay_logs(spark, data_dir, start_drop_redeliveries, ORDERS)
+    return output.read(spark, "order_events", ORDERS.event_schema)
 
 
 def stream_order_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shopsignals import filesystem
 from shopsignals.functions.times import Duration, interval_text
 from shopsignals.sinks import console
 from shopsignals.sinks.tables import read_table
@@ -42,24 +43,37 @@ class StreamOutput:
             queries.append(writer.format("console").options(numRows=console.CONSOLE_ROWS, truncate=False).start())
         return queries
 
-    def for_each_batch(self, rows: DataFrame, job: str, handle: BatchHandler, mode: str = "append") -> list[StreamingQuery]:
+    def for_each_batch(
+        self, rows: DataFrame, job: str, handle: BatchHandler, mode: str = "append"
+    ) -> list[StreamingQuery]:
         """Run ``handle`` on every micro-batch. After a failure it is run again on the same batch."""
         return [self._writer(rows, job).outputMode(mode).foreachBatch(handle).start()]
 
     def append(self, rows: DataFrame, table: str, batch_id: int, route_by: str | None = None) -> None:
-        """Add a batch's rows to a table as a partition of their own, which a second attempt replaces."""
-        partitions = [route_by, "batch"] if route_by else ["batch"]
-        writer = rows.withColumn("batch", F.lit(batch_id)).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(table), mode="overwrite", partitionBy=partitions)
+        """Add a batch's rows to a table as a partition of their own, one per value of ``route_by``.
+
+        A partition appears whole, by a rename. A second attempt leaves those of the first alone, so a
+        job that streams from the table never sees the same rows under new file names.
+        """
         if self.echo:
             console.show(rows, table)
+        spark, path = rows.sparkSession, self.path(table)
+        if route_by is not None:
+            written = filesystem.matching_paths(spark, f"{path}/{route_by}=*/batch={batch_id}")
+            rows = rows.where(~F.col(route_by).isin([done.split("/")[-2].partition("=")[2] for done in written]))
+        elif filesystem.exists(spark, f"{path}/batch={batch_id}"):
+            return
+        writer = rows.withColumn("batch", F.lit(batch_id)).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(path, mode="overwrite", partitionBy=[route_by, "batch"] if route_by else "batch")
 
     def read(self, spark: SparkSession, table: str, schema: str) -> DataFrame:
         return read_table(spark, self.path(table), schema)
 
     def _writer(self, rows: DataFrame, job: str) -> DataStreamWriter:
         writer = rows.writeStream.option("checkpointLocation", self.checkpoint(job))
-        return writer.trigger(processingTime=interval_text(self.every)) if self.every else writer.trigger(availableNow=True)
+        if self.every is None:
+            return writer.trigger(availableNow=True)
+        return writer.trigger(processingTime=interval_text(self.every))
 
 
 def wait_for(queries: Sequence[StreamingQuery]) -> None:

@@ -12,9 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopsignals.functions.times import Duration
 from shopsignals.operators.lateness import ON_TIME, admitted_spans, revising_events
-from shopsignals.operators.ranking import ranking_reports, sliding_top_n
+from shopsignals.operators.ranking import sliding_top_n
 from shopsignals.operators.windows import SlidingWindow, clip_spans, expand_steps
-from shopsignals.plans.pages.analysis import DELAY, LATENESS, PLACES, SIZE, SLIDE, late_requests, stamp_page_requests
+from shopsignals.plans.pages import analysis
+from shopsignals.plans.pages.analysis import DELAY, LATENESS, PLACES, SIZE, SLIDE
 from shopsignals.sinks.console import CONSOLE_ROWS
 from shopsignals.sinks.keyed import KeyedTable, time_partition
 from shopsignals.sources.feeds import ACCESS
@@ -48,8 +49,8 @@ def start_hot_pages(
     window = SlidingWindow.of(size, slide)
 
     def publish(step: WindowStep, batch: DataFrame) -> DataFrame:
-        stamped = step.cache(stamp_page_requests(batch, delay, step.latest_before))
-        output.append(late_requests(stamped, size, slide, lateness), "late_requests", step.batch_id)
+        stamped = step.cache(analysis.stamp_page_requests(batch, delay, step.latest_before))
+        output.append(analysis.late_requests(stamped, size, slide, lateness), "late_requests", step.batch_id)
         spans = admitted_spans(stamped, ["url"], window, lateness)
         ranking_table(batch.sparkSession, output).upsert(sliding_top_n(step.closed_spans(spans), "url", window, n))
         return spans
@@ -79,12 +80,12 @@ def start_hot_pages_live_reports(
         return sliding_top_n(spans, "url", window, n).withColumn("label", F.lit(label))
 
     def publish(step: WindowStep, batch: DataFrame) -> DataFrame:
-        stamped = step.cache(stamp_page_requests(batch, delay, step.latest_before))
+        stamped = step.cache(analysis.stamp_page_requests(batch, delay, step.latest_before))
         on_time, spans = (admitted_spans(stamped, ["url"], window, allowed) for allowed in (ON_TIME, lateness))
         closed = rank(clip_spans(step.closed_spans(on_time), first=step.first_closed), "closed")
         changed = expand_steps(revising_events(stamped, window, lateness), [], window).distinct()
         revised = rank(step.closed_spans(spans), "revised").join(changed, "window_end")
-        reports = ranking_reports(closed.unionByName(revised), "url", "url", ["window_end", "label"])
+        reports = analysis.hot_pages_report(closed.unionByName(revised), "label")
         if printed:
             for report in reversed(step.cache(reports).orderBy(F.desc("window_end"), F.desc("label")).take(printed)):
                 print(f"[{report.label}] {report.report}", end="")

@@ -47,7 +47,8 @@ class Replay:
         marker = spark.range(0, 1, 1, 1).select(F.lit(True).alias("is_end"))
         ranges[-1] = ranges[-1].unionByName(marker, allowMissingColumns=True)
         for number, load in enumerate(ranges):
-            load.repartition(self.files_per_load).write.parquet(f"{self._folder}/load={number}")
+            writer = load.repartition(self.files_per_load).write.option("maxRecordsPerFile", 0)
+            writer.parquet(f"{self._folder}/load={number}")
 
     def events(self) -> DataFrame:
         reader = self._spark.readStream.schema(self._schema).option("maxFilesPerTrigger", self.files_per_load)

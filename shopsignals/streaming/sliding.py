@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shopsignals.functions.filters import present
-from shopsignals.functions.times import Duration, micros
+from shopsignals.functions.times import SECOND, Duration, micros
 from shopsignals.operators.windows import SlidingWindow, expand_steps
-from shopsignals.streaming.clock import watermarked
+from shopsignals.streaming.clock import END_OF_INPUT, watermarked
 
 _ARROW_BATCHES_PER_MERGE = 100
+# In the year 2255. A later timestamp in the input of a stateful function would fail its batch for good.
+_LAST_PANDAS_TIME = 9_000_000_000 * SECOND
 
 
 def live_sliding_counts(
@@ -44,9 +46,11 @@ def live_sliding_counts(
     )
     # Spark drops rows that are behind the watermark. So it is given the time at which a span's last
     # window ends, with the window size added to the delay, which puts the watermark in the same place.
-    expires = F.timestamp_micros(F.col("time") + window.size)
+    time = F.col("time")
+    expires = F.when(time < END_OF_INPUT, F.least(time + window.size, F.lit(_LAST_PANDAS_TIME))).otherwise(time)
     columns = [*keys, "first", "last", "cnt"]
-    spans = numbered.mapInArrow(_combine, numbered.schema.toNullable()).select(*columns, expires.alias("expires"))
+    spans = numbered.mapInArrow(_combine, numbered.schema.toNullable())
+    spans = spans.select(*columns, F.timestamp_micros(expires).alias("expires"))
     steps = (
         watermarked(spans, timedelta(microseconds=micros(delay) + window.size), "expires")
         .where(F.lit(True) if counted is None else counted)

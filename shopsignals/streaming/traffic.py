@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopsignals.functions.times import Duration, interval_text
-from shopsignals.operators.bitmaps import build_bitmaps
 from shopsignals.plans.behavior import views
 from shopsignals.plans.traffic.analysis import SIZE
-from shopsignals.plans.traffic.summaries import BITS, MULTIPLIER, BitmapStore, hashed_views
+from shopsignals.plans.traffic.summaries import BITS, MULTIPLIER, hashed_views
+from shopsignals.sinks.keyed import KeyedTable, time_partition
 from shopsignals.sources.feeds import BEHAVIOR
 from shopsignals.streaming.clock import IN_ORDER, watermarked
 from shopsignals.streaming.output import StreamOutput
@@ -47,19 +47,35 @@ def start_visitor_bitmap_upsert(
     multiplier: int = MULTIPLIER,
     delay: Duration = IN_ORDER,
 ) -> list[StreamingQuery]:
-    """Keep ``visitor_bitmap_counts`` current after every batch, while its windows are still open.
+    """Keep ``live_visitor_counts`` current after every batch, while its windows are still open.
 
-    The state is the bitmaps of open windows. The words that a batch touched are merged into the
-    stored bitmaps, so a count never falls and a repeated batch changes nothing.
+    The state is the set bits of open windows, each with the time of the batch that set it. Unlike
+    ``dropDuplicates``, that aggregation merges a busy user's views before the shuffle. A stored count
+    remembers its last batch, so a repeated batch changes nothing.
     """
-    hashed = hashed_views(watermarked(behavior, delay), bits, multiplier)
-    words = build_bitmaps(hashed, "bit_offset", F.window("event_ts", interval_text(size)))
+    batch_time = F.unix_micros(F.current_timestamp())
+    new_bits = (
+        hashed_views(watermarked(behavior, delay), bits, multiplier)
+        .withColumn("set_at", batch_time)
+        .groupBy(F.window("event_ts", interval_text(size)), "bit_offset")
+        .agg(F.min("set_at").alias("set_at"))
+        .where(F.col("set_at") == batch_time)
+    )
 
-    def store(batch: DataFrame, _: int) -> None:
-        bitmaps = batch.select(F.col("window.end").alias("window_end"), "word", "bits")
-        BitmapStore(batch.sparkSession, output.folder, size, bits, multiplier).add(bitmaps)
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        table = bitmap_count_table(batch.sparkSession, output)
+        stored = table.read_for_update()
+        gains = _count_per_window(batch).withColumnRenamed("cnt", "gain").join(stored, "window_end", "left")
+        unapplied = gains.where(F.coalesce("batch", F.lit(-1)) < batch_id)
+        total = F.coalesce("cnt", F.lit(0)) + F.col("gain")
+        table.upsert(unapplied.select("window_end", total.alias("cnt"), F.lit(batch_id).cast("bigint").alias("batch")))
 
-    return output.for_each_batch(words, "visitor_bitmaps", store, mode="update")
+    return output.for_each_batch(new_bits, "visitor_bitmaps", upsert, mode="update")
+
+
+def bitmap_count_table(spark: SparkSession, output: StreamOutput) -> KeyedTable:
+    path, schema = output.path("live_visitor_counts"), f"{COUNTS_SCHEMA}, batch bigint"
+    return KeyedTable(spark, path, schema, ["window_end"], time_partition("window_end", "1 day"))
 
 
 def _count_per_window(windowed: DataFrame) -> DataFrame:
@@ -79,4 +95,5 @@ def stream_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_visitor_bitmap_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table of hourly bitmap counts after a replay of the behavior log."""
-    return BitmapStore(spark, replay_logs(spark, data_dir, start_visitor_bitmap_upsert, BEHAVIOR).folder).counts.read()
+    output = replay_logs(spark, data_dir, start_visitor_bitmap_upsert, BEHAVIOR)
+    return bitmap_count_table(spark, output).read().drop("batch")

@@ -25,6 +25,7 @@ _GAPS = [0, 0, 0, 60, 600, 660, 900, 1_800, 3_600]
 _USERS = [1, 1, 1, 2, 3, 5, -7, 2**63 - 1, -(2**63), 18_221_725, 83_967_803]
 _ADDRESSES = ["192.0.2.1", "192.0.2.1", "192.0.2.2", "2001:db8::1", ""]
 _TRANSACTIONS = ["a", "a", "a", "b", "c", "A", "a ", ""]
+_TEXTS = ["n", "n", "N", "n ", "", "北"]
 _NUMBERS = ["", "+5", "-5", "007", " 5", "5 ", "5.0", "1e3", "٥", "2147483648", "9223372036854775808", "x", '"5"']
 _BAD_TIMES = [
     "30/02/2024:00:00:00",
@@ -48,7 +49,8 @@ def write_odd_logs(folder: Path, seed: int = 1, size: int = 600) -> str:
     def write(name: str, schema: str, values: list[tuple]) -> None:
         fields = pa.schema((column, _TYPES[kind]) for column, kind in map(str.split, schema.split(", ")))
         random_source.shuffle(values)
-        pq.write_table(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in values], fields), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in values], fields)
+        pq.write_table(table, folder / f"{name}.parquet")
 
     def arrivals(make: Callable[[], tuple]) -> list[tuple]:
         """Events, each ending in its time, in roughly the order of that time."""
@@ -74,15 +76,16 @@ def write_odd_logs(folder: Path, seed: int = 1, size: int = 600) -> str:
 
     def landed_line() -> tuple[str, str, str]:
         feed = pick(feeds.LANDING_FEEDS)
-        fields = [pick(["a", "", " é "]) if kind == "string" else pick(["12"] * 40 + _NUMBERS) for kind in feed.fields.values()]
+        fields = [pick(_TEXTS if kind == "string" else ["12"] * 40 + _NUMBERS) for kind in feed.fields.values()]
         line = ",".join([*fields, pick([str(time())] * 40 + ["0", "-0", "253402300799", "253402300800", *_NUMBERS])])
         name = pick([feed.name] * 30 + ["access", "Order", "", "a/b é"])
         return name, pick(["1.csv", "2.csv", "_x y%", ""]), pick([line] * 20 + ["", line[:4], f"{line},x", f"{line},"])
 
     behaviors = ["pv"] * 8 + ["cart"] * 3 + ["buy", "buy", "fav", "PV", "pv ", ""]
     log(feeds.BEHAVIOR, lambda: (pick(_USERS), pick([1, 1, *range(-1, 14)]), pick([1, 1, 2, 3]), pick(behaviors)))
-    log(feeds.AD_CLICKS, lambda: (pick([1] * 30 + _USERS), pick([1] * 9 + [2]), pick(["n", "n", "N", "n ", "", "北"]), "c"))
-    log(feeds.LOGINS, lambda: (pick(_USERS), pick(_ADDRESSES), pick(["fail"] * 12 + ["success"] * 3 + ["FAIL", "locked"])))
+    log(feeds.AD_CLICKS, lambda: (pick([1] * 30 + _USERS), pick([1] * 9 + [2]), pick(_TEXTS), "c"))
+    results = ["fail"] * 12 + ["success"] * 3 + ["FAIL", "locked"]
+    log(feeds.LOGINS, lambda: (pick(_USERS), pick(_ADDRESSES), pick(results)))
     types = ["create"] * 5 + ["pay"] * 4 + ["modify", "PAY"]
     log(feeds.ORDERS, lambda: (pick([pick(_USERS), random_source.randrange(90)]), pick(types), pick(_TRANSACTIONS)))
     log(feeds.RECEIPTS, lambda: (pick([*_TRANSACTIONS, "d"]), pick(["card", "wallet", "Wallet"])))

@@ -26,7 +26,8 @@ def dense_page_rank(nodes: list, weights: dict[tuple, int], iterations: int) ->
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     chain = random.Random(1).sample(range(300), 300)
     edges = [*zip(chain, chain[1:]), *((1_000, leaf) for leaf in range(1_001, 1_100)), (-1, -2), (-2, -3), (-3, -1)]
-    labels = rows(connected_components(table(spark, "source bigint, target bigint", [*edges, (-2, -1), (5_000, 5_000)])))
+    edges += [(-2, -1), (5_000, 5_000)]
+    labels = rows(connected_components(table(spark, "source bigint, target bigint", edges)))
     members = defaultdict(list)
     for node, component in labels:
         members[component].append(node)
@@ -41,5 +42,6 @@ def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
 )
 def test_page_rank_equals_the_dense_iteration(spark, weights):
     nodes = table(spark, "node string", [(node,) for node in "abcd"])
-    edges = table(spark, "source string, target string, weight bigint", [(*link, weight) for link, weight in weights.items()])
-    assert dict(rows(page_rank(nodes, edges, 0.85, 3))) == pytest.approx(dense_page_rank(list("abcd"), weights, 3), rel=1e-12)
+    links = [(*link, weight) for link, weight in weights.items()]
+    scores = page_rank(nodes, table(spark, "source string, target string, weight bigint", links), 0.85, 3)
+    assert dict(rows(scores)) == pytest.approx(dense_page_rank(list("abcd"), weights, 3), rel=1e-12)

@@ -25,8 +25,10 @@ BOTH = [(*event, True) for event in LEFT] + [(*event, False) for event in RIGHT[
 
 def test_band_join_finds_every_pair_once(spark):
     expected = [(a[0], a[2], b[2]) for a in LEFT for b in RIGHT if a[0] == b[0] and -2 <= b[1] - a[1] <= 1]
-    left, right = table(spark, SCHEMA, LEFT).toDF("key", "a_ts", "a"), table(spark, SCHEMA, RIGHT).toDF("key", "b_ts", "b")
-    assert rows(band_join(left, right, "key", "a_ts", "b_ts", "-2 seconds", "1 second"), "key", "a", "b") == ordered(expected)
+    left = table(spark, SCHEMA, LEFT).toDF("key", "a_ts", "a")
+    right = table(spark, SCHEMA, RIGHT).toDF("key", "b_ts", "b")
+    pairs = band_join(left, right, "key", "a_ts", "b_ts", "-2 seconds", "1 second")
+    assert rows(pairs, "key", "a", "b") == ordered(expected)
 
 
 @pytest.mark.parametrize("forward", [False, True])
@@ -49,7 +51,8 @@ def paired_seqs(pairs) -> list[tuple]:
 def test_pairing_by_rank(spark, slicing):
     expected = []
     for key in range(4):
-        expected += zip_longest(*([seq for k, _, seq, s in BOTH if (k, s) == (key, is_left)] for is_left in (True, False)))
+        sides = ([seq for k, _, seq, s in BOTH if (k, s) == (key, is_left)] for is_left in (True, False))
+        expected += zip_longest(*sides)
     events = table(spark, f"{SCHEMA}, is_left boolean", BOTH)
     assert paired_seqs(pair_by_rank(events, "key", "is_left")) == ordered(expected)
 
@@ -78,7 +81,8 @@ def test_lookup_join_shares_a_hot_key_between_tasks(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
         "spark.sql.shuffle.partitions": 32,
     }
-    facts = spark.range(0, 90_000, 1, 8).select("id", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 900).alias("key"))
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 900)
+    facts = spark.range(0, 90_000, 1, 8).withColumn("key", key)
     with ExitStack() as settings:
         for name, value in as_on_a_large_cluster.items():
             settings.enter_context(setting(spark, name, value))

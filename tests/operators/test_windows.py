@@ -11,7 +11,7 @@ from shopsignals.operators.windows import SlidingWindow, event_spans, sliding_co
 from tests.events import rows, setting, table
 
 SCHEMA = "key string, member bigint, event_ts timestamp"
-SHAPES = [("5 seconds", "5 seconds"), ("60 seconds", "5 seconds"), ("13 seconds", "5 seconds"), ("7 seconds", "4 seconds")]
+SHAPES = [(f"{size} seconds", f"{slide} seconds") for size, slide in ((5, 5), (60, 5), (13, 5), (7, 4))]
 
 
 @pytest.fixture(scope="module")
@@ -51,12 +51,12 @@ def test_impossible_windows_are_refused(size, slide):
         SlidingWindow.of(size, slide)
 
 
-@pytest.mark.parametrize("size", [4, 40])
+@pytest.mark.parametrize("size", [4, 40, 300])
 def test_sliding_rankings_equal_brute_force_with_and_without_pruning(spark, size):
     draw = random.Random(size)
-    made = [(f"k{int(draw.paretovariate(0.6)) % 30}", 1, draw.randrange(400)) for _ in range(900)]
+    made = [(f"k{int(draw.paretovariate(0.6)) % 30}", 1, draw.randrange(900)) for _ in range(900)]
     expected = []
-    for end in range(1, 400 + size):
+    for end in range(1, 900 + size):
         counts = Counter(key for key, _, time in made if end - size <= time < end)
         best = sorted(counts.items(), key=lambda entry: (-entry[1], entry[0]))[:3]
         expected += [(end, rank, key, cnt) for rank, (key, cnt) in enumerate(best, 1)]
@@ -65,7 +65,7 @@ def test_sliding_rankings_equal_brute_force_with_and_without_pruning(spark, size
 
 
 def test_long_rankings_go_through_heats_and_stay_exact(spark):
-    scores = spark.range(3_000).select(F.lit("g").alias("group"), F.col("id").alias("name"), (F.col("id") % 7).alias("score"))
+    scores = spark.range(3_000).selectExpr("'g' AS group", "id AS name", "id % 7 AS score")
     with setting(spark, "spark.sql.optimizer.windowGroupLimitThreshold", 2):
         assert rows(top_n(scores, ["group"], "score", "name", 3), "rank", "name") == [(1, 6), (2, 13), (3, 20)]
 

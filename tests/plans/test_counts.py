@@ -17,6 +17,7 @@ from tests.events import act, events, request, rows, view
 
 # Two users whose ids hash to the same bit.
 TWINS = (18_221_725, 83_967_803)
+TWIN_BIT = 474_497_692
 
 
 def test_a_view_ranks_in_twelve_windows_and_ties_go_to_the_lower_id(spark):
@@ -38,7 +39,8 @@ def test_the_last_moment_for_a_late_request(spark, latest, counted_in, late):
 
 
 def test_an_hour_includes_its_start_but_not_its_end(spark):
-    behavior = events(spark, BEHAVIOR, [view(0), view(3_599), view(3_600), view(1, user=None), act("PV", 1), view(None)])
+    made = [view(0), view(3_599), view(3_600), view(1, user=None), act("PV", 1), view(None)]
+    behavior = events(spark, BEHAVIOR, made)
     assert rows(traffic.page_views(behavior)) == [(3_600, 3), (7_200, 1)]
     assert rows(traffic.unique_visitors(behavior)) == [(3_600, 1), (7_200, 1)]
     assert rows(traffic.page_views_late_drop(behavior)) == [(3_600, 2, 1), (7_200, 1, 0)]
@@ -47,7 +49,7 @@ def test_an_hour_includes_its_start_but_not_its_end(spark):
 def test_users_who_share_a_bit_count_once(spark):
     behavior = events(spark, BEHAVIOR, [view(0, user=TWINS[0]), view(1, user=TWINS[1]), view(86_400, user=TWINS[1])])
     assert rows(traffic.unique_visitors(behavior), "cnt") == [(1,), (2,)]
-    assert rows(summaries.running_unique_visitors(behavior), "seq", "bit_offset") == [(1, 474_497_692), (3, 474_497_692)]
+    assert rows(summaries.running_unique_visitors(behavior), "seq", "bit_offset") == [(1, TWIN_BIT), (3, TWIN_BIT)]
     assert rows(summaries.visitor_bitmap_rollup(summaries.visitor_bitmaps(behavior))) == [
         (date(2024, 1, 1), 1, 1, 1),
         (date(2024, 1, 2), 1, 0, 1),
@@ -57,7 +59,8 @@ def test_users_who_share_a_bit_count_once(spark):
 def test_only_exact_uninstalls_are_left_out(spark):
     made = [("u", behavior, None, 0) for behavior in ("CLICK", "UNINSTALL", "uninstall", None)]
     counts = marketing.channel_counts(events(spark, MARKETING, made))
-    assert rows(counts.groupBy("channel", "behavior").sum("cnt")) == [(None, "CLICK", 17_280), (None, "uninstall", 17_280)]
+    totals = counts.groupBy("channel", "behavior").sum("cnt")
+    assert rows(totals) == [(None, "CLICK", 17_280), (None, "uninstall", 17_280)]
 
 
 def test_half_an_hour_of_silence_ends_a_visit(spark):

@@ -66,7 +66,8 @@ def test_heavy_urls_are_found_among_far_more_urls_than_the_sketch_tracks(spark):
         F.timestamp_seconds(F.lit(0)).alias("event_ts"),
     )
     found = approx_hot_pages(requests)
-    assert dict(rows(found, "url", "est_cnt")) == pytest.approx({"at the share": 2_000, "home": 100_000}, abs=total / 1_000)
+    exact = {"at the share": 2_000, "home": 100_000}
+    assert dict(rows(found, "url", "est_cnt")) == pytest.approx(exact, abs=total / 1_000)
     assert rows(found.select("day_total").distinct()) == [(total,)]
 
 
@@ -115,7 +116,9 @@ def test_page_importance_equals_the_dense_iteration(spark, odd_dir):
 def test_rings_equal_merging_sets_one_by_one(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     with connect(data_dir) as database:
-        uses = database.sql("SELECT user_id, ip FROM login_log WHERE event_type = 'fail' AND user_id NOT NULL AND ip <> ''")
+        uses = database.sql("""
+            SELECT user_id, ip FROM login_log WHERE event_type = 'fail' AND user_id NOT NULL AND ip <> ''
+        """)
         ring_of = defaultdict(frozenset)
         for user, ip in uses.fetchall():
             ring = ring_of[user] | ring_of[ip] | {user, ip}
@@ -130,13 +133,14 @@ def test_rings_equal_merging_sets_one_by_one(spark, data_root):
 def test_fraud_scores_separate_held_out_verdicts(spark, large_dir):
     with connect(large_dir, scores=ads.click_fraud_scores(spark, large_dir)) as database:
         assert area_under_curve(database, "scores WHERE data_split = 'test'", "is_fraud") >= 0.85
-        clickers = "SELECT user_id, count(*) FROM ad_click_log WHERE user_id NOT NULL AND ts NOT NULL GROUP BY 1 ORDER BY 1"
-        scored = "SELECT user_id, click_count FROM scores WHERE score BETWEEN 0 AND 1 ORDER BY 1"
-        assert database.sql(scored).fetchall() == database.sql(clickers).fetchall()
+        clickers = "SELECT user_id, count(*) FROM ad_click_log WHERE user_id NOT NULL AND ts NOT NULL GROUP BY 1"
+        scored = "SELECT user_id, click_count FROM scores WHERE score BETWEEN 0 AND 1"
+        assert sorted(database.sql(scored).fetchall()) == sorted(database.sql(clickers).fetchall())
 
 
 def test_held_out_verdicts_change_no_score_and_the_saved_model_scores_alike(spark, output):
-    clicks = events(spark, AD_CLICKS, [click(time, user) for user in range(1, 12) for time in range(user)] + [click(None, 12)])
+    timed = [click(time, user) for user in range(1, 12) for time in range(user)]
+    clicks = events(spark, AD_CLICKS, [*timed, click(None, 12)])
 
     def scores(held_out_verdict: bool, retrain: bool) -> list[tuple]:
         made = [(user, held_out_verdict if user % 5 == 0 else user > 6) for user in range(2, 13)] + [(1, None)]
@@ -197,7 +201,8 @@ def test_the_forecast_beats_a_flat_one(spark, large_dir):
 def test_the_forecast_does_not_see_its_own_day(spark):
     made = [view(0), view(1), view(DAY), view(DAY + 3_600), view(DAY, category=2)]
     forecast = rows(category_traffic_forecast(events(spark, BEHAVIOR, made)), "window_end", "actual", "forecast")
-    assert forecast == [(DAY + 3_600, 1, 2.0), (DAY + 7_200, 1, 0.0), *((DAY + 3_600 * h, 0, 0.0) for h in range(3, 25))]
+    quiet_hours = [(DAY + 3_600 * hour, 0, 0.0) for hour in range(3, 25)]
+    assert forecast == [(DAY + 3_600, 1, 2.0), (DAY + 7_200, 1, 0.0), *quiet_hours]
 
 
 def test_recommendations_beat_the_most_popular_items(spark, large_dir):
@@ -209,7 +214,8 @@ def test_recommendations_beat_the_most_popular_items(spark, large_dir):
             ), history AS (
                 FROM views WHERE NOT held_out
             ), chart AS (
-                SELECT item_id, row_number() OVER (ORDER BY count(*) DESC, item_id) AS place FROM history GROUP BY item_id
+                SELECT item_id, row_number() OVER (ORDER BY count(*) DESC, item_id) AS place
+                FROM history GROUP BY item_id
             ), popular AS (
                 SELECT user_id, item_id
                 FROM (SELECT user_id, unnest(range(1, count(*) + 11)) AS place FROM history GROUP BY user_id)
@@ -228,7 +234,8 @@ def test_recommendations_beat_the_most_popular_items(spark, large_dir):
 
 
 def test_recommendations_run_out_only_with_the_catalogue(spark):
-    made = [view(0, 1, item, item % 2) for item in range(12)] + [view(0, 2, item, None) for item in range(9)] + [view(0, 3, 1)]
+    made = [view(0, 1, item, item % 2) for item in range(12)]
+    made += [view(0, 2, item, None) for item in range(9)] + [view(0, 3, 1)]
     advice = rows(recommend(events(spark, BEHAVIOR, made)))
     assert Counter(user for user, _, _ in advice) == {2: 3, 3: 10}
     assert {item for user, _, item in advice if user == 2} == {9, 10, 11}

@@ -56,21 +56,23 @@ def test_the_three_login_detectors_differ_where_they_should(spark):
 
 def test_a_guessed_password_is_flagged_with_whether_the_address_is_new(spark):
     failures = [login("fail", 0, user) for user in (1, 2, 3, 4) for _ in range(3)]
-    successes = [login("success", 59, 1), login("success", 60, 2), login("success", 1, 3, ip=None), login("success", 1, 4)]
-    made = events(spark, LOGINS, [login("success", -9, 4), *failures, *successes])
+    successes = [login("success", 59, 1), login("success", 60, 2), login("success", 1, 3, ip=None)]
+    made = events(spark, LOGINS, [login("success", -9, 4), *failures, *successes, login("success", 1, 4)])
     assert rows(logins.login_success_after_failures(made), "user_id", "new_ip") == [(1, True), (3, None), (4, False)]
 
 
 def test_rings_follow_chains_of_failing_addresses_only(spark):
     uses = [(5, "a"), (4, "a"), (4, "b"), (3, "b"), (3, "b"), (3, "c"), (9, "c"), (7, "d"), (7, ""), (5, ""), (8, None)]
     made = events(spark, LOGINS, [login("fail", None, user, ip) for user, ip in uses] + [login("success", 0, 7, "a")])
-    assert rows(logins.login_abuse_rings(made)) == [(3, 3, 4, 3), (4, 3, 4, 3), (5, 3, 4, 3), (7, 7, 1, 1), (9, 3, 4, 3)]
+    rings = rows(logins.login_abuse_rings(made))
+    assert rings == [(3, 3, 4, 3), (4, 3, 4, 3), (5, 3, 4, 3), (7, 7, 1, 1), (9, 3, 4, 3)]
 
 
 def test_the_payment_deadline_is_strict(spark):
     made = [create(0, 1), pay(899, 1), create(0, 2), pay(900, 2), create(0, 3), pay(0, 4), pay(0, 5), create(0, 5)]
     log = events(spark, ORDERS, made)
-    assert dict(rows(orders.order_timeouts(log), "order_id", "status")) == {1: "paid", 2: "timeout", 3: "timeout", 5: "timeout"}
+    creations = dict(rows(orders.order_timeouts(log), "order_id", "status"))
+    assert creations == {1: "paid", 2: "timeout", 3: "timeout", 5: "timeout"}
     statuses = {1: "paid", 2: "paid_late", 3: "timeout", 4: "pay_without_create", 5: "paid"}
     assert dict(rows(orders.order_status(log), "order_id", "status")) == statuses
     assert dict(rows(orders.order_outcomes(log), "order_id", "status")) == statuses
@@ -100,7 +102,8 @@ def test_every_ledger_entry_is_reported_exactly_once(spark):
     paid = events(spark, ORDERS, [pay(0), pay(0, tx=""), pay(0, tx=None), pay(None), create(0)])
     received = events(spark, RECEIPTS, [receipt(2), receipt(1), receipt(0, tx="")])
     assert rows(payments.match_payments(paid, received), "pay_seq", "receipt_seq") == [(1, 1), (1, 2)]
-    assert rows(payments.reconcile_payments(payments.ledger_entries(paid, received)), "status", "pay_seq", "receipt_seq") == [
+    outcomes = payments.reconcile_payments(payments.ledger_entries(paid, received))
+    assert rows(outcomes, "status", "pay_seq", "receipt_seq") == [
         ("matched", 1, 2),
         *(("unmatched_pay", seq, None) for seq in (2, 3, 4)),
         *(("unmatched_receipt", None, seq) for seq in (1, 3)),

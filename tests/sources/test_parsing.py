@@ -21,7 +21,7 @@ BEHAVIOR_LINES = {
     " 7,301,12,pv,1704067200": "bad_number",
     '"7",301,12,pv,1704067200': "bad_number",
     "٧,301,12,pv,1704067200": "bad_number",
-    "7 ,301,12,pv,1704067200": "bad_number",
+    "7\u2028,301,12,pv,1704067200": "bad_number",
     "9223372036854775808,301,12,pv,1704067200": "bad_number",
     "7,301,2147483648,pv,1704067200": "bad_number",
     "7,301,12,pv,": "bad_time",
@@ -55,7 +55,8 @@ def test_each_line_gets_the_first_reason_that_applies(spark, feed, reasons):
 
 
 def test_mixed_lines_are_judged_by_their_own_feed(spark):
-    made = [("behavior", *entry) for entry in BEHAVIOR_LINES.items()] + [("access", *entry) for entry in ACCESS_LINES.items()]
+    made = [("behavior", *entry) for entry in BEHAVIOR_LINES.items()]
+    made += [("access", *entry) for entry in ACCESS_LINES.items()]
     made.append(("Behavior", "7,301,12,pv,1704067200", "unknown_feed"))
     checked = check_mixed_lines(table(spark, "feed string, line string, expected string", made), [BEHAVIOR, ACCESS])
     assert rows(checked.where("NOT reason <=> expected")) == []

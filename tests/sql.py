@@ -35,7 +35,8 @@ def assert_matches(result: DataFrame, sql: str, data_dir: str | Path, allow_empt
         columns = ", ".join(f'round("{name}", 9)' if kind == "DOUBLE" else f'"{name}"' for name, kind in actual)
 
         def only_in(one: str, other: str) -> list[tuple]:
-            return database.sql(f"SELECT {columns} FROM {one} EXCEPT ALL SELECT {columns} FROM {other}").limit(5).fetchall()
+            difference = database.sql(f"SELECT {columns} FROM {one} EXCEPT ALL SELECT {columns} FROM {other}")
+            return difference.limit(5).fetchall()
 
         surplus, missing = only_in("actual", "expected"), only_in("expected", "actual")
         assert not surplus and not missing, f"surplus rows: {surplus}; missing rows: {missing}"

@@ -38,11 +38,13 @@ class LiveJob:
 
     def repeat_last_batch(self) -> None:
         """Resume as after a crash between writing the last batch's output and committing it."""
+        appended = set(Path(self.output.folder).rglob("batch=*/*.parquet"))
         for commits in Path(self.output.folder).glob("_checkpoints/*/commits"):
             last = max(int(path.name) for path in commits.glob("[0-9]*"))
             for path in (commits / str(last), *commits.glob(f".{last}.crc")):
                 os.remove(path)
         self.deliver()
+        assert set(Path(self.output.folder).rglob("batch=*/*.parquet")) == appended
 
     def table(self, name: str, *columns: str) -> list[tuple]:
         if not any(Path(self.output.path(name)).rglob("*.parquet")):

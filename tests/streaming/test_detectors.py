@@ -132,7 +132,7 @@ def test_reconciliation_follows_the_slower_stream(live):
             [ORDERS, RECEIPTS],
             "reconciliation",
             payments.RECONCILIATION_SCHEMA,
-            "first_come_reconciliation",
+            "reconcile_first_come",
         ),
     ],
     ids=["bursts", "pattern", "orders", "reconciliation"],

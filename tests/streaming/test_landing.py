@@ -21,7 +21,7 @@ def test_files_are_loaded_once_and_feed_the_other_jobs(spark, tmp_path, output):
 
     land(
         {
-            "login/z a+b%.csv": f"user_id,ip,event_type,ts\n1,192.0.2.1,success,{T0 + 9}\n\n1,192.0.2.1,fail,{T0 + 5}\n",
+            "login/z a+b%.csv": f"user_id,ip,event_type,ts\n1,,success,{T0 + 9}\n\n1,192.0.2.1,fail,{T0 + 5}\n",
             "receipt/parts/1": f"t,card,{T0}\n",
             "refund/1.csv": "1,2\n",
         }
@@ -47,7 +47,8 @@ def test_files_are_loaded_once_and_feed_the_other_jobs(spark, tmp_path, output):
         ("login", "too_few_fields", ""),
         ("unknown", "unknown_feed", "1,2"),
     ]
-    assert rows(read_events(spark, RECEIPTS, loaded.path("receipt_events")).drop("seq")) == [("t", "card", 0), ("u", None, 1)]
+    receipts = read_events(spark, RECEIPTS, loaded.path("receipt_events"))
+    assert rows(receipts.drop("seq")) == [("t", "card", 0), ("u", None, 1)]
 
     wait_for(start_login_fail_pairs(stream_events(spark, LOGINS, loaded.path("login_events")), loaded))
     assert rows(loaded.read(spark, "login_fail_pairs", PAIRS_SCHEMA), "first_fail_ts", "last_fail_ts") == [(5, 6)]

@@ -36,11 +36,11 @@ def test_a_visitor_seen_before_a_restart_counts_once(live):
 def test_bitmap_counts_are_current_while_the_hour_is_open(live):
     job = live(start_visitor_bitmap_upsert, BEHAVIOR)
     job.deliver([view(0, user=1), view(1, user=2)])
-    assert job.table("visitor_bitmap_counts", "window_end", "cnt") == [(3_600, 2)]
+    assert job.table("live_visitor_counts", "window_end", "cnt") == [(3_600, 2)]
     job.deliver([view(0, user=1), view(1, user=3)])
     job.repeat_last_batch()
     job.deliver([view(3_601, user=1)])
-    assert job.table("visitor_bitmap_counts", "window_end", "cnt") == [(3_600, 3), (7_200, 1)]
+    assert job.table("live_visitor_counts", "window_end", "cnt") == [(3_600, 3), (7_200, 1)]
     assert job.state_rows() == 1
 
 
@@ -97,7 +97,8 @@ def test_each_windows_last_report_shows_its_final_ranking(spark, odd_dir):
     lines = last.selectExpr("window_end", r"regexp_extract(report, '(?s)\n(NO.*)\n=+\n', 1) AS lines")
     expected = f"""
         SELECT window_end,
-               string_agg('NO' || rank || ':url = ' || url || chr(9) || 'views = ' || cnt, chr(10) ORDER BY rank) AS lines
+               string_agg('NO' || rank || ':url = ' || url || chr(9) || 'views = ' || cnt,
+                          chr(10) ORDER BY rank) AS lines
         FROM ({statement("hot_pages_with_lateness")})
         GROUP BY ALL
     """

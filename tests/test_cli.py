@@ -49,8 +49,8 @@ def test_the_blacklist_writes_its_three_outputs(run, written, option, counted):
 def test_two_inputs_are_reconciled_into_three_outputs(run, written):
     orders = [f"1,create,,{T0}", f"1,pay,a,{T0}", f"2,pay,b,{T0}"]
     run("reconcile_payments", "--pay-wait=9 seconds", orders=orders, receipts=[f"a,card,{T0 + 9}", f"c,card,{T0}"])
-    statuses = ("matched", "unmatched_pay", "unmatched_receipt")
-    assert [written(f"reconciliation/status={status}", "tx_id") for status in statuses] == [[("a",)], [("b",)], [("c",)]]
+    for status, transaction in {"matched": "a", "unmatched_pay": "b", "unmatched_receipt": "c"}.items():
+        assert written(f"reconciliation/status={status}", "tx_id") == [(transaction,)]
 
 
 def test_ingest_quarantines_or_fails(run, written, output):

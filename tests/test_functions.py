@@ -13,7 +13,12 @@ from tests.events import rows, table
 
 @pytest.mark.parametrize(
     "duration, expected",
-    [("1 hour", 3_600_000_000), ("-15 seconds", -15_000_000), ("1 millisecond", 1_000), (timedelta(days=2), 172_800_000_000)],
+    [
+        ("1 hour", 3_600_000_000),
+        ("-15 seconds", -15_000_000),
+        ("1 millisecond", 1_000),
+        (timedelta(days=2), 172_800_000_000),
+    ],
 )
 def test_durations(duration, expected):
     assert micros(duration) == expected
@@ -46,5 +51,5 @@ def test_daylight_saving_in_the_session_zone_changes_nothing(spark):
 def test_bit_offsets_equal_the_character_by_character_hash(spark, bits, multiplier):
     ids = [-(2**63), -1, 0, 7, 1_234_567_890_123, 2**63 - 1]
     expected = [(n, reduce(lambda total, code: (total * multiplier + code) % bits, str(n).encode(), 0)) for n in ids]
-    hashed = table(spark, "id bigint", [(n,) for n in ids]).withColumn("offset", bit_offset(F.col("id"), bits, multiplier))
-    assert rows(hashed) == expected
+    users = table(spark, "id bigint", [(n,) for n in ids])
+    assert rows(users.withColumn("offset", bit_offset(F.col("id"), bits, multiplier))) == expected
