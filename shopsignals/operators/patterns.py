@@ -9,15 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsignals.functions.times import Duration, micros, plus
-from shopsignals.operators.timeline import (
-    EVENT_ORDER,
-    Timeline,
-    first_after,
-    last_before,
-    running_count,
-    running_max,
-    scan,
-)
+from shopsignals.operators.timeline import EVENT_ORDER, first_after, last_before, scan
 from shopsignals.operators.walk import walk
 
 
@@ -100,53 +92,44 @@ def handshakes(events: DataFrame, keys: Sequence[str], is_reply: Column, wait: D
     kind closes the exchange. Gives the keys, the waiting event's ``seq``, ``event_ts`` and
     ``is_reply``, and ``closed_ts``, which is null if the wait ran out.
 
-    Nothing expires within an instant, so there the outcome follows from parity: after two events of
-    one kind that kind is waiting, and while kinds alternate every second event closes. All an
-    instant needs from the past is whether a request is still waiting, which a walk supplies.
+    Nothing expires within an instant, so there the state can be read off the neighbours: after two
+    events of one kind that kind is waiting, and for as long as kinds then alternate, it opens and the
+    other closes. All an instant needs from the past is whether a request is still waiting. Events are
+    judged under both answers, and a walk over the instants supplies the right one.
     """
     timed = events.select(*keys, "seq", F.unix_micros("event_ts").alias("time"), is_reply.alias("is_reply"))
-    timeline = Timeline.measure(timed, keys, ["time", "seq"])
-    time, reply, number = F.col("time"), F.col("is_reply"), F.col("number")
-    opens_instant = ~time.eqNullSafe(F.col("previous_time"))
-    placed = timeline.scan(
-        timed,
-        {"number": running_count(), "previous_time": last_before(time), "previous_kind": last_before(reply)},
-        {
-            "instant_from": running_max(F.when(opens_instant, number)),
-            "alternating_from": running_max(F.when(opens_instant | (reply == F.col("previous_kind")), number)),
-        },
-    )
-    by_parity = (number - F.col("alternating_from")) % 2 == 1
-    all_alternating = F.col("alternating_from") == F.col("instant_from")
-    marked = placed.select(
-        *timed.columns,
-        opens_instant.alias("opens_instant"),
-        by_parity.alias("closes_if_idle"),
-        F.when(all_alternating, reply).otherwise(by_parity).alias("closes_if_awaited"),
-    )
-    instants = marked.groupBy(*keys, "time").agg(
+    time, reply, previous_reply = F.col("time"), F.col("is_reply"), F.col("previous.is_reply")
+    starts_instant = ~time.eqNullSafe(F.col("previous.time"))
+    is_lead = starts_instant | (reply == previous_reply)
+    own_lead = F.when(is_lead, F.struct(reply, starts_instant.alias("starts_instant")))
+    neighbours = {
+        "previous": last_before(F.struct(time, reply)),
+        "next_reply": first_after(F.when(reply, time)),
+        "next_request": first_after(F.when(~reply, time)),
+    }
+    placed = scan(timed, keys, ["time", "seq"], neighbours, {"previous_lead": last_before(own_lead)})
+
+    def closes(kind: Column, lead: Column, awaited: Column) -> Column:
+        """Whether an event ends a wait, given the event that leads its stretch of alternating kinds."""
+        return F.when(awaited & lead["starts_instant"], kind).otherwise(kind != lead["is_reply"])
+
+    def leaves_request(awaited: bool) -> Column:
+        return F.max_by(~reply & ~closes(reply, F.coalesce(own_lead, "previous_lead"), F.lit(awaited)), "seq")
+
+    instants = placed.groupBy(*keys, time).agg(
         F.bool_or(reply).alias("has_reply"),
-        F.max_by(~reply & ~F.col("closes_if_idle"), "seq").alias("leaves_request_if_idle"),
-        F.max_by(~reply & ~F.col("closes_if_awaited"), "seq").alias("leaves_request_if_awaited"),
+        leaves_request(awaited=False).alias("leaves_request_if_idle"),
+        leaves_request(awaited=True).alias("leaves_request_if_awaited"),
     )
     entries = walk(instants, keys, ["time"], partial(_await_replies, wait=micros(wait)), "time bigint, awaited boolean")
 
-    awaited, closes = F.col("awaited"), F.col("closes")
-    decided = marked.join(entries, [*keys, "time"]).select(
-        *timed.columns,
-        (F.col("opens_instant") & ~awaited).alias("restarts"),
-        F.when(awaited, F.col("closes_if_awaited")).otherwise(F.col("closes_if_idle")).alias("closes"),
-    )
-    counted = timeline.scan(decided, {"restarted": running_count(F.col("restarts")), "closed": running_count(closes)})
-    exchanges = counted.groupBy(*keys, F.col("restarted") + F.col("closed") - closes.cast("int")).agg(
-        F.min(F.struct("time", "seq", "is_reply")).alias("opener"), F.max(F.when(closes, time)).alias("closed")
-    )
-    return exchanges.select(
-        *keys,
-        "opener.seq",
-        F.timestamp_micros("opener.time").alias("event_ts"),
-        "opener.is_reply",
-        F.timestamp_micros("closed").alias("closed_ts"),
+    awaited = F.col("awaited")
+    opens = F.when(starts_instant, ~awaited).otherwise(closes(previous_reply, F.col("previous_lead"), awaited))
+    answer = F.when(reply, F.col("next_request")).otherwise(F.col("next_reply"))
+    closed = F.when(answer <= time + F.when(reply, 0).otherwise(micros(wait)), answer)
+    openers = placed.join(entries, [*keys, "time"]).where(opens)
+    return openers.select(
+        *keys, "seq", F.timestamp_micros(time).alias("event_ts"), reply, F.timestamp_micros(closed).alias("closed_ts")
     )
 
 
