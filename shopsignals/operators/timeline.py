@@ -14,7 +14,8 @@ import json
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from pyspark.sql.types import TimestampType
 EVENT_ORDER = ("event_ts", "seq")
 ARRIVAL_ORDER = ("seq",)
 
-# Session setting: a key with more rows than about this is cut into slices of about this size.
+# Session setting: the size of a slice, and so the fewest rows at which a key may be cut.
 SLICE_ROWS_SETTING = "spark.shopsignals.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
 # Slices grow instead of exceeding this number, which bounds the sample and the broadcast below.
@@ -117,15 +118,18 @@ class Timeline:
         derived from these, so measure a cheap ancestor rather than the output of a shuffle.
         """
         uncut = cls(tuple(keys), tuple(order))
-        total = rows.count()
-        configured = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+        settings, total = rows.sparkSession.conf, rows.count()
+        configured = int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
         slice_rows = max(configured, math.ceil(total / MAX_SLICES), 1)
         if total <= slice_rows:
             return uncut
         stride = min(SAMPLES_PER_SLICE, slice_rows)
         sample = rows.select(*keys, *order).sample(stride / slice_rows, seed=0).select(uncut._position(rows))
-        marks = sorted(tuple(position) for (position,) in sample.collect())[::stride]
-        return replace(uncut, cuts=tuple(mark for before, mark in pairwise(marks) if before[0] == mark[0]))
+        positions = sorted(tuple(position) for (position,) in sample.collect())
+        # A key that fills less than half of an average task delays nothing, however many rows that is.
+        harmless = len(positions) / int(settings.get("spark.sql.shuffle.partitions")) / 2
+        samples = (list(group) for _, group in groupby(positions, itemgetter(0)))
+        return replace(uncut, cuts=tuple(cut for own in samples if len(own) > harmless for cut in own[stride::stride]))
 
     def scan(self, rows: DataFrame, *passes: Mapping[str, Running]) -> DataFrame:
         """Add one column per running value. A pass may use the columns of earlier passes; all share a shuffle."""

@@ -64,46 +64,56 @@ def in_event_time(
 ) -> list[StreamingQuery]:
     """Hold events back until the watermark has passed them, then let ``decide`` judge them.
 
-    The watermark trails the latest event of the slowest stream by ``delay``. ``decide(step, *events)``
-    gets each stream's released events, writes what is final, and returns per stream the events it needs
-    to see again. Events that arrive behind the watermark go to the table ``JOB_late``.
+    The watermark trails the latest event of the slowest stream by ``delay``, and never moves back, also
+    when the job is restarted with a longer delay. ``decide(step, *events)`` gets each stream's released
+    events, writes what is final, and returns per stream the events it needs to see again. Events that
+    arrive behind the watermark go to the table ``JOB_late``.
     """
     require_arrival_order(*streams)
     if micros(delay) < 0:
         raise ValueError(f"the allowed delay cannot be negative, got {delay!r}")
     merged = _merge(streams)
-    carry = Carry(output, job, merged.schema.toDDL())
-    time, stream, is_new = F.col("event_ts"), F.col("stream"), F.col("is_new")
-
-    def latest_per_stream(counted: Column) -> Column:
-        return F.array(*(F.max(F.when(counted & (stream == n), F.unix_micros(time))) for n in range(len(streams))))
-
-    def trailing(latest: list[int | None]) -> int | None:
-        return None if None in latest else min(latest) - micros(delay)
+    carry = Carry(output, job, f"{merged.schema.toDDL()}, watermark long")
+    time, stream = F.col("event_ts"), F.col("stream")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         held = carry.read(batch.sparkSession, batch_id)
-        rows = held.withColumn("is_new", F.lit(False)).unionByName(batch.withColumn("is_new", F.lit(True)))
-        # Each stream's latest event is always among the held ones, so they also record the clock.
-        held_latest, latest, earliest_new = rows.agg(
-            latest_per_stream(~is_new), latest_per_stream(F.lit(True)), F.min(F.when(is_new, F.unix_micros(time)))
-        ).first()
-        previous, watermark = trailing(held_latest), instant(trailing(latest))
-        if None not in (previous, earliest_new) and earliest_new < previous:
-            is_late = (is_new & (time < instant(previous))).eqNullSafe(True)
-            output.append(rows.where(is_late).drop("is_new"), f"{job}_late", batch_id)
-            rows = rows.where(~is_late)
-
-        is_released = time.isNull() | (time < watermark).eqNullSafe(True)
+        previous, current, any_late = _advance_watermark(held, batch, len(streams), delay)
+        if any_late:
+            is_late = (time < instant(previous)).eqNullSafe(True)
+            output.append(batch.where(is_late), f"{job}_late", batch_id)
+            batch = batch.where(~is_late)
+
+        rows = held.drop("watermark").unionByName(batch)
+        is_released = time.isNull() | (time < instant(current)).eqNullSafe(True)
         released = (rows.where(is_released & (stream == n)).select(events.columns) for n, events in enumerate(streams))
         with ExitStack() as resources:
-            undecided = _merge(decide(Step(batch_id, watermark, resources), *released))
-            unreleased = rows.where(~is_released).drop("is_new")
-            carry.write(unreleased.unionByName(undecided, allowMissingColumns=True), batch_id)
+            undecided = _merge(decide(Step(batch_id, instant(current), resources), *released))
+            pending = rows.where(~is_released).unionByName(undecided, allowMissingColumns=True)
+            carry.write(pending.withColumn("watermark", F.lit(current).cast("long")), batch_id)
 
     return output.for_each_batch(merged, job, handle)
 
 
+def _advance_watermark(
+    held: DataFrame, batch: DataFrame, streams: int, delay: Duration
+) -> tuple[int | None, int | None, bool]:
+    """The watermark before and after a batch, in epoch microseconds, and whether the batch has late events.
+
+    A stream's latest event is never behind the watermark, so it is always among the held rows.
+    """
+    time = F.unix_micros("event_ts")
+    rows = held.unionByName(batch.withColumn("new_time", time), allowMissingColumns=True)
+    latest_per_stream = (F.max(F.when(F.col("stream") == number, time)) for number in range(streams))
+    previous, earliest_new, *latest = rows.agg(F.max("watermark"), F.min("new_time"), *latest_per_stream).first()
+    if None in latest:
+        return None, None, False
+    current = min(latest) - micros(delay)
+    if previous is None:
+        return None, current, False
+    return previous, max(previous, current), earliest_new is not None and earliest_new < previous
+
+
 def _merge(frames: Sequence[DataFrame]) -> DataFrame:
     tagged = (frame.withColumn("stream", F.lit(number)) for number, frame in enumerate(frames))
     return reduce(lambda merged, frame: merged.unionByName(frame, allowMissingColumns=True), tagged)

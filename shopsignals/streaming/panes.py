@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopsignals.functions.filters import present
-from shopsignals.functions.times import Duration, instant, minus
+from shopsignals.functions.times import Duration, minus
 from shopsignals.operators.lateness import ON_TIME
 from shopsignals.operators.windows import SlidingWindow, clip_spans
 from shopsignals.streaming.carry import Carry, Step
@@ -28,18 +28,19 @@ from shopsignals.workspace import cached
 class WindowStep(Step):
     """One micro-batch of ``follow_windows``, which closes the windows ``first_closed`` to ``last_closed``.
 
-    ``held`` are the spans from earlier batches and ``latest_before`` their highest event time, in
-    epoch microseconds.
+    ``held`` are the spans of earlier batches, from window ``first_held`` on, and ``latest_before`` is
+    their highest event time in epoch microseconds.
     """
 
     held: DataFrame
     latest_before: int | None
+    first_held: Column
     first_closed: Column
     last_closed: Column
 
     def closed_spans(self, new_spans: DataFrame) -> DataFrame:
         """All counts of the closed windows that this batch could have changed."""
-        return clip_spans(self.held.unionByName(new_spans), last=self.last_closed)
+        return clip_spans(self.held.unionByName(new_spans), self.first_held, self.last_closed)
 
 
 def follow_windows(
@@ -56,22 +57,30 @@ def follow_windows(
 
     ``publish(step, batch)`` writes the results of closed windows and returns the batch's own spans.
     """
-    # Besides the spans, one row holds the latest event time.
-    carry = Carry(output, job, f"{events.select(key).schema.toDDL()}, first long, last long, cnt long, latest long")
+    # Besides the spans, one row records the progress. It never moves back, even if the settings change.
+    progress = ("latest", "first_held", "first_open")
+    numbers = (f"{name} long" for name in ("first", "last", "cnt", *progress))
+    carry = Carry(output, job, ", ".join([events.select(key).schema.toDDL(), *numbers]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         carried = carry.read(batch.sparkSession, batch_id)
-        held = carried.where(present("cnt")).drop("latest")
+        held = carried.where(present("cnt")).drop(*progress)
         with cached(batch), ExitStack() as resources:
-            times = carried.select("latest").unionByName(batch.select("event_ts"), allowMissingColumns=True)
-            before, latest = times.agg(F.max("latest"), F.max(F.coalesce("latest", F.unix_micros("event_ts")))).first()
-            watermark = minus(instant(latest), delay)
-            closed = window.first(minus(instant(before), delay)), window.first(watermark) - 1
-            new_spans = publish(WindowStep(batch_id, watermark, resources, held, before, *closed), batch)
-
-            still_needed = clip_spans(held.unionByName(new_spans), first=window.first(minus(watermark, lateness)))
-            merged = still_needed.groupBy(key, "first", "last").agg(F.sum("cnt").alias("cnt"))
-            clock = batch.sparkSession.range(0, 1, 1, 1).select(F.lit(latest).cast("long").alias("latest"))
-            carry.write(merged.unionByName(clock, allowMissingColumns=True), batch_id)
+            times = batch.select(F.unix_micros("event_ts").alias("time"))
+            known = carried.select(*progress).unionByName(times, allowMissingColumns=True)
+            highest = known.agg(*(F.max(name).alias(name) for name in known.columns)).first()
+            latest_before, first_held, first_open, latest_new = (F.lit(value).cast("long") for value in highest)
+            latest = F.greatest(latest_before, latest_new)
+            watermark = minus(F.timestamp_micros(latest), delay)
+            next_open = F.greatest(first_open, window.first(watermark))
+            next_held = F.greatest(first_held, window.first(minus(watermark, lateness)))
+
+            windows = first_held, first_open, next_open - 1
+            new_spans = publish(WindowStep(batch_id, watermark, resources, held, highest.latest, *windows), batch)
+
+            still_needed = clip_spans(held.unionByName(new_spans), first=next_held)
+            spans = still_needed.groupBy(key, "first", "last").agg(F.sum("cnt").alias("cnt"))
+            reached = batch.sparkSession.range(0, 1, 1, 1).select(latest, next_held, next_open).toDF(*progress)
+            carry.write(spans.unionByName(reached, allowMissingColumns=True), batch_id)
 
     return output.for_each_batch(events, job, handle)

@@ -22,8 +22,8 @@ from shopsignals.workspace import scratch_folder
 
 StreamJob = Callable[..., Sequence[StreamingQuery]]
 
-REPLAY_BATCHES = 2
-
+_FEWEST_LOADS = 2
+_ROWS_PER_CORE_AND_LOAD = 1_000_000
 _LAST_SEQ = 2**63 - 1
 _ROWS_PER_FILE = 50_000
 _MAX_FILES_PER_LOAD = 20_000
@@ -38,9 +38,10 @@ class Replay:
     same number of files.
     """
 
-    def __init__(self, spark: SparkSession, feed: Feed, source: str, loads: int = REPLAY_BATCHES) -> None:
+    def __init__(self, feed: Feed, stored: DataFrame, loads: int) -> None:
+        spark = stored.sparkSession
         self._spark, self._feed, self._folder = spark, feed, scratch_folder(spark, f"replay-{feed.name}")
-        log = read_stored(spark, feed, source).withColumn("is_end", F.lit(False))
+        log = stored.withColumn("is_end", F.lit(False))
         ranges, total = split_into_loads(log, loads)
         self._schema = log.withColumn("load", F.lit(0)).schema
         self.files_per_load = min(max(math.ceil(total / len(ranges) / _ROWS_PER_FILE), 1), _MAX_FILES_PER_LOAD)
@@ -72,17 +73,22 @@ def backfill(
     start: StreamJob,
     sources: Mapping[Feed, str],
     output: StreamOutput,
-    loads: int = REPLAY_BATCHES,
+    loads: int | None = None,
     fit_delay: bool = True,
     **options: object,
 ) -> None:
     """Run a streaming job over stored logs, into a new output, until every window and wait has closed.
 
+    Unless ``loads`` is given, their number grows with the logs, which bounds each batch and its state.
     With ``fit_delay``, the job's allowed delay is set so that no event is dropped as late.
     """
     if filesystem.exists(spark, output.checkpoint("")):
         raise FileExistsError(f"a stream has already run into {output.folder}; a backfill would count its events again")
-    replays = [Replay(spark, feed, source, loads) for feed, source in sources.items()]
+    logs = {feed: read_stored(spark, feed, source) for feed, source in sources.items()}
+    if loads is None:
+        rows_per_load = _ROWS_PER_CORE_AND_LOAD * spark.sparkContext.defaultParallelism
+        loads = max(_FEWEST_LOADS, *(math.ceil(log.count() / rows_per_load) for log in logs.values()))
+    replays = [Replay(feed, log, loads) for feed, log in logs.items()]
     if fit_delay:
         options["delay"] = max(replay.safe_delay() for replay in replays)
     # A query keeps the partition count it starts with and commits every partition in every batch.

@@ -82,6 +82,16 @@ def test_a_timeout_is_reported_without_any_further_event_of_its_order(live):
     assert job.carried("seq") == [(6,)]
 
 
+def test_a_longer_delay_after_a_restart_does_not_reopen_the_past(live):
+    job = live(orders.start_order_status, ORDERS)
+    job.deliver([create(0), create(1_000, order=2)])
+    job.options["delay"] = "1 hour"
+    job.deliver([create(1_001, order=3)])
+    job.deliver([pay(10)])
+    assert job.table("order_outcomes", "order_id", "status") == [(1, "timeout")]
+    assert job.table("order_outcomes_late", "order_id", "event_type") == [(1, "pay")]
+
+
 def test_an_overdue_payment_gives_a_timeout_and_then_an_orphan(live):
     job = live(orders.start_order_status, ORDERS, delay="0 seconds")
     job.deliver([create(0, order) for order in (1, 2, 3)] + [create(5, order=3), pay(899, order=1), pay(900, order=4)])

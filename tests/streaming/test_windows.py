@@ -68,8 +68,10 @@ def test_hot_items_are_published_once_and_old_views_forgotten(live):
     job.deliver([view(1, item=7), view(6, item=8)])
     job.deliver([view(2, item=8), view(31, item=9)])
     job.repeat_last_batch()
+    job.options["delay"] = "10 seconds"
+    job.deliver([view(12, item=7), view(36, item=9)])
     assert job.table("hot_items", "window_end", "item_id", "cnt") == [(5, 7, 1), (10, 8, 2), (15, 8, 2), (20, 8, 1)]
-    assert job.carried("item_id") == [(None,), (9,)]
+    assert job.carried("item_id") == [(None,), (9,), (9,)]
 
 
 def test_late_requests_revise_a_stored_ranking_until_its_lateness_has_passed(live):
