@@ -1,3 +1,5 @@
+"""Runs the command line, for ``python -m shopsignals`` and ``spark-submit``."""
+
 from shopsignals.cli import main
 
 if __name__ == "__main__":

@@ -1,4 +1,7 @@
-"""Sequences of events within a key: neighbours, follow-ups, bursts and handshakes."""
+"""Sequences of events within a key: neighbours, follow-ups, bursts and handshakes.
+
+Callers leave out events that lack a key or a time.
+"""
 
 from __future__ import annotations
 

@@ -49,8 +49,8 @@ def sliding_top_n(spans: DataFrame, key: str, window: SlidingWindow, n: int) ->
     else:
         # Some runners-up stay, because a key can set a bar only if none of its steps is missing.
         steps = _above_bar(top_n(steps, ["first", "last"], "cnt", key, 3 * n), key, window, n)
-    counts = expand_steps(steps, [key, "cnt"], window)
-    return top_n(counts, ["window_end"], "cnt", key, n).select("window_end", "rank", key, "cnt")
+    counts = expand_steps(steps, ["block", key, "cnt"], window)
+    return top_n(counts, ["window_end", "block"], "cnt", key, n).select("window_end", "rank", key, "cnt")
 
 
 def _above_bar(steps: DataFrame, key: str, window: SlidingWindow, n: int) -> DataFrame:
@@ -60,16 +60,16 @@ def _above_bar(steps: DataFrame, key: str, window: SlidingWindow, n: int) -> Dat
     so a long block is judged in as many heats as it takes to keep each of them small.
     """
     heats = math.ceil((window.overlap / _WINDOWS_PER_HEAT) ** 2)
-    heat = Window.partitionBy("block", "heat")
-    own_steps = Window.partitionBy("block", "heat", key)
+    heat = ["block"] if heats == 1 else ["block", "heat"]
+    own_steps = Window.partitionBy(key, *heat)
     is_unbroken = F.sum(F.col("last") - F.col("first") + 1).over(own_steps) == window.overlap
     is_first_step = F.col("first") == F.col("block") * window.overlap
-    best_first = heat.orderBy(F.desc("low")).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    all_steps = Window.partitionBy(*heat).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         steps.withColumn("heat", F.pmod(F.xxhash64(key), F.lit(heats)))
-        .repartition("block", "heat")
+        .repartition(*heat)
         .withColumn("low", F.when(is_first_step & is_unbroken, F.min("cnt").over(own_steps)))
-        .withColumn("bar", F.nth_value("low", n).over(best_first))
+        .withColumn("bar", F.nth_value("low", n).over(all_steps.orderBy(F.desc("low"))))
         .where(F.col("cnt") >= F.coalesce("bar", F.lit(0)))
     )
 

@@ -9,7 +9,7 @@ its ``n`` best unseen ones among the first ``h + n``. Looking only there gives t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsignals.functions.times import utc_day, window_end
@@ -42,27 +42,11 @@ def recommend(history: DataFrame, n: int = RECOMMENDATIONS) -> DataFrame:
     )
     seen = materialize(first_views, "seen-items")
     items = materialize(_item_appeal(seen), "item-appeal")
-    shelves = F.explode(F.array("category", F.lit(_WHOLE_SHOP))).alias("shelf")
-
-    stocked = items.select(shelves, "item_id", "appeal", (-F.col("appeal")).alias("order"))
-    placed = scan(stocked, ["shelf"], ["order", "item_id"], {"place": running_count()})
-    shelf_totals = stocked.groupBy("shelf").agg(F.sum("appeal").alias("shelf_appeal"))
-    placed = lookup_join(placed, shelf_totals, ["shelf"]).select(
-        "shelf",
-        "place",
-        "item_id",
-        F.when(F.col("shelf") != _WHOLE_SHOP, F.col("appeal") / F.col("shelf_appeal")).otherwise(0.0).alias("by_taste"),
-        (F.col("appeal") / items.agg(F.sum("appeal")).scalar()).alias("by_crowd"),
-    )
-
-    tastes = seen.join(items, "item_id").select("user_id", shelves).groupBy("user_id", "shelf").count()
-    depth = F.col("count") + n
-    looks = tastes.withColumn("from", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_ARRAY)))).withColumn(
-        "place", F.explode(F.sequence("from", F.least(depth, F.col("from") + _PLACES_PER_ARRAY - 1)))
-    )
+    tastes = seen.join(items, "item_id").select("user_id", _each_shelf()).groupBy("user_id", "shelf").count()
     score = F.col("count") * F.col("by_taste") + CROWD_WEIGHT * F.col("by_crowd")
     candidates = (
-        looks.join(materialize(placed, "shelves"), ["shelf", "place"])
+        _first_places(tastes, F.col("count") + n)
+        .join(materialize(_stock_shelves(items), "shelves"), ["shelf", "place"])
         .select("user_id", "item_id", score.alias("score"))
         .union(seen.select("user_id", "item_id", F.lit(_SEEN)))
         .groupBy("user_id", "item_id")
@@ -72,6 +56,32 @@ def recommend(history: DataFrame, n: int = RECOMMENDATIONS) -> DataFrame:
     return top_n(candidates, ["user_id"], "score", "item_id", n).select("user_id", "rank", "item_id")
 
 
+def _each_shelf() -> Column:
+    return F.explode(F.array("category", F.lit(_WHOLE_SHOP))).alias("shelf")
+
+
+def _stock_shelves(items: DataFrame) -> DataFrame:
+    """Each item's ``place`` on its two shelves, and its chance to be picked by taste and by the crowd."""
+    appeal = F.col("appeal")
+    stocked = items.select(_each_shelf(), "item_id", appeal, (-appeal).alias("order"))
+    placed = scan(stocked, ["shelf"], ["order", "item_id"], {"place": running_count()})
+    totals = stocked.groupBy("shelf").agg(F.sum(appeal).alias("shelf_appeal"))
+    return lookup_join(placed, totals, ["shelf"]).select(
+        "shelf",
+        "place",
+        "item_id",
+        F.when(F.col("shelf") != _WHOLE_SHOP, appeal / F.col("shelf_appeal")).otherwise(0.0).alias("by_taste"),
+        (appeal / items.agg(F.sum(appeal)).scalar()).alias("by_crowd"),
+    )
+
+
+def _first_places(rows: DataFrame, depth: Column) -> DataFrame:
+    """Repeat each row for every ``place`` up to ``depth``, in pieces so that a crawler's never fill one array."""
+    pieces = rows.withColumn("top", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_ARRAY))))
+    bottom = F.least(depth, F.col("top") + _PLACES_PER_ARRAY - 1)
+    return pieces.withColumn("place", F.explode(F.sequence("top", bottom)))
+
+
 def _item_appeal(seen: DataFrame) -> DataFrame:
     """Each item's category and ``appeal``: its viewers, discounted if they came all at once.
 

@@ -9,14 +9,20 @@ from pyspark.sql import functions as F
 
 from shopsignals.sources.feeds import Feed
 from shopsignals.sources.readers import detect_layout, read_events
+from shopsignals.workspace import materialize
 
 BACKFILL_LOADS = 3
 
+_MOST_FULL_SCANS = 4
+
 
 def split_into_loads(log: DataFrame, loads: int) -> tuple[list[DataFrame], int]:
     """Return up to ``loads`` consecutive ranges of ``seq`` of about equal size, and the log's row count."""
     if loads < 1:
         raise ValueError(f"a log needs at least one load, got {loads}")
+    if loads > _MOST_FULL_SCANS:
+        # Files need not be in arrival order. Sorting them once lets each load skip the others' files.
+        log = materialize(log.repartitionByRange("seq"), "ordered-log")
     shares = [(index + 1) / loads for index in range(loads)]
     total, ends = log.agg(F.count("*"), F.percentile_approx("seq", shares, 100 * loads)).first()
     cuts = sorted(set(ends or ()))[:-1]

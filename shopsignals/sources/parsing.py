@@ -29,16 +29,17 @@ class MalformedLineError(ValueError):
     """A strict load met a line that breaks its feed's layout."""
 
 
-def check_lines(lines: DataFrame, feed: Feed, zone: str = "UTC") -> DataFrame:
+def check_lines(lines: DataFrame, feed: Feed, zone: str = "UTC", nullable: bool = False) -> DataFrame:
     """Add the feed's typed fields and a rejection ``reason`` to rows that have a ``line``.
 
     ``reason`` is null for a good line, else the first that applies of ``too_few_fields``,
-    ``bad_number`` and ``bad_time``. Extra fields are ignored. ``zone`` is the time zone of access
+    ``bad_number`` and ``bad_time``. Extra fields are ignored. With ``nullable``, an empty number or
+    time between commas is null, as in an exported log table. ``zone`` is the time zone of access
     lines, whose own zone label is unreliable.
     """
     fields = _fields(feed, zone)
-    parsed = _parse_once(lines, _split(feed), fields)
-    return parsed.withColumn("reason", _reason(feed, {name: F.col(name) for name in fields})).drop(_TOKENS)
+    reason = _reason(feed, {name: F.col(name) for name in fields}, nullable)
+    return _parse_once(lines, _split(feed), fields).withColumn("reason", reason).drop(_TOKENS)
 
 
 def check_mixed_lines(lines: DataFrame, feeds: Sequence[Feed] = LANDING_FEEDS, zone: str = "UTC") -> DataFrame:
@@ -93,15 +94,16 @@ def _fields(feed: Feed, zone: str) -> dict[str, Column]:
     return {**fields, "event_ts": _epoch_time(F.get(_TOKENS, len(feed.fields)), feed)}
 
 
-def _reason(feed: Feed, fields: Mapping[str, Column]) -> Column:
+def _reason(feed: Feed, fields: Mapping[str, Column], nullable: bool = False) -> Column:
     if feed is ACCESS:
-        reason = F.when(F.coalesce(fields["url"], F.lit("")) == "", "too_few_fields")
-    else:
-        reason = F.when(F.size(_TOKENS) <= len(feed.fields), "too_few_fields")
-    for name, kind in feed.fields.items():
-        if kind in ("int", "bigint"):
-            reason = reason.when(fields[name].isNull(), "bad_number")
-    return reason.when(fields["event_ts"].isNull(), "bad_time")
+        lacks_url = F.coalesce(fields["url"], F.lit("")) == ""
+        return F.when(lacks_url, "too_few_fields").when(fields["event_ts"].isNull(), "bad_time")
+    reason = F.when(F.size(_TOKENS) < len(fields), "too_few_fields")
+    for position, (name, value) in enumerate(fields.items()):
+        if feed.fields.get(name) != "string":
+            is_bad = value.isNull() & (F.get(_TOKENS, position) != "") if nullable else value.isNull()
+            reason = reason.when(is_bad, "bad_time" if name == "event_ts" else "bad_number")
+    return reason
 
 
 def _epoch_time(token: Column, feed: Feed) -> Column:

@@ -91,7 +91,7 @@ def to_events(stored: DataFrame, feed: Feed) -> DataFrame:
     the query rather than vanish; the ingest jobs quarantine such lines instead.
     """
     if "line" in stored.columns:
-        return accepted(check_lines(stored, feed), feed, strict=feed is not ACCESS)
+        return accepted(check_lines(stored, feed, nullable=True), feed, strict=feed is not ACCESS)
     if feed.time_column in stored.columns:
         to_timestamp = F.timestamp_millis if feed.time_column == "ts_ms" else F.timestamp_seconds
         stored = stored.withColumn("event_ts", to_timestamp(feed.time_column))

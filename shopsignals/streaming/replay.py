@@ -60,6 +60,7 @@ class Replay:
     def safe_delay(self) -> timedelta:
         """An allowed delay under which no event of this replay is late."""
         staged = self._spark.read.schema(self._schema).parquet(self._folder).where(~F.col("is_end"))
+        # Events keep only their own columns, so the load's number travels as seq.
         events = to_events(staged.withColumn("seq", F.col("load")), self._feed)
         time = F.unix_micros("event_ts")
         loads = sorted(events.where(time.isNotNull()).groupBy("seq").agg(F.min(time), F.max(time)).collect())

@@ -31,6 +31,12 @@ def test_all_three_layouts_give_the_same_events(spark, tmp_path):
         assert rows(read.drop("seq")) == [login("fail", 5)]
 
 
+def test_a_log_table_exported_as_text_reads_back_with_its_nulls(spark, tmp_path):
+    (tmp_path / "logins.csv").write_text(f",192.0.2.1,fail,{T0}\n1,,,\n")
+    read = read_events(spark, LOGINS, str(tmp_path), numbered=False)
+    assert rows(read) == [login("fail", 0, user=None), login(None, None, ip=None)]
+
+
 def test_junk_in_an_access_log_is_skipped(spark, tmp_path):
     (tmp_path / "access.log").write_text("junk\n192.0.2.1 - - 01/01/2024:00:00:03 +0000 GET /p/1\n")
     assert rows(read_events(spark, ACCESS, str(tmp_path)), "seq", "event_ts", "url") == [(1, 3, "/p/1")]

@@ -11,8 +11,8 @@ from shopsignals.sources.readers import stream_events
 from shopsignals.streaming import logins, orders, payments
 from shopsignals.streaming.ads import start_ad_click_blacklist
 from shopsignals.streaming.output import StreamOutput
-from shopsignals.streaming.replay import replay_logs
-from tests.events import click, create, login, pay, receipt
+from shopsignals.streaming.replay import backfill, replay_logs
+from tests.events import click, create, login, pay, receipt, rows
 from tests.sql import assert_matches, statement
 
 LOCAL_MIDNIGHT = 57_600
@@ -70,6 +70,10 @@ def test_redeliveries_are_dropped_across_restarts(live):
     job.repeat_last_batch()
     assert job.table("order_events", "seq") == [(1,), (3,), (5,)]
 
+    again = StreamOutput(f"{job.output.folder}-again")
+    backfill(job.spark, orders.start_drop_redeliveries, {ORDERS: job.output.path("order_events")}, again)
+    assert rows(again.read(job.spark, "order_events", ORDERS.event_schema)) == job.table("order_events")
+
 
 def test_a_timeout_is_reported_without_any_further_event_of_its_order(live):
     job = live(orders.start_order_timeouts, ORDERS)
