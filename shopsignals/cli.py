@@ -37,6 +37,7 @@ from shopsignals.streaming import marketing as live_marketing
 from shopsignals.streaming import orders as live_orders
 from shopsignals.streaming import pages as live_pages
 from shopsignals.streaming import payments as live_payments
+from shopsignals.streaming import shoppers as live_shoppers
 from shopsignals.streaming import traffic as live_traffic
 from shopsignals.streaming.output import StreamOutput, wait_for
 from shopsignals.streaming.replay import backfill
@@ -47,6 +48,7 @@ _STREAM_MODULES = (
     live_items,
     live_pages,
     live_traffic,
+    live_shoppers,
     live_marketing,
     live_ads,
     live_logins,

@@ -24,6 +24,10 @@ from shopsignals.workspace import materialize
 WITHIN = "2 seconds"
 MIN_FAILS = 2
 
+SPRAY_SIZE = "10 minutes"
+SPRAY_SLIDE = "1 minute"
+MIN_ACCOUNTS = 5
+
 
 def is_failure() -> Column:
     return F.col("event_type").eqNullSafe("fail")
@@ -112,7 +116,7 @@ def login_success_after_failures(logins: DataFrame, min_fails: int = 3, within:
 
 
 def login_ip_spraying(
-    logins: DataFrame, size: Duration = "10 minutes", slide: Duration = "1 minute", min_accounts: int = 5
+    logins: DataFrame, size: Duration = SPRAY_SIZE, slide: Duration = SPRAY_SLIDE, min_accounts: int = MIN_ACCOUNTS
 ) -> DataFrame:
     """The sliding windows in which one address fails on at least ``min_accounts`` different accounts."""
     window = SlidingWindow.of(size, slide)

@@ -6,19 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopsignals.functions.times import Duration, plus
+from shopsignals.functions.filters import present
+from shopsignals.functions.times import Duration, interval_text, plus
 from shopsignals.operators.joins import lookup_join
 from shopsignals.plans.logins import analysis
 from shopsignals.plans.logins.analysis import MIN_FAILS, WITHIN, attempts, is_failure
 from shopsignals.sources.feeds import LOGINS
 from shopsignals.streaming.carry import Carry, Step, in_event_time
-from shopsignals.streaming.clock import require_arrival_order
+from shopsignals.streaming.clock import require_arrival_order, watermarked
 from shopsignals.streaming.output import StreamOutput
 from shopsignals.streaming.replay import replay_logs
 
 DELAY = "3 seconds"
 
 BURSTS_SCHEMA = "user_id bigint, first_fail_ts timestamp, last_fail_ts timestamp, fail_count bigint, msg string"
+SPRAYING_SCHEMA = "window_end timestamp, ip string, account_count bigint, fail_count bigint"
 PAIRS_SCHEMA = (
     "user_id bigint, first_seq bigint, last_seq bigint, first_fail_ts timestamp, last_fail_ts timestamp, msg string"
 )
@@ -73,6 +75,30 @@ def start_login_fail_pairs(logins: DataFrame, output: StreamOutput, within: Dura
     return output.for_each_batch(attempts(logins), "login_fail_pairs", handle)
 
 
+def start_login_ip_spraying(
+    logins: DataFrame,
+    output: StreamOutput,
+    size: Duration = analysis.SPRAY_SIZE,
+    slide: Duration = analysis.SPRAY_SLIDE,
+    min_accounts: int = analysis.MIN_ACCOUNTS,
+    delay: Duration = DELAY,
+) -> list[StreamingQuery]:
+    """Append to ``login_ip_spraying`` each closing window in which an address failed on many accounts.
+
+    The state is one row per open window, address and account, so a busy address is spread by account.
+    """
+    addresses = (
+        watermarked(logins, delay)
+        .where(is_failure() & present("user_id", "ip"))
+        .groupBy(F.window("event_ts", interval_text(size), interval_text(slide)), "ip", "user_id")
+        .count()
+        .groupBy("window", "ip")
+        .agg(F.count("*").alias("account_count"), F.sum("count").alias("fail_count"))
+        .select(F.col("window.end").alias("window_end"), "ip", "account_count", "fail_count")
+    )
+    return output.publish(addresses.where(F.col("account_count") >= min_accounts), "login_ip_spraying")
+
+
 def _trailing_failures(logins: DataFrame, *order: str) -> DataFrame:
     """Each user's last attempt in the given order, if it failed."""
     last = attempts(logins).groupBy("user_id").agg(F.max(F.struct(*order, "event_type")).alias("last"))
@@ -94,3 +120,9 @@ def stream_login_fail_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive failed logins in arrival order, from a replay of the login log."""
     output = replay_logs(spark, data_dir, start_login_fail_pairs, LOGINS, fit_delay=False)
     return output.read(spark, "login_fail_pairs", PAIRS_SCHEMA)
+
+
+def stream_login_ip_spraying(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses that fail on five or more accounts within ten minutes, from a replay of the login log."""
+    output = replay_logs(spark, data_dir, start_login_ip_spraying, LOGINS)
+    return output.read(spark, "login_ip_spraying", SPRAYING_SCHEMA)

@@ -6,13 +6,14 @@ from datetime import date
 
 import pytest
 
-from shopsignals.sources.feeds import AD_CLICKS, LOGINS, ORDERS, RECEIPTS
+from shopsignals.sources.feeds import AD_CLICKS, BEHAVIOR, LOGINS, ORDERS, RECEIPTS
 from shopsignals.sources.readers import stream_events
 from shopsignals.streaming import logins, orders, payments
 from shopsignals.streaming.ads import start_ad_click_blacklist
 from shopsignals.streaming.output import StreamOutput
 from shopsignals.streaming.replay import backfill, replay_logs
-from tests.events import click, create, login, pay, receipt, rows
+from shopsignals.streaming.shoppers import start_abandoned_carts
+from tests.events import act, click, create, login, pay, receipt, rows
 from tests.sql import assert_matches, statement
 
 LOCAL_MIDNIGHT = 57_600
@@ -62,6 +63,22 @@ def test_pairs_alert_at_once_however_old_the_second_failure_is(live):
     assert job.carried("seq") == [(4,)]
 
 
+def test_spraying_counts_an_account_once_across_restarts(live):
+    job = live(logins.start_login_ip_spraying, LOGINS, size="2 minutes", min_accounts=2)
+    job.deliver([login("fail", 0, user=1)])
+    job.deliver([login("fail", 1, user=1), login("fail", 60, user=2), login("success", 500)])
+    assert job.table("login_ip_spraying") == [(120, "192.0.2.1", 2, 3)]
+    assert job.state_rows() == 0
+
+
+def test_a_cart_is_reported_when_its_hour_has_passed(live):
+    job = live(start_abandoned_carts, BEHAVIOR)
+    job.deliver([act("cart", 0, item=1), act("cart", 0, item=2), act("pv", 10)])
+    job.deliver([act("buy", 3_599, item=1), act("buy", 3_600, item=2), act("pv", 3_601)])
+    assert job.table("abandoned_carts", "item_id", "deadline_ts") == [(2, 3_600)]
+    assert job.carried("seq") == [(6,)]
+
+
 def test_redeliveries_are_dropped_across_restarts(live):
     job = live(orders.start_drop_redeliveries, ORDERS, delay="10 seconds")
     job.deliver([create(0), create(0), (1, "create", None, 0)])
