@@ -14,6 +14,7 @@ from shopsignals.plans.behavior import is_buy, is_cart
 from shopsignals.plans.shoppers.analysis import CART_PATIENCE, USER_AND_ITEM
 from shopsignals.workspace import materialize
 
+_CART = [*USER_AND_ITEM, "event_ts"]
 # Whose record of carts and purchases is used, and after how many carts it is half trusted.
 _HALF_TRUST = {"user_id": 3, "item_id": 10, "category_id": 10}
 # Within one instant, carts come first: a purchase in the cart's second is an outcome, never a feature.
@@ -22,12 +23,20 @@ _CARTS_FIRST = ["event_ts", "is_buy", "seq"]
 FEATURES = [f"{subject}_{kind}" for subject in _HALF_TRUST for kind in ("rate", "doubt")]
 
 
-def cart_examples(behavior: DataFrame) -> DataFrame:
-    """Every cart addition with its ``FEATURES``, its outcome ``bought``, and the ``deadline_ts`` that decides it."""
-    events = behavior.where((is_cart() | is_buy()) & present(*USER_AND_ITEM, "event_ts")).withColumn("is_buy", is_buy())
-    outcomes = followed_by(events, USER_AND_ITEM, ~F.col("is_buy"), F.col("is_buy"), CART_PATIENCE, _CARTS_FIRST)
-    outcomes = outcomes.select("seq", *USER_AND_ITEM, "event_ts", "deadline_ts", F.col("in_time").alias("bought"))
-    return outcomes.join(_track_records(events), "seq")
+def cart_examples(events: DataFrame) -> DataFrame:
+    """Per user, item and instant of a cart addition: the ``FEATURES``, ``bought``, and the deciding ``deadline_ts``.
+
+    Copies of an event count once, so that a flood of them cannot outvote everything else.
+    """
+    distinct = (
+        events.where(is_cart() | is_buy())
+        .groupBy(*_CART, is_buy().alias("is_buy"))
+        .agg(F.min("seq").alias("seq"), F.min_by("category_id", "seq").alias("category_id"))
+    )
+    distinct = materialize(distinct, "carts-and-buys")
+    outcomes = followed_by(distinct, USER_AND_ITEM, ~F.col("is_buy"), F.col("is_buy"), CART_PATIENCE, _CARTS_FIRST)
+    examples = outcomes.join(_track_records(distinct), "seq")
+    return examples.select(*_CART, "deadline_ts", F.col("in_time").alias("bought"), *FEATURES)
 
 
 def cart_conversion_scores(behavior: DataFrame, model_path: str, retrain: bool = True) -> DataFrame:
@@ -35,15 +44,16 @@ def cart_conversion_scores(behavior: DataFrame, model_path: str, retrain: bool =
 
     Training uses only carts whose outcome was settled before that day began.
     """
-    events = behavior.where(present(*USER_AND_ITEM, "event_ts"))
+    events = behavior.where(present(*_CART))
     day_start = instant(events.agg(F.unix_micros(window_start(F.max("event_ts"), "1 day"))).first()[0])
     examples = materialize(cart_examples(events), "cart-examples")
     if retrain:
         model = classifier.train(examples.where(F.col("deadline_ts") <= day_start), FEATURES, "bought", model_path)
     else:
         model = classifier.load(model_path)
-    scored = classifier.score(examples.where(F.col("event_ts") >= day_start), FEATURES, model)
-    return scored.select("seq", *USER_AND_ITEM, "bought", "score")
+    is_of_that_day = F.col("event_ts") >= day_start
+    scored = classifier.score(examples.where(is_of_that_day), FEATURES, model)
+    return events.where(is_cart() & is_of_that_day).join(scored, _CART).select("seq", *USER_AND_ITEM, "bought", "score")
 
 
 def _track_records(events: DataFrame) -> DataFrame:

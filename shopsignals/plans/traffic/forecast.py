@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsignals.functions.times import utc_day, utc_hour_of_day
@@ -11,42 +11,51 @@ from shopsignals.workspace import materialize
 
 # The shop's daily rhythm weighs as much as this many of a category's own views.
 SHOP_RHYTHM_WEIGHT = 5_000
+# An hour counts for at most this many times its mean on other days, plus an allowance for chance.
+SPIKE_FACTOR = 2
+SPIKE_ALLOWANCE = 30
 
 
 def category_traffic_forecast(behavior: DataFrame) -> DataFrame:
     """Forecast the latest UTC day from the days before it, next to what actually happened.
 
-    A forecast is the category's mean views per day, spread over the hours by a blend of its own
+    A forecast is the category's usual views per day, spread over the hours by a blend of its own
     rhythm and the whole shop's. A quiet category thus borrows the shop's peaks instead of its noise.
     """
-    day, hour, cnt = F.col("day"), F.col("hour"), F.col("cnt")
+    day, hour, usual = F.col("day"), F.col("hour"), F.col("usual")
     hourly = (
         views(behavior, "category_id")
         .withColumns({"day": F.unix_date(utc_day("event_ts")), "hour": utc_hour_of_day("event_ts")})
         .groupBy("category_id", day, hour)
-        .agg(F.count("*").alias("cnt"))
+        .agg(F.count("*").alias("actual"))
     )
     hourly = materialize(hourly, "category-hours")
-    last_day, days = hourly.agg(F.max(day), F.count_distinct(day)).first()
-    history = hourly.where(day < F.lit(last_day))
-
-    levels = history.groupBy("category_id").agg(F.sum(cnt).alias("level"))
-    shop_rhythm = history.groupBy(hour).agg(F.sum(cnt).alias("cnt"))
-    shop_rhythm = shop_rhythm.select(hour, (cnt / history.agg(F.sum(cnt)).scalar()).alias("shop_share"))
-    observed = hourly.groupBy("category_id", hour).agg(
-        F.sum(F.when(day < F.lit(last_day), cnt)).alias("own"),
-        F.sum(F.when(day == F.lit(last_day), cnt)).alias("actual"),
-    )
+    latest, history_days = hourly.agg(F.max(day), F.greatest(F.count_distinct(day) - 1, F.lit(1))).first()
+    last_day = F.lit(latest).cast("bigint")
+
+    history = hourly.where(day < last_day).groupBy("category_id", hour).agg(_usual_views(history_days).alias("usual"))
+    levels = history.groupBy("category_id").agg(F.sum(usual).alias("level"))
+    shop_hours = history.groupBy(hour).agg(F.sum(usual).alias("usual"))
+    shop_rhythm = shop_hours.select(hour, (usual / history.agg(F.sum(usual)).scalar()).alias("shop_share"))
     grid = (
         levels.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
-        .join(observed, ["category_id", "hour"], "left")
         .join(shop_rhythm, "hour", "left")
-        .fillna(0, ["own", "actual", "shop_share"])
+        .join(history, ["category_id", "hour"], "left")
+        .join(hourly.where(day == last_day), ["category_id", "hour"], "left")
+        .fillna(0, ["usual", "actual", "shop_share"])
     )
-    share = (F.col("own") + SHOP_RHYTHM_WEIGHT * F.col("shop_share")) / (F.col("level") + SHOP_RHYTHM_WEIGHT)
+    share = (usual + SHOP_RHYTHM_WEIGHT * F.col("shop_share")) / (F.col("level") + SHOP_RHYTHM_WEIGHT)
     return grid.select(
         "category_id",
-        F.timestamp_seconds((F.lit(last_day).cast("bigint") * 24 + hour + 1) * 3_600).alias("window_end"),
+        F.timestamp_seconds((last_day * 24 + hour + 1) * 3_600).alias("window_end"),
         "actual",
-        (F.col("level") / max(days - 1, 1) * share).alias("forecast"),
+        (F.col("level") / history_days * share).alias("forecast"),
     )
+
+
+def _usual_views(days: int) -> Column:
+    """Aggregate: an hour's views over all days, without a sale or flood that happened on only one."""
+    total, peak = F.sum("actual"), F.max("actual")
+    if days == 1:
+        return total
+    return total - peak + F.least(peak, SPIKE_FACTOR * (total - peak) / (days - 1) + SPIKE_ALLOWANCE)

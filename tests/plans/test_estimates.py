@@ -179,6 +179,15 @@ def test_a_cart_score_uses_nothing_later_than_its_cart(spark, output):
     assert before[0][1] == after[0][1]
 
 
+def test_copies_of_carts_are_all_scored_but_teach_nothing_more(spark, output):
+    made = [act("cart", 0, user=1), act("buy", 5, user=1), act("cart", 0, user=2), act("cart", DAY, user=2)]
+    once, flooded = (
+        rows(cart_model.cart_conversion_scores(events(spark, BEHAVIOR, made + made[2:] * copies), output), "score")
+        for copies in (0, 50)
+    )
+    assert flooded == once * 51
+
+
 def test_the_forecast_beats_a_flat_one(spark, large_dir):
     with connect(large_dir, forecasts=traffic.category_traffic_forecast(spark, large_dir)) as database:
         error, flat_error, hours = database.sql("""
@@ -205,6 +214,12 @@ def test_the_forecast_does_not_see_its_own_day(spark):
     assert forecast == [(DAY + 3_600, 1, 2.0), (DAY + 7_200, 1, 0.0), *quiet_hours]
 
 
+def test_a_one_off_spike_is_not_forecast_again(spark):
+    made = [view(day * DAY) for day in range(3) for _ in range(10)] + [view(0)] * 5_000
+    forecast = category_traffic_forecast(events(spark, BEHAVIOR, made))
+    assert rows(forecast.where("forecast > 0"), "actual", "forecast") == [(10, 30.0)]
+
+
 def test_recommendations_beat_the_most_popular_items(spark, large_dir):
     with connect(large_dir, advice=items.item_recommendations(spark, large_dir)) as database:
         hits, popular_hits, complete_users, users, repeats = database.sql("""
