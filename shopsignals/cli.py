@@ -8,9 +8,11 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import Any, get_type_hints
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from shopsignals.functions.times import Duration, micros
 from shopsignals.plans.ads import jobs as ads
@@ -39,8 +41,9 @@ from shopsignals.streaming import pages as live_pages
 from shopsignals.streaming import payments as live_payments
 from shopsignals.streaming import shoppers as live_shoppers
 from shopsignals.streaming import traffic as live_traffic
+from shopsignals.streaming.clock import UnnumberedStreamError
 from shopsignals.streaming.output import StreamOutput, wait_for
-from shopsignals.streaming.replay import backfill
+from shopsignals.streaming.replay import StreamJob, backfill
 
 _BATCH_MODULES = (ingest, items, pages, traffic, shoppers, marketing, ads, logins, orders, payments)
 _STREAM_MODULES = (
@@ -138,12 +141,13 @@ def _add_parameters(job: argparse.ArgumentParser, function: Callable) -> None:
 
 
 def _add_stream_options(job: argparse.ArgumentParser, start: Callable) -> None:
-    job.add_argument("--every", type=duration, help="keep running at this pace, instead of stopping when idle")
+    pace = job.add_mutually_exclusive_group()
+    pace.add_argument("--every", type=duration, help="keep running at this pace, instead of stopping when idle")
     job.add_argument("--files-per-batch", type=int, help="take at most this many new files per batch")
     job.add_argument("--echo", action="store_true", help="also print the appended rows")
     if start is not landing.start_ingest_files:
         job.add_argument("--layout", choices=LAYOUTS, help="needed only while the source is still empty")
-        job.add_argument("--backfill", type=int, dest="batches", help="replay a finished log in this many batches")
+        pace.add_argument("--backfill", type=int, dest="batches", help="replay a finished log in this many batches")
     if "delay" in inspect.signature(start).parameters:
         job.add_argument("--fit-delay", action="store_true", help="in a backfill, allow a delay that loses no event")
 
@@ -175,13 +179,35 @@ def _run_stream(
     fit_delay: bool = False,
     **options: Any,
 ) -> None:
+    if fit_delay and batches is None:
+        raise ValueError("--fit-delay needs --backfill, as the disorder of a live feed is not known beforehand")
     destination = StreamOutput(output, every, echo)
     inputs = [name for name in inspect.signature(start).parameters if name in _STREAM_FEEDS]
     sources = {_STREAM_FEEDS[name]: options.pop(name) for name in inputs}
     if batches is not None:
         backfill(spark, start, sources, destination, batches, fit_delay, **options)
-        return
-    streams = [stream_events(spark, kind, source, layout, files_per_batch) for kind, source in sources.items()]
-    if "landing" in options:
-        streams = [landing.landed_lines(spark, options.pop("landing"), files_per_batch)]
-    wait_for(start(*streams, destination, **options))
+    elif "landing" in options:
+        wait_for(start(landing.landed_lines(spark, options.pop("landing"), files_per_batch), destination, **options))
+    else:
+        wait_for(_start_live(spark, partial(start, **options), sources, destination, layout, files_per_batch))
+
+
+def _start_live(
+    spark: SparkSession,
+    start: StreamJob,
+    sources: dict[Feed, str],
+    output: StreamOutput,
+    layout: str | None,
+    files_per_batch: int | None,
+) -> list[StreamingQuery]:
+    """Start a live job, numbering its text sources first if it turns out to need that."""
+    streams = {kind: stream_events(spark, kind, source, layout, files_per_batch) for kind, source in sources.items()}
+    try:
+        return start(*streams.values(), output)
+    except UnnumberedStreamError:
+        unnumbered = [kind for kind, events in streams.items() if "seq" not in events.columns]
+    numbering = []
+    for kind in unnumbered:
+        streams[kind], queries = landing.number_live_text(spark, kind, sources[kind], output, files_per_batch)
+        numbering += queries
+    return numbering + start(*streams.values(), output)

@@ -26,6 +26,11 @@ def depth(spark: SparkSession, path: str) -> int:
     return system.makeQualified(location).depth()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that goes away with the application. It must not exist yet."""
     system, location = _resolve(spark, path)

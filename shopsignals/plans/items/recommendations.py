@@ -30,7 +30,7 @@ _PLACES_PER_ARRAY = 1_024
 
 
 def history_before_last_day(behavior: DataFrame) -> DataFrame:
-    """The views before the latest UTC day, which is held out to judge the recommendations."""
+    """The views before the latest UTC day, which is held out to measure the recommendations on."""
     viewed = views(behavior, "user_id", "item_id")
     return viewed.where(utc_day("event_ts") < viewed.agg(F.max(utc_day("event_ts"))).scalar())
 

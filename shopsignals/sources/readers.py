@@ -69,8 +69,8 @@ def stream_events(
 ) -> DataFrame:
     """The events of a feed, as files appear in the folder ``source``.
 
-    Lines of a live text source have no ``seq``. That is enough for counts; jobs that depend on
-    arrival order read the tables of the landing loader, which numbers lines as it takes them in.
+    Lines of a live text source have no ``seq``. That is enough for counts; for jobs that depend on
+    arrival order, ``streaming.landing`` numbers lines as it takes them in.
     """
     layout = layout or detect_layout(spark, feed, source)
     reader = stream_reader(spark, files_per_batch)
@@ -80,7 +80,8 @@ def stream_events(
 
 
 def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream
+    # By default Spark silently passes over a new file whose modification time is a week behind the newest.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
 
 

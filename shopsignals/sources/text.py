@@ -23,24 +23,28 @@ def with_origin(text: DataFrame) -> DataFrame:
 def count_blocks(lines: DataFrame) -> DataFrame:
     """Per block of a scan from ``with_origin``: its ``lines``, those above it, and its first row's id.
 
-    The running total is over one row per block, a list that Spark itself keeps whole to plan the scan.
+    Any further columns must be constant within a block, and are kept. The running total is over one
+    row per block, a list that Spark itself keeps whole to plan the scan.
     """
-    rows = lines.withColumn("_row", F.monotonically_increasing_id())
-    blocks = rows.groupBy(*_BLOCK).agg(F.min("_row").alias("top_row"), F.count("*").alias("lines"))
+    blocks = (
+        lines.withColumn("_row", F.monotonically_increasing_id())
+        .groupBy(lines.drop("line").columns)
+        .agg(F.min("_row").alias("top_row"), F.count("*").alias("lines"))
+    )
     return blocks.withColumn("lines_above", F.sum("lines").over(Window.orderBy(*_BLOCK)) - F.col("lines"))
 
 
 def number_lines(lines: DataFrame, blocks: DataFrame, first_seq: int = 0) -> DataFrame:
-    """Add ``seq``, counting up by file path and then by line, without sorting the lines.
+    """Give each line its block's columns and ``seq``, which counts up by file path and then by line.
 
     A task reads a block from top to bottom, also when it is retried, so row ids within a block are
-    consecutive and repeatable.
+    consecutive and repeatable, and the lines need not be sorted.
     """
-    rows = lines.withColumn("_row", F.monotonically_increasing_id())
+    rows = lines.select("line", *_BLOCK, F.monotonically_increasing_id().alias("_row"))
     place = F.col("_row") - F.col("top_row")
     seq = F.when(place.between(0, F.col("lines") - 1), F.lit(first_seq) + F.col("lines_above") + place)
     checked = seq.otherwise(F.raise_error("the text files or their splits changed while they were being read"))
-    return rows.join(blocks, _BLOCK, "left").select(checked.alias("seq"), *lines.columns)
+    return rows.join(blocks, _BLOCK, "left").withColumn("seq", checked)
 
 
 def read_text(spark: SparkSession, source: str) -> DataFrame:

@@ -5,5 +5,5 @@ queries; started again on the same output, it resumes without losing or repeatin
 ``stream_NAME(spark, data_dir)`` replays stored logs through that job and returns its final result.
 
 Counts, de-duplication, click counters and the band join keep their state in Spark's state store.
-The order-dependent detectors carry their undecided rows from batch to batch (see ``carry``).
+Rankings and order-dependent detectors carry their undecided rows from batch to batch (see ``carry``).
 """

@@ -34,11 +34,11 @@ def start_ad_clicks_by_province(
 def start_ad_click_blacklist(
     clicks: DataFrame, output: StreamOutput, limit: int = LIMIT, day_zone: str = DAY_ZONE, delay: Duration = IN_ORDER
 ) -> list[StreamingQuery]:
-    """Judge every click against the daily cap as it arrives.
+    """Check every click against the daily cap as it arrives.
 
     Appends to ``passed_clicks``, ``click_warnings`` and, dropped clicks included,
     ``ad_clicks_by_province``. The state is one counter per user, ad and open day. A click for a day
-    whose counters are gone cannot be judged and goes to ``late_clicks``.
+    whose counters are gone cannot be numbered and goes to ``late_clicks``.
     """
     require_arrival_order(clicks)
     local = watermarked(clicks.withColumn("local_ts", F.from_utc_timestamp("event_ts", day_zone)), delay, "local_ts")
@@ -50,15 +50,15 @@ def start_ad_click_blacklist(
     )
     arrivals = local.select(*clicks.columns, utc_day("local_ts").alias("click_day"))
 
-    def judge(batch: DataFrame, batch_id: int) -> None:
+    def route(batch: DataFrame, batch_id: int) -> None:
         with cached(batch), cached(_apply_cap(batch, limit).select(*clicks.columns, "status")) as capped:
             output.append(analysis.passed_clicks(capped), "passed_clicks", batch_id)
             output.append(analysis.cap_warnings(capped, limit, day_zone), "click_warnings", batch_id)
             output.append(capped.where(F.col("status").isNull()).drop("status"), "late_clicks", batch_id)
 
     clicks_and_totals = arrivals.unionByName(totals, allowMissingColumns=True)
-    judging = output.for_each_batch(clicks_and_totals, "click_cap", judge, mode="update")
-    return judging + start_ad_clicks_by_province(clicks, output, delay=delay)
+    capping = output.for_each_batch(clicks_and_totals, "click_cap", route, mode="update")
+    return capping + start_ad_clicks_by_province(clicks, output, delay=delay)
 
 
 def _apply_cap(batch: DataFrame, limit: int) -> DataFrame:

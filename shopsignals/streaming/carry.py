@@ -62,7 +62,7 @@ def in_event_time(
     delay: Duration,
     decide: Callable[..., Sequence[DataFrame]],
 ) -> list[StreamingQuery]:
-    """Hold events back until the watermark has passed them, then let ``decide`` judge them.
+    """Hold events back until the watermark has passed them, then hand them to ``decide``.
 
     The watermark trails the latest event of the slowest stream by ``delay``, and never moves back, also
     when the job is restarted with a longer delay. ``decide(step, *events)`` gets each stream's released

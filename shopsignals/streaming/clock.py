@@ -15,6 +15,10 @@ IN_ORDER = "1 millisecond"
 END_OF_INPUT = 10**12 * SECOND
 
 
+class UnnumberedStreamError(ValueError):
+    """A job that depends on arrival order was given events without ``seq``."""
+
+
 def watermarked(events: DataFrame, delay: Duration, time: str = "event_ts") -> DataFrame:
     """Let the watermark trail all ``events`` by ``delay``, and drop the end marker and rows without a time.
 
@@ -28,4 +32,4 @@ def watermarked(events: DataFrame, delay: Duration, time: str = "event_ts") -> D
 
 def require_arrival_order(*streams: DataFrame) -> None:
     if any("seq" not in events.columns for events in streams):
-        raise ValueError("this job needs arrival positions; load live text files with stream_ingest_files first")
+        raise UnnumberedStreamError("this job needs arrival positions; pass live text through number_live_text first")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,9 @@ from shopsignals import filesystem
 from shopsignals.plans.ingest.analysis import quarantine_route
 from shopsignals.sources.feeds import LANDING_FEEDS, Feed
 from shopsignals.sources.parsing import accepted, check_lines, check_mixed_lines, rejected
-from shopsignals.sources.readers import stream_reader
+from shopsignals.sources.readers import stream_events, stream_reader, to_events
 from shopsignals.sources.text import count_blocks, number_lines, with_origin
-from shopsignals.streaming.output import StreamOutput
+from shopsignals.streaming.output import StreamOutput, wait_for
 from shopsignals.workspace import cached
 
 MANIFEST_SCHEMA = (
@@ -26,20 +27,13 @@ LINES_PER_BATCH = 2**36
 
 
 def landed_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of files that appear as ``folder/FEED/FILE``, with their ``feed`` and ``file_name``.
+    """The lines of files that appear as ``folder/FEED/FILE``, with where each came from.
 
     ``FILE`` may also be a folder of parts, and both levels may be written ``feed=FEED`` and
     ``file_name=FILE``, as distributed writers do. Files must appear complete, for example by a rename.
     """
-    levels = F.split(F.parse_url("file_path", F.lit("PATH")), "/")
-    depth = filesystem.depth(spark, folder)
-
-    def level(below: int, name: str) -> Column:
-        text = F.url_decode(F.regexp_replace(F.get(levels, depth + below), r"\+", "%2B"))
-        return F.regexp_replace(text, f"^{name}=", "").alias(name)
-
     text = stream_reader(spark, files_per_batch).text(folder, recursiveFileLookup=True)
-    return with_origin(text).select("*", level(1, "feed"), level(2, "file_name"))
+    return with_origin(text).withColumn("folder_depth", F.lit(filesystem.depth(spark, folder)))
 
 
 def start_ingest_files(
@@ -51,10 +45,8 @@ def start_ingest_files(
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        with cached(count_blocks(batch)) as blocks:
-            if (blocks.agg(F.sum("lines")).first()[0] or 0) > LINES_PER_BATCH:
-                raise ValueError(f"a batch may hold {LINES_PER_BATCH} lines at most; limit the files per batch")
-            lines = number_lines(batch, blocks, batch_id * LINES_PER_BATCH).select("seq", "feed", "file_name", "line")
+        with cached(_name_files(count_blocks(batch))) as blocks:
+            lines = _number_batch(batch, blocks, batch_id).select("seq", "feed", "file_name", "line")
             with cached(check_mixed_lines(lines, feeds, zone)) as checked:
                 for feed in feeds:
                     own = checked.where(F.col("feed") == feed.name).select("seq", "line")
@@ -66,6 +58,26 @@ def start_ingest_files(
     return output.for_each_batch(landing, "ingest_files", load)
 
 
+def number_live_text(
+    spark: SparkSession, feed: Feed, source: str, output: StreamOutput, files_per_batch: int | None = None
+) -> tuple[DataFrame, list[StreamingQuery]]:
+    """One feed's live text files as a stream of events with ``seq``, and the query that keeps it supplied.
+
+    Lines can be numbered only within a micro-batch, so they pass through the table ``FEED_numbered``.
+    """
+    table, quiet = f"{feed.name}_numbered", replace(output, echo=False)
+
+    def number(batch: DataFrame, batch_id: int) -> None:
+        with cached(count_blocks(batch)) as blocks:
+            quiet.append(to_events(_number_batch(batch, blocks, batch_id), feed), table, batch_id)
+
+    filesystem.make_folder(spark, output.path(table))
+    queries = quiet.for_each_batch(landed_lines(spark, source, files_per_batch), table, number)
+    if output.every is None:
+        wait_for(queries)
+    return stream_events(spark, feed, output.path(table), "events"), queries
+
+
 def read_manifest(spark: SparkSession, output: StreamOutput) -> DataFrame:
     """One row per loaded file, also when its parts came in different batches."""
     parts = output.read(spark, "manifest", MANIFEST_SCHEMA)
@@ -77,6 +89,23 @@ def read_manifest(spark: SparkSession, output: StreamOutput) -> DataFrame:
     )
 
 
+def _number_batch(batch: DataFrame, blocks: DataFrame, batch_id: int) -> DataFrame:
+    if (blocks.agg(F.sum("lines")).first()[0] or 0) > LINES_PER_BATCH:
+        raise ValueError(f"a batch may hold {LINES_PER_BATCH} lines at most; limit the files per batch")
+    return number_lines(batch, blocks, batch_id * LINES_PER_BATCH)
+
+
+def _name_files(blocks: DataFrame) -> DataFrame:
+    """Add ``feed`` and ``file_name``: the two levels of a block's path below the landing folder."""
+    levels = F.split(F.parse_url("file_path", F.lit("PATH")), "/")
+
+    def level(below: int, name: str) -> Column:
+        text = F.url_decode(F.regexp_replace(F.get(levels, F.col("folder_depth") + below), r"\+", "%2B"))
+        return F.regexp_replace(text, f"^{name}=", "").alias(name)
+
+    return blocks.select("*", level(1, "feed"), level(2, "file_name"))
+
+
 def _summarise_files(checked: DataFrame) -> DataFrame:
     accepted_ts = F.when(F.col("reason").isNull(), F.col("event_ts"))
     return checked.groupBy("feed", "file_name").agg(

@@ -27,12 +27,12 @@ def start_drop_redeliveries(
 ) -> list[StreamingQuery]:
     """Append each order event's first arrival to ``order_events`` once the allowed delay has passed.
 
-    An aggregation rather than ``dropDuplicates``, which keeps an arbitrary one of the copies in a
-    batch and sends them all to one task.
+    Anything that arrives later than that is taken for a copy. This is an aggregation rather than
+    ``dropDuplicates``, which keeps an arbitrary one of the copies in a batch and sends them all to one task.
     """
     require_arrival_order(orders)
     # The window alone decides when state is dropped, so the exact time goes in as a plain number.
-    same_event = [*ORDERS.fields, F.unix_micros("event_ts").alias("time"), F.window("event_ts", IN_ORDER)]
+    same_event = [*ORDERS.fields, F.unix_micros("event_ts").alias("time"), F.window("event_ts", "1 millisecond")]
     first_arrivals = (
         watermarked(orders, delay)
         .where(present("order_id"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from datetime import timedelta
 from itertools import accumulate
 
@@ -20,7 +20,7 @@ from shopsignals.streaming.clock import END_OF_INPUT
 from shopsignals.streaming.output import StreamOutput, wait_for
 from shopsignals.workspace import scratch_folder
 
-StreamJob = Callable[..., Sequence[StreamingQuery]]
+StreamJob = Callable[..., list[StreamingQuery]]
 
 _FEWEST_LOADS = 2
 _ROWS_PER_CORE_AND_LOAD = 1_000_000

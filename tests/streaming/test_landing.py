@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from shopsignals.sources.feeds import ACCESS, LOGINS, RECEIPTS
 from shopsignals.sources.readers import read_events, stream_events
 from shopsignals.streaming.landing import landed_lines, read_manifest, start_ingest_files
@@ -13,10 +15,11 @@ from tests.events import T0, rows
 def test_files_are_loaded_once_and_feed_the_other_jobs(spark, tmp_path, output):
     landing, loaded = tmp_path / "landing zone", StreamOutput(output)
 
-    def land(files: dict[str, str]) -> None:
+    def land(files: dict[str, str], modified: int = T0) -> None:
         for name, text in files.items():
             (landing / name).parent.mkdir(parents=True, exist_ok=True)
             (landing / name).write_text(text)
+            os.utime(landing / name, (modified, modified))
         wait_for(start_ingest_files(landed_lines(spark, str(landing)), loaded, [LOGINS, RECEIPTS, ACCESS]))
 
     land(
@@ -31,7 +34,8 @@ def test_files_are_loaded_once_and_feed_the_other_jobs(spark, tmp_path, output):
             "login/a.csv": f"1,192.0.2.1,fail,{T0 + 6}",
             "receipt/parts/2": f"u,,{T0 + 1}\n",
             "access/web.log": "192.0.2.1 - - 01/01/2024:00:00:03 +0000 GET /\n",
-        }
+        },
+        modified=T0 - 30 * 86_400,
     )
     land({})
 

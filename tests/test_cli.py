@@ -70,6 +70,13 @@ def test_a_live_count_reads_text_files_and_can_echo(run, written, output):
     assert Path(output, "_checkpoints", "page_views_console", "commits", "1").exists()
 
 
+def test_a_live_detector_numbers_its_text_files_across_restarts(run, written, tmp_path):
+    run("stream_login_fail_pairs", logins=[f"1,,success,{T0 + 9}", f"1,,fail,{T0 + 5}"])
+    (tmp_path / "logins" / "a_later_file.csv").write_text(f"1,,fail,{T0}")
+    run("stream_login_fail_pairs", f"--logins={tmp_path / 'logins'}")
+    assert written("login_fail_pairs", "first_fail_ts", "last_fail_ts") == [(5, 0)]
+
+
 def test_a_backfill_ends_every_wait_and_is_not_run_twice(run, written, capsys):
     orders = [f"1,create,,{T0 + 500}", f"2,create,,{T0}"]
     run("stream_order_timeouts", "--backfill=2", "--fit-delay", "--echo", orders=orders)
