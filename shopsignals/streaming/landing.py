@@ -41,8 +41,11 @@ def start_ingest_files(
 ) -> list[StreamingQuery]:
     """Append landed lines to ``FEED_events`` or ``quarantine``, and record what each file held in ``manifest``.
 
-    The typed tables carry ``seq`` and can be read as streams by the other jobs.
+    The typed tables carry ``seq`` and can be read as streams by the other jobs, which may start before
+    the first file has landed.
     """
+    for feed in feeds:
+        filesystem.make_folder(landing.sparkSession, output.path(f"{feed.name}_events"))
 
     def load(batch: DataFrame, batch_id: int) -> None:
         with cached(_name_files(count_blocks(batch))) as blocks:

@@ -49,17 +49,16 @@ def start_visitor_bitmap_upsert(
 ) -> list[StreamingQuery]:
     """Keep ``live_visitor_counts`` current after every batch, while its windows are still open.
 
-    The state is the set bits of open windows, each with the time of the batch that set it. Unlike
+    The state is the set bits of open windows; a bit is new while all its views are from one batch. Unlike
     ``dropDuplicates``, that aggregation merges a busy user's views before the shuffle. A stored count
     remembers its last batch, so a repeated batch changes nothing.
     """
-    batch_time = F.unix_micros(F.current_timestamp())
     new_bits = (
         hashed_views(watermarked(behavior, delay), bits, multiplier)
-        .withColumn("set_at", batch_time)
+        .withColumn("batch_time", F.unix_micros(F.current_timestamp()))
         .groupBy(F.window("event_ts", interval_text(size)), "bit_offset")
-        .agg(F.min("set_at").alias("set_at"))
-        .where(F.col("set_at") == batch_time)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:

@@ -29,6 +29,7 @@ def test_files_are_loaded_once_and_feed_the_other_jobs(spark, tmp_path, output):
             "refund/1.csv": "1,2\n",
         }
     )
+    assert stream_events(spark, ACCESS, loaded.path("access_events"), "events").isStreaming
     land(
         {
             "login/a.csv": f"1,192.0.2.1,fail,{T0 + 6}",
