@@ -88,8 +88,11 @@ class KeyedTable:
         return f"{self.path}/_upsert/publishing"
 
     def _partitioned(self, rows: DataFrame) -> DataFrame:
-        # Rebalancing gives a small partition one file and a large one many, instead of one per task.
-        return rows.withColumn(_PART, self.partition.cast("bigint")).hint("rebalance", _PART)
+        rows = rows.withColumn(_PART, self.partition.cast("bigint"))
+        # Rebalancing gives a small partition one file and a large one many, instead of one per task. It
+        # needs adaptive execution, which stateful streams run without.
+        is_adaptive = self.spark.conf.get("spark.sql.adaptive.enabled") == "true"
+        return rows.hint("rebalance", _PART) if is_adaptive else rows
 
     def _staged(self) -> DataFrame:
         return read_table(self.spark, self._staging, self.schema)

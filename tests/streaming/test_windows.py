@@ -57,6 +57,12 @@ def test_a_late_click_counts_only_in_the_windows_that_are_still_open(live):
     assert job.state_rows() == 1
 
 
+def test_a_click_from_the_far_future_does_not_fail_its_batch(live):
+    job = live(start_ad_clicks_by_province, AD_CLICKS, **SHORT)
+    job.deliver([click(1), click(200_000_000_000)])
+    assert job.table("ad_clicks_by_province") == [(end, "north", 1) for end in (5, 10, 15)]
+
+
 def test_uninstalls_move_the_clock_but_are_not_counted(live):
     job = live(start_channel_counts, MARKETING, delay="0 seconds", **SHORT)
     job.deliver([("u", "CLICK", "store", 4.999), ("u", "UNINSTALL", "store", 10)])
