@@ -26,6 +26,12 @@ def depth(spark: SparkSession, path: str) -> int:
     return system.makeQualified(location).depth()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    system, location = _resolve(spark, path)
+    if not system.rename(location, _resolve(spark, new_path)[1]):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = _resolve(spark, path)
     system.mkdirs(location)
