@@ -30,7 +30,7 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 
 # One index covers this much of a partition's text: the more, the fewer words are merged twice.
 _INDEX_BYTES = 6 << 20
-_IDS_AT_ONCE = 1 << 20
+_SYMBOLS_AT_ONCE = 1 << 17
 _NONE = -1
 
 
@@ -108,7 +108,7 @@ def decode(docs: DataFrame, tokenizer: Tokenizer, ids_column: str = "ids", outpu
 
     def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for ids in batches:
-            for start, end in arrays.slice_bounds(ids.value_lengths().fill_null(0).to_numpy(), _IDS_AT_ONCE):
+            for start, end in arrays.slice_bounds(ids.value_lengths().fill_null(0).to_numpy(), _SYMBOLS_AT_ONCE):
                 yield tokenizer.decode(ids[start:end])
 
     spelled = F.arrow_udf(spell, "binary")(ids_column)
@@ -131,7 +131,8 @@ class _PairIndex:
         self.rank_at = np.full(edge + 1, _NONE, np.int32)
         self.positions: dict[int, list[np.ndarray]] = {}
         self.active: list[int] = []
-        self._add(np.arange(edge))
+        for start in range(0, edge, _SYMBOLS_AT_ONCE):
+            self._add(np.arange(start, min(start + _SYMBOLS_AT_ONCE, edge)))
 
     def merge_all(self) -> np.ndarray:
         """The symbols when no pair is left to merge, with ``_NONE`` where one was absorbed."""
