@@ -7,13 +7,13 @@ from collections.abc import Iterator, Sequence
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopsignals.functions.filters import present
 from shopsignals.functions.times import SECOND, Duration, floor_div, micros
 from shopsignals.operators.timeline import Timeline, first_after, last_before, running_count, scan
-from shopsignals.operators.walk import walk
+from shopsignals.operators.walk import STRETCH, stretches, walk
 
 # Time buckets are this many bands wide: wider ones copy fewer rows but compare more of a hot key's.
 _BANDS_PER_BUCKET = 4
@@ -36,12 +36,22 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 
 
 def band_join(
-    left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str, lower: Duration, upper: Duration
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    left_time: str,
+    right_time: str,
+    lower: Duration,
+    upper: Duration,
+    spread: int = 1,
 ) -> DataFrame:
     """Every pair with the same key whose ``right_time - left_time`` is from ``lower`` to ``upper``.
 
     The join is also on a time bucket, so a hot key is spread out and its rows are compared only
     with their neighbours in time. On watermarked streams the band lets Spark drop old rows.
+
+    Streams have no adaptive execution to split a flood of copies. With a ``spread``, the sides are dealt to
+    the rows and the columns of a square grid of that size, so each pair meets in exactly one of its cells.
     """
     low, high = micros(lower), micros(upper)
     if low > high:
@@ -58,7 +68,12 @@ def band_join(
         F.col(right_time) >= earliest,
         F.col(right_time) <= latest,
     ]
-    return probes.join(targets, condition).drop("_key", "_reach", "_bucket")
+    if spread > 1:
+        row, column = (F.pmod(F.hash(*side.columns), F.lit(spread)) for side in (probes, targets))
+        probes = probes.withColumn("_cell", F.explode(F.array(*(row * spread + n for n in range(spread)))))
+        targets = targets.withColumn("_place", F.explode(F.array(*(n * spread + column for n in range(spread)))))
+        condition.append(F.col("_cell") == F.col("_place"))
+    return probes.join(targets, condition).drop("_key", "_reach", "_bucket", "_cell", "_place")
 
 
 def asof_timeline(left: DataFrame, right: DataFrame, keys: Sequence[str], forward: bool = False) -> Timeline:
@@ -106,15 +121,20 @@ def pair_first_come(events: DataFrame, key: str, is_left: str, left_wait: Durati
 
     A key's events are taken by time, then left before right, then ``seq``. Each takes the oldest
     event still waiting on the other side, or else waits itself, up to and including its side's wait.
-    Only counts per instant go through the queue; events then take their places by number.
+    Events take numbered slots, which in a stretch where no wait runs out is just counting. Elsewhere the
+    counts per instant go through the queue.
     """
     timed = events.withColumns({"_time": F.unix_micros("event_ts"), "_is_right": ~F.col(is_left)})
-    arrival = [key, "_time", "_is_right"]
-    step = partial(_take_slots, waits=(micros(left_wait), micros(right_wait)))
+    arrival, waits = [key, "_time", "_is_right"], (micros(left_wait), micros(right_wait))
+    expires = F.col("_time") + F.when(F.col("_is_right"), waits[1]).otherwise(waits[0])
+    plain, chains = stretches(timed.groupBy(*arrival).count(), [key], arrival[1:], expires)
+    own_side = Window.partitionBy(key, STRETCH, "_is_right").orderBy("_time")
+    counted = plain.withColumn("_taken", F.sum("count").over(own_side) - F.col("count")).drop("count")
     returns = "_time bigint, _is_right boolean, _taken bigint"
-    taken = walk(timed.groupBy(*arrival).count(), [key], arrival[1:], step, returns)
+    taken = counted.unionByName(walk(chains, [key, STRETCH], arrival[1:], partial(_take_slots, waits=waits), returns))
     placed = scan(timed, arrival, ["seq"], {"_place": running_count()}).join(taken, arrival)
-    return _pair_slots(placed.select(*events.columns, (F.col("_taken") + F.col("_place")).alias("_slot")), key, is_left)
+    slot = F.struct(STRETCH, F.col("_taken") + F.col("_place"))
+    return _pair_slots(placed.select(*events.columns, slot.alias("_slot")), key, is_left)
 
 
 def _take_slots(arrivals: Iterator[tuple[int, bool, int]], waits: tuple[int, int]) -> Iterator[tuple[int, bool, int]]:

@@ -63,14 +63,21 @@ def revising_events(stamped: DataFrame, window: SlidingWindow, lateness: Duratio
 def count_revisions(stamped: DataFrame, key: str, window: SlidingWindow, lateness: Duration) -> DataFrame:
     """One row per late event and published window it changes: ``seq``, ``window_end``, ``key`` and the new ``cnt``.
 
+    ``stamped`` is read several times.
+    """
+    on_time = admitted_spans(stamped, [key], window, ON_TIME)
+    return revised_counts(on_time, revising_events(stamped, window, lateness), key, window)
+
+
+def revised_counts(spans: DataFrame, revising: DataFrame, key: str, window: SlidingWindow) -> DataFrame:
+    """The rows of ``count_revisions``, from the published ``spans`` and the events that are ``revising`` them.
+
     Watermarks only rise, so all of a window's on-time events precede its revisions. The new count
-    is therefore the published one plus the revision's number. ``stamped`` is read several times.
+    is therefore the published one plus the revision's number.
     """
-    revisions = revising_events(stamped, window, lateness).select(
-        "seq", key, F.explode(F.sequence("first", "last")).alias("number")
-    )
+    revisions = revising.select("seq", key, F.explode(F.sequence("first", "last")).alias("number"))
     numbered = scan(revisions, [key, "number"], ARRIVAL_ORDER, {"revision": running_count()})
-    steps = count_steps(admitted_spans(stamped, [key], window, ON_TIME), [key], window)
+    steps = count_steps(spans, [key], window)
     published = splittable(steps, key).withColumnRenamed(key, "published_key")
     # A key has at most one step per window of a block, which bounds the comparisons per revision.
     holds_window = (

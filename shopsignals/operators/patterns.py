@@ -8,12 +8,12 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopsignals.functions.times import Duration, micros, plus
 from shopsignals.operators.timeline import EVENT_ORDER, first_after, last_before, scan
-from shopsignals.operators.walk import walk
+from shopsignals.operators.walk import STRETCH, stretches, walk
 
 
 def adjacent_pairs(
@@ -69,8 +69,10 @@ def bursts(events: DataFrame, keys: Sequence[str], member: Column, within: Durat
         .groupBy(*keys, "cancel", "time")
         .count()
     )
-    step = partial(_anchor_bursts, length=micros(within))
-    anchored = walk(instants, [*keys, "cancel"], ["time"], step, "time bigint, last_time bigint, cnt bigint")
+    plain, chains = stretches(instants, [*keys, "cancel"], ["time"], time + micros(within))
+    stretch, step = [*keys, "cancel", STRETCH], partial(_anchor_bursts, length=micros(within))
+    whole = plain.groupBy(*stretch).agg(F.min(time), F.max(time), F.sum("count"))
+    anchored = walk(chains, stretch, ["time"], step, "time bigint, last_time bigint, cnt bigint").union(whole)
     return anchored.where(cancel.isNull() | (cancel > time + micros(within))).select(
         *keys, F.timestamp_micros(time).alias("first_ts"), F.timestamp_micros("last_time").alias("last_ts"), "cnt"
     )
@@ -98,7 +100,8 @@ def handshakes(events: DataFrame, keys: Sequence[str], is_reply: Column, wait: D
     Nothing expires within an instant, so there the state can be read off the neighbours: after two
     events of one kind that kind is waiting, and for as long as kinds then alternate, it opens and the
     other closes. All an instant needs from the past is whether a request is still waiting. Events are
-    judged under both answers, and a walk over the instants supplies the right one.
+    judged under both answers, and the instants supply the right one: where no wait runs out, it is what the
+    last instant left that leaves the same under both.
     """
     timed = events.select(*keys, "seq", F.unix_micros("event_ts").alias("time"), is_reply.alias("is_reply"))
     time, reply, previous_reply = F.col("time"), F.col("is_reply"), F.col("previous.is_reply")
@@ -124,7 +127,13 @@ def handshakes(events: DataFrame, keys: Sequence[str], is_reply: Column, wait: D
         leaves_request(awaited=False).alias("leaves_request_if_idle"),
         leaves_request(awaited=True).alias("leaves_request_if_awaited"),
     )
-    entries = walk(instants, keys, ["time"], partial(_await_replies, wait=micros(wait)), "time bigint, awaited boolean")
+    if_idle, if_awaited = F.col("leaves_request_if_idle"), F.col("leaves_request_if_awaited")
+    plain, chains = stretches(instants, keys, ["time"], F.when(if_awaited, time + micros(wait)))
+    earlier = Window.partitionBy(*keys, STRETCH).orderBy(time).rowsBetween(Window.unboundedPreceding, -1)
+    inherited = F.last(F.when(if_idle == if_awaited, if_idle), ignorenulls=True).over(earlier).eqNullSafe(True)
+    step = partial(_await_replies, wait=micros(wait))
+    walked = walk(chains, [*keys, STRETCH], ["time"], step, "time bigint, awaited boolean").drop(STRETCH)
+    entries = walked.union(plain.select(*keys, time, inherited))
 
     awaited = F.col("awaited")
     opens = F.when(starts_instant, ~awaited).otherwise(closes(previous_reply, F.col("previous_lead"), awaited))

@@ -74,6 +74,27 @@ def _above_bar(steps: DataFrame, key: str, window: SlidingWindow, n: int) -> Dat
     )
 
 
+def revised_rankings(rankings: DataFrame, revisions: DataFrame, key: str, n: int) -> DataFrame:
+    """A window's top ``n`` just after each revision (``seq``, ``window_end``, ``key``, new ``cnt``) that changes it.
+
+    Counts only rise, so a revision that stays behind the last place of ``rankings`` cannot matter, and the
+    only contenders are the keys that have a place there or a revision that reaches one.
+    """
+    standing = F.struct((-F.col("cnt")).alias("behind"), key)
+    bars = rankings.where(F.col("rank") == n).select("window_end", standing.alias("bar"))
+    reaching = revisions.join(bars, "window_end", "left").where(F.col("bar").isNull() | (standing <= F.col("bar")))
+    entries = rankings.select("window_end", key, "cnt").union(reaching.select("window_end", key, F.lit(0)))
+    contenders = entries.groupBy("window_end", key).agg(F.max("cnt").alias("at_first"))
+
+    moments = reaching.select("window_end", "seq", F.col(key).alias("revised"), "cnt")
+    is_own = F.col("revised") == F.col(key)
+    so_far = F.max(F.when(is_own, F.col("cnt"))).over(Window.partitionBy("window_end", key).orderBy("seq"))
+    counts = moments.join(contenders, "window_end").withColumn("cnt", F.greatest("at_first", so_far))
+    ranked = top_n(counts.where(F.col("cnt") > 0), ["window_end", "seq"], "cnt", key, n)
+    changed = ranked.withColumn("changed", F.bool_or(is_own).over(Window.partitionBy("window_end", "seq")))
+    return changed.where("changed").select("window_end", "seq", "rank", key, "cnt")
+
+
 def ranking_reports(rankings: DataFrame, key: str, noun: str, group: Sequence[str] = ("window_end",)) -> DataFrame:
     """Render each window's ranking as one ``report``: a heading, a line per rank, a rule and a blank line."""
     line = F.concat(F.lit("NO"), "rank", F.lit(f":{noun} = "), key, F.lit("\tviews = "), "cnt", F.lit("\n"))

@@ -2,8 +2,9 @@
 
 Some rules are chains: where a burst starts depends on where the one before it started. Callers
 first aggregate events to one row per key and instant, so a key's share is limited by the clock
-and not by its traffic. Spark sorts those rows, and they stream through Python in Arrow batches,
-so no key is ever held in memory.
+and not by its traffic. They then cut each key into *stretches* wherever nothing is waiting. In
+almost all of these no wait runs out, and column expressions decide them. Only the rest, the true
+chains, stream through Python, each by itself.
 """
 
 from __future__ import annotations
@@ -12,13 +13,34 @@ from collections.abc import Callable, Iterator, Sequence
 from itertools import groupby, islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+STRETCH = "_stretch"
+
 _BATCH_ROWS = 10_000
 
 
+def stretches(
+    summaries: DataFrame, keys: Sequence[str], order: Sequence[str], expires: Column
+) -> tuple[DataFrame, DataFrame]:
+    """The summaries of stretches in which no wait runs out, and those of chains, each with its ``STRETCH``.
+
+    The first ``order`` column is the time, and ``expires`` the last time until which a row may wait, or null.
+    """
+    time, in_order = F.col(order[0]), Window.partitionBy(*keys).orderBy(*order)
+    is_awaited = time <= F.max(expires).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    whole = Window.partitionBy(*keys, STRETCH)
+    marked = (
+        summaries.withColumn(STRETCH, F.when(~is_awaited.eqNullSafe(True), time))
+        .withColumn(STRETCH, F.max(STRETCH).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .withColumn("_is_chain", (F.min(expires).over(whole) < F.max(time).over(whole)).eqNullSafe(True))
+    )
+    return marked.where(~F.col("_is_chain")).drop("_is_chain"), marked.where("_is_chain").drop("_is_chain")
+
+
 def walk(
     summaries: DataFrame,
     keys: Sequence[str],
