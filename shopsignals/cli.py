@@ -31,9 +31,9 @@ from shopsignals.sinks.tables import write_table
 from shopsignals.sources import feeds
 from shopsignals.sources.feeds import FEEDS, Feed
 from shopsignals.sources.readers import LAYOUTS, stream_events
+from shopsignals.streaming import activity, landing, late_events
 from shopsignals.streaming import ads as live_ads
 from shopsignals.streaming import items as live_items
-from shopsignals.streaming import landing
 from shopsignals.streaming import logins as live_logins
 from shopsignals.streaming import marketing as live_marketing
 from shopsignals.streaming import orders as live_orders
@@ -48,6 +48,8 @@ from shopsignals.streaming.replay import StreamJob, backfill
 _BATCH_MODULES = (ingest, items, pages, traffic, shoppers, marketing, ads, logins, orders, payments)
 _STREAM_MODULES = (
     landing,
+    activity,
+    late_events,
     live_items,
     live_pages,
     live_traffic,
@@ -92,7 +94,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, function in _functions(_BATCH_MODULES):
         if name.startswith("run_"):
             job = command(name.removeprefix("run_"), function, _run_batch)
-            job.add_argument("--echo", action="store_true", help="also print the first rows")
+            job.add_argument("--echo", action="store_true", help="also print the rows")
     for name, function in _functions(_BATCH_MODULES):
         if not name.startswith("run_") and name not in commands.choices:
             report = command(name, function, _run_report)
@@ -145,7 +147,9 @@ def _add_stream_options(job: argparse.ArgumentParser, start: Callable) -> None:
     pace.add_argument("--every", type=duration, help="keep running at this pace, instead of stopping when idle")
     job.add_argument("--files-per-batch", type=int, help="take at most this many new files per batch")
     job.add_argument("--echo", action="store_true", help="also print the appended rows")
-    if start is not landing.start_ingest_files:
+    if "requests" in inspect.signature(start).parameters:
+        job.add_argument("--zone", help="the time zone in which the web server writes its times; default: UTC")
+    if "landing" not in inspect.signature(start).parameters:
         job.add_argument("--layout", choices=LAYOUTS, help="needed only while the source is still empty")
         pace.add_argument("--backfill", type=int, dest="batches", help="replay a finished log in this many batches")
     if "delay" in inspect.signature(start).parameters:
@@ -189,7 +193,8 @@ def _run_stream(
     elif "landing" in options:
         wait_for(start(landing.landed_lines(spark, options.pop("landing"), files_per_batch), destination, **options))
     else:
-        wait_for(_start_live(spark, partial(start, **options), sources, destination, layout, files_per_batch))
+        zone = options.pop("zone", "UTC")
+        wait_for(_start_live(spark, partial(start, **options), sources, destination, layout, files_per_batch, zone))
 
 
 def _start_live(
@@ -199,15 +204,18 @@ def _start_live(
     output: StreamOutput,
     layout: str | None,
     files_per_batch: int | None,
+    zone: str,
 ) -> list[StreamingQuery]:
     """Start a live job, numbering its text sources first if it turns out to need that."""
-    streams = {kind: stream_events(spark, kind, source, layout, files_per_batch) for kind, source in sources.items()}
+    streams = {
+        kind: stream_events(spark, kind, source, layout, files_per_batch, zone) for kind, source in sources.items()
+    }
     try:
         return start(*streams.values(), output)
     except UnnumberedStreamError:
         unnumbered = [kind for kind, events in streams.items() if "seq" not in events.columns]
     numbering = []
     for kind in unnumbered:
-        streams[kind], queries = landing.number_live_text(spark, kind, sources[kind], output, files_per_batch)
+        streams[kind], queries = landing.number_live_text(spark, kind, sources[kind], output, files_per_batch, zone)
         numbering += queries
     return numbering + start(*streams.values(), output)

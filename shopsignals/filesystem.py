@@ -32,6 +32,19 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"cannot rename {path} to {new_path}")
 
 
+def queue_files(spark: SparkSession, paths: list[str], folder: str) -> None:
+    """Move files into a new ``folder`` as 0, 1, 2, ..., each younger than the one before it."""
+    make_folder(spark, folder)
+    times = []
+    for number, path in enumerate(paths):
+        system, location = _resolve(spark, f"{folder}/{number:09}")
+        rename(spark, path, location.toString())
+        system.setTimes(location, 1_000 * (number + 1), -1)
+        times.append(system.getFileStatus(location).getModificationTime())
+    if times != sorted(times):
+        raise OSError(f"the file system of {folder} neither sets modification times nor renews them on a rename")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = _resolve(spark, path)
     system.mkdirs(location)
@@ -47,12 +60,12 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
 
 
 def first_data_file(spark: SparkSession, path: str) -> str | None:
-    """The name of one visible file at or below ``path``, which may be a glob."""
+    """The path of one visible file at or below ``path``, which may be a glob."""
     system, location = _resolve(spark, path)
 
     def search(status) -> str | None:
         if status.isFile():
-            return status.getPath().getName()
+            return status.getPath().toString()
         children = system.listStatusIterator(status.getPath())
         while children.hasNext():
             child = children.next()
@@ -63,6 +76,20 @@ def first_data_file(spark: SparkSession, path: str) -> str | None:
     return next(filter(None, map(search, system.globStatus(location) or ())), None)
 
 
+def starts_and_ends_with(spark: SparkSession, path: str, mark: bytes) -> bool:
+    system, location = _resolve(spark, path)
+    length = system.getFileStatus(location).getLen()
+    if length < 2 * len(mark):
+        return False
+    stream = system.open(location)
+    try:
+        head = stream.readNBytes(len(mark))
+        stream.seek(length - len(mark))
+        return head == stream.readNBytes(len(mark)) == mark
+    finally:
+        stream.close()
+
+
 def set_flag(spark: SparkSession, path: str, raised: bool) -> None:
     """Store a boolean as a file that is empty unless the flag is raised."""
     system, location = _resolve(spark, path)

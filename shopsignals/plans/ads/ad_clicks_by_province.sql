@@ -1,7 +1,8 @@
 WITH panes AS (
-    SELECT province, ts // 5 + 1 AS tick, count(*) AS clicks FROM ad_click_log WHERE ts IS NOT NULL GROUP BY ALL
+    SELECT province, floor(ts / 5)::BIGINT + 1 AS tick, count(*) AS clicks FROM ad_click_log WHERE ts IS NOT NULL GROUP BY ALL
 ), grid AS (
-    SELECT province, unnest(range(min(tick), max(tick) + 720)) AS tick, 0 AS clicks FROM panes GROUP BY province
+    SELECT province, unnest(range(block * 720, (block + 2) * 720)) AS tick, 0 AS clicks
+    FROM (SELECT DISTINCT province, floor(tick / 720)::BIGINT AS block FROM panes)
 ), dense AS (
     SELECT province, tick, sum(clicks) AS clicks FROM (FROM panes UNION ALL FROM grid) GROUP BY ALL
 )

@@ -19,7 +19,8 @@ from shopsignals.sources.feeds import (
     Feed,
 )
 from shopsignals.sources.parsing import MalformedLineError, accepted, check_lines, rejected
-from shopsignals.sources.readers import read_lines, read_log, table_path
+from shopsignals.sources.readers import is_text, read_lines, read_log, table_path
+from shopsignals.sources.text import read_text_in_sequence
 from shopsignals.workspace import scratch_folder
 
 
@@ -30,12 +31,19 @@ def run_ingest(
 
     Good lines go to ``FEED_events``. Malformed ones go unchanged to ``FEED_quarantine``, or with
     ``strict`` fail the job before anything is written. ``zone`` is the time zone of access lines.
+
+    Each run replaces both tables. Text files are numbered on from those of earlier runs, as recorded in
+    ``FEED_files``, so that the results of successive runs can be merged one after the other.
     """
+    if strict and (example := rejected(check_lines(read_lines(spark, feed, source), feed, zone)).first()):
+        raise MalformedLineError(f"{feed.name} line {example.seq} ({example.reason}): {example.line!r}")
+    if is_text(spark, source):
+        lines = read_text_in_sequence(spark, source, f"{output}/{feed.name}_files")
+    else:
+        lines = read_lines(spark, feed, source)
     # Parsing twice costs less than caching every line.
-    checked = check_lines(read_lines(spark, feed, source), feed, zone)
+    checked = check_lines(lines, feed, zone)
     malformed = rejected(checked).select("seq", "reason", "line")
-    if strict and (example := malformed.first()):
-        raise MalformedLineError(f"{feed.name} line {example.seq} ({example.reason}): {example.line!r}")
     write_table(malformed.limit(0) if strict else malformed, output, f"{feed.name}_quarantine")
     return write_table(accepted(checked, feed), output, f"{feed.name}_events")
 

@@ -1,5 +1,5 @@
 WITH counts AS (
-    SELECT make_timestamp((ts // 300 + step) * 300 * 1000000) AS window_end, item_id, count(*) AS cnt
+    SELECT make_timestamp((floor(ts / 300)::BIGINT + step) * 300 * 1000000) AS window_end, item_id, count(*) AS cnt
     FROM (SELECT *, unnest(range(1, 13)) AS step FROM behavior_log)
     WHERE behavior = 'pv' AND item_id IS NOT NULL AND ts IS NOT NULL
     GROUP BY ALL

@@ -1,5 +1,5 @@
 WITH counts AS (
-    SELECT make_timestamp((ts // 3600 + 1) * 3600 * 1000000) AS window_end, category_id, item_id, count(*) AS cnt
+    SELECT make_timestamp((floor(ts / 3600)::BIGINT + 1) * 3600 * 1000000) AS window_end, category_id, item_id, count(*) AS cnt
     FROM behavior_log
     WHERE behavior = 'pv' AND item_id IS NOT NULL AND category_id IS NOT NULL AND ts IS NOT NULL
     GROUP BY ALL

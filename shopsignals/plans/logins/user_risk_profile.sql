@@ -14,7 +14,7 @@ WITH attempts AS (
         SELECT user_id
         FROM ad_click_log
         WHERE user_id IS NOT NULL AND ad_id IS NOT NULL AND ts IS NOT NULL
-        GROUP BY user_id, ad_id, (ts + 8 * 3600) // 86400
+        GROUP BY user_id, ad_id, floor((ts + 8 * 3600) / 86400)::BIGINT
         HAVING count(*) > 100
     )
     GROUP BY ALL

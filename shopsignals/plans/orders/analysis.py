@@ -11,6 +11,16 @@ from shopsignals.operators.patterns import followed_by, handshakes
 
 WITHIN = "15 minutes"
 
+TIMEOUTS_SCHEMA = (
+    "create_seq bigint, order_id bigint, status string, create_ts timestamp, pay_ts timestamp, deadline_ts timestamp"
+)
+
+_VERDICTS = {
+    "paid": "was paid",
+    "paid_late": "was paid late",
+    "timeout": "timed out",
+    "pay_without_create": "was paid without being created",
+}
 # Percentiles are off by at most one part in this many of an hour's orders.
 _PERCENTILE_ACCURACY = 10_000
 
@@ -29,8 +39,13 @@ def creates_and_pays(orders: DataFrame) -> DataFrame:
 
 def order_timeouts(orders: DataFrame, within: Duration = WITHIN) -> DataFrame:
     """One row per creation: ``paid`` if the next payment comes before the deadline, else ``timeout``."""
+    return as_timeouts(followed_by(creates_and_pays(orders), ["order_id"], is_create(), is_pay(), within))
+
+
+def as_timeouts(creations: DataFrame) -> DataFrame:
+    """The rows of ``order_timeouts``, from creations with ``in_time``, ``next_ts`` and ``deadline_ts``."""
     in_time = F.col("in_time")
-    return followed_by(creates_and_pays(orders), ["order_id"], is_create(), is_pay(), within).select(
+    return creations.select(
         F.col("seq").alias("create_seq"),
         "order_id",
         F.when(in_time, "paid").otherwise("timeout").alias("status"),
@@ -43,9 +58,20 @@ def order_timeouts(orders: DataFrame, within: Duration = WITHIN) -> DataFrame:
 def order_notices(outcomes: DataFrame) -> DataFrame:
     """A line for the support desk per row of ``order_timeouts``, stamped with the moment that decided it."""
     decided = F.coalesce("pay_ts", "deadline_ts")
-    verdict = F.when(F.col("status") == "paid", "was paid").otherwise("timed out")
-    message = F.format_string("Order %s %s at %s UTC", "order_id", verdict, utc_text(decided))
-    return outcomes.select("create_seq", "order_id", "status", decided.alias("decided_ts"), message.alias("msg"))
+    return outcomes.select("create_seq", "order_id", "status", decided.alias("decided_ts"), _notice(decided))
+
+
+def outcome_notices(outcomes: DataFrame, within: Duration = WITHIN) -> DataFrame:
+    """A notice per row of ``order_outcomes``, labelled ``pay`` if all went well and ``timeout`` otherwise."""
+    status = F.col("status")
+    decided = F.when(status == "timeout", plus("create_ts", within)).otherwise(F.greatest("create_ts", "pay_ts"))
+    label = F.when(status == "paid", "pay").otherwise("timeout").alias("label")
+    return outcomes.select("open_seq", "order_id", status, label, decided.alias("decided_ts"), _notice(decided))
+
+
+def _notice(decided: Column) -> Column:
+    verdict = F.coalesce(*(F.when(F.col("status") == status, words) for status, words in _VERDICTS.items()))
+    return F.format_string("Order %s %s at %s UTC", "order_id", verdict, utc_text(decided)).alias("msg")
 
 
 def order_facts(orders: DataFrame) -> DataFrame:
@@ -103,10 +129,14 @@ def order_outcomes(orders: DataFrame, within: Duration = WITHIN) -> DataFrame:
     own instant. So unlike in ``order_status``, an overdue payment gives ``timeout`` and then
     ``pay_without_create``, and only one exactly at the deadline is ``paid_late``.
     """
+    return as_outcomes(handshakes(creates_and_pays(orders), ["order_id"], is_pay(), within), within)
+
+
+def as_outcomes(exchanges: DataFrame, within: Duration) -> DataFrame:
+    """The rows of ``order_outcomes``, from the events that opened a wait, with ``is_reply`` and ``closed_ts``."""
     paid_first, opened, closed = F.col("is_reply"), F.col("event_ts"), F.col("closed_ts")
     return (
-        handshakes(creates_and_pays(orders), ["order_id"], is_pay(), within)
-        .withColumn("create_ts", F.when(paid_first, closed).otherwise(opened))
+        exchanges.withColumn("create_ts", F.when(paid_first, closed).otherwise(opened))
         .withColumn("pay_ts", F.when(paid_first, opened).otherwise(closed))
         .select(F.col("seq").alias("open_seq"), "order_id", final_status(within).alias("status"), "create_ts", "pay_ts")
     )

@@ -23,12 +23,16 @@ class OrderBook:
     """The table ``order_book``, where an unpaid order is ``open`` until the log's clock reaches its deadline.
 
     Times only ever fall to the earliest and the clock only rises, so loads may be repeated, overlap
-    or come in any order, and a merge that was stopped is simply run again.
+    or come in any order, and a merge that was stopped is simply run again. ``order_book_waits`` has each
+    partition's oldest open order, so a merge reads only the partitions that it touches or that are due.
     """
 
     def __init__(self, spark: SparkSession, output: str, within: Duration = WITHIN) -> None:
         partition = F.pmod(floor_div(F.col("order_id"), IDS_PER_PARTITION), F.lit(PARTITIONS))
         self.orders = KeyedTable(spark, f"{output}/order_book", _SCHEMA, ["order_id"], partition)
+        self._waits = KeyedTable(
+            spark, f"{output}/order_book_waits", "number bigint, create_ts timestamp", ["number"], F.lit(0)
+        )
         self._clock_path = f"{output}/order_book_clock"
         self._within = within
 
@@ -39,12 +43,18 @@ class OrderBook:
         """Upsert the orders that a load of events names, and the stored open orders that it makes overdue."""
         with cached(creates_and_pays(load)) as events:
             is_overdue = F.col("create_ts") <= minus(instant(self._advance_clock(events)), self._within)
-            stored = self.orders.read_for_update(self.orders.partitions_of(events))
-            named = stored.join(events.select("order_id").distinct(), "order_id", "left_semi")
-            expired = self.orders.read_for_update().where((F.col("status") == "open") & is_overdue)
-            facts = earliest_facts(named.unionByName(expired).drop("status").unionByName(order_facts(events)))
+            due = [row.number for row in self._waits.read_for_update().where(is_overdue).select("number").collect()]
+            if not (partitions := sorted({*due, *self.orders.partitions_of(events)})):
+                return
+            facts = earliest_facts(
+                self.orders.read_for_update(partitions).drop("status").unionByName(order_facts(events))
+            )
             status = F.when(F.col("pay_ts").isNull() & ~is_overdue, "open").otherwise(final_status(self._within))
-            self.orders.upsert(facts.withColumn("status", status))
+            self.orders.replace_partitions(facts.withColumn("status", status))
+        oldest_open = F.min(F.when(F.col("status") == "open", F.col("create_ts"))).alias("create_ts")
+        waits = self.orders.read_for_update(partitions).groupBy(self.orders.partition.alias("number")).agg(oldest_open)
+        others = self._waits.read_for_update().where(~F.col("number").isin(partitions))
+        self._waits.replace_partitions(others.unionByName(waits))
 
     def _advance_clock(self, events: DataFrame) -> int | None:
         """Record the load's highest time, and return the highest of all loads in epoch microseconds."""

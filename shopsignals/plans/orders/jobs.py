@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopsignals.functions.times import Duration
+from shopsignals.operators.lateness import ON_TIME, stamp_watermarks
 from shopsignals.plans.orders import analysis
 from shopsignals.plans.orders.analysis import WITHIN
 from shopsignals.plans.orders.incremental import OrderBook
+from shopsignals.plans.orders.repair import OutcomeStore
 from shopsignals.sinks.tables import write_table
 from shopsignals.sources.feeds import ORDERS
 from shopsignals.sources.loads import BACKFILL_LOADS, read_loads
@@ -38,6 +41,21 @@ def run_merge_order_status(
     return book.read()
 
 
+def run_repair_order_timeouts(spark: SparkSession, source: str, output: str, within: Duration = WITHIN) -> DataFrame:
+    """Store the outcomes reached without late events, correct them with those events, and list the corrections.
+
+    An event is late if one with a higher time arrived before it. Both kinds are kept below ``order_arrivals``.
+    """
+    stamped = stamp_watermarks(read_events(spark, ORDERS, source), ON_TIME)
+    arrival = F.when(F.col("watermark") > F.col("event_ts"), "late").otherwise("on_time")
+    events = write_table(stamped.withColumn("arrival", arrival).drop("watermark"), output, "order_arrivals", "arrival")
+    on_time, late = (events.where(F.col("arrival") == kind) for kind in ("on_time", "late"))
+    store = OutcomeStore(spark, output, within)
+    store.record(on_time)
+    store.repair(on_time, late)
+    return store.corrections.read()
+
+
 def order_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each order creation was paid within 15 minutes."""
     return run_order_timeouts(spark, table_path(data_dir, ORDERS), scratch_folder(spark, "orders"))
@@ -64,6 +82,11 @@ def merge_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_merge_order_status(spark, table_path(data_dir, ORDERS), output, loads=BACKFILL_LOADS)
 
 
+def repair_order_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corrections that late events make to the stored order outcomes."""
+    return run_repair_order_timeouts(spark, table_path(data_dir, ORDERS), scratch_folder(spark, "orders"))
+
+
 def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders waiting for payment, minute by minute."""
     return analysis.open_order_backlog(read_log(spark, ORDERS, data_dir))

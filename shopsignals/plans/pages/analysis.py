@@ -43,11 +43,9 @@ def hot_pages_report(rankings: DataFrame, *labels: str) -> DataFrame:
     return ranking_reports(rankings, "url", "url", ["window_end", *labels])
 
 
-def stamp_page_requests(
-    requests: DataFrame, delay: Duration = DELAY, latest_before: int | None = None, timeline: Timeline | None = None
-) -> DataFrame:
+def stamp_page_requests(requests: DataFrame, delay: Duration = DELAY, timeline: Timeline | None = None) -> DataFrame:
     """The GETs, each with the ``watermark`` it met on arrival. Requests of every method move the watermark."""
-    return page_requests(stamp_watermarks(requests, delay, latest_before, timeline))
+    return page_requests(stamp_watermarks(requests, delay, timeline=timeline))
 
 
 def hot_pages_with_lateness(

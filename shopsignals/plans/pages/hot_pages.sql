@@ -7,7 +7,7 @@ WITH tokens AS (
     FROM tokens
     WHERE strftime(event_ts, '%d/%m/%Y:%H:%M:%S') = token[4] AND token[7] <> ''
 ), windowed AS (
-    SELECT *, (ts // 5 + unnest(range(1, 121))) * 5 AS closes FROM requests WHERE method = 'GET'
+    SELECT *, (floor(ts / 5)::BIGINT + unnest(range(1, 121))) * 5 AS closes FROM requests WHERE method = 'GET'
 ), counts AS (
     SELECT closes, url, count(*) AS cnt FROM windowed GROUP BY ALL
 )

@@ -1,4 +1,7 @@
-"""Entry points of the URL analyses. All read the web server's log and skip its malformed lines."""
+"""Entry points of the URL analyses. All read the web server's log and skip its malformed lines.
+
+``zone`` is the time zone in which the server writes its times.
+"""
 
 from __future__ import annotations
 
@@ -15,18 +18,30 @@ from shopsignals.workspace import cached, materialize, scratch_folder
 
 
 def run_hot_pages(
-    spark: SparkSession, source: str, output: str, size: Duration = SIZE, slide: Duration = SLIDE, n: int = PLACES
+    spark: SparkSession,
+    source: str,
+    output: str,
+    size: Duration = SIZE,
+    slide: Duration = SLIDE,
+    n: int = PLACES,
+    zone: str = "UTC",
 ) -> DataFrame:
     """Rank the most requested URLs of each sliding window into the table ``hot_pages``."""
-    requests = read_events(spark, ACCESS, source, numbered=False)
+    requests = read_events(spark, ACCESS, source, numbered=False, zone=zone)
     return write_table(analysis.hot_pages(requests, size, slide, n), output, "hot_pages")
 
 
 def run_hot_pages_report(
-    spark: SparkSession, source: str, output: str, size: Duration = SIZE, slide: Duration = SLIDE, n: int = PLACES
+    spark: SparkSession,
+    source: str,
+    output: str,
+    size: Duration = SIZE,
+    slide: Duration = SLIDE,
+    n: int = PLACES,
+    zone: str = "UTC",
 ) -> DataFrame:
     """Write each window's top URLs as readable text, to ``hot_pages_report`` and ``hot_pages_report_text``."""
-    rankings = analysis.hot_pages(read_events(spark, ACCESS, source, numbered=False), size, slide, n)
+    rankings = analysis.hot_pages(read_events(spark, ACCESS, source, numbered=False, zone=zone), size, slide, n)
     return write_reports(analysis.hot_pages_report(rankings), output, "hot_pages_report")
 
 
@@ -39,13 +54,14 @@ def run_hot_pages_with_lateness(
     n: int = PLACES,
     delay: Duration = DELAY,
     lateness: Duration = LATENESS,
+    zone: str = "UTC",
 ) -> DataFrame:
     """Rank URLs as a live system would have, taking late requests only for a while.
 
     Writes the final rankings to ``hot_pages_with_lateness`` and the requests that counted in no
     window to ``late_requests``.
     """
-    with cached(_read_stamped(spark, source, delay)) as stamped:
+    with cached(_read_stamped(spark, source, delay, zone)) as stamped:
         write_table(analysis.late_requests(stamped, size, slide, lateness), output, "late_requests")
         rankings = analysis.hot_pages_with_lateness(stamped, size, slide, n, lateness)
         return write_table(rankings, output, "hot_pages_with_lateness")
@@ -59,9 +75,10 @@ def run_late_requests(
     slide: Duration = SLIDE,
     delay: Duration = DELAY,
     lateness: Duration = LATENESS,
+    zone: str = "UTC",
 ) -> DataFrame:
     """Write the GET requests that came too late for all their windows to ``late_requests``."""
-    late = analysis.late_requests(_read_stamped(spark, source, delay), size, slide, lateness)
+    late = analysis.late_requests(_read_stamped(spark, source, delay, zone), size, slide, lateness)
     return write_table(late, output, "late_requests")
 
 
@@ -101,6 +118,6 @@ def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.page_importance(read_log(spark, ACCESS, data_dir))
 
 
-def _read_stamped(spark: SparkSession, source: str, delay: Duration) -> DataFrame:
+def _read_stamped(spark: SparkSession, source: str, delay: Duration, zone: str = "UTC") -> DataFrame:
     stored = read_stored(spark, ACCESS, source)
-    return analysis.stamp_page_requests(to_events(stored, ACCESS), delay, timeline=arrival_timeline(stored))
+    return analysis.stamp_page_requests(to_events(stored, ACCESS, zone), delay, arrival_timeline(stored))

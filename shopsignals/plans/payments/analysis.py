@@ -28,7 +28,7 @@ def is_traceable() -> Column:
 
 
 def match_payments(
-    orders: DataFrame, receipts: DataFrame, lower: Duration = LOWER, upper: Duration = UPPER
+    orders: DataFrame, receipts: DataFrame, lower: Duration = LOWER, upper: Duration = UPPER, spread: int = 1
 ) -> DataFrame:
     """Every payment and receipt of a transaction with a lag from ``lower`` to ``upper``; also works on streams."""
     paid = orders.where(is_pay() & is_traceable()).select(
@@ -37,7 +37,7 @@ def match_payments(
     received = receipts.where(is_traceable()).select(
         "tx_id", F.col("seq").alias("receipt_seq"), "pay_channel", F.col("event_ts").alias("receipt_ts")
     )
-    return band_join(paid, received, "tx_id", "pay_ts", "receipt_ts", lower, upper)
+    return band_join(paid, received, "tx_id", "pay_ts", "receipt_ts", lower, upper, spread)
 
 
 def ledger_entries(orders: DataFrame, receipts: DataFrame) -> DataFrame:

@@ -12,13 +12,18 @@ from shopsignals.sinks.keyed import KeyedTable, time_partition
 from shopsignals.workspace import cached
 
 
+class ReusedPositionsError(ValueError):
+    """A load gives other events the ``seq`` of views that have been counted."""
+
+
 class HourlyTraffic:
     """The table ``hourly_traffic`` and the two append-only tables it is computed from.
 
     ``hourly_visitors`` lists each hour's users once. ``hourly_view_ledger`` records which ranges of
     ``seq`` each hour has counted, and their views. A merge adds only what is missing from both and
     then upserts the hours of the days it touched, so it can be repeated after a stop at any point. Loads are
-    consecutive ranges of ``seq``; they may overlap and come in any order.
+    consecutive ranges of ``seq``; they may overlap and come in any order. The ledger also has fingerprints
+    of the views at both ends of a range, by which a load that was numbered afresh is told from a replay.
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
@@ -30,17 +35,20 @@ class HourlyTraffic:
 
         self.hours = table("hourly_traffic", "views bigint, visitors bigint")
         self.visitors = table("hourly_visitors", "user_id bigint", "user_id")
-        self.ledger = table("hourly_view_ledger", "first_seq bigint, last_seq bigint, views bigint", "first_seq")
+        ranges = "first_seq bigint, last_seq bigint, first_view bigint, last_view bigint, views bigint"
+        self.ledger = table("hourly_view_ledger", ranges, "first_seq")
 
     def read(self) -> DataFrame:
         return self.hours.read()
 
     def merge(self, load: DataFrame) -> None:
         """Merge a load of behavior events, without reading earlier loads again."""
-        with cached(views(load).select(window_end("event_ts", "1 hour"), "seq", "user_id")) as viewed:
+        fingerprint = F.xxhash64("seq", "user_id", "item_id", "event_ts").alias("view")
+        with cached(views(load).select(window_end("event_ts", "1 hour"), "seq", "user_id", fingerprint)) as viewed:
             touched = self.hours.partitions_of(viewed)
             if not touched:
                 return
+            self._refuse_reused_positions(load, viewed, touched)
             self._record_visitors(viewed, touched)
             self._record_views(viewed, touched)
         ledger, visitors = self.ledger.read_for_update(touched), self.visitors.read_for_update(touched)
@@ -51,6 +59,15 @@ class HourlyTraffic:
         )
         self.hours.rebuild_partitions(totals)
 
+    def _refuse_reused_positions(self, load: DataFrame, viewed: DataFrame, touched: list[int]) -> None:
+        ends = (
+            F.struct(F.col(f"{end}_seq").alias("seq"), F.col(f"{end}_view").alias("view")) for end in ("first", "last")
+        )
+        counted = self.ledger.read_for_update(touched).select(F.inline(F.array(*ends)))
+        expected = counted.where(F.col("seq").between(*load.agg(F.min("seq"), F.max("seq")).first()))
+        if clash := expected.join(viewed, "view", "left_anti").first():
+            raise ReusedPositionsError(f"seq {clash.seq} was counted as another view; ingest all loads into one folder")
+
     def _record_visitors(self, viewed: DataFrame, touched: list[int]) -> None:
         users = viewed.where(present("user_id")).select("window_end", "user_id").distinct()
         self.visitors.append(users.join(self.visitors.read_for_update(touched), ["window_end", "user_id"], "left_anti"))
@@ -61,6 +78,12 @@ class HourlyTraffic:
         entries = (
             viewed.join(counted, (F.col("window_end") == F.col("hour")) & in_range, "left_anti")
             .groupBy("window_end")
-            .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), F.count("*").alias("views"))
+            .agg(
+                F.min("seq").alias("first_seq"),
+                F.max("seq").alias("last_seq"),
+                F.min_by("view", "seq").alias("first_view"),
+                F.max_by("view", "seq").alias("last_view"),
+                F.count("*").alias("views"),
+            )
         )
         self.ledger.append(entries)

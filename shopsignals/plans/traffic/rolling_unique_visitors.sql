@@ -1,5 +1,5 @@
 WITH visits AS (
-    SELECT DISTINCT user_id, ts // 300 AS pane
+    SELECT DISTINCT user_id, floor(ts / 300)::BIGINT AS pane
     FROM behavior_log
     WHERE behavior = 'pv' AND user_id IS NOT NULL AND ts IS NOT NULL
 )

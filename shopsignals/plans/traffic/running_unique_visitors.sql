@@ -1,5 +1,5 @@
 WITH hashed AS (
-    SELECT seq, user_id, ts, make_timestamp((ts // 3600 + 1) * 3600 * 1000000) AS window_end,
+    SELECT seq, user_id, ts, make_timestamp((floor(ts / 3600)::BIGINT + 1) * 3600 * 1000000) AS window_end,
            list_reduce(list_transform(string_split(user_id::VARCHAR, ''), lambda c: ascii(c)::BIGINT),
                        lambda total, code: (total * 61 + code) % 536870912) AS bit_offset
     FROM behavior_log

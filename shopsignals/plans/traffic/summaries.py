@@ -46,7 +46,13 @@ class BitmapStore:
     """
 
     def __init__(
-        self, spark: SparkSession, output: str, size: Duration = SIZE, bits: int = BITS, multiplier: int = MULTIPLIER
+        self,
+        spark: SparkSession,
+        output: str,
+        size: Duration = SIZE,
+        bits: int = BITS,
+        multiplier: int = MULTIPLIER,
+        counts: str = "visitor_bitmap_counts",
     ) -> None:
         partition = time_partition("window_end", _PARTITION_LENGTH)
         # Bitmaps made with different parameters must never be merged, so each kind has its own table.
@@ -54,7 +60,7 @@ class BitmapStore:
         schema = "window_end timestamp, word bigint, bits bigint"
         self.bitmaps = KeyedTable(spark, path, schema, ["window_end", "word"], partition)
         self.counts = KeyedTable(
-            spark, f"{output}/visitor_bitmap_counts", "window_end timestamp, cnt bigint", ["window_end"], partition
+            spark, f"{output}/{counts}", "window_end timestamp, cnt bigint", ["window_end"], partition
         )
 
     def add(self, bitmaps: DataFrame) -> None:

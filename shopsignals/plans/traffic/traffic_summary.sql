@@ -1,6 +1,6 @@
 WITH periods AS (
     SELECT user_id, behavior, unnest(['hour', 'day', 'all']) AS grain,
-           unnest([ts // 3600 * 3600, ts // 86400 * 86400, NULL]) AS period
+           unnest([floor(ts / 3600)::BIGINT * 3600, floor(ts / 86400)::BIGINT * 86400, NULL]) AS period
     FROM behavior_log
     WHERE behavior IN ('pv', 'buy') AND ts IS NOT NULL
 )

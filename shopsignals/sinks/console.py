@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A console is for glancing at; the complete result is always in the job's tables.
-CONSOLE_ROWS = 100
 
+def show(rows: DataFrame, label: Column | str) -> None:
+    """Print every row behind its ``label``, which tells apart outputs that share a console.
 
-def labelled(rows: DataFrame, label: str) -> DataFrame:
-    """Put ``label`` in front of every row, to tell apart outputs that share a console."""
-    return rows.select(F.lit(label).alias("output"), "*")
-
-
-def show(rows: DataFrame, label: str) -> None:
-    labelled(rows, label).show(CONSOLE_ROWS, truncate=False)
+    Rows are fetched one partition at a time, so there may be any number of them.
+    """
+    names = ["output", *rows.columns]
+    cells = (F.coalesce(F.col(name).cast("string"), F.lit("NULL")) for name in rows.columns)
+    for number, row in enumerate(rows.select(F.lit(label), *cells).toLocalIterator(prefetchPartitions=True)):
+        for line in (row,) if number else (names, row):
+            print("", *(cell.ljust(len(name)) for cell, name in zip(line, names)), "", sep="|")

@@ -35,17 +35,17 @@ def read_log(spark: SparkSession, feed: Feed, data_dir: str) -> DataFrame:
 
 
 def read_events(
-    spark: SparkSession, feed: Feed, source: str, layout: str | None = None, numbered: bool = True
+    spark: SparkSession, feed: Feed, source: str, layout: str | None = None, numbered: bool = True, zone: str = "UTC"
 ) -> DataFrame:
     """The events of a feed, from text files or a table; the layout is detected unless given.
 
     Giving the lines of text files their ``seq`` takes an extra pass. A job that ignores arrival order
-    saves it by asking for events that are not ``numbered``.
+    saves it by asking for events that are not ``numbered``. ``zone`` is the time zone of access lines.
     """
     layout = layout or detect_layout(spark, feed, source)
     if layout == "text" and not numbered:
-        return to_events(spark.read.text(source, recursiveFileLookup=True).toDF("line"), feed)
-    return to_events(read_stored(spark, feed, source, layout), feed)
+        return to_events(spark.read.text(source, recursiveFileLookup=True).toDF("line"), feed, zone)
+    return to_events(read_stored(spark, feed, source, layout), feed, zone)
 
 
 def read_stored(spark: SparkSession, feed: Feed, source: str, layout: str | None = None) -> DataFrame:
@@ -58,14 +58,19 @@ def read_stored(spark: SparkSession, feed: Feed, source: str, layout: str | None
 
 def read_lines(spark: SparkSession, feed: Feed, source: str) -> DataFrame:
     """The ``seq`` and ``line`` of a feed, from text files or from a table that may mix several feeds."""
-    if _is_text(spark, source):
+    if is_text(spark, source):
         return read_text(spark, source)
     table = spark.read.parquet(source)
     return (table.where(F.col("feed") == feed.name) if "feed" in table.columns else table).select("seq", "line")
 
 
 def stream_events(
-    spark: SparkSession, feed: Feed, source: str, layout: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    feed: Feed,
+    source: str,
+    layout: str | None = None,
+    files_per_batch: int | None = None,
+    zone: str = "UTC",
 ) -> DataFrame:
     """The events of a feed, as files appear in the folder ``source``.
 
@@ -75,8 +80,10 @@ def stream_events(
     layout = layout or detect_layout(spark, feed, source)
     reader = stream_reader(spark, files_per_batch)
     if layout == "text":
-        return to_events(reader.text(source, recursiveFileLookup=True).toDF("line"), feed)
-    return to_events(reader.schema(_declared_schema(feed, layout)).parquet(source, recursiveFileLookup=True), feed)
+        return to_events(reader.text(source, recursiveFileLookup=True).toDF("line"), feed, zone)
+    return to_events(
+        reader.schema(_declared_schema(feed, layout)).parquet(source, recursiveFileLookup=True), feed, zone
+    )
 
 
 def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -85,14 +92,14 @@ def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStrea
     return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
 
 
-def to_events(stored: DataFrame, feed: Feed) -> DataFrame:
+def to_events(stored: DataFrame, feed: Feed, zone: str = "UTC") -> DataFrame:
     """Turn rows of any layout into events.
 
     Junk is normal in a web server's log and is skipped. In the other feeds a malformed line fails
     the query rather than vanish; the ingest jobs quarantine such lines instead.
     """
     if "line" in stored.columns:
-        return accepted(check_lines(stored, feed, nullable=True), feed, strict=feed is not ACCESS)
+        return accepted(check_lines(stored, feed, zone, nullable=True), feed, strict=feed is not ACCESS)
     if feed.time_column in stored.columns:
         to_timestamp = F.timestamp_millis if feed.time_column == "ts_ms" else F.timestamp_seconds
         stored = stored.withColumn("event_ts", to_timestamp(feed.time_column))
@@ -101,7 +108,7 @@ def to_events(stored: DataFrame, feed: Feed) -> DataFrame:
 
 def detect_layout(spark: SparkSession, feed: Feed, source: str) -> str:
     """Tell a source's layout from its files, and refuse a table that is not the feed's."""
-    if _is_text(spark, source):
+    if is_text(spark, source):
         return "text"
     found = spark.read.parquet(source, recursiveFileLookup=True).columns
     for layout, columns in (("events", feed.event_columns), ("log", feed.log_columns)):
@@ -110,11 +117,12 @@ def detect_layout(spark: SparkSession, feed: Feed, source: str) -> str:
     raise ValueError(f"{source} has the columns {found}; the {feed.name} feed needs {feed.log_columns}")
 
 
-def _is_text(spark: SparkSession, source: str) -> bool:
-    name = filesystem.first_data_file(spark, source)
-    if name is None:
+def is_text(spark: SparkSession, source: str) -> bool:
+    """Whether a source holds text rather than Parquet, by the content of its first file."""
+    path = filesystem.first_data_file(spark, source)
+    if path is None:
         raise FileNotFoundError(f"no data files in {source}")
-    return not (name.endswith(".parquet") or source.rstrip("/").endswith(".parquet"))
+    return not (path.endswith(".parquet") or filesystem.starts_and_ends_with(spark, path, b"PAR1"))
 
 
 def _declared_schema(feed: Feed, layout: str) -> str:

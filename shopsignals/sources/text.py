@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopsignals.sinks.tables import read_table
 from shopsignals.workspace import materialize
 
 _BLOCK = ["file_path", "block_start"]
@@ -48,10 +49,32 @@ def number_lines(lines: DataFrame, blocks: DataFrame, first_seq: int = 0) -> Dat
 
 
 def read_text(spark: SparkSession, source: str) -> DataFrame:
-    """The ``seq`` and ``line`` of every line in a file or below a folder."""
+    """The ``seq``, from 0, and ``line`` of every line in a file or below a folder."""
+    return _read_numbered(spark, source).select("seq", "line")
+
+
+def read_text_in_sequence(spark: SparkSession, source: str, register: str) -> DataFrame:
+    """As ``read_text``, but as a continuation of the files that the table ``register`` has a record of.
+
+    A file that is known by path and content keeps its numbers. Any other gets the next free ones, and a record.
+    """
+    lines, identity = _read_numbered(spark, source), ["file_path", "size", "checksum"]
+    known = read_table(spark, register, "file_path string, size bigint, checksum decimal(38), first_seq bigint")
+    free = known.agg(F.max(F.col("first_seq") + F.col("size"))).first()[0] or 0
+    checksum = F.sum(F.xxhash64("line").cast("decimal(38)")).alias("checksum")
+    files = lines.groupBy("file_path").agg(F.count("*").alias("size"), checksum, F.min("seq").alias("top"))
+    new_lines = F.when(F.col("first_seq").isNull(), F.col("size"))
+    next_free = F.sum(new_lines).over(Window.orderBy("file_path")) - new_lines + free
+    placed = materialize(files.join(known, identity, "left").withColumn("new_seq", next_free), "text-files")
+    placed.select(*identity, F.col("new_seq").alias("first_seq")).dropna().write.parquet(register, mode="append")
+    shifts = placed.select("file_path", (F.coalesce("first_seq", "new_seq") - F.col("top")).alias("shift"))
+    return lines.join(shifts, "file_path").select((F.col("seq") + F.col("shift")).alias("seq"), "line")
+
+
+def _read_numbered(spark: SparkSession, source: str) -> DataFrame:
     # Both passes must split the files alike. By default the splits follow the number of cores, which
     # changes as executors come and go, so the session keeps the current number from here on.
     if spark.conf.get(_SPLITS_SETTING, None) is None:
         spark.conf.set(_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
     lines = with_origin(spark.read.text(source, recursiveFileLookup=True))
-    return number_lines(lines, materialize(count_blocks(lines), "text-blocks")).select("seq", "line")
+    return number_lines(lines, materialize(count_blocks(lines), "text-blocks"))

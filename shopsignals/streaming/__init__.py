@@ -4,6 +4,6 @@
 queries; started again on the same output, it resumes without losing or repeating a row.
 ``stream_NAME(spark, data_dir)`` replays stored logs through that job and returns its final result.
 
-Counts, de-duplication, click counters and the band join keep their state in Spark's state store.
-Rankings and order-dependent detectors carry their undecided rows from batch to batch (see ``carry``).
+All state is in Spark's state store: under its built-in operators for counts, rankings, de-duplication, click
+counters and the band join, and under stateful functions for the rules that depend on order (see ``state``).
 """

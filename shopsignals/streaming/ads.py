@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopsignals.functions.filters import present
-from shopsignals.functions.times import Duration, utc_day
+from shopsignals.functions.times import Duration, minus, utc_day, window_end
 from shopsignals.operators.timeline import running_count, running_max, scan
 from shopsignals.operators.windows import SlidingWindow
 from shopsignals.plans.ads import analysis
 from shopsignals.plans.ads.analysis import CAP_KEY, DAY_ZONE, LIMIT, SIZE, SLIDE
 from shopsignals.sources.feeds import AD_CLICKS
-from shopsignals.streaming.clock import IN_ORDER, require_arrival_order, watermarked
+from shopsignals.streaming.clock import IN_ORDER, due, due_time, require_arrival_order, watermarked
 from shopsignals.streaming.output import StreamOutput
 from shopsignals.streaming.replay import replay_logs
 from shopsignals.streaming.sliding import live_sliding_counts
@@ -44,9 +44,10 @@ def start_ad_click_blacklist(
     local = watermarked(clicks.withColumn("local_ts", F.from_utc_timestamp("event_ts", day_zone)), delay, "local_ts")
     totals = (
         local.where(present("user_id", "ad_id"))
-        .groupBy("user_id", "ad_id", F.window("local_ts", "1 day"))
+        .select("user_id", "ad_id", due(window_end("local_ts", "1 day")))
+        .groupBy("user_id", "ad_id", "due")
         .agg(F.count("*").alias("total"))
-        .select("user_id", "ad_id", utc_day("window.start").alias("click_day"), "total")
+        .select("user_id", "ad_id", utc_day(minus(due_time(), "1 day")).alias("click_day"), "total")
     )
     arrivals = local.select(*clicks.columns, utc_day("local_ts").alias("click_day"))
 

@@ -1,11 +1,16 @@
-"""Event time on streams."""
+"""Event time on streams.
+
+Spark's watermark starts in 1970 and drops whatever lies behind it, so it is run on a hidden column of
+times that are moved far forward. ``due`` puts any other time on that same clock.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopsignals.functions.times import DAY, SECOND, Duration, instant, interval_text
+from shopsignals.functions.times import DAY, SECOND, Duration, instant, interval_text, micros
+from shopsignals.operators.windows import SlidingWindow
 
 # The delay for feeds that arrive in time order: just enough that a tie with the latest event is not late.
 IN_ORDER = "1 millisecond"
@@ -13,21 +18,60 @@ IN_ORDER = "1 millisecond"
 # A finite stream ends with a marker at this epoch time in microseconds, far beyond any calendar
 # time, which closes every window and ends every wait.
 END_OF_INPUT = 10**12 * SECOND
+# How far the watermark's clock is ahead of event time: more than from the year 1 to 1970.
+CLOCK_SHIFT = 10**11 * SECOND
+# An event stamped further ahead of the wall clock than this is kept, but does not move the watermark.
+MAX_LEAD = DAY
+
+# The column metadata by which Spark's stateful operators recognise event time.
+_EVENT_TIME = {"spark.watermarkDelayMs": 0}
 
 
 class UnnumberedStreamError(ValueError):
     """A job that depends on arrival order was given events without ``seq``."""
 
 
+def is_end_marker(time: Column | str = "event_ts") -> Column:
+    """Never null, and also true of the marker's time in any zone."""
+    return (F.unix_micros(time) >= END_OF_INPUT - DAY).eqNullSafe(True)
+
+
 def watermarked(events: DataFrame, delay: Duration, time: str = "event_ts") -> DataFrame:
     """Let the watermark trail all ``events`` by ``delay``, and drop the end marker and rows without a time.
 
     Spark moves later filters in front of a watermark unless they depend on its column. Time would
     then stand still whenever only other kinds of events arrive, so every column is made to depend on it.
     """
-    is_event = F.col(time) < instant(END_OF_INPUT - DAY)
-    guarded = {name: F.when(is_event, F.col(name)) for name in events.columns if name != time}
-    return events.withWatermark(time, interval_text(delay)).withColumns(guarded).where(is_event)
+    if micros(delay) < 0:
+        raise ValueError(f"the allowed delay cannot be negative, got {delay!r}")
+    moment = F.unix_micros(time)
+    is_too_early = (moment > F.unix_micros(F.current_timestamp()) + MAX_LEAD) & ~is_end_marker(time)
+    clock = F.timestamp_micros(F.when(is_too_early, 0).otherwise(moment + CLOCK_SHIFT))
+    is_event = F.col("_clock") < instant(END_OF_INPUT - DAY + CLOCK_SHIFT)
+    guarded = (F.when(is_event, F.col(name)).alias(name) for name in events.columns)
+    clocked = events.withColumn("_clock", clock).withWatermark("_clock", interval_text(delay))
+    return clocked.where(is_event).select(*guarded)
+
+
+def due(time: Column | str, name: str = "due") -> Column:
+    """A ``time`` on the watermark's clock. State that is grouped by it is closed when the watermark reaches it."""
+    return F.timestamp_micros(F.unix_micros(time) + CLOCK_SHIFT).alias(name, metadata=_EVENT_TIME)
+
+
+def due_time(name: str = "due") -> Column:
+    """The event time that a ``due`` column stands for."""
+    return F.timestamp_micros(F.unix_micros(name) - CLOCK_SHIFT)
+
+
+def never_due() -> Column:
+    """The event time for rows whose stateful function judges lateness itself, so that Spark drops none."""
+    return due(instant(None))
+
+
+def in_each_window(events: DataFrame, window: SlidingWindow) -> DataFrame:
+    """A copy of each event for every window that holds it, ``due`` at that window's end."""
+    numbered = events.withColumn("_window", F.explode(F.sequence(window.first("event_ts"), window.last("event_ts"))))
+    return numbered.select(*events.columns, due(window.end(F.col("_window"))))
 
 
 def require_arrival_order(*streams: DataFrame) -> None:

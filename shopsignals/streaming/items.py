@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopsignals.functions.times import Duration
-from shopsignals.operators.ranking import sliding_top_n
-from shopsignals.operators.windows import SlidingWindow, clip_spans, event_spans
+from shopsignals.operators.ranking import top_n
+from shopsignals.operators.windows import SlidingWindow
 from shopsignals.plans.behavior import views
 from shopsignals.plans.items.analysis import PLACES, SIZE, SLIDE
 from shopsignals.sources.feeds import BEHAVIOR
-from shopsignals.streaming.clock import IN_ORDER
+from shopsignals.streaming.clock import IN_ORDER, due_time, in_each_window, watermarked
 from shopsignals.streaming.output import StreamOutput
-from shopsignals.streaming.panes import WindowStep, follow_windows
 from shopsignals.streaming.replay import replay_logs
 
 RANKING_SCHEMA = "window_end timestamp, rank int, item_id bigint, cnt bigint"
@@ -29,18 +29,21 @@ def start_hot_items(
 ) -> list[StreamingQuery]:
     """Append each sliding window's most viewed items to ``hot_items`` when the window closes.
 
-    A late view is left out of the windows that have closed and still counts in the others.
+    The state is one count per open window and item. A late view is left out of the windows that have
+    closed and still counts in the others.
     """
-    window = SlidingWindow.of(size, slide)
-
-    def publish(step: WindowStep, batch: DataFrame) -> DataFrame:
-        spans = clip_spans(event_spans(views(batch, "item_id"), ["item_id"], window), first=step.first_closed)
-        rankings = sliding_top_n(step.closed_spans(step.cache(spans)), "item_id", window, n)
-        output.append(rankings, "hot_items", step.batch_id)
-        return spans
-
-    events = behavior.select("behavior", "item_id", "event_ts")
-    return follow_windows(events, output, "hot_items", "item_id", window, publish, delay)
+    closed = (
+        in_each_window(views(watermarked(behavior, delay), "item_id"), SlidingWindow.of(size, slide))
+        .groupBy("due", "item_id")
+        .agg(F.count("*").alias("cnt"))
+        .select(due_time().alias("window_end"), "item_id", "cnt")
+    )
+
+    def rank(batch_id: int, counts: DataFrame) -> None:
+        rankings = top_n(counts, ["window_end"], "cnt", "item_id", n).select("window_end", "rank", "item_id", "cnt")
+        output.append(rankings, "hot_items", batch_id)
+
+    return output.for_each_batch_of([closed], "hot_items", rank)
 
 
 def stream_hot_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,6 +44,17 @@ def start_ingest_files(
     The typed tables carry ``seq`` and can be read as streams by the other jobs, which may start before
     the first file has landed.
     """
+    return load_files(landing, output, feeds, zone)
+
+
+def load_files(
+    landing: DataFrame,
+    output: StreamOutput,
+    feeds: Sequence[Feed] = LANDING_FEEDS,
+    zone: str = "UTC",
+    then: Callable[[Mapping[Feed, DataFrame], int], None] | None = None,
+) -> list[StreamingQuery]:
+    """As ``start_ingest_files``; ``then`` gets each batch's events by feed, and its id, before the batch is done."""
     for feed in feeds:
         filesystem.make_folder(landing.sparkSession, output.path(f"{feed.name}_events"))
 
@@ -57,12 +68,20 @@ def start_ingest_files(
                 malformed = rejected(checked).drop("event_ts").withColumn("route", quarantine_route())
                 output.append(malformed, "quarantine", batch_id, route_by="route")
                 output.append(_summarise_files(checked), "manifest", batch_id)
+        if then is not None:
+            spark, name = batch.sparkSession, "{}_events/batch={}".format
+            then({feed: output.read(spark, name(feed.name, batch_id), feed.event_schema) for feed in feeds}, batch_id)
 
     return output.for_each_batch(landing, "ingest_files", load)
 
 
 def number_live_text(
-    spark: SparkSession, feed: Feed, source: str, output: StreamOutput, files_per_batch: int | None = None
+    spark: SparkSession,
+    feed: Feed,
+    source: str,
+    output: StreamOutput,
+    files_per_batch: int | None = None,
+    zone: str = "UTC",
 ) -> tuple[DataFrame, list[StreamingQuery]]:
     """One feed's live text files as a stream of events with ``seq``, and the query that keeps it supplied.
 
@@ -72,7 +91,7 @@ def number_live_text(
 
     def number(batch: DataFrame, batch_id: int) -> None:
         with cached(count_blocks(batch)) as blocks:
-            quiet.append(to_events(_number_batch(batch, blocks, batch_id), feed), table, batch_id)
+            quiet.append(to_events(_number_batch(batch, blocks, batch_id), feed, zone), table, batch_id)
 
     filesystem.make_folder(spark, output.path(table))
     queries = quiet.for_each_batch(landed_lines(spark, source, files_per_batch), table, number)

@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopsignals.functions.filters import present
-from shopsignals.functions.times import Duration, interval_text, plus
-from shopsignals.operators.joins import lookup_join
+from shopsignals.functions.times import Duration, plus
+from shopsignals.operators.windows import SlidingWindow
 from shopsignals.plans.logins import analysis
 from shopsignals.plans.logins.analysis import MIN_FAILS, WITHIN, attempts, is_failure
 from shopsignals.sources.feeds import LOGINS
-from shopsignals.streaming.carry import Carry, Step, in_event_time
-from shopsignals.streaming.clock import require_arrival_order, watermarked
+from shopsignals.streaming.clock import due_time, in_each_window, require_arrival_order, watermarked
 from shopsignals.streaming.output import StreamOutput
+from shopsignals.streaming.patterns import burst_events, bursts, last_members, with_recent
 from shopsignals.streaming.replay import replay_logs
+from shopsignals.streaming.state import Step, publish_in_event_time, with_event_ts
 
 DELAY = "3 seconds"
 
@@ -34,29 +35,32 @@ def start_login_fail_bursts(
     delay: Duration = DELAY,
 ) -> list[StreamingQuery]:
     """Append an alert to ``login_fail_bursts`` once the watermark has closed its burst."""
+    require_arrival_order(logins)
+    tries, shards = attempts(watermarked(logins, delay)), output.shards(logins.sparkSession, "login_fail_bursts")
 
-    def decide(step: Step, released: DataFrame) -> list[DataFrame]:
-        found = step.cache(analysis.failure_bursts(released, within))
-        is_closed = plus("first_ts", within) < step.watermark
-        alerts = analysis.burst_alerts(found.where(is_closed), within, min_fails)
-        output.append(alerts, "login_fail_bursts", step.batch_id)
-        recent = released.where(plus("event_ts", within) >= step.watermark)
-        in_open_burst = lookup_join(recent, found.where(~is_closed), ["user_id"], "inner")
-        return [in_open_burst.where(F.col("event_ts") >= F.col("first_ts")).select(released.columns)]
+    def alert(step: Step, released: DataFrame) -> None:
+        found = analysis.failure_bursts(burst_events(released, "user_id"), within)
+        closed = found.where(plus("first_ts", within) < step.watermark)
+        output.append(analysis.burst_alerts(closed, within, min_fails), "login_fail_bursts", step.batch_id)
 
-    return in_event_time([logins], output, "login_fail_bursts", delay, decide)
+    state = bursts(tries, "user_id", is_failure(), within, shards)
+    return publish_in_event_time(tries, output, "login_fail_bursts", alert, state)
 
 
 def start_login_fail_pattern(
     logins: DataFrame, output: StreamOutput, within: Duration = WITHIN, delay: Duration = DELAY
 ) -> list[StreamingQuery]:
     """Append an alert to ``login_fail_pattern`` once no late success can come between its two failures."""
+    require_arrival_order(logins)
+    tries, shards = attempts(watermarked(logins, delay)), output.shards(logins.sparkSession, "login_fail_pattern")
 
-    def decide(step: Step, released: DataFrame) -> list[DataFrame]:
-        output.append(analysis.login_fail_pattern(released, within), "login_fail_pattern", step.batch_id)
-        return [_trailing_failures(released.where(plus("event_ts", within) > step.watermark), "event_ts", "seq")]
+    def alert(step: Step, released: DataFrame) -> None:
+        reported = released.where("seen").select(F.col("seq").alias("last_seq"))
+        pairs = analysis.login_fail_pattern(with_event_ts(released), within)
+        alerts = pairs.join(reported, "last_seq", "left_anti").select(pairs.columns)
+        output.append(alerts, "login_fail_pattern", step.batch_id)
 
-    return in_event_time([logins], output, "login_fail_pattern", delay, decide)
+    return publish_in_event_time(tries, output, "login_fail_pattern", alert, with_recent(tries, within, shards))
 
 
 def start_login_fail_pairs(logins: DataFrame, output: StreamOutput, within: Duration = WITHIN) -> list[StreamingQuery]:
@@ -65,14 +69,14 @@ def start_login_fail_pairs(logins: DataFrame, output: StreamOutput, within: Dura
     No event is too late here, so a user's last failure is remembered until their next attempt.
     """
     require_arrival_order(logins)
-    carry = Carry(output, "login_fail_pairs", attempts(logins).schema.toDDL())
+    tries, shards = attempts(logins), output.shards(logins.sparkSession, "login_fail_pairs", per_partition=16)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        events = carry.read(batch.sparkSession, batch_id).unionByName(batch)
-        output.append(analysis.login_fail_pairs(events, within), "login_fail_pairs", batch_id)
-        carry.write(_trailing_failures(events, "seq", "event_ts"), batch_id)
+    def alert(batch_id: int, batch: DataFrame, remembered: DataFrame) -> None:
+        failures = attempts(with_event_ts(remembered).withColumn("event_type", F.lit("fail")))
+        output.append(analysis.login_fail_pairs(failures.unionByName(batch), within), "login_fail_pairs", batch_id)
 
-    return output.for_each_batch(attempts(logins), "login_fail_pairs", handle)
+    last_failures = last_members(tries, "user_id", is_failure(), shards)
+    return output.for_each_batch_of([tries, last_failures], "login_fail_pairs", alert)
 
 
 def start_login_ip_spraying(
@@ -87,24 +91,18 @@ def start_login_ip_spraying(
 
     The state is one row per open window, address and account, so a busy address is spread by account.
     """
+    failures = watermarked(logins, delay).where(is_failure() & present("user_id", "ip"))
     addresses = (
-        watermarked(logins, delay)
-        .where(is_failure() & present("user_id", "ip"))
-        .groupBy(F.window("event_ts", interval_text(size), interval_text(slide)), "ip", "user_id")
+        in_each_window(failures, SlidingWindow.of(size, slide))
+        .groupBy("due", "ip", "user_id")
         .count()
-        .groupBy("window", "ip")
+        .groupBy("due", "ip")
         .agg(F.count("*").alias("account_count"), F.sum("count").alias("fail_count"))
-        .select(F.col("window.end").alias("window_end"), "ip", "account_count", "fail_count")
+        .select(due_time().alias("window_end"), "ip", "account_count", "fail_count")
     )
     return output.publish(addresses.where(F.col("account_count") >= min_accounts), "login_ip_spraying")
 
 
-def _trailing_failures(logins: DataFrame, *order: str) -> DataFrame:
-    """Each user's last attempt in the given order, if it failed."""
-    last = attempts(logins).groupBy("user_id").agg(F.max(F.struct(*order, "event_type")).alias("last"))
-    return last.select("user_id", "last.*").where(is_failure())
-
-
 def stream_login_fail_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uncancelled bursts of failed logins, from a replay of the login log."""
     return replay_logs(spark, data_dir, start_login_fail_bursts, LOGINS).read(spark, "login_fail_bursts", BURSTS_SCHEMA)

@@ -2,59 +2,64 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopsignals.functions.filters import present
 from shopsignals.functions.times import Duration, plus
+from shopsignals.operators.joins import lookup_join
 from shopsignals.plans.orders import analysis
-from shopsignals.plans.orders.analysis import WITHIN
+from shopsignals.plans.orders.analysis import TIMEOUTS_SCHEMA, WITHIN, creates_and_pays, is_create, is_pay
 from shopsignals.sources.feeds import ORDERS
-from shopsignals.streaming.carry import Step, in_event_time
-from shopsignals.streaming.clock import IN_ORDER, require_arrival_order, watermarked
+from shopsignals.streaming.clock import IN_ORDER, due, require_arrival_order, watermarked
 from shopsignals.streaming.output import StreamOutput
+from shopsignals.streaming.patterns import SPREAD, followed_by, handshakes
 from shopsignals.streaming.replay import replay_logs
+from shopsignals.streaming.state import Step, publish_in_event_time, with_event_ts
 
-TIMEOUTS_SCHEMA = (
-    "create_seq bigint, order_id bigint, status string, create_ts timestamp, pay_ts timestamp, deadline_ts timestamp"
-)
 OUTCOMES_SCHEMA = "open_seq bigint, order_id bigint, status string, create_ts timestamp, pay_ts timestamp"
+NOTICES_SCHEMA = "open_seq bigint, order_id bigint, status string, label string, decided_ts timestamp, msg string"
 
 
 def start_drop_redeliveries(
     orders: DataFrame, output: StreamOutput, delay: Duration = "1 minute"
 ) -> list[StreamingQuery]:
-    """Append each order event's first arrival to ``order_events`` once the allowed delay has passed.
+    """Append each order event's first arrival to ``order_events`` in the batch that brings it.
 
-    Anything that arrives later than that is taken for a copy. This is an aggregation rather than
-    ``dropDuplicates``, which keeps an arbitrary one of the copies in a batch and sends them all to one task.
+    An event is remembered for the allowed delay. One that arrives later cannot be told from a copy and goes to
+    ``order_events_late``. This is an aggregation rather than ``dropDuplicates``, which keeps an arbitrary one of
+    the copies in a batch and sends them all to one task.
     """
     require_arrival_order(orders)
-    # The window alone decides when state is dropped, so the exact time goes in as a plain number.
-    same_event = [*ORDERS.fields, F.unix_micros("event_ts").alias("time"), F.window("event_ts", "1 millisecond")]
-    first_arrivals = (
-        watermarked(orders, delay)
-        .where(present("order_id"))
-        .groupBy(*same_event)
-        .agg(F.min("seq").alias("seq"))
-        .select("seq", *ORDERS.fields, F.timestamp_micros("time").alias("event_ts"))
-    )
-    return output.publish(first_arrivals, "order_events")
+    events = watermarked(orders, delay).where(present("order_id"))
+    remembered = events.select("*", due(plus("event_ts", IN_ORDER))).groupBy(*ORDERS.fields, "event_ts", "due")
+    first_arrivals = remembered.agg(F.min("seq").alias("seq")).select("seq", "event_ts")
+
+    def route(batch_id: int, batch: DataFrame, firsts: DataFrame) -> None:
+        output.append(batch.join(firsts, "seq", "left_semi"), "order_events", batch_id)
+        late = lookup_join(batch, firsts.select("event_ts").distinct(), ["event_ts"], "left_anti")
+        output.append(late.select(batch.columns), "order_events_late", batch_id)
+
+    return output.for_each_batch_of([events, first_arrivals], "order_events", route, mode="update")
 
 
 def start_order_timeouts(
-    orders: DataFrame, output: StreamOutput, within: Duration = WITHIN, delay: Duration = IN_ORDER
+    orders: DataFrame, output: StreamOutput, within: Duration = WITHIN, delay: Duration = IN_ORDER, spread: int = SPREAD
 ) -> list[StreamingQuery]:
     """Append each creation to the paid or the timed-out output below ``order_timeouts`` as soon as that is certain."""
+    require_arrival_order(orders)
+    events, shards = creates_and_pays(watermarked(orders, delay)), output.shards(orders.sparkSession, "order_timeouts")
 
-    def decide(step: Step, released: DataFrame) -> list[DataFrame]:
-        outcomes = step.cache(analysis.order_timeouts(released, within))
-        is_final = (F.col("status") == "paid") | (F.col("deadline_ts") <= step.watermark)
-        output.append(outcomes.where(is_final), "order_timeouts", step.batch_id, route_by="status")
-        return [_as_creates(outcomes.where(~is_final), "create_seq")]
+    def publish(step: Step, decided: DataFrame) -> None:
+        times = {"next_ts": F.timestamp_micros("next_time"), "deadline_ts": plus("event_ts", within)}
+        outcomes = analysis.as_timeouts(with_event_ts(decided).withColumns(times))
+        output.append(outcomes, "order_timeouts", step.batch_id, route_by="status")
 
-    return in_event_time([orders], output, "order_timeouts", delay, decide)
+    creations = followed_by(events, ["order_id"], is_create(), is_pay(), within, shards, spread)
+    return publish_in_event_time(events, output, "order_timeouts", publish, creations)
 
 
 def start_order_status(
@@ -62,20 +67,42 @@ def start_order_status(
 ) -> list[StreamingQuery]:
     """Append an outcome whenever a payment or a deadline decides one; paid orders and all others go to two outputs."""
 
-    def decide(step: Step, released: DataFrame) -> list[DataFrame]:
-        outcomes = step.cache(analysis.order_outcomes(released, within))
-        is_final = (F.col("status") != "timeout") | (plus("create_ts", within) < step.watermark)
-        routed = outcomes.where(is_final).withColumn("route", analysis.paid_or_not())
-        output.append(routed, "order_outcomes", step.batch_id, route_by="route")
-        return [_as_creates(outcomes.where(~is_final), "open_seq")]
+    def routed(outcomes: DataFrame) -> DataFrame:
+        return outcomes.withColumn("route", analysis.paid_or_not())
 
-    return in_event_time([orders], output, "order_outcomes", delay, decide)
+    return _follow_orders(orders, output, "order_outcomes", routed, "route", within, delay)
+
+
+def start_order_notices(
+    orders: DataFrame, output: StreamOutput, within: Duration = WITHIN, delay: Duration = IN_ORDER
+) -> list[StreamingQuery]:
+    """Append a readable notice to ``order_notices`` for every outcome, under the label ``pay`` or ``timeout``."""
 
+    def notices(outcomes: DataFrame) -> DataFrame:
+        return analysis.outcome_notices(outcomes, within)
 
-def _as_creates(waiting: DataFrame, seq: str) -> DataFrame:
-    return waiting.select(
-        F.col(seq).alias("seq"), "order_id", F.lit("create").alias("event_type"), F.col("create_ts").alias("event_ts")
-    )
+    return _follow_orders(orders, output, "order_notices", notices, "label", within, delay)
+
+
+def _follow_orders(
+    orders: DataFrame,
+    output: StreamOutput,
+    table: str,
+    present_as: Callable[[DataFrame], DataFrame],
+    route_by: str,
+    within: Duration,
+    delay: Duration,
+) -> list[StreamingQuery]:
+    require_arrival_order(orders)
+    events = creates_and_pays(watermarked(orders, delay))
+
+    def publish(step: Step, decided: DataFrame) -> None:
+        closed = F.when(F.col("closed"), F.timestamp_micros("closed_time"))
+        outcomes = analysis.as_outcomes(with_event_ts(decided).withColumn("closed_ts", closed), within)
+        output.append(present_as(outcomes), table, step.batch_id, route_by)
+
+    exchanges = handshakes(events, ["order_id"], is_pay(), within, output.shards(orders.sparkSession, table))
+    return publish_in_event_time(events, output, table, publish, exchanges)
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,3 +119,8 @@ def stream_order_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every outcome in the life of every order, from a replay of the order log."""
     return replay_logs(spark, data_dir, start_order_status, ORDERS).read(spark, "order_outcomes", OUTCOMES_SCHEMA)
+
+
+def stream_order_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A notice for every outcome of every order, from a replay of the order log."""
+    return replay_logs(spark, data_dir, start_order_notices, ORDERS).read(spark, "order_notices", NOTICES_SCHEMA)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -13,16 +14,30 @@ from shopsignals import filesystem
 from shopsignals.functions.times import Duration, interval_text
 from shopsignals.sinks import console
 from shopsignals.sinks.tables import read_table
+from shopsignals.workspace import cached, setting
 
 BatchHandler = Callable[[DataFrame, int], None]
 
 
+@dataclass(frozen=True)
+class Shards:
+    """The groups into which a job's keyed state is hashed."""
+
+    count: int
+
+    def __call__(self, *columns: str) -> Column:
+        return F.pmod(F.xxhash64(*columns), F.lit(self.count))
+
+    def all(self) -> Column:
+        return F.sequence(F.lit(0), F.lit(self.count - 1))
+
+
 @dataclass(frozen=True)
 class StreamOutput:
     """A folder that holds one job's tables and checkpoints.
 
     The job runs a batch ``every`` so often, or without it works off what has arrived and stops.
-    With ``echo``, appended rows are also printed, labelled with their table.
+    With ``echo``, appended rows are also printed, labelled with their table and route.
     """
 
     folder: str
@@ -35,12 +50,20 @@ class StreamOutput:
     def checkpoint(self, job: str) -> str:
         return f"{self.folder}/_checkpoints/{job}"
 
+    def shards(self, spark: SparkSession, job: str, per_partition: int = 2) -> Shards:
+        """A job's shards. Like its partitions, their number is fixed by the session of its first start."""
+        marker = f"{self.checkpoint(job)}/shards="
+        if recorded := filesystem.matching_paths(spark, f"{marker}*"):
+            return Shards(int(recorded[0].rpartition("=")[2]))
+        count = per_partition * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        filesystem.make_folder(spark, f"{marker}{count}")
+        return Shards(count)
+
     def publish(self, rows: DataFrame, table: str) -> list[StreamingQuery]:
         """Append a stream to a Parquet table, exactly once."""
         queries = [self._writer(rows, table).format("parquet").start(self.path(table))]
         if self.echo:
-            writer = self._writer(console.labelled(rows, table), f"{table}_console")
-            queries.append(writer.format("console").options(numRows=console.CONSOLE_ROWS, truncate=False).start())
+            queries += self.for_each_batch_of([rows], f"{table}_console", lambda _, batch: console.show(batch, table))
         return queries
 
     def for_each_batch(
@@ -49,6 +72,24 @@ class StreamOutput:
         """Run ``handle`` on every micro-batch. After a failure it is run again on the same batch."""
         return [self._writer(rows, job).outputMode(mode).foreachBatch(handle).start()]
 
+    def for_each_batch_of(
+        self, streams: Sequence[DataFrame], job: str, handle: Callable[..., None], mode: str = "append"
+    ) -> list[StreamingQuery]:
+        """Run stateful ``streams`` as one query, calling ``handle(batch_id, *batches)`` with each one's rows."""
+        names = [f"stream_{number}" for number in range(len(streams))]
+        wrapped = (rows.select(F.struct(*rows.columns).alias(name)) for rows, name in zip(streams, names))
+        merged = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), wrapped)
+
+        def unwrap(batch: DataFrame, batch_id: int) -> None:
+            with cached(batch):
+                # State is committed by computing the batch. After that, the query's own session can have
+                # adaptive execution back, which splits the hot keys of joins.
+                batch.count()
+                with setting(batch.sparkSession, "spark.sql.adaptive.enabled", "true"):
+                    handle(batch_id, *(batch.where(F.col(name).isNotNull()).select(f"{name}.*") for name in names))
+
+        return self.for_each_batch(merged, job, unwrap, mode)
+
     def append(self, rows: DataFrame, table: str, batch_id: int, route_by: str | None = None) -> None:
         """Add a batch's rows to a table as a partition of their own, one per value of ``route_by``.
 
@@ -56,7 +97,7 @@ class StreamOutput:
         job that streams from the table never sees the same rows under new file names.
         """
         if self.echo:
-            console.show(rows, table)
+            console.show(rows, table if route_by is None else F.concat(F.lit(f"{table}/"), route_by))
         spark, path = rows.sparkSession, self.path(table)
         if route_by is not None:
             written = filesystem.matching_paths(spark, f"{path}/{route_by}=*/batch={batch_id}")

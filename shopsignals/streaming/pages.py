@@ -1,7 +1,7 @@
 """Live URL rankings that late requests may still revise.
 
 Lateness is judged per request against the arrivals before it, not against Spark's watermark, which
-moves only between batches. So the final rankings do not depend on how the log was cut into batches.
+moves only between batches. So neither rankings nor reports depend on how the log was cut into batches.
 """
 
 from __future__ import annotations
@@ -11,20 +11,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopsignals.functions.times import Duration
-from shopsignals.operators.lateness import ON_TIME, admitted_spans, revising_events
-from shopsignals.operators.ranking import sliding_top_n
-from shopsignals.operators.windows import SlidingWindow, clip_spans, expand_steps
+from shopsignals.operators.lateness import revised_counts
+from shopsignals.operators.ranking import revised_rankings, sliding_top_n
+from shopsignals.operators.windows import SlidingWindow
 from shopsignals.plans.pages import analysis
-from shopsignals.plans.pages.analysis import DELAY, LATENESS, PLACES, SIZE, SLIDE
-from shopsignals.sinks.console import CONSOLE_ROWS
+from shopsignals.plans.pages.analysis import DELAY, LATENESS, PLACES, SIZE, SLIDE, page_requests
+from shopsignals.sinks import console
 from shopsignals.sinks.keyed import KeyedTable, time_partition
 from shopsignals.sources.feeds import ACCESS
 from shopsignals.streaming.clock import require_arrival_order
 from shopsignals.streaming.output import StreamOutput
-from shopsignals.streaming.panes import WindowStep, follow_windows
 from shopsignals.streaming.replay import replay_logs
+from shopsignals.streaming.revisions import revisable_spans
+from shopsignals.workspace import cached
 
-REPORTS_SCHEMA = "window_end timestamp, label string, batch bigint, report string"
+REPORTS_SCHEMA = "window_end timestamp, label string, seq bigint, report string"
 
 
 def ranking_table(spark: SparkSession, output: StreamOutput) -> KeyedTable:
@@ -47,15 +48,17 @@ def start_hot_pages(
     """
     require_arrival_order(requests)
     window = SlidingWindow.of(size, slide)
+    counted, shards = page_requests(requests), output.shards(requests.sparkSession, "hot_pages")
 
-    def publish(step: WindowStep, batch: DataFrame) -> DataFrame:
-        stamped = step.cache(analysis.stamp_page_requests(batch, delay, step.latest_before))
-        output.append(analysis.late_requests(stamped, size, slide, lateness), "late_requests", step.batch_id)
-        spans = admitted_spans(stamped, ["url"], window, lateness)
-        ranking_table(batch.sparkSession, output).upsert(sliding_top_n(step.closed_spans(spans), "url", window, n))
-        return spans
+    def publish(batch_id: int, batch: DataFrame, spans: DataFrame) -> None:
+        output.append(batch.join(spans.where("kind = 'late'"), "seq", "left_semi"), "late_requests", batch_id)
+        with cached(sliding_top_n(spans.where("kind != 'late'"), "url", window, n)) as rankings:
+            if output.echo:
+                console.show(rankings.orderBy("window_end", "rank"), "hot_pages")
+            ranking_table(batch.sparkSession, output).upsert(rankings)
 
-    return follow_windows(requests, output, "hot_pages", "url", window, publish, delay, lateness)
+    followed = revisable_spans(requests, counted, "url", window, delay, lateness, shards)
+    return output.for_each_batch_of([counted, followed], "hot_pages", publish)
 
 
 def start_hot_pages_live_reports(
@@ -66,34 +69,32 @@ def start_hot_pages_live_reports(
     n: int = PLACES,
     delay: Duration = DELAY,
     lateness: Duration = LATENESS,
-    printed: int = CONSOLE_ROWS,
 ) -> list[StreamingQuery]:
-    """Print a top URL report when a window closes, and again after each batch whose late requests revise it.
+    """Print a top URL report when a window closes, and again for each late request that changes it.
 
-    The reports are labelled ``closed`` and ``revised``. All are appended to ``hot_page_reports``; when
-    the job is catching up, only a batch's newest ``printed`` ones are shown.
+    The reports are labelled ``closed`` and ``revised``, and are also appended to ``hot_page_reports``. A
+    revised one has the ``seq`` of its request.
     """
     require_arrival_order(requests)
-    window = SlidingWindow.of(size, slide)
-
-    def rank(spans: DataFrame, label: str) -> DataFrame:
-        return sliding_top_n(spans, "url", window, n).withColumn("label", F.lit(label))
-
-    def publish(step: WindowStep, batch: DataFrame) -> DataFrame:
-        stamped = step.cache(analysis.stamp_page_requests(batch, delay, step.latest_before))
-        on_time, spans = (admitted_spans(stamped, ["url"], window, allowed) for allowed in (ON_TIME, lateness))
-        closed = rank(clip_spans(step.closed_spans(on_time), first=step.first_closed), "closed")
-        changed = expand_steps(revising_events(stamped, window, lateness), [], window).distinct()
-        revised = rank(step.closed_spans(spans), "revised").join(changed, "window_end")
-        reports = analysis.hot_pages_report(closed.unionByName(revised), "label")
-        if printed:
-            for report in reversed(step.cache(reports).orderBy(F.desc("window_end"), F.desc("label")).take(printed)):
-                print(f"[{report.label}] {report.report}", end="")
-        output.append(reports, "hot_page_reports", step.batch_id)
-        return spans
-
-    events = requests.select("seq", "event_ts", "method", "url")
-    return follow_windows(events, output, "hot_page_reports", "url", window, publish, delay, lateness)
+    window, shards = SlidingWindow.of(size, slide), output.shards(requests.sparkSession, "hot_page_reports")
+
+    def publish(batch_id: int, spans: DataFrame) -> None:
+        first_closed = window.end(F.lit(spans.agg(F.max("first_closed")).first()[0]).cast("bigint"))
+        counts = spans.where("kind = 'count'")
+        with (
+            cached(sliding_top_n(counts, "url", window, n)) as rankings,
+            cached(revised_counts(counts, spans.where("kind = 'revision'"), "url", window)) as revisions,
+        ):
+            closed = rankings.where(F.col("window_end") >= first_closed)
+            both = closed.unionByName(revised_rankings(rankings, revisions, "url", n), allowMissingColumns=True)
+            labelled = both.withColumn("label", F.when(F.col("seq").isNull(), "closed").otherwise("revised"))
+            with cached(analysis.hot_pages_report(labelled, "label", "seq")) as reports:
+                for report in reports.orderBy("window_end", "seq").toLocalIterator(prefetchPartitions=True):
+                    print(f"[{report.label}] {report.report}", end="")
+                output.append(reports, "hot_page_reports", batch_id)
+
+    followed = revisable_spans(requests, page_requests(requests), "url", window, delay, lateness, shards)
+    return output.for_each_batch_of([followed], "hot_page_reports", publish)
 
 
 def stream_hot_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +103,6 @@ def stream_hot_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hot_pages_live_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every report of a replay of the web server's log, returned instead of printed."""
-    output = replay_logs(spark, data_dir, start_hot_pages_live_reports, ACCESS, fit_delay=False, printed=0)
+    """Every report of a replay of the web server's log, which also prints them."""
+    output = replay_logs(spark, data_dir, start_hot_pages_live_reports, ACCESS, fit_delay=False)
     return output.read(spark, "hot_page_reports", REPORTS_SCHEMA)

@@ -8,12 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopsignals.functions.times import Duration, plus
 from shopsignals.plans.payments import analysis
-from shopsignals.plans.payments.analysis import LOWER, PAY_WAIT, RECEIPT_WAIT, UPPER
+from shopsignals.plans.payments.analysis import LOWER, PAY_WAIT, RECEIPT_WAIT, UPPER, is_traceable
 from shopsignals.sources.feeds import ORDERS, RECEIPTS
-from shopsignals.streaming.carry import Step, in_event_time
-from shopsignals.streaming.clock import IN_ORDER, require_arrival_order, watermarked
+from shopsignals.streaming.clock import IN_ORDER, due, due_time, is_end_marker, require_arrival_order, watermarked
 from shopsignals.streaming.output import StreamOutput
+from shopsignals.streaming.patterns import SPREAD, queued_events, queues
 from shopsignals.streaming.replay import replay_logs
+from shopsignals.streaming.state import Step, publish_in_event_time
 
 PAIRS_SCHEMA = (
     "tx_id string, pay_seq bigint, order_id bigint, pay_ts timestamp, "
@@ -29,11 +30,18 @@ def start_match_payments(
     lower: Duration = LOWER,
     upper: Duration = UPPER,
     delay: Duration = IN_ORDER,
+    spread: int = SPREAD,
 ) -> list[StreamingQuery]:
-    """Append each payment and receipt within the time band to ``payment_matches`` as soon as both are there."""
+    """Append each payment and receipt within the time band to ``payment_matches`` as soon as both are there.
+
+    Even copies of one event are shared by ``spread`` squared tasks, each of which gets a ``spread``-th of either side.
+    """
     require_arrival_order(orders, receipts)
-    pairs = analysis.match_payments(watermarked(orders, delay), watermarked(receipts, delay), lower, upper)
-    return output.publish(pairs, "payment_matches")
+    timed = (watermarked(events, delay) for events in (orders, receipts))
+    sides = (events.select(*events.drop("event_ts").columns, due("event_ts", "event_ts")) for events in timed)
+    pairs = analysis.match_payments(*sides, lower, upper, spread)
+    times = {name: due_time(name) for name in ("pay_ts", "receipt_ts")}
+    return output.publish(pairs.withColumns(times), "payment_matches")
 
 
 def start_reconcile_payments(
@@ -45,21 +53,23 @@ def start_reconcile_payments(
     delay: Duration = IN_ORDER,
 ) -> list[StreamingQuery]:
     """Pair payments and receipts first come, first served, into three outputs below ``reconciliation``."""
-
-    def decide(step: Step, *released: DataFrame) -> list[DataFrame]:
-        outcomes = step.cache(analysis.reconcile_first_come(analysis.ledger_entries(*released), pay_wait, receipt_wait))
-        status = F.col("status")
+    require_arrival_order(orders, receipts)
+    entries = analysis.ledger_entries(watermarked(orders, delay), watermarked(receipts, delay)).where(is_traceable())
+    untraceable = analysis.ledger_entries(orders, receipts).where(~is_traceable() & ~is_end_marker())
+    shards = output.shards(orders.sparkSession, "reconciliation")
+
+    def publish(step: Step, released: DataFrame, strays: DataFrame) -> None:
+        current = queued_events(released, "tx_id", "is_pay")
+        ledger = current.withColumn("order_id", F.col("order_id").cast("bigint")).select(strays.columns).union(strays)
+        outcomes = analysis.reconcile_first_come(ledger, pay_wait, receipt_wait)
         wait_ends = F.coalesce(plus("pay_ts", pay_wait), plus("receipt_ts", receipt_wait))
-        is_waiting = ((status != "matched") & (F.col("tx_id") != "") & (wait_ends >= step.watermark)).eqNullSafe(True)
-        output.append(outcomes.where(~is_waiting), "reconciliation", step.batch_id, route_by="status")
-
-        def waiting(side: str, *columns: str) -> DataFrame:
-            event = F.col(f"{side}_seq").alias("seq"), F.col(f"{side}_ts").alias("event_ts")
-            return outcomes.where(is_waiting & (status == f"unmatched_{side}")).select(*event, "tx_id", *columns)
-
-        return [waiting("pay", "order_id").withColumn("event_type", F.lit("pay")), waiting("receipt", "pay_channel")]
+        is_waiting = (F.col("status") != "matched") & (F.col("tx_id") != "") & (wait_ends >= step.watermark)
+        output.append(outcomes.where(~is_waiting.eqNullSafe(True)), "reconciliation", step.batch_id, route_by="status")
 
-    return in_event_time([orders, receipts], output, "reconciliation", delay, decide)
+    # An order id may be null, so it passes through the state as text.
+    held = entries.withColumn("order_id", F.col("order_id").cast("string"))
+    state = queues(held, "tx_id", "is_pay", pay_wait, receipt_wait, shards)
+    return publish_in_event_time(entries, output, "reconciliation", publish, state, untraceable)
 
 
 def stream_match_payments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql.streaming import StreamingQuery
 from shopsignals import filesystem
 from shopsignals.functions.times import SECOND, instant
 from shopsignals.sources.feeds import Feed
-from shopsignals.sources.loads import split_into_loads
 from shopsignals.sources.readers import read_stored, table_path, to_events
 from shopsignals.streaming.clock import END_OF_INPUT
 from shopsignals.streaming.output import StreamOutput, wait_for
@@ -23,45 +22,47 @@ from shopsignals.workspace import scratch_folder
 StreamJob = Callable[..., list[StreamingQuery]]
 
 _FEWEST_LOADS = 2
-_ROWS_PER_CORE_AND_LOAD = 1_000_000
+_ROWS_PER_LOAD = 50_000_000
 _LAST_SEQ = 2**63 - 1
-_ROWS_PER_FILE = 50_000
-_MAX_FILES_PER_LOAD = 20_000
-_PARTITIONS_PER_FILE = 4
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+# A load has a file for each core, as long as its files stay between these sizes.
+_FEWEST_ROWS_PER_FILE, _MOST_ROWS_PER_FILE = 50_000, 5_000_000
 
 
 class Replay:
-    """A stored log as a stream that delivers one consecutive range of ``seq`` per batch, then the end marker.
+    """A stored log of so many ``rows`` as a stream of one consecutive range of ``seq`` per batch, then the end marker.
 
-    The file source takes files oldest first, so loads are staged one after the other, each as the
-    same number of files.
+    The log is written once, range-partitioned by ``seq``. The file source takes files oldest first, so they are
+    then moved to its folder and dated one after the other.
     """
 
-    def __init__(self, feed: Feed, stored: DataFrame, loads: int) -> None:
-        spark = stored.sparkSession
-        self._spark, self._feed, self._folder = spark, feed, scratch_folder(spark, f"replay-{feed.name}")
-        log = stored.withColumn("is_end", F.lit(False))
-        ranges, total = split_into_loads(log, loads)
-        self._schema = log.withColumn("load", F.lit(0)).schema
-        self.files_per_load = min(max(math.ceil(total / len(ranges) / _ROWS_PER_FILE), 1), _MAX_FILES_PER_LOAD)
-        marker = spark.range(0, 1, 1, 1).select(F.lit(True).alias("is_end"))
-        ranges[-1] = ranges[-1].unionByName(marker, allowMissingColumns=True)
-        for number, load in enumerate(ranges):
-            writer = load.repartition(self.files_per_load).write.option("maxRecordsPerFile", 0)
-            writer.parquet(f"{self._folder}/load={number}")
+    def __init__(self, feed: Feed, stored: DataFrame, rows: int, loads: int, zone: str = "UTC") -> None:
+        spark, folder = stored.sparkSession, scratch_folder(stored.sparkSession, f"replay-{feed.name}")
+        self._spark, self._feed, self._zone, self._inbox = spark, feed, zone, f"{folder}/inbox"
+        marker = spark.range(0, 1, 1, 1).select(F.lit(_LAST_SEQ).alias("seq"), F.lit(True).alias("is_end"))
+        log = stored.withColumn("is_end", F.lit(False)).unionByName(marker, allowMissingColumns=True)
+        self._schema = log.schema
+
+        fewest, most = (rows // loads // size + 1 for size in (_MOST_ROWS_PER_FILE, _FEWEST_ROWS_PER_FILE))
+        ranges = loads * min(max(spark.sparkContext.defaultParallelism, fewest), most)
+        log.repartitionByRange(ranges, "seq").write.option("maxRecordsPerFile", 0).parquet(f"{folder}/ranges")
+        paths = filesystem.matching_paths(spark, f"{folder}/ranges/part-*")
+        paths.sort(key=lambda path: int(path.rpartition("/part-")[2].partition("-")[0]))
+        filesystem.queue_files(spark, paths, self._inbox)
+        self._files_per_load = math.ceil(len(paths) / loads)
 
     def events(self) -> DataFrame:
-        reader = self._spark.readStream.schema(self._schema).option("maxFilesPerTrigger", self.files_per_load)
-        staged = reader.parquet(self._folder)
-        end = staged.where("is_end").select(F.lit(_LAST_SEQ).alias("seq"), instant(END_OF_INPUT).alias("event_ts"))
-        return to_events(staged.where(~F.col("is_end")), self._feed).unionByName(end, allowMissingColumns=True)
+        reader = self._spark.readStream.schema(self._schema).option("maxFilesPerTrigger", self._files_per_load)
+        staged = reader.parquet(self._inbox)
+        end = staged.where("is_end").select("seq", instant(END_OF_INPUT).alias("event_ts"))
+        events = to_events(staged.where(~F.col("is_end")), self._feed, self._zone)
+        return events.unionByName(end, allowMissingColumns=True)
 
     def safe_delay(self) -> timedelta:
         """An allowed delay under which no event of this replay is late."""
-        staged = self._spark.read.schema(self._schema).parquet(self._folder).where(~F.col("is_end"))
+        staged = self._spark.read.schema(self._schema).parquet(self._inbox).where(~F.col("is_end"))
         # Events keep only their own columns, so the load's number travels as seq.
-        events = to_events(staged.withColumn("seq", F.col("load")), self._feed)
+        load = F.floor(F.col("_metadata.file_name").cast("bigint") / self._files_per_load)
+        events = to_events(staged.withColumn("seq", load), self._feed, self._zone)
         time = F.unix_micros("event_ts")
         loads = sorted(events.where(time.isNotNull()).groupBy("seq").agg(F.min(time), F.max(time)).collect())
         latest_so_far = accumulate((latest for _, _, latest in loads), max)
@@ -76,6 +77,7 @@ def backfill(
     output: StreamOutput,
     loads: int | None = None,
     fit_delay: bool = True,
+    zone: str = "UTC",
     **options: object,
 ) -> None:
     """Run a streaming job over stored logs, into a new output, until every window and wait has closed.
@@ -86,21 +88,15 @@ def backfill(
     if filesystem.exists(spark, output.checkpoint("")):
         raise FileExistsError(f"a stream has already run into {output.folder}; a backfill would count its events again")
     logs = {feed: read_stored(spark, feed, source) for feed, source in sources.items()}
+    rows = {feed: log.count() for feed, log in logs.items()}
     if loads is None:
-        rows_per_load = _ROWS_PER_CORE_AND_LOAD * spark.sparkContext.defaultParallelism
-        loads = max(_FEWEST_LOADS, *(math.ceil(log.count() / rows_per_load) for log in logs.values()))
-    replays = [Replay(feed, log, loads) for feed, log in logs.items()]
+        loads = max(_FEWEST_LOADS, math.ceil(max(rows.values()) / _ROWS_PER_LOAD))
+    if loads < 1:
+        raise ValueError(f"a log needs at least one load, got {loads}")
+    replays = [Replay(feed, log, rows[feed], loads, zone) for feed, log in logs.items()]
     if fit_delay:
         options["delay"] = max(replay.safe_delay() for replay in replays)
-    # A query keeps the partition count it starts with and commits every partition in every batch.
-    configured = spark.conf.get(_PARTITIONS_SETTING)
-    needed = _PARTITIONS_PER_FILE * max(replay.files_per_load for replay in replays)
-    spark.conf.set(_PARTITIONS_SETTING, min(int(configured), needed))
-    try:
-        queries = start(*(replay.events() for replay in replays), output, **options)
-    finally:
-        spark.conf.set(_PARTITIONS_SETTING, configured)
-    wait_for(queries)
+    wait_for(start(*(replay.events() for replay in replays), output, **options))
 
 
 def replay_logs(spark: SparkSession, data_dir: str, start: StreamJob, *feeds: Feed, **options: object) -> StreamOutput:

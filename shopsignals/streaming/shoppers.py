@@ -6,30 +6,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopsignals.functions.times import Duration
-from shopsignals.plans.shoppers.analysis import CART_PATIENCE, USER_AND_ITEM, abandoned_carts
+from shopsignals.functions.filters import present
+from shopsignals.functions.times import Duration, plus
+from shopsignals.plans.behavior import is_buy, is_cart
+from shopsignals.plans.shoppers.analysis import CART_PATIENCE, USER_AND_ITEM
 from shopsignals.sources.feeds import BEHAVIOR
-from shopsignals.streaming.carry import Step, in_event_time
-from shopsignals.streaming.clock import IN_ORDER
+from shopsignals.streaming.clock import IN_ORDER, require_arrival_order, watermarked
 from shopsignals.streaming.output import StreamOutput
+from shopsignals.streaming.patterns import SPREAD, followed_by
 from shopsignals.streaming.replay import replay_logs
+from shopsignals.streaming.state import Step, publish_in_event_time
 
 CARTS_SCHEMA = "seq bigint, user_id bigint, item_id bigint, cart_ts timestamp, deadline_ts timestamp"
 
 
 def start_abandoned_carts(
-    behavior: DataFrame, output: StreamOutput, within: Duration = CART_PATIENCE, delay: Duration = IN_ORDER
+    behavior: DataFrame,
+    output: StreamOutput,
+    within: Duration = CART_PATIENCE,
+    delay: Duration = IN_ORDER,
+    spread: int = SPREAD,
 ) -> list[StreamingQuery]:
     """Append a cart addition to ``abandoned_carts`` as soon as its deadline passes without a purchase."""
+    require_arrival_order(behavior)
+    events = watermarked(behavior, delay).where((is_cart() | is_buy()) & present(*USER_AND_ITEM))
+    shards = output.shards(behavior.sparkSession, "abandoned_carts")
 
-    def decide(step: Step, released: DataFrame) -> list[DataFrame]:
-        unbought = step.cache(abandoned_carts(released, within).drop("late_buy_ts"))
-        is_overdue = F.col("deadline_ts") <= step.watermark
-        output.append(unbought.where(is_overdue), "abandoned_carts", step.batch_id)
-        as_event = F.lit("cart").alias("behavior"), F.col("cart_ts").alias("event_ts")
-        return [unbought.where(~is_overdue).select("seq", *USER_AND_ITEM, *as_event)]
+    def publish(step: Step, decided: DataFrame) -> None:
+        added = F.timestamp_micros("time")
+        columns = "seq", *USER_AND_ITEM, added.alias("cart_ts"), plus(added, within).alias("deadline_ts")
+        output.append(decided.where(~F.col("in_time")).select(*columns), "abandoned_carts", step.batch_id)
 
-    return in_event_time([behavior], output, "abandoned_carts", delay, decide)
+    carts = followed_by(events, USER_AND_ITEM, is_cart(), is_buy(), within, shards, spread)
+    return publish_in_event_time(events, output, "abandoned_carts", publish, carts)
 
 
 def stream_abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,25 +8,18 @@ open windows, however many events there are.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from datetime import timedelta
 from functools import partial
-from itertools import islice
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from shopsignals.functions.filters import present
-from shopsignals.functions.times import SECOND, Duration, micros
+from shopsignals.functions.times import Duration
 from shopsignals.operators.windows import SlidingWindow, expand_steps
-from shopsignals.streaming.clock import END_OF_INPUT, watermarked
-
-_ARROW_BATCHES_PER_MERGE = 100
-# In the year 2255. A later timestamp in the input of a stateful function would fail its batch for good.
-_LAST_PANDAS_TIME = 9_000_000_000 * SECOND
+from shopsignals.streaming.clock import never_due, watermarked
+from shopsignals.streaming.state import combine, wake_after, watermark_of
 
 
 def live_sliding_counts(
@@ -37,27 +30,15 @@ def live_sliding_counts(
     ``counted`` is a condition on the keys; other events only advance the watermark. A late event
     is left out of the windows that have closed and still counts in the others.
     """
-    numbered = events.where(present("event_ts")).select(
-        *keys,
-        window.first("event_ts").alias("first"),
-        window.last("event_ts").alias("last"),
-        F.unix_micros("event_ts").alias("time"),
-        F.lit(1).cast("bigint").alias("cnt"),
-    )
-    # Spark drops rows that are behind the watermark. So it is given the time at which a span's last
-    # window ends, with the window size added to the delay, which puts the watermark in the same place.
-    time = F.col("time")
-    expires = F.when(time < END_OF_INPUT, F.least(time + window.size, F.lit(_LAST_PANDAS_TIME))).otherwise(time)
-    columns = [*keys, "first", "last", "cnt"]
-    spans = numbered.mapInArrow(_combine, numbered.schema.toNullable())
-    spans = spans.select(*columns, F.timestamp_micros(expires).alias("expires"))
+    bounds = window.first("event_ts").alias("first"), window.last("event_ts").alias("last")
+    wanted = watermarked(events, delay).where(F.lit(True) if counted is None else counted)
+    spans = combine(wanted.select(*keys, *bounds, F.lit(1).cast("bigint").alias("cnt")), cnt="sum")
     steps = (
-        watermarked(spans, timedelta(microseconds=micros(delay) + window.size), "expires")
-        .where(F.lit(True) if counted is None else counted)
+        spans.select("*", never_due())
         .groupBy(*keys)
         .applyInPandasWithState(
             partial(_advance, keys=tuple(keys), size=window.size, slide=window.slide),
-            outputStructType=spans.select(columns).schema,
+            outputStructType=spans.schema,
             stateStructType="points binary, changes binary",
             outputMode="append",
             timeoutConf=GroupStateTimeout.EventTimeTimeout,
@@ -66,20 +47,11 @@ def live_sliding_counts(
     return expand_steps(steps, [*keys, "cnt"], window)
 
 
-def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge equal spans before the shuffle, which a stateful function does not do by itself."""
-    while chunk := list(islice(batches, _ARROW_BATCHES_PER_MERGE)):
-        spans = pa.Table.from_batches(chunk)
-        group = spans.column_names[:-2]
-        merged = spans.group_by(group, use_threads=False).aggregate([("time", "max"), ("cnt", "sum")])
-        yield from merged.select([*group, "time_max", "cnt_sum"]).rename_columns(spans.column_names).to_batches()
-
-
 def _advance(
     key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState, keys: tuple[str, ...], size: int, slide: int
 ) -> Iterator[pd.DataFrame]:
     """Add a key's new spans to its change points, and emit the steps of the windows that have closed."""
-    first_open = (state.getCurrentWatermarkMs() * 1_000 - size) // slide + 1
+    first_open = (watermark_of(state) - size) // slide + 1
     points, changes = (np.frombuffer(stored, "<i8") for stored in state.getOption or (b"", b""))
     points, changes = _merge_changes([points, [first_open]], [changes, [0]])
     for spans in () if state.hasTimedOut else arrivals:
@@ -95,8 +67,7 @@ def _advance(
     pending = closed + np.flatnonzero(changes[closed:])
     if len(pending):
         state.update((points[pending].tobytes(), changes[pending].tobytes()))
-        next_window_end = int(points[pending[0]]) * slide + size
-        state.setTimeoutTimestamp((next_window_end - 1) // 1_000)
+        wake_after(state, points[pending[0]] * slide + size - 1)
     else:
         state.remove()
     yield steps[steps["cnt"] > 0].assign(**dict(zip(keys, key)))

@@ -6,24 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopsignals.functions.times import Duration, interval_text
+from shopsignals.functions.times import Duration, window_end
+from shopsignals.operators.bitmaps import build_bitmaps
 from shopsignals.plans.behavior import views
 from shopsignals.plans.traffic.analysis import SIZE
-from shopsignals.plans.traffic.summaries import BITS, MULTIPLIER, hashed_views
-from shopsignals.sinks.keyed import KeyedTable, time_partition
+from shopsignals.plans.traffic.summaries import BITS, MULTIPLIER, BitmapStore, hashed_views
 from shopsignals.sources.feeds import BEHAVIOR
-from shopsignals.streaming.clock import IN_ORDER, watermarked
+from shopsignals.streaming.clock import IN_ORDER, due, due_time, watermarked
 from shopsignals.streaming.output import StreamOutput
 from shopsignals.streaming.replay import replay_logs
 
 COUNTS_SCHEMA = "window_end timestamp, cnt bigint"
+BITMAP_COUNTS = "live_visitor_counts"
 
 
 def start_page_views(
     behavior: DataFrame, output: StreamOutput, size: Duration = SIZE, delay: Duration = IN_ORDER
 ) -> list[StreamingQuery]:
     """Append each window's view count to ``page_views`` when the window closes."""
-    windowed = views(watermarked(behavior, delay)).select(F.window("event_ts", interval_text(size)))
+    windowed = views(watermarked(behavior, delay)).select(due(window_end("event_ts", size)))
     return output.publish(_count_per_window(windowed), "page_views")
 
 
@@ -35,7 +36,7 @@ def start_unique_visitors(
     The state is one row per open window and user, spread by user.
     """
     viewed = views(watermarked(behavior, delay), "user_id")
-    visitors = viewed.groupBy(F.window("event_ts", interval_text(size)), "user_id").count()
+    visitors = viewed.select(due(window_end("event_ts", size)), "user_id").groupBy("due", "user_id").count()
     return output.publish(_count_per_window(visitors), "unique_visitors")
 
 
@@ -49,37 +50,21 @@ def start_visitor_bitmap_upsert(
 ) -> list[StreamingQuery]:
     """Keep ``live_visitor_counts`` current after every batch, while its windows are still open.
 
-    The state is the set bits of open windows; a bit is new while all its views are from one batch. Unlike
-    ``dropDuplicates``, that aggregation merges a busy user's views before the shuffle. A stored count
-    remembers its last batch, so a repeated batch changes nothing.
+    The state is the non-zero 64-bit words of the open windows' bitmaps. The words that a batch touches are
+    merged into the stored bitmaps and recounted, so a repeated batch changes nothing.
     """
-    new_bits = (
-        hashed_views(watermarked(behavior, delay), bits, multiplier)
-        .withColumn("batch_time", F.unix_micros(F.current_timestamp()))
-        .groupBy(F.window("event_ts", interval_text(size)), "bit_offset")
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-    )
+    hashed = hashed_views(watermarked(behavior, delay), bits, multiplier)
+    words = build_bitmaps(hashed.select("bit_offset", due(window_end("event_ts", size))), "bit_offset", "due")
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table = bitmap_count_table(batch.sparkSession, output)
-        stored = table.read_for_update()
-        gains = _count_per_window(batch).withColumnRenamed("cnt", "gain").join(stored, "window_end", "left")
-        unapplied = gains.where(F.coalesce("batch", F.lit(-1)) < batch_id)
-        total = F.coalesce("cnt", F.lit(0)) + F.col("gain")
-        table.upsert(unapplied.select("window_end", total.alias("cnt"), F.lit(batch_id).cast("bigint").alias("batch")))
+    def upsert(_: int, touched: DataFrame) -> None:
+        BitmapStore(touched.sparkSession, output.folder, size, bits, multiplier, BITMAP_COUNTS).add(touched)
 
-    return output.for_each_batch(new_bits, "visitor_bitmaps", upsert, mode="update")
-
-
-def bitmap_count_table(spark: SparkSession, output: StreamOutput) -> KeyedTable:
-    path, schema = output.path("live_visitor_counts"), f"{COUNTS_SCHEMA}, batch bigint"
-    return KeyedTable(spark, path, schema, ["window_end"], time_partition("window_end", "1 day"))
+    bitmaps = words.select(due_time().alias("window_end"), "word", "bits")
+    return output.for_each_batch_of([bitmaps], "visitor_bitmaps", upsert, mode="update")
 
 
 def _count_per_window(windowed: DataFrame) -> DataFrame:
-    counts = windowed.groupBy("window").agg(F.count("*").alias("cnt"))
-    return counts.select(F.col("window.end").alias("window_end"), "cnt")
+    return windowed.groupBy("due").agg(F.count("*").alias("cnt")).select(due_time().alias("window_end"), "cnt")
 
 
 def stream_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,4 +80,4 @@ def stream_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_visitor_bitmap_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table of hourly bitmap counts after a replay of the behavior log."""
     output = replay_logs(spark, data_dir, start_visitor_bitmap_upsert, BEHAVIOR)
-    return bitmap_count_table(spark, output).read().drop("batch")
+    return BitmapStore(spark, output.folder, counts=BITMAP_COUNTS).counts.read()

@@ -41,13 +41,14 @@ def materialize(rows: DataFrame, label: str, release_shuffles: bool = False) ->
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, label)}/rows"
-    with _setting(spark, _SHUFFLE_CLEANUP_SETTING, "true") if release_shuffles else nullcontext():
+    with setting(spark, _SHUFFLE_CLEANUP_SETTING, "true") if release_shuffles else nullcontext():
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
     before = spark.conf.get(name)
     spark.conf.set(name, value)
     try:

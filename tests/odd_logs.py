@@ -18,8 +18,8 @@ from shopsignals.sources import feeds
 from tests.events import T0
 
 _TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string(), "boolean": pa.bool_()}
-# Midnight UTC, midnight at UTC+8, and the same instants on later days.
-_MOMENTS = [0, 57_600, 86_400, 144_000, 259_200]
+# Midnight UTC, midnight at UTC+8, the same instants on later days, the start of 1970 and a time before it.
+_MOMENTS = [0, 57_600, 86_400, 144_000, 259_200] * 2 + [-T0, -T0 - 200_000]
 _GAPS = [0, 0, 0, 60, 600, 660, 900, 1_800, 3_600]
 # The last two users share a bit of the visitor bitmap.
 _USERS = [1, 1, 1, 2, 3, 5, -7, 2**63 - 1, -(2**63), 18_221_725, 83_967_803]

@@ -1,8 +1,12 @@
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from shopsignals.plans.orders.incremental import IDS_PER_PARTITION, OrderBook
+from shopsignals.plans.orders.jobs import run_repair_order_timeouts
+from shopsignals.plans.orders.repair import OutcomeStore
 from shopsignals.plans.traffic.incremental import HourlyTraffic
 from shopsignals.plans.traffic.summaries import BitmapStore, visitor_bitmaps
 from shopsignals.sinks.keyed import KeyedTable
@@ -47,6 +51,25 @@ def test_stored_orders_time_out_and_are_corrected_by_late_payments(spark, output
     assert rows(book.read().where("order_id = 1")) == [(1, "paid", 0, 10, "b")]
 
 
+def test_a_merge_does_not_read_partitions_that_are_neither_touched_nor_due(spark, output):
+    log = events(spark, ORDERS, [create(0, 1), pay(1, 1), create(5_000, 5 * IDS_PER_PARTITION)])
+    OrderBook(spark, output).merge(log.where("seq <= 2"))
+    for path in Path(output, "order_book", "part=0").glob("*.parquet"):
+        path.write_text("corrupted on purpose, so that reading it would fail")
+    OrderBook(spark, output).merge(log.where("seq = 3"))
+    assert rows(spark.read.parquet(f"{output}/order_book/part=5"), "status") == [("open",)]
+
+
+def test_late_events_correct_stored_outcomes_and_a_rerun_changes_nothing(spark, output, tmp_path):
+    log = [create(0, 1), create(1, 2), pay(20, 2), create(1_000, 3), pay(5, 1), pay(30, 2), create(9, 4)]
+    events(spark, ORDERS, log).write.parquet(str(tmp_path / "log"))
+    for _ in range(2):
+        corrections = run_repair_order_timeouts(spark, str(tmp_path / "log"), output)
+        assert rows(corrections) == [(1, 1, 0, "timeout", None, "paid", 5), (7, 4, 9, None, None, "timeout", None)]
+    stored = rows(OutcomeStore(spark, output).outcomes.read(), "create_seq", "status", "pay_ts")
+    assert stored == [(1, "paid", 5), (2, "paid", 20), (4, "timeout", None), (7, "timeout", None)]
+
+
 def test_bitmap_counts_accumulate_and_ignore_reruns(spark, output):
     log, store = events(spark, BEHAVIOR, VIEWS), BitmapStore(spark, output)
     for load in ("seq <= 2", "seq > 2", "seq <= 2"):

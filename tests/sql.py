@@ -18,7 +18,7 @@ def statement(name: str) -> str:
 
 def connect(data_dir: str | Path, **results: DataFrame) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view for every table in a folder, and for the given results."""
-    database = duckdb.connect()
+    database = duckdb.connect(config={"memory_limit": "4GB"})
     for path in Path(data_dir).glob("*.parquet"):
         database.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(path.stem)
     for name, result in results.items():

@@ -5,6 +5,7 @@ from functools import partial
 from itertools import count
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -55,9 +56,14 @@ class LiveJob:
         """The rows in Spark's state store after the first query's last batch."""
         return sum(operator.numRowsTotal for operator in self.queries[0].lastProgress.stateOperators)
 
-    def carried(self, *columns: str) -> list[tuple]:
-        (carry,) = Path(self.output.folder).glob("_checkpoints/*/carry")
-        return rows(self.spark.read.parquet(str(carry / str(self.queries[0].lastProgress.batchId % 2))), *columns)
+    def held(self, column: str) -> set:
+        """The values of a column among the rows that the job's stateful functions keep in Spark's state store."""
+        values = set()
+        for operator in Path(self.output.folder).glob("_checkpoints/*/state/*"):
+            reader = self.spark.read.format("statestore").option("operatorId", operator.name)
+            for (stored,) in reader.load(str(operator.parents[1])).select("value.groupState.rows").collect():
+                values.update(pa.ipc.deserialize_pandas(stored)[column])
+        return values
 
 
 @pytest.fixture

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
+from itertools import product
 
 import pytest
 
@@ -10,10 +12,12 @@ from shopsignals.sources.feeds import AD_CLICKS, BEHAVIOR, LOGINS, ORDERS, RECEI
 from shopsignals.sources.readers import stream_events
 from shopsignals.streaming import logins, orders, payments
 from shopsignals.streaming.ads import start_ad_click_blacklist
+from shopsignals.streaming.late_events import split_late_events
 from shopsignals.streaming.output import StreamOutput
+from shopsignals.streaming.patterns import SPREAD
 from shopsignals.streaming.replay import backfill, replay_logs
 from shopsignals.streaming.shoppers import start_abandoned_carts
-from tests.events import act, click, create, login, pay, receipt, rows
+from tests.events import act, click, create, login, pay, receipt, rows, setting
 from tests.sql import assert_matches, statement
 
 LOCAL_MIDNIGHT = 57_600
@@ -40,7 +44,17 @@ def test_a_burst_alerts_when_it_closes_even_if_its_user_is_silent(live):
     job.deliver([login("fail", 2, user=1), login("success", 2, user=2), login("success", 9, user=3)])
     job.repeat_last_batch()
     assert job.table("login_fail_bursts", "user_id", "first_fail_ts", "last_fail_ts", "fail_count") == [(1, 0, 2, 3)]
-    assert job.carried("seq") == [(8,)]
+    assert job.held("seq") == {5, 8}
+
+
+def test_a_chain_of_bursts_keeps_its_anchors_from_batch_to_batch(live):
+    job = live(logins.start_login_fail_bursts, LOGINS, delay="0 seconds")
+    job.deliver([login("fail", time) for time in range(5)])
+    job.deliver([login("fail", 5), login("fail", 6), login("success", 6), login("fail", 6), login("fail", 7)])
+    job.deliver([login("success", 20)])
+    assert job.table(
+        "login_fail_bursts", "first_fail_ts", "last_fail_ts", "fail_count"
+    ) == [(0, 2, 3), (3, 5, 3), (6, 7, 2)]
 
 
 def test_a_late_success_between_two_failures_prevents_their_alert(live):
@@ -50,7 +64,7 @@ def test_a_late_success_between_two_failures_prevents_their_alert(live):
     job.repeat_last_batch()
     assert job.table("login_fail_pattern", "user_id", "first_seq", "last_seq") == [(2, 3, 4)]
     assert job.table("login_fail_pattern_late", "seq") == [(7,)]
-    assert job.carried("seq") == [(8,)]
+    assert job.held("seq") == {8}
 
 
 def test_pairs_alert_at_once_however_old_the_second_failure_is(live):
@@ -60,7 +74,7 @@ def test_pairs_alert_at_once_however_old_the_second_failure_is(live):
     job.deliver([login("fail", 0), login("fail", None, user=2)])
     job.repeat_last_batch()
     assert job.table("login_fail_pairs", "first_seq", "last_seq") == [(1, 4)]
-    assert job.carried("seq") == [(4,)]
+    assert job.held("seq") == {4}
 
 
 def test_spraying_counts_an_account_once_across_restarts(live):
@@ -76,7 +90,7 @@ def test_a_cart_is_reported_when_its_hour_has_passed(live):
     job.deliver([act("cart", 0, item=1), act("cart", 0, item=2), act("pv", 10)])
     job.deliver([act("buy", 3_599, item=1), act("buy", 3_600, item=2), act("pv", 3_601)])
     assert job.table("abandoned_carts", "item_id", "deadline_ts") == [(2, 3_600)]
-    assert job.carried("seq") == [(6,)]
+    assert job.state_rows() == 0
 
 
 def test_redeliveries_are_dropped_across_restarts(live):
@@ -85,11 +99,15 @@ def test_redeliveries_are_dropped_across_restarts(live):
     job.deliver([create(0), create(1), create(100, order=2)])
     assert job.state_rows() == 1
     job.repeat_last_batch()
-    assert job.table("order_events", "seq") == [(1,), (3,), (5,)]
+    job.deliver([create(50, order=3), create(100, order=2)])
+    assert job.table("order_events", "seq") == [(1,), (3,), (5,), (6,)]
+    assert job.table("order_events_late", "seq") == [(7,)]
 
     again = StreamOutput(f"{job.output.folder}-again")
     backfill(job.spark, orders.start_drop_redeliveries, {ORDERS: job.output.path("order_events")}, again)
-    assert rows(again.read(job.spark, "order_events", ORDERS.event_schema)) == job.table("order_events")
+    assert rows(again.read(job.spark, "order_events", ORDERS.event_schema)) == job.table(
+        "order_events", *ORDERS.event_columns
+    )
 
 
 def test_a_timeout_is_reported_without_any_further_event_of_its_order(live):
@@ -100,7 +118,7 @@ def test_a_timeout_is_reported_without_any_further_event_of_its_order(live):
     job.deliver([(3, "modify", "", 901)])
     job.repeat_last_batch()
     assert job.table("order_timeouts/status=timeout", "order_id", "deadline_ts") == [(2, 900)]
-    assert job.carried("seq") == [(6,)]
+    assert job.state_rows() == 0
 
 
 def test_a_longer_delay_after_a_restart_does_not_reopen_the_past(live):
@@ -124,14 +142,56 @@ def test_an_overdue_payment_gives_a_timeout_and_then_an_orphan(live):
         (3, "pay_without_create"),
         (3, "timeout"),
     ]
-    assert job.carried("order_id") == [(9,)]
+    assert job.state_rows() == 0
+
+
+def test_notices_are_stored_once_and_printed_under_their_labels(live, capsys):
+    job = live(orders.start_order_notices, ORDERS)
+    job.output = replace(job.output, echo=True)
+    job.deliver([create(0, order) for order in (1, 2, 3)] + [pay(7, 1), pay(8, 4), pay(900, 2), create(999, 5)])
+    printed = capsys.readouterr().out
+    job.repeat_last_batch()
+    assert job.table("order_notices", "open_seq", "label", "decided_ts", "msg") == [
+        (1, "pay", 7, "Order 1 was paid at 2024-01-01 00:00:07 UTC"),
+        (2, "timeout", 900, "Order 2 was paid late at 2024-01-01 00:15:00 UTC"),
+        (3, "timeout", 900, "Order 3 timed out at 2024-01-01 00:15:00 UTC"),
+        (5, "timeout", 8, "Order 4 was paid without being created at 2024-01-01 00:00:08 UTC"),
+    ]
+    assert (printed.count("|order_notices/pay|"), printed.count("|order_notices/timeout|")) == (1, 3)
+
+
+def test_the_gate_keeps_its_watermark_across_restarts(live):
+    job = live(lambda events, output: split_late_events(events, LOGINS, output, "3 seconds"), LOGINS)
+    job.deliver([login("fail", 10), login("fail", 7, user=None), login("fail", 8), login("fail", None)])
+    job.deliver([login("fail", 6)])
+    job.deliver([login("fail", 7), login("fail", 20), login("fail", 17)])
+    job.repeat_last_batch()
+    assert job.table("login_late", "seq", "newest_ts") == [(2, 10), (5, 10), (6, 10), (8, 20)]
+    assert job.table("login_on_time", "seq") == [(1,), (3,), (7,)]
+
+
+def test_a_flood_of_one_transaction_is_shared_by_several_tasks(live):
+    job = live(payments.start_match_payments, ORDERS, RECEIPTS)
+    job.deliver([pay(100)] * 60, [receipt(100)] * 5)
+    assert job.table("payment_matches", "pay_seq", "receipt_seq") == list(product(range(1, 61), range(1, 6)))
+    assert len(set(job.table("payment_matches", "_metadata.file_name"))) > 1
+
+
+def test_a_batch_touches_only_the_state_of_its_own_shards(live):
+    job = live(logins.start_login_fail_pairs, LOGINS)
+    job.deliver([login("fail", 0, user) for user in range(500)])
+    with setting(job.spark, "spark.sql.shuffle.partitions", 3):
+        job.deliver([login("fail", 1, user=77)])
+    (state,) = job.queries[0].lastProgress.stateOperators
+    assert (state.numRowsUpdated, state.numRowsTotal) == (1, 32)
+    assert job.table("login_fail_pairs", "first_seq", "last_seq") == [(78, 501)]
 
 
 def test_payments_wait_for_a_receipt_stream_that_is_behind(live):
     job = live(payments.start_match_payments, ORDERS, RECEIPTS)
     job.deliver([pay(100), pay(5_000, tx="later")], [receipt(1, tx="earlier")])
     job.deliver([create(5_000)], [receipt(84), receipt(85), receipt(105), receipt(106), receipt(5_000, tx="other")])
-    assert job.state_rows() == 2
+    assert job.state_rows() == 2 * SPREAD
     job.repeat_last_batch()
     assert job.table("payment_matches", "pay_ts", "receipt_ts") == [(100, 85), (100, 105)]
 
@@ -139,9 +199,10 @@ def test_payments_wait_for_a_receipt_stream_that_is_behind(live):
 def test_reconciliation_follows_the_slower_stream(live):
     job = live(payments.start_reconcile_payments, ORDERS, RECEIPTS)
     job.deliver([pay(0), pay(1), pay(None), pay(500, tx="later")], [])
-    job.deliver([], [receipt(3, tx="stray")])
+    # After a restart, Spark moves the watermark only once both streams have delivered.
+    job.deliver([create(500)], [receipt(3, tx="stray")])
     assert job.table("reconciliation", "status", "pay_seq") == [("unmatched_pay", 3)]
-    job.deliver([], [receipt(6), receipt(500, tx="other")])
+    job.deliver([create(500)], [receipt(6), receipt(500, tx="other")])
     job.repeat_last_batch()
     assert job.table("reconciliation", "status", "pay_seq", "receipt_seq") == [
         ("matched", 2, 2),
@@ -149,7 +210,15 @@ def test_reconciliation_follows_the_slower_stream(live):
         ("unmatched_pay", 3, None),
         ("unmatched_receipt", None, 1),
     ]
-    assert job.carried("tx_id") == [("later",), ("other",)]
+    assert job.held("tx_id") == {"later", "other"}
+
+
+def test_entries_that_were_matched_in_an_earlier_batch_wait_no_longer(live):
+    job = live(payments.start_reconcile_payments, ORDERS, RECEIPTS)
+    job.deliver([pay(0), pay(0), pay(0), create(3)], [receipt(1), receipt(3)])
+    job.deliver([create(50)], [receipt(50, tx="other")])
+    expected = [("matched", 1, 1), ("matched", 2, 2), ("unmatched_pay", 3, None)]
+    assert job.table("reconciliation", "status", "pay_seq", "receipt_seq") == expected
 
 
 @pytest.mark.parametrize(

@@ -4,8 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
+from shopsignals.sinks.keyed import KeyedTable
 from shopsignals.sources.feeds import ACCESS, LOGINS, RECEIPTS
 from shopsignals.sources.readers import read_events, stream_events
+from shopsignals.streaming.activity import read_activity, start_landed_activity
 from shopsignals.streaming.landing import landed_lines, read_manifest, start_ingest_files
 from shopsignals.streaming.logins import PAIRS_SCHEMA, start_login_fail_pairs
 from shopsignals.streaming.output import StreamOutput, wait_for
@@ -57,3 +62,24 @@ def test_files_are_loaded_once_and_feed_the_other_jobs(spark, tmp_path, output):
 
     wait_for(start_login_fail_pairs(stream_events(spark, LOGINS, loaded.path("login_events")), loaded))
     assert rows(loaded.read(spark, "login_fail_pairs", PAIRS_SCHEMA), "first_fail_ts", "last_fail_ts") == [(5, 6)]
+
+
+def test_hourly_activity_counts_each_file_once_even_if_a_run_dies(spark, tmp_path, output, monkeypatch):
+    landing, merged, upsert = tmp_path / "landing", StreamOutput(output), KeyedTable.upsert
+
+    def land(files: dict[str, str]) -> None:
+        for name, text in files.items():
+            (landing / name).parent.mkdir(parents=True, exist_ok=True)
+            (landing / name).write_text(text)
+        wait_for(start_landed_activity(landed_lines(spark, str(landing)), merged))
+
+    def upsert_and_die(table: KeyedTable, changes) -> None:
+        upsert(table, changes)
+        raise ConnectionError
+
+    land({"behavior/a": f"7,1,1,pv,{T0}\n8,1,1,buy,{T0 + 3_600}\nbroken", "order/a": f"1,pay,t,{T0}"})
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(KeyedTable, "upsert", upsert_and_die)
+        land({"behavior/b": f"+07,1,1,pv,{T0}\n9,1,1,pv,{T0}", "login/a": f"1,,fail,{T0}"})
+    land({})
+    assert rows(read_activity(spark, merged)) == [(0, 3, 2, 0, 1, 0, 1, 0), (3_600, 0, 0, 0, 0, 0, 0, 0)]

@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from shopsignals.sources.feeds import ACCESS, AD_CLICKS, BEHAVIOR, MARKETING
 from shopsignals.streaming.ads import start_ad_clicks_by_province
 from shopsignals.streaming.items import start_hot_items
 from shopsignals.streaming.marketing import start_channel_counts
-from shopsignals.streaming.pages import start_hot_pages, start_hot_pages_live_reports, stream_hot_pages_live_reports
+from shopsignals.streaming.pages import (
+    REPORTS_SCHEMA,
+    start_hot_pages,
+    start_hot_pages_live_reports,
+    stream_hot_pages_live_reports,
+)
+from shopsignals.streaming.replay import replay_logs
 from shopsignals.streaming.traffic import start_page_views, start_unique_visitors, start_visitor_bitmap_upsert
-from tests.events import act, click, ordered, request, view
+from tests.events import act, click, ordered, request, rows, view
 from tests.sql import assert_matches, statement
 
 SHORT = {"size": "15 seconds", "slide": "5 seconds"}
@@ -44,6 +52,12 @@ def test_bitmap_counts_are_current_while_the_hour_is_open(live):
     assert job.state_rows() == 1
 
 
+def test_sixty_four_visitors_of_one_word_make_one_row_of_state(live):
+    job = live(start_visitor_bitmap_upsert, BEHAVIOR, bits=64)
+    job.deliver([view(0, user) for user in range(2_000)])
+    assert job.table("live_visitor_counts", "cnt") == [(64,)] and job.state_rows() == 1
+
+
 def test_a_late_click_counts_only_in_the_windows_that_are_still_open(live):
     job = live(start_ad_clicks_by_province, AD_CLICKS, **SHORT)
     job.deliver([click(1), click(2, province=None), click(6)])
@@ -57,10 +71,11 @@ def test_a_late_click_counts_only_in_the_windows_that_are_still_open(live):
     assert job.state_rows() == 1
 
 
-def test_a_click_from_the_far_future_does_not_fail_its_batch(live):
+def test_a_click_from_the_far_future_neither_fails_its_batch_nor_makes_others_late(live):
     job = live(start_ad_clicks_by_province, AD_CLICKS, **SHORT)
     job.deliver([click(1), click(200_000_000_000)])
-    assert job.table("ad_clicks_by_province") == [(end, "north", 1) for end in (5, 10, 15)]
+    job.deliver([click(2), click(16)])
+    assert job.table("ad_clicks_by_province") == [(end, "north", 2) for end in (5, 10, 15)]
 
 
 def test_uninstalls_move_the_clock_but_are_not_counted(live):
@@ -77,7 +92,7 @@ def test_hot_items_are_published_once_and_old_views_forgotten(live):
     job.options["delay"] = "10 seconds"
     job.deliver([view(12, item=7), view(36, item=9)])
     assert job.table("hot_items", "window_end", "item_id", "cnt") == [(5, 7, 1), (10, 8, 2), (15, 8, 2), (20, 8, 1)]
-    assert job.carried("item_id") == [(None,), (9,), (9,)]
+    assert job.state_rows() == 4
 
 
 def test_late_requests_revise_a_stored_ranking_until_its_lateness_has_passed(live):
@@ -88,7 +103,15 @@ def test_late_requests_revise_a_stored_ranking_until_its_lateness_has_passed(liv
     job.repeat_last_batch()
     assert job.table("hot_pages", "window_end", "url", "cnt") == [(5, "/b", 2)]
     assert job.table("late_requests", "seq", "url") == [(6, "/a")]
-    assert job.carried("url") == [(None,)]
+    assert job.held("name") == set()
+
+
+def test_with_a_long_delay_and_no_lateness_a_ranking_is_published_and_echoed_once(live, capsys):
+    job = live(start_hot_pages, ACCESS, size="5 seconds", n=1, delay="1 minute", lateness="0 seconds")
+    job.output = replace(job.output, echo=True)
+    job.deliver([request(0, "/b"), request(64), request(1, "/a"), request(65), request(2, "/b")])
+    assert job.table("hot_pages", "window_end", "url", "cnt") == [(5, "/a", 1)]
+    assert job.table("late_requests", "seq") == [(5,)] and capsys.readouterr().out.count("|hot_pages|") == 1
 
 
 def test_reports_are_printed_on_closing_and_on_revision(live, capsys):
@@ -99,9 +122,13 @@ def test_reports_are_printed_on_closing_and_on_revision(live, capsys):
     assert capsys.readouterr().out == f"[closed] {report.format('/b')}[revised] {report.format('/a')}"
 
 
-def test_each_windows_last_report_shows_its_final_ranking(spark, odd_dir):
+def test_reports_do_not_depend_on_batching_and_end_with_the_final_ranking(spark, odd_dir, capsys):
     reports = stream_hot_pages_live_reports(spark, odd_dir)
-    last = spark.sql("SELECT window_end, max_by(report, (batch, label)) AS report FROM {r} GROUP BY 1", r=reports)
+    assert capsys.readouterr().out.count("] Window end: ") == reports.count() > 100
+    for loads in (1, 7):
+        output = replay_logs(spark, odd_dir, start_hot_pages_live_reports, ACCESS, fit_delay=False, loads=loads)
+        assert rows(output.read(spark, "hot_page_reports", REPORTS_SCHEMA)) == rows(reports)
+    last = spark.sql("SELECT window_end, max_by(report, (label, seq)) AS report FROM {r} GROUP BY 1", r=reports)
     lines = last.selectExpr("window_end", r"regexp_extract(report, '(?s)\n(NO.*)\n=+\n', 1) AS lines")
     expected = f"""
         SELECT window_end,

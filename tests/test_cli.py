@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from shopsignals.cli import main
+from shopsignals.plans.traffic.incremental import ReusedPositionsError
 from shopsignals.sources.parsing import MalformedLineError
 from tests.events import T0, rows
 
@@ -64,6 +67,30 @@ def test_ingest_quarantines_or_fails(run, written, output):
     assert written("receipt_quarantine") == [(1, "too_few_fields", "t,card")]
 
 
+def test_ingested_files_are_merged_in_turn_without_losing_or_repeating_views(spark, written, tmp_path, output):
+    def ingest_and_merge(name: str, folder: str = "typed") -> None:
+        main(["ingest", "--feed=behavior", f"--source={tmp_path / name}", f"--output={tmp_path / folder}"], spark)
+        main(["merge_hourly_traffic", f"--source={tmp_path / folder / 'behavior_events'}", f"--output={output}"], spark)
+
+    for name, users in {"a.csv": (1, 2, 3), "b.csv": (4, 5, 6), "c.csv": (7,)}.items():
+        (tmp_path / name).write_text("".join(f"{user},7,1,pv,{T0}\n" for user in users))
+    for name in ("a.csv", "b.csv", "a.csv"):
+        ingest_and_merge(name)
+    with pytest.raises(ReusedPositionsError):
+        ingest_and_merge("c.csv", folder="elsewhere")
+    assert written("hourly_traffic", "views", "visitors") == [(6, 6)]
+
+
+def test_a_table_is_known_by_its_content_and_local_times_are_converted(spark, written, tmp_path, output):
+    line = "192.0.2.1 - - 01/01/2024:08:00:03 +0000 GET /"
+    pq.write_table(pa.table({"seq": [1], "line": [line]}), tmp_path / "000000_0")
+    main(
+        ["hot_pages", f"--source={tmp_path / '000000_0'}", f"--output={output}", "--size=5 seconds", "--zone=+08:00"],
+        spark,
+    )
+    assert written("hot_pages") == [(5, 1, "/", 1)]
+
+
 def test_a_live_count_reads_text_files_and_can_echo(run, written, output):
     run("stream_page_views", "--size=1 minute", "--echo", behavior=[f"1,7,1,pv,{T0}", f"1,7,1,buy,{T0 + 61}"])
     assert written("page_views") == [(60, 1)]
@@ -81,7 +108,7 @@ def test_a_backfill_ends_every_wait_and_is_not_run_twice(run, written, capsys):
     orders = [f"1,create,,{T0 + 500}", f"2,create,,{T0}"]
     run("stream_order_timeouts", "--backfill=2", "--fit-delay", "--echo", orders=orders)
     assert written("order_timeouts", "order_id", "status") == [(1, "timeout"), (2, "timeout")]
-    assert capsys.readouterr().out.count("|order_timeouts|") == 2
+    assert capsys.readouterr().out.count("|order_timeouts/timeout|") == 2
     with pytest.raises(FileExistsError):
         run("stream_order_timeouts", "--backfill=2", orders=orders)
 

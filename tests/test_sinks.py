@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from shopsignals.sinks import console
 from shopsignals.sinks.keyed import KeyedTable
 from shopsignals.sinks.tables import write_table
 from shopsignals.workspace import materialize, shared_folder
@@ -53,6 +54,11 @@ def test_an_upsert_that_died_while_replacing_a_partition_loses_nothing(spark, ou
     assert rows(spark.read.parquet(output), "id", "value") == [(1, "a"), (2, "B"), (11, "c")]
 
 
+def test_the_console_prints_every_row(spark, capsys):
+    console.show(spark.range(250), "numbers")
+    assert capsys.readouterr().out.count("|numbers|") == 250
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     stored = materialize(spark.range(3), "numbers")
     assert rows(stored) == [(0,), (1,), (2,)]
