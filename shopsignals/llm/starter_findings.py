@@ -29,7 +29,7 @@ _LIVE_PATHS = "", "", "", "config/production.yml", ".env", "src/client.py", "dep
 _OTHER_PATHS = "", "", "", "docs/setup.md", "tests/fixtures/user.json", "poetry.lock", "src/client.py", "app.ini"
 
 
-def starter_findings(spark: SparkSession, rounds: int = 150, seed: int = 0) -> DataFrame:
+def starter_findings(spark: SparkSession, rounds: int = 300, seed: int = 0) -> DataFrame:
     """About twenty findings per round, as ``train_secret_model`` takes them; the same ones for the same seed."""
     draw = _Draw(seed)
     kinds = (draw.secrets, _LIVE_PATHS, True), (draw.false_alarms, _OTHER_PATHS, False)
@@ -64,13 +64,14 @@ class _Draw(random.Random):
         )
 
     def secrets(self) -> Iterator[str]:
-        yield self.choice(["AKIA", "ASIA"]) + self.noise(_CAPITALS, 16)
+        yield self.choice(["AKIA", "ASIA"]) + self.noise(self.choice([_CAPITALS, string.ascii_uppercase]), 16)
         yield self.choice(_PREFIXES) + self.noise(_ALPHANUMERIC, 24, 60)
         yield "eyJ" + ".".join(self.noise(_ALPHANUMERIC + "_-", 20, 90) for _ in range(3))
         yield "-----BEGIN PRIVATE KEY-----\n" + "\n".join(self.noise(_BASE64, 64) for _ in range(self.randint(1, 5)))
         yield f"postgres://app:{self.noise(_ALPHANUMERIC, 8, 24)}@db.example.com"
         yield f"Authorization: Bearer {self.noise(self.choice([_HEX, _BASE64]), 20, 64)}"
-        yield self.assigned(self.noise(self.choice([_HEX, _HEX.upper()]), 12, 64))
+        yield self.assigned(self.noise(self.choice([_HEX, _HEX.upper()]), 24, 64))
+        yield self.assigned(self.noise(self.choice([_HEX, _HEX.upper(), string.digits]), 10, 24))
         yield self.assigned(self.noise(self.choice([_ALPHANUMERIC, _BASE64]), 12, 64))
         yield self.assigned(self.noise(_ALPHANUMERIC, 6, 20) + self.noise("!#$%&*@?", 0, 3))
         yield f"the {self.choice(_KEY_NAMES)} is {self.noise(self.choice([_HEX, _ALPHANUMERIC]), 24, 48)}"
