@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopsignals.llm import arrays
-from shopsignals.llm.arrays import changes, lists, offsets_of, text_udf, unpack
+from shopsignals.llm.arrays import changes, lists, offsets_of, text_udf, unpack, valid_text
 
 # How byte-level tokenizers cut a text into words; merges never cross these cuts. What a letter or a number
 # is follows the Unicode version of the installed ``regex``, which matters for the newest characters only.
@@ -77,10 +77,14 @@ class Tokenizer:
         in_order = by_word.take(np.concatenate(per_text))
         return lists(in_order.values, in_order.offsets.to_numpy()[offsets_of([len(words) for words in per_text])])
 
-    def decode(self, ids: pa.Array) -> pa.Array:
-        numbers = ids.flatten().fill_null(_NONE).to_numpy()
-        data, offsets = unpack(self.tokens.take(pa.array(numbers, mask=(numbers < 0) | (numbers >= len(self.tokens)))))
-        return arrays.pack(data, offsets[offsets_of(ids.value_lengths().fill_null(0).to_numpy())])
+    def decode(self, ids: pa.Array) -> Iterator[pa.Array]:
+        """The bytes that each list of ids spells, a bounded number of ids at a time."""
+        lengths = ids.value_lengths().fill_null(0).to_numpy()
+        for start, end in arrays.slice_bounds(lengths, _SYMBOLS_AT_ONCE):
+            numbers = ids[start:end].flatten().fill_null(_NONE).to_numpy()
+            known = pa.array(numbers, mask=(numbers < 0) | (numbers >= len(self.tokens)))
+            data, offsets = unpack(self.tokens.take(known))
+            yield arrays.pack(data, offsets[offsets_of(lengths[start:end])])
 
     def _words(self, text: str) -> Iterator[str]:
         """Added tokens are cut out first, the longest first, and each is one word."""
@@ -108,11 +112,20 @@ def decode(docs: DataFrame, tokenizer: Tokenizer, ids_column: str = "ids", outpu
 
     def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for ids in batches:
-            for start, end in arrays.slice_bounds(ids.value_lengths().fill_null(0).to_numpy(), _SYMBOLS_AT_ONCE):
-                yield tokenizer.decode(ids[start:end])
+            yield from tokenizer.decode(ids)
 
-    spelled = F.arrow_udf(spell, "binary")(ids_column)
-    return docs.withColumn(output, F.make_valid_utf8(spelled.cast("string")))
+    return docs.withColumn(output, valid_text(F.arrow_udf(spell, "binary")(ids_column)))
+
+
+def round_trip(docs: DataFrame, tokenizer: Tokenizer, text_column: str = "text") -> DataFrame:
+    """Add ``ids`` as ``encode`` does and ``decoded`` as ``decode`` does, with one Python worker per task, not two."""
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = tokenizer.encode(texts)
+        return pa.StructArray.from_arrays([ids, pa.concat_arrays(list(tokenizer.decode(ids)))], ["ids", "spelled"])
+
+    result = text_udf(both, "struct<ids: array<int>, spelled: binary>", _INDEX_BYTES)(F.col(text_column))
+    return docs.withColumns({"ids": result.ids, "decoded": valid_text(result.spelled)})
 
 
 class _PairIndex:

@@ -113,8 +113,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids, and of the text they decode to."""
-    tokenizer = default_tokenizer()
-    return bpe.decode(bpe.encode(table(spark, data_dir, "documents"), tokenizer), tokenizer, output="decoded").select(
+    return bpe.round_trip(table(spark, data_dir, "documents"), default_tokenizer()).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

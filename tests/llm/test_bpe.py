@@ -49,6 +49,7 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, tokenizer, library)
     rows = sorted(bpe.decode(bpe.encode(docs, tokenizer), tokenizer, output="decoded").collect())
     assert [row.ids for row in rows] == expected_ids(library, texts)
     assert [row.decoded for row in rows] == [text or "" for text in texts]
+    assert sorted(bpe.round_trip(docs, tokenizer).collect()) == rows
     assert bpe.decode(bpe.encode(documents(spark, []), tokenizer), tokenizer).isEmpty()
 
 
