@@ -38,8 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ``ids``, and whether they decode to its text."""
-    tokenizer = queries.default_tokenizer()
-    return bpe.decode(bpe.encode(docs, tokenizer), tokenizer, output="decoded").select(
+    return bpe.round_trip(docs, queries.default_tokenizer()).select(
         "doc_id",
         "source",
         F.size("ids").cast("long").alias("n_tokens"),
