@@ -89,15 +89,6 @@ def member_spans(events: DataFrame, keys: Sequence[str], member: str, window: Sl
     return pieces.groupBy(*keys, "first", "last").agg(F.count("*").alias("cnt"))
 
 
-def clip_spans(spans: DataFrame, first: Column | None = None, last: Column | None = None) -> DataFrame:
-    """Restrict spans to the windows from ``first`` to ``last``; an absent or null bound is open."""
-    if first is not None:
-        spans = spans.withColumn("first", F.greatest("first", first))
-    if last is not None:
-        spans = spans.withColumn("last", F.least("last", last))
-    return spans.where(F.col("first") <= F.col("last"))
-
-
 def count_steps(
     spans: DataFrame, keys: Sequence[str], window: SlidingWindow, measures: Sequence[str] = ("cnt",)
 ) -> DataFrame:

@@ -15,6 +15,7 @@ from shopsignals.streaming.output import StreamOutput
 from shopsignals.streaming.patterns import SPREAD, queued_events, queues
 from shopsignals.streaming.replay import replay_logs
 from shopsignals.streaming.state import Step, publish_in_event_time
+from shopsignals.workspace import cached
 
 PAIRS_SCHEMA = (
     "tx_id string, pay_seq bigint, order_id bigint, pay_ts timestamp, "
@@ -61,10 +62,11 @@ def start_reconcile_payments(
     def publish(step: Step, released: DataFrame, strays: DataFrame) -> None:
         current = queued_events(released, "tx_id", "is_pay")
         ledger = current.withColumn("order_id", F.col("order_id").cast("bigint")).select(strays.columns).union(strays)
-        outcomes = analysis.reconcile_first_come(ledger, pay_wait, receipt_wait)
         wait_ends = F.coalesce(plus("pay_ts", pay_wait), plus("receipt_ts", receipt_wait))
         is_waiting = (F.col("status") != "matched") & (F.col("tx_id") != "") & (wait_ends >= step.watermark)
-        output.append(outcomes.where(~is_waiting.eqNullSafe(True)), "reconciliation", step.batch_id, route_by="status")
+        with cached(ledger):
+            outcomes = analysis.reconcile_first_come(ledger, pay_wait, receipt_wait).where(~is_waiting.eqNullSafe(True))
+            output.append(outcomes, "reconciliation", step.batch_id, route_by="status")
 
     # An order id may be null, so it passes through the state as text.
     held = entries.withColumn("order_id", F.col("order_id").cast("string"))

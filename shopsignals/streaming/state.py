@@ -146,11 +146,14 @@ def publish_in_event_time(
     """
 
     def handle(batch_id: int, arrived: DataFrame, *parts: DataFrame) -> None:
-        times = parts[0].select("watermark").unionByName(arrived.select(epoch_time()), allowMissingColumns=True)
-        watermark, earliest = times.agg(F.max("watermark"), F.min("time")).first()
+        decided = [part.where("is_result") if "is_result" in part.columns else part for part in parts]
+        facts = parts[0].select("watermark").unionByName(arrived.select(epoch_time()), allowMissingColumns=True)
+        for part in decided:
+            facts = facts.unionByName(part.select(F.lit(True).alias("any_result")), allowMissingColumns=True)
+        watermark, earliest, any_result = facts.agg(F.max("watermark"), F.min("time"), F.max("any_result")).first()
         if watermark is not None and earliest is not None and earliest < watermark:
             output.append(arrived.where(F.col("event_ts") < instant(watermark)), f"{job}_late", batch_id)
-        decided = (part.where("is_result") if "is_result" in part.columns else part for part in parts)
-        publish(Step(batch_id, instant(watermark)), *(part.drop("is_result", "watermark") for part in decided))
+        if any_result:
+            publish(Step(batch_id, instant(watermark)), *(part.drop("is_result", "watermark") for part in decided))
 
     return output.for_each_batch_of([arrivals, *results], job, handle)
