@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from shopsignals import filesystem
 from shopsignals.llm.arrays import SLICE_BYTES
 from shopsignals.operators.joins import lookup_join
+from shopsignals.workspace import materialize
 
 # The columns of a record that are stored as one header field each.
 FIELDS = {
@@ -82,7 +83,9 @@ def deduplicate(records: DataFrame, min_bytes: int = 0) -> DataFrame:
     headers = records.where(is_candidate).select("payload_digest", "record_id", _precedence("url").alias("original"))
     originals = headers.groupBy("payload_digest").agg(F.min("original").alias("original"), F.count("*").alias("copies"))
     copies = lookup_join(headers.drop("original"), originals.where(F.col("copies") > 1), ["payload_digest"], "inner")
-    verdicts = copies.where(F.col("record_id") != F.col("original.record_id")).drop("copies").distinct()
+    later = copies.where(F.col("record_id") != F.col("original.record_id")).drop("copies").distinct()
+    # Once stored, the verdicts have a known size; if they are few, no payload is shuffled to meet them.
+    verdicts = materialize(later, "revisits")
 
     original = F.col("original")
     revisit = {
@@ -98,7 +101,7 @@ def deduplicate(records: DataFrame, min_bytes: int = 0) -> DataFrame:
     changes = {
         name: F.when(original.isNull() | ~is_candidate, F.col(name)).otherwise(new) for name, new in revisit.items()
     }
-    return lookup_join(records, verdicts, ["record_id", "payload_digest"]).withColumns(changes).select(*RECORD)
+    return records.join(verdicts, ["record_id", "payload_digest"], "left").withColumns(changes).select(*RECORD)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
