@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from shopsignals.llm import links
 from shopsignals.llm.arrays import lists, pack, unpack, whole
 from shopsignals.llm.quantizer import SUBSPACE_WIDTH, Quantizer
+from shopsignals.llm.training import bounded_sample
 from shopsignals.llm.vectors import Grid, identified, is_usable, matrix
 from shopsignals.operators.joins import lookup_join
 from shopsignals.workspace import materialize
@@ -62,7 +63,7 @@ def link_embeddings(
 
     count, width = classes.agg(F.count("*"), F.max(F.size("vector"))).first()
     if count:
-        sample = classes.orderBy(F.xxhash64("vector", F.lit(seed))).limit(sample_rows).select("vector").toArrow()
+        sample = bounded_sample(classes.select("vector"), sample_rows, "vector", F.lit(seed)).toArrow()
         index = _Index.fit(sample["vector"], count, width, threshold, recall, np.random.default_rng(seed))
         entry = F.arrow_udf(index.entries, _ENTRY)("vector").alias("entry")
         entries = materialize(classes.select("*", entry).select(*classes.columns, "entry.*"), "vector-index")

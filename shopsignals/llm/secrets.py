@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from shopsignals.llm.arrays import text_udf, valid_text
 from shopsignals.llm.forest import Forest
+from shopsignals.llm.training import bounded_sample
 
 
 class Rule(NamedTuple):
@@ -134,7 +135,7 @@ def train_secret_model(
     """
     words = re.compile("|".join(map(re.escape, sorted(dictionary, key=len, reverse=True))))
     labelled = findings.select("candidate", _path(path_column), F.col(label_column).cast("boolean").alias("label"))
-    examples = labelled.dropna().orderBy(F.xxhash64("candidate", "path", "label")).limit(max_examples).collect()
+    examples = bounded_sample(labelled.dropna(), max_examples, *labelled.columns).collect()
     rows = [_features(Candidate(*example.candidate), example.path, words) for example in examples]
     labels = [example.label for example in examples]
     return SecretModel(Forest.fit(np.array(rows or [[0.0]]), np.array(labels or [True]), trees, depth, seed), words)

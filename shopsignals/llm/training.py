@@ -1,4 +1,4 @@
-"""What the text classifiers share: a bounded sample of labelled texts, and fitting a logistic model to it."""
+"""What the trained operators share: bounded samples to learn from, and fitting a logistic model."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections import deque
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsignals.llm.arrays import valid_text
@@ -18,6 +18,15 @@ _HISTORY = 10
 _TOLERANCE = 1e-7
 
 
+def bounded_sample(rows: DataFrame, limit: int, *identity: Column | str) -> DataFrame:
+    """The ``limit`` rows whose ``identity`` hashes lowest.
+
+    Rows that hash far too high to be among them are filtered out first, or every task would hand in ``limit`` rows.
+    """
+    lot, share = F.xxhash64(*identity), (1.1 * limit + 200) / max(rows.count(), 1)
+    return rows.where(lot / 2.0**64 + 0.5 <= share).orderBy(lot).limit(limit)
+
+
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label_column: str, id_column: str, text_column: str, limit: int
 ) -> DataFrame:
@@ -29,7 +38,7 @@ def labelled_sample(
     given = labels.select(F.col(id_column).alias("id"), F.col(label_column).try_cast("double").alias("label"))
     agreed = given.groupBy("id").agg(F.min("label").alias("label"), F.max("label").alias("highest"))
     usable = agreed.where(F.col("label").isin(0, 1) & (F.col("label") == F.col("highest"))).drop("highest")
-    chosen = usable.join(texts, "id", "left_semi").orderBy(F.xxhash64("id"), "id").limit(limit)
+    chosen = bounded_sample(usable.join(texts, "id", "left_semi"), limit, "id")
     examples = texts.join(F.broadcast(chosen), "id").groupBy("id", "label").agg(F.min("text").alias("text"))
     return examples.withColumn("text", valid_text(F.col("text")))
 
