@@ -104,7 +104,10 @@ def text_udf(
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for start, end in slice_bounds(text_sizes(texts), slice_bytes):
-                yield function(texts[start:end])
+                result = function(texts[start:end])
+                # Workers outlive their tasks, and Arrow's allocator would keep what each slice has freed.
+                pa.default_memory_pool().release_unused()
+                yield result
 
     udf = F.arrow_udf(apply, returns)
     return lambda text: udf(valid_text(text))
