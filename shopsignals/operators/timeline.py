@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+from shopsignals.workspace import materialize
+
 EVENT_ORDER = ("event_ts", "seq")
 ARRIVAL_ORDER = ("seq",)
 
@@ -132,7 +134,11 @@ class Timeline:
         return replace(uncut, cuts=tuple(cut for own in samples if len(own) > harmless for cut in own[stride::stride]))
 
     def scan(self, rows: DataFrame, *passes: Mapping[str, Running]) -> DataFrame:
-        """Add one column per running value. A pass may use the columns of earlier passes; all share a shuffle."""
+        """Add one column per running value. A pass may use the columns of earlier passes; all share a shuffle.
+
+        If keys are cut, each pass at once summarises their slices into a small stored table. The result
+        then reads ``rows`` once, however many passes or further scans build on it.
+        """
         if not self.cuts:
             for values in passes:
                 rows = rows.withColumns({name: value.over(self.keys, self.order) for name, value in values.items()})
@@ -160,7 +166,7 @@ class Timeline:
         within_slice = rows.withColumns({name: value.over(group, self.order) for name, value in values.items()})
         # One row per slice of a cut key, so about 2 * MAX_SLICES at most, whatever the input's size.
         same_slice = [F.col(name).eqNullSafe(F.col(f"_of{name}")) for name in group]
-        joined = within_slice.join(F.broadcast(carried), same_slice, "left")
+        joined = within_slice.join(F.broadcast(materialize(carried, "slice-summaries")), same_slice, "left")
         whole = {name: value.combine(F.col(name), F.col(f"_carried_{name}")) for name, value in values.items()}
         return joined.withColumns(whole).drop(*carried.columns)
 

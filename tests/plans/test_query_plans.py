@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from shopsignals.operators.timeline import SLICE_ROWS_SETTING
 from shopsignals.plans.ads import analysis as ads
 from shopsignals.plans.items import analysis as items
 from shopsignals.plans.logins import analysis as logins
@@ -60,6 +61,18 @@ def test_plans_stay_in_the_jvm_with_few_shuffles(plan_of, analysis, feeds, shuff
     assert plan.count("Exchange ") <= shuffles
 
 
+@pytest.mark.parametrize(
+    "analysis, feed, shuffles",
+    [(shoppers.visitor_sessions, BEHAVIOR, 3), (orders.order_timeouts, ORDERS, 1), (ads.cap_clicks, AD_CLICKS, 1)],
+)
+def test_sliced_keys_add_no_scan_of_the_log_to_a_plan(spark, plan_of, analysis, feed, shuffles):
+    with setting(spark, SLICE_ROWS_SETTING, 3), setting(spark, "spark.sql.shuffle.partitions", 200):
+        plan = plan_of(analysis, feed)
+    assert "slice-summaries" in plan
+    assert len(re.findall(r"FileScan .*_log\.parquet", plan)) == 1
+    assert plan.count("Exchange hashpartitioning") <= shuffles
+
+
 def test_filters_and_columns_reach_the_scan(plan_of):
     scan = re.search(r"PushedFilters: (.*), ReadSchema: (.*)", plan_of(items.hot_items, BEHAVIOR))
     assert "EqualTo(behavior,pv)" in scan[1] and "IsNotNull(item_id)" in scan[1]
