@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -72,9 +74,23 @@ def read_text_in_sequence(spark: SparkSession, source: str, register: str) -> Da
 
 
 def _read_numbered(spark: SparkSession, source: str) -> DataFrame:
-    # Both passes must split the files alike. By default the splits follow the number of cores, which
-    # changes as executors come and go, so the session keeps the current number from here on.
-    if spark.conf.get(_SPLITS_SETTING, None) is None:
-        spark.conf.set(_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
-    lines = with_origin(spark.read.text(source, recursiveFileLookup=True))
+    lines = _scan_in_fixed_blocks(spark, source)
     return number_lines(lines, materialize(count_blocks(lines), "text-blocks"))
+
+
+def _scan_in_fixed_blocks(spark: SparkSession, source: str) -> DataFrame:
+    """A scan ``with_origin`` that splits the files alike whenever it runs.
+
+    Splits follow the settings of the session that opened the files, and by default the number of cores, which
+    changes as executors come and go. So a copy of the session opens them, with the present number fixed.
+    """
+    opener = spark.newSession()
+    wanted = {_SPLITS_SETTING: str(spark.sparkContext.defaultParallelism), **spark.conf.getAll}
+    for name, value in wanted.items() - opener.conf.getAll.items():
+        opener.conf.set(name, value)
+    view = f"lines_{uuid.uuid4().hex}"
+    with_origin(opener.read.text(source, recursiveFileLookup=True)).createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

@@ -3,6 +3,7 @@ from __future__ import annotations
 import gzip
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopsignals.sources.feeds import ACCESS, LOGINS, ORDERS
 from shopsignals.sources.loads import read_loads, split_into_loads
@@ -21,6 +22,17 @@ def test_lines_are_numbered_by_path_and_position_however_files_are_split(spark,
         assert rows(read_text(spark, str(tmp_path))) == list(enumerate(texts))
 
 
+def test_numbering_neither_changes_the_session_nor_follows_its_later_settings(spark, tmp_path):
+    texts = [f"line {number}" for number in range(900)]
+    (tmp_path / "a.log").write_text("\n".join(texts))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 700), setting(spark, "spark.sql.files.openCostInBytes", 1):
+        lines = read_text(spark, str(tmp_path))
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+    assert lines.sparkSession is spark
+    assert lines.select(F.spark_partition_id()).distinct().count() > 8
+    assert rows(lines) == list(enumerate(texts))
+
+
 def test_all_three_layouts_give_the_same_events(spark, tmp_path):
     (tmp_path / "logins.csv").write_text(f"1,192.0.2.1,fail,{T0 + 5}\n")
     table(spark, LOGINS.log_schema, [(0, 1, "192.0.2.1", "fail", T0 + 5)]).write.parquet(str(tmp_path / "log"))
