@@ -147,6 +147,7 @@ def _add_stream_options(job: argparse.ArgumentParser, start: Callable) -> None:
     pace.add_argument("--every", type=duration, help="keep running at this pace, instead of stopping when idle")
     job.add_argument("--files-per-batch", type=int, help="take at most this many new files per batch")
     job.add_argument("--echo", action="store_true", help="also print the appended rows")
+    job.add_argument("--keep-late", action="store_true", help="keep the events that counts, rankings and matches miss")
     if "requests" in inspect.signature(start).parameters:
         job.add_argument("--zone", help="the time zone in which the web server writes its times; default: UTC")
     if "landing" not in inspect.signature(start).parameters:
@@ -177,6 +178,7 @@ def _run_stream(
     output: str,
     every: str | None = None,
     echo: bool = False,
+    keep_late: bool = False,
     layout: str | None = None,
     files_per_batch: int | None = None,
     batches: int | None = None,
@@ -185,7 +187,7 @@ def _run_stream(
 ) -> None:
     if fit_delay and batches is None:
         raise ValueError("--fit-delay needs --backfill, as the disorder of a live feed is not known beforehand")
-    destination = StreamOutput(output, every, echo)
+    destination = StreamOutput(output, every, echo, keep_late)
     inputs = [name for name in inspect.signature(start).parameters if name in _STREAM_FEEDS]
     sources = {_STREAM_FEEDS[name]: options.pop(name) for name in inputs}
     if batches is not None:

@@ -16,7 +16,7 @@ from shopsignals.sources.feeds import AD_CLICKS
 from shopsignals.streaming.clock import IN_ORDER, due, due_time, require_arrival_order, watermarked
 from shopsignals.streaming.output import StreamOutput
 from shopsignals.streaming.replay import replay_logs
-from shopsignals.streaming.sliding import live_sliding_counts
+from shopsignals.streaming.sliding import start_sliding_counts
 from shopsignals.workspace import cached
 
 COUNTS_SCHEMA = "window_end timestamp, province string, cnt bigint"
@@ -27,8 +27,8 @@ def start_ad_clicks_by_province(
     clicks: DataFrame, output: StreamOutput, size: Duration = SIZE, slide: Duration = SLIDE, delay: Duration = IN_ORDER
 ) -> list[StreamingQuery]:
     """Append each sliding window's clicks per province to ``ad_clicks_by_province`` when it closes."""
-    counts = live_sliding_counts(clicks, ["province"], SlidingWindow.of(size, slide), delay)
-    return output.publish(counts, "ad_clicks_by_province")
+    window = SlidingWindow.of(size, slide)
+    return start_sliding_counts(clicks, output, "ad_clicks_by_province", ["province"], window, delay)
 
 
 def start_ad_click_blacklist(

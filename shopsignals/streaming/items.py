@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shopsignals.functions.filters import present
 from shopsignals.functions.times import Duration
 from shopsignals.operators.ranking import top_n
 from shopsignals.operators.windows import SlidingWindow
-from shopsignals.plans.behavior import views
+from shopsignals.plans.behavior import is_view, views
 from shopsignals.plans.items.analysis import PLACES, SIZE, SLIDE
 from shopsignals.sources.feeds import BEHAVIOR
+from shopsignals.streaming import missed
 from shopsignals.streaming.clock import IN_ORDER, due_time, in_each_window, watermarked
 from shopsignals.streaming.output import StreamOutput
 from shopsignals.streaming.replay import replay_logs
@@ -32,8 +34,9 @@ def start_hot_items(
     The state is one count per open window and item. A late view is left out of the windows that have
     closed and still counts in the others.
     """
+    timed, window = watermarked(behavior, delay), SlidingWindow.of(size, slide)
     closed = (
-        in_each_window(views(watermarked(behavior, delay), "item_id"), SlidingWindow.of(size, slide))
+        in_each_window(views(timed, "item_id"), window)
         .groupBy("due", "item_id")
         .agg(F.count("*").alias("cnt"))
         .select(due_time().alias("window_end"), "item_id", "cnt")
@@ -43,7 +46,8 @@ def start_hot_items(
         rankings = top_n(counts, ["window_end"], "cnt", "item_id", n).select("window_end", "rank", "item_id", "cnt")
         output.append(rankings, "hot_items", batch_id)
 
-    return output.for_each_batch_of([closed], "hot_items", rank)
+    closes = F.when(is_view() & present("item_id"), window.end(window.first("event_ts")))
+    return missed.for_each_batch(closed, output, "hot_items", rank, missed.Missed("hot_items_late", timed, closes))
 
 
 def stream_hot_items(spark: SparkSession, data_dir: str) -> DataFrame:

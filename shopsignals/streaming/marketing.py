@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,7 +14,7 @@ from shopsignals.sources.feeds import MARKETING
 from shopsignals.streaming.clock import IN_ORDER
 from shopsignals.streaming.output import StreamOutput
 from shopsignals.streaming.replay import replay_logs
-from shopsignals.streaming.sliding import live_sliding_counts
+from shopsignals.streaming.sliding import start_sliding_counts
 
 COUNTS_SCHEMA = "window_start timestamp, window_end timestamp, channel string, behavior string, cnt bigint"
 
@@ -25,8 +27,10 @@ def start_channel_counts(
     delay: Duration = IN_ORDER,
 ) -> list[StreamingQuery]:
     """Append each sliding window's counts per channel and behavior to ``channel_counts`` when it closes."""
-    counts = live_sliding_counts(marketing, CHANNEL_AND_BEHAVIOR, SlidingWindow.of(size, slide), delay, is_engagement())
-    return output.publish(with_window_start(counts, size), "channel_counts")
+    window, finish = SlidingWindow.of(size, slide), partial(with_window_start, size=size)
+    return start_sliding_counts(
+        marketing, output, "channel_counts", CHANNEL_AND_BEHAVIOR, window, delay, is_engagement(), finish
+    )
 
 
 def stream_channel_counts(spark: SparkSession, data_dir: str) -> DataFrame:

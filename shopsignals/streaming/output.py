@@ -38,11 +38,14 @@ class StreamOutput:
 
     The job runs a batch ``every`` so often, or without it works off what has arrived and stops.
     With ``echo``, appended rows are also printed, labelled with their table and route.
+    With ``keep_late``, counts, item rankings and the band join keep their late events, as detectors always
+    do. That costs a cached copy of each batch, and must be chosen at the job's first start.
     """
 
     folder: str
     every: Duration | None = None
     echo: bool = False
+    keep_late: bool = False
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}"

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopsignals.functions.times import Duration, plus
+from shopsignals.plans.orders.analysis import is_pay
 from shopsignals.plans.payments import analysis
 from shopsignals.plans.payments.analysis import LOWER, PAY_WAIT, RECEIPT_WAIT, UPPER, is_traceable
 from shopsignals.sources.feeds import ORDERS, RECEIPTS
+from shopsignals.streaming import missed
 from shopsignals.streaming.clock import IN_ORDER, due, due_time, is_end_marker, require_arrival_order, watermarked
 from shopsignals.streaming.output import StreamOutput
 from shopsignals.streaming.patterns import SPREAD, queued_events, queues
@@ -38,11 +40,14 @@ def start_match_payments(
     Even copies of one event are shared by ``spread`` squared tasks, each of which gets a ``spread``-th of either side.
     """
     require_arrival_order(orders, receipts)
-    timed = (watermarked(events, delay) for events in (orders, receipts))
-    sides = (events.select(*events.drop("event_ts").columns, due("event_ts", "event_ts")) for events in timed)
+    orders, receipts = watermarked(orders, delay), watermarked(receipts, delay)
+    sides = (side.select(*side.drop("event_ts").columns, due("event_ts", "event_ts")) for side in (orders, receipts))
     pairs = analysis.match_payments(*sides, lower, upper, spread)
     times = {name: due_time(name) for name in ("pay_ts", "receipt_ts")}
-    return output.publish(pairs.withColumns(times), "payment_matches")
+    closes = F.when(is_traceable(), F.col("event_ts"))
+    late_pays = missed.Missed("payment_matches_late_pays", orders, F.when(is_pay(), closes))
+    late_receipts = missed.Missed("payment_matches_late_receipts", receipts, closes)
+    return missed.publish(pairs.withColumns(times), output, "payment_matches", late_pays, late_receipts)
 
 
 def start_reconcile_payments(

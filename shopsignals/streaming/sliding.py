@@ -7,28 +7,37 @@ open windows, however many events there are.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shopsignals.functions.times import Duration
 from shopsignals.operators.windows import SlidingWindow, expand_steps
 from shopsignals.streaming.clock import never_due, watermarked
+from shopsignals.streaming.output import StreamOutput
 from shopsignals.streaming.state import combine, wake_after, watermark_of
 
 
-def live_sliding_counts(
-    events: DataFrame, keys: Sequence[str], window: SlidingWindow, delay: Duration, counted: Column | None = None
-) -> DataFrame:
-    """``window_end``, the keys and ``cnt`` of every non-empty window, once the watermark closes it.
+def start_sliding_counts(
+    events: DataFrame,
+    output: StreamOutput,
+    table: str,
+    keys: Sequence[str],
+    window: SlidingWindow,
+    delay: Duration,
+    counted: Column | None = None,
+    finish: Callable[[DataFrame], DataFrame] = lambda counts: counts,
+) -> list[StreamingQuery]:
+    """Append ``window_end``, the keys and ``cnt`` of every non-empty window, after ``finish``, once it closes.
 
-    ``counted`` is a condition on the keys; other events only advance the watermark. A late event
-    is left out of the windows that have closed and still counts in the others.
+    ``counted`` is a condition on the keys; other events only advance the watermark. A late event is left out
+    of the windows that have closed and still counts in the others. With ``keep_late``, ``TABLE_late`` lists it.
     """
     bounds = window.first("event_ts").alias("first"), window.last("event_ts").alias("last")
     wanted = watermarked(events, delay).where(F.lit(True) if counted is None else counted)
@@ -44,18 +53,33 @@ def live_sliding_counts(
             timeoutConf=GroupStateTimeout.EventTimeTimeout,
         )
     )
-    return expand_steps(steps, [*keys, "cnt"], window)
+
+    def counts(closed: DataFrame) -> DataFrame:
+        return finish(expand_steps(closed.where(F.col("cnt") > 0), [*keys, "cnt"], window))
+
+    def keep_late(batch_id: int, closed: DataFrame, arrived: DataFrame) -> None:
+        if notice := closed.where(F.col("cnt") == 0).first():
+            output.append(arrived.where(window.first("event_ts") < notice["first"]), f"{table}_late", batch_id)
+        output.append(counts(closed), table, batch_id)
+
+    if output.keep_late:
+        return output.for_each_batch_of([steps, wanted], table, keep_late)
+    return output.publish(counts(steps), table)
 
 
 def _advance(
     key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState, keys: tuple[str, ...], size: int, slide: int
 ) -> Iterator[pd.DataFrame]:
-    """Add a key's new spans to its change points, and emit the steps of the windows that have closed."""
-    first_open = (watermark_of(state) - size) // slide + 1
+    """Add a key's new spans to its change points, and emit the steps of the windows that have closed.
+
+    If a span came too late for one of its windows, a further step without a count names the first open window.
+    """
+    first_open, any_late = (watermark_of(state) - size) // slide + 1, False
     points, changes = (np.frombuffer(stored, "<i8") for stored in state.getOption or (b"", b""))
     points, changes = _merge_changes([points, [first_open]], [changes, [0]])
     for spans in () if state.hasTimedOut else arrivals:
         first, last, cnt = spans[["first", "last", "cnt"]].to_numpy(np.int64).T
+        any_late |= (first < first_open).any()
         rises, falls = np.maximum(first, first_open), np.maximum(last + 1, first_open)
         points, changes = _merge_changes([points, rises, falls], [changes, cnt, -cnt])
 
@@ -70,7 +94,10 @@ def _advance(
         wake_after(state, points[pending[0]] * slide + size - 1)
     else:
         state.remove()
-    yield steps[steps["cnt"] > 0].assign(**dict(zip(keys, key)))
+    names = dict(zip(keys, key))
+    yield steps[steps["cnt"] > 0].assign(**names)
+    if any_late:
+        yield pd.DataFrame({"first": [first_open], "last": first_open, "cnt": 0, **names})
 
 
 def _merge_changes(points: list, changes: list) -> tuple[np.ndarray, np.ndarray]:

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shopsignals.functions.filters import present
 from shopsignals.functions.times import Duration, window_end
 from shopsignals.operators.bitmaps import build_bitmaps
-from shopsignals.plans.behavior import views
+from shopsignals.plans.behavior import is_view, views
 from shopsignals.plans.traffic.analysis import SIZE
 from shopsignals.plans.traffic.summaries import BITS, MULTIPLIER, BitmapStore, hashed_views
 from shopsignals.sources.feeds import BEHAVIOR
+from shopsignals.streaming import missed
 from shopsignals.streaming.clock import IN_ORDER, due, due_time, watermarked
 from shopsignals.streaming.output import StreamOutput
 from shopsignals.streaming.replay import replay_logs
@@ -24,8 +26,9 @@ def start_page_views(
     behavior: DataFrame, output: StreamOutput, size: Duration = SIZE, delay: Duration = IN_ORDER
 ) -> list[StreamingQuery]:
     """Append each window's view count to ``page_views`` when the window closes."""
-    windowed = views(watermarked(behavior, delay)).select(due(window_end("event_ts", size)))
-    return output.publish(_count_per_window(windowed), "page_views")
+    timed = watermarked(behavior, delay)
+    counts = _count_per_window(views(timed).select(due(window_end("event_ts", size))))
+    return missed.publish(counts, output, "page_views", _missed_views("page_views", timed, size))
 
 
 def start_unique_visitors(
@@ -35,9 +38,10 @@ def start_unique_visitors(
 
     The state is one row per open window and user, spread by user.
     """
-    viewed = views(watermarked(behavior, delay), "user_id")
-    visitors = viewed.select(due(window_end("event_ts", size)), "user_id").groupBy("due", "user_id").count()
-    return output.publish(_count_per_window(visitors), "unique_visitors")
+    timed = watermarked(behavior, delay)
+    viewed = views(timed, "user_id").select(due(window_end("event_ts", size)), "user_id")
+    counts = _count_per_window(viewed.groupBy("due", "user_id").count())
+    return missed.publish(counts, output, "unique_visitors", _missed_views("unique_visitors", timed, size, "user_id"))
 
 
 def start_visitor_bitmap_upsert(
@@ -53,14 +57,21 @@ def start_visitor_bitmap_upsert(
     The state is the non-zero 64-bit words of the open windows' bitmaps. The words that a batch touches are
     merged into the stored bitmaps and recounted, so a repeated batch changes nothing.
     """
-    hashed = hashed_views(watermarked(behavior, delay), bits, multiplier)
+    timed = watermarked(behavior, delay)
+    hashed = hashed_views(timed, bits, multiplier)
     words = build_bitmaps(hashed.select("bit_offset", due(window_end("event_ts", size))), "bit_offset", "due")
 
     def upsert(_: int, touched: DataFrame) -> None:
         BitmapStore(touched.sparkSession, output.folder, size, bits, multiplier, BITMAP_COUNTS).add(touched)
 
     bitmaps = words.select(due_time().alias("window_end"), "word", "bits")
-    return output.for_each_batch_of([bitmaps], "visitor_bitmaps", upsert, mode="update")
+    late = _missed_views(BITMAP_COUNTS, timed, size, "user_id")
+    return missed.for_each_batch(bitmaps, output, "visitor_bitmaps", upsert, late, mode="update")
+
+
+def _missed_views(table: str, timed: DataFrame, size: Duration, *needed: str) -> missed.Missed:
+    closes = F.when(is_view() & present("event_ts", *needed), window_end("event_ts", size))
+    return missed.Missed(f"{table}_late", timed, closes)
 
 
 def _count_per_window(windowed: DataFrame) -> DataFrame:
