@@ -46,21 +46,26 @@ _STEM_BYTES = (4, 5, 6, 7, 8)
 # A term enters the model from this log-likelihood ratio (G statistic) between the labels.
 _LEAST_EVIDENCE = 8.0
 _FILTER_BITS = 20
-# A term counts in full once in this many words, and for less if it is rarer.
-_FULL_WEIGHT_WORDS = 200
+# The spans among which cross-validation chooses; the first wins a tie.
+_SPANS = (800, 200, 50)
+_FOLDS = 3
 _SPARSITY, _SMOOTHING, _RIDGE = 0.3, 1e-2, 0.005
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``weights`` for the sorted fingerprints ``terms``."""
+    """``weights`` for the sorted fingerprints ``terms``; one counts in full if it comes once in ``span`` words."""
 
     terms: np.ndarray
     weights: np.ndarray
     bias: float
+    span: int
 
     def probabilities(self, texts: pa.Array) -> pa.Array:
-        return pa.array(sigmoid(_Design.of(texts, self.terms).times(self.weights) + self.bias))
+        return pa.array(sigmoid(self.logits(_Design.of(texts, self.terms))))
+
+    def logits(self, rates: _Design) -> np.ndarray:
+        return rates.saturated(self.span).times(self.weights) + self.bias
 
 
 def train_toxicity(
@@ -77,7 +82,9 @@ def train_toxicity(
     """Fit a model to at most ``max_examples`` labelled documents, as many sentence pairs, and ``max_terms`` terms.
 
     ``pairing_weight`` is the price of a squared difference between the logits of a sentence and its twin;
-    0 gives a plain classifier. Null and conflicting labels are ignored. Without any, every score is 0.5.
+    0 gives a plain classifier. Labellers differ on whether one insult makes a long text toxic, so how dense a
+    term must be to count in full is chosen by cross-validation on the examples. Null and conflicting labels
+    are ignored. Without any, every score is 0.5.
     """
     examples = materialize(
         labelled_sample(docs, labels, label_column, id_column, text_column, max_examples), "examples"
@@ -88,8 +95,17 @@ def train_toxicity(
     rows = examples.select("id", "label", describe(F.col("text")).alias("design")).toArrow().sort_by("id")
     twins = counterfactuals(examples, identity_terms).orderBy(F.xxhash64("sentence", "twin")).limit(max_examples)
     pairs = twins.select(*(describe(F.col(name)).alias(name) for name in twins.columns)).toArrow()
-    designs = (_Design.from_arrow(column) for column in (rows["design"], pairs["sentence"], pairs["twin"]))
-    return _fit(terms, rows["label"].to_numpy(), *designs, pairing_weight)
+    texts, *paired = (_Design.from_arrow(column) for column in (rows["design"], pairs["sentence"], pairs["twin"]))
+    toxic, folds = rows["label"].to_numpy(), np.arange(len(rows)) % _FOLDS
+
+    def fit(span: int, used: np.ndarray) -> ToxicityModel:
+        return _fit(terms, span, toxic[used], texts.only(used), *paired, pairing_weight)
+
+    def loss_when_left_out(span: int) -> float:
+        parts = (folds == fold for fold in range(_FOLDS))
+        return sum(log_loss(fit(span, ~part).logits(texts.only(part)), toxic[part])[0] for part in parts)
+
+    return fit(min(_SPANS, key=loss_when_left_out), np.ones(len(rows), bool))
 
 
 def score_toxicity(
@@ -158,7 +174,7 @@ def _count_terms(texts: pa.Array, labels: np.ndarray) -> pa.RecordBatch:
 
 
 class _Design(NamedTuple):
-    """A sparse matrix with a row per text and a column per term."""
+    """A sparse matrix with a row per text and a column per term, at first of the term's share of the words."""
 
     rows: np.ndarray
     columns: np.ndarray
@@ -177,8 +193,7 @@ class _Design(NamedTuple):
         places = np.searchsorted(terms[:-1], fingerprints[likely])
         known = terms[places] == fingerprints[likely]
         rows, columns, counts = count_pairs(documents[likely][known], places[known])
-        values = np.sqrt(np.minimum(counts * _FULL_WEIGHT_WORDS / lengths[rows], 1))
-        return cls(rows, columns.astype(np.int32), values.astype(np.float32), len(texts))
+        return cls(rows, columns.astype(np.int32), (counts / lengths[rows]).astype(np.float32), len(texts))
 
     @classmethod
     def from_arrow(cls, cells: pa.ChunkedArray) -> _Design:
@@ -190,6 +205,14 @@ class _Design(NamedTuple):
         cells = pa.StructArray.from_arrays([self.columns, self.values], ["column", "value"])
         return lists(cells, np.searchsorted(self.rows, np.arange(self.height + 1)))
 
+    def saturated(self, span: int) -> _Design:
+        return self._replace(values=np.sqrt(np.minimum(self.values * span, 1)))
+
+    def only(self, wanted: np.ndarray) -> _Design:
+        kept = wanted[self.rows]
+        rows = (np.cumsum(wanted) - 1)[self.rows[kept]]
+        return _Design(rows, self.columns[kept], self.values[kept], np.count_nonzero(wanted))
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows, self.values * weights[self.columns], self.height)
 
@@ -198,9 +221,16 @@ class _Design(NamedTuple):
 
 
 def _fit(
-    terms: np.ndarray, labels: np.ndarray, texts: _Design, sentences: _Design, twins: _Design, pairing_weight: float
+    terms: np.ndarray,
+    span: int,
+    labels: np.ndarray,
+    texts: _Design,
+    sentences: _Design,
+    twins: _Design,
+    pairing_weight: float,
 ) -> ToxicityModel:
     width = len(terms)
+    texts, sentences, twins = (rates.saturated(span) for rates in (texts, sentences, twins))
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, bias = point[:-1], point[-1]
@@ -213,4 +243,4 @@ def _fit(
         return value, np.append(slopes, errors.sum()) + 2 * _RIDGE * point
 
     point = minimize(objective, width + 1)
-    return ToxicityModel(terms, point[:-1], float(point[-1]))
+    return ToxicityModel(terms, point[:-1], float(point[-1]), span)

@@ -64,6 +64,18 @@ def test_pairing_stops_neutral_mentions_from_being_flagged(spark):
     assert insult == repeated > 0.9 and at_the_end > 0.9 and empty == null < 0.05
 
 
+@pytest.mark.parametrize("lone_insult_is_toxic", [False, True])
+def test_the_labels_decide_whether_one_insult_makes_a_long_text_toxic(spark, lone_insult_is_toxic):
+    # Made up for the test: texts of 400 words with no insult, one, or a dozen.
+    draw, insults = random.Random(11), [0, 0, 1, 12]
+    rows = [(n, " ".join(words(draw, 400) + ["dunce"] * insults[n % 4])) for n in range(240)]
+    toxic = [(n, int(insults[n % 4] > (0 if lone_insult_is_toxic else 1))) for n in range(240)]
+    model = train_toxicity(documents(spark, rows), frame(spark, "doc_id long, toxic int", toxic[:200]))
+    scored = score_toxicity(documents(spark, rows[200:]), model).orderBy("doc_id").collect()
+    assert model.span == (800 if lone_insult_is_toxic else 50)
+    assert [(row.doc_id, int(row.score >= 0.3)) for row in scored] == toxic[200:]
+
+
 @pytest.mark.parametrize("label", [None, 0, 1])
 def test_classifiers_with_no_labels_or_one_kind(spark, label):
     docs = frame(
