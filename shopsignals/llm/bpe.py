@@ -9,24 +9,20 @@ from __future__ import annotations
 
 import heapq
 import json
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, count, pairwise
+from itertools import count, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopsignals.llm import arrays
 from shopsignals.llm.arrays import changes, lists, offsets_of, text_udf, unpack, valid_text
-
-# How byte-level tokenizers cut a text into words; merges never cross these cuts. What a letter or a number
-# is follows the Unicode version of the installed ``regex``, which matters for the newest characters only.
-WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from shopsignals.llm.pretokens import cut_words
 
 # One index covers this much of a partition's text: the more, the fewer words are merged twice.
 _INDEX_BYTES = 6 << 20
@@ -64,18 +60,10 @@ class Tokenizer:
         return cls(pa.array(tokens, pa.large_binary()), byte_ids, np.array(merges, np.int32).reshape(-1, 3), added)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        numbers: dict[str, int] = defaultdict(count().__next__)
-        per_text = [np.fromiter(map(numbers.__getitem__, self._words(text.as_py())), np.int32) for text in texts]
-        data, offsets = unpack(pa.array(list(numbers), pa.large_string()))
-        symbols = self.byte_ids[data]
-        for token in self.added.keys() & numbers.keys():
-            start, end = offsets[numbers[token]], offsets[numbers[token] + 1]
-            symbols[start], symbols[start + 1 : end] = self.added[token], _NONE
-
-        symbols = _PairIndex(self.merges, symbols, offsets).merge_all()
-        by_word = lists(symbols[symbols != _NONE], offsets_of(symbols != _NONE)[offsets])
-        in_order = by_word.take(np.concatenate(per_text))
-        return lists(in_order.values, in_order.offsets.to_numpy()[offsets_of([len(words) for words in per_text])])
+        words, text_offsets = cut_words(texts, self.added)
+        words = words.dictionary_encode()
+        in_order = self._encode_words(words.dictionary).take(words.indices)
+        return lists(in_order.values, in_order.offsets.to_numpy()[text_offsets])
 
     def decode(self, ids: pa.Array) -> Iterator[pa.Array]:
         """The bytes that each list of ids spells, a bounded number of ids at a time."""
@@ -86,13 +74,18 @@ class Tokenizer:
             data, offsets = unpack(self.tokens.take(known))
             yield arrays.pack(data, offsets[offsets_of(lengths[start:end])])
 
-    def _words(self, text: str) -> Iterator[str]:
-        """Added tokens are cut out first, the longest first, and each is one word."""
-        present = sorted((token for token in self.added if token in text), key=len, reverse=True)
-        parts = regex.split(f"({'|'.join(map(regex.escape, present))})", text) if present else [text]
-        return chain.from_iterable(
-            [part] if part in self.added else regex.findall(WORD_PATTERN, part) for part in parts
-        )
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        data, offsets = unpack(words)
+        symbols = self.byte_ids[data]
+        places = pc.index_in(pa.array(list(self.added), pa.binary()), words).to_pylist()
+        for place, number in zip(places, self.added.values()):
+            if place is not None:
+                start, end = offsets[place : place + 2]
+                symbols[start], symbols[start + 1 : end] = number, _NONE
+
+        symbols = _PairIndex(self.merges, symbols, offsets).merge_all()
+        left = np.flatnonzero(symbols != _NONE)
+        return lists(symbols[left], np.searchsorted(left, offsets))
 
 
 def encode(docs: DataFrame, tokenizer: Tokenizer, text_column: str = "text", output: str = "ids") -> DataFrame:
