@@ -59,6 +59,13 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     system.deleteOnExit(location)
 
 
+def release_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Let a folder of ``make_temporary_folder`` go ahead of time. Any other path is left alone."""
+    system, location = _resolve(spark, path)
+    if system.cancelDeleteOnExit(location):
+        system.delete(location, True)
+
+
 def first_data_file(spark: SparkSession, path: str) -> str | None:
     """The path of one visible file at or below ``path``, which may be a glob."""
     system, location = _resolve(spark, path)

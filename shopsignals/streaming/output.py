@@ -14,7 +14,7 @@ from shopsignals import filesystem
 from shopsignals.functions.times import Duration, interval_text
 from shopsignals.sinks import console
 from shopsignals.sinks.tables import read_table
-from shopsignals.workspace import cached, setting
+from shopsignals.workspace import cached, scratch_scope, setting
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -72,8 +72,11 @@ class StreamOutput:
     def for_each_batch(
         self, rows: DataFrame, job: str, handle: BatchHandler, mode: str = "append"
     ) -> list[StreamingQuery]:
-        """Run ``handle`` on every micro-batch. After a failure it is run again on the same batch."""
-        return [self._writer(rows, job).outputMode(mode).foreachBatch(handle).start()]
+        """Run ``handle`` on every micro-batch. After a failure it is run again on the same batch.
+
+        The scratch tables of a batch end with it, so a job can run for any length of time.
+        """
+        return [self._writer(rows, job).outputMode(mode).foreachBatch(scratch_scope()(handle)).start()]
 
     def for_each_batch_of(
         self, streams: Sequence[DataFrame], job: str, handle: Callable[..., None], mode: str = "append"

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,20 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+class _Scopes(threading.local):
+    """Each thread's open scratch scopes, the innermost last."""
+
+    def __init__(self) -> None:
+        self.open: list[ExitStack] = []
+
+    def __reduce__(self) -> tuple:
+        """Code travels to executors together with its globals; there, no scope is open."""
+        return type(self), ()
+
+
+_scopes = _Scopes()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder every executor can reach. Only a local session may go without naming one."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -26,12 +41,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Create a new, empty folder in the shared folder that lasts until the application ends."""
+    """A new, empty folder in the shared folder. It lasts until its ``scratch_scope`` or the application ends."""
     folder = f"{shared_folder(spark)}/shopsignals-{label}-{uuid.uuid4().hex}"
     filesystem.make_temporary_folder(spark, folder)
+    if _scopes.open:
+        _scopes.open[-1].callback(filesystem.release_temporary_folder, spark, folder)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders that this thread makes within a block when it ends. Nothing may read them later."""
+    with ExitStack() as scope:
+        _scopes.open.append(scope)
+        scope.callback(_scopes.open.pop)
+        yield
+
+
 def materialize(rows: DataFrame, label: str, release_shuffles: bool = False) -> DataFrame:
     """Write ``rows`` to a scratch table and read it back.
 
@@ -39,10 +65,18 @@ def materialize(rows: DataFrame, label: str, release_shuffles: bool = False) ->
     checks before it picks a join strategy. With ``release_shuffles``, Spark frees the disk that the
     write's shuffles took at once, instead of at the next garbage collection.
     """
-    spark = rows.sparkSession
+    return materialize_result(rows.sparkSession, lambda: rows, label, release_shuffles)
+
+
+def materialize_result(
+    spark: SparkSession, compute: Callable[[], DataFrame], label: str, release_shuffles: bool = False
+) -> DataFrame:
+    """As ``materialize`` for what ``compute`` returns; the scratch tables that it made on the way are then freed."""
     path = f"{scratch_folder(spark, label)}/rows"
-    with setting(spark, _SHUFFLE_CLEANUP_SETTING, "true") if release_shuffles else nullcontext():
-        rows.write.parquet(path)
+    with scratch_scope():
+        rows = compute()
+        with setting(spark, _SHUFFLE_CLEANUP_SETTING, "true") if release_shuffles else nullcontext():
+            rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -6,10 +6,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from shopsignals import filesystem
 from shopsignals.sinks import console
 from shopsignals.sinks.keyed import KeyedTable
 from shopsignals.sinks.tables import write_table
-from shopsignals.workspace import materialize, shared_folder
+from shopsignals.streaming.output import StreamOutput, wait_for
+from shopsignals.workspace import materialize, materialize_result, shared_folder
 from tests.events import rows, table
 
 SCHEMA = "id bigint, value string"
@@ -65,6 +67,35 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def scratch_tables(spark, label: str) -> list[str]:
+    return filesystem.matching_paths(spark, f"{shared_folder(spark)}/shopsignals-{label}-*")
+
+
+def test_a_stored_result_frees_the_tables_made_for_it_and_no_others(spark):
+    given = materialize(spark.range(3), "given")
+    result = materialize_result(spark, lambda: materialize(given.where("id > 0"), "on-the-way"), "result")
+    assert scratch_tables(spark, "on-the-way") == []
+    assert (rows(result), given.count()) == ([(1,), (2,)], 3)
+
+
+def test_a_live_job_keeps_no_scratch_table_beyond_its_batch(spark, output, tmp_path):
+    spark.range(6, numPartitions=3).write.parquet(str(tmp_path / "numbers"))
+    numbers = spark.readStream.schema("id bigint").option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "numbers"))
+    seen = []
+
+    def handle(batch, _):
+        seen.append((materialize(batch, "of-a-batch").count(), len(scratch_tables(spark, "of-a-batch"))))
+
+    wait_for(StreamOutput(output).for_each_batch(numbers, "numbers", handle))
+    assert seen == [(2, 1)] * 3
+    assert scratch_tables(spark, "of-a-batch") == []
+
+
+def test_only_folders_made_as_temporary_can_be_released(spark, tmp_path):
+    filesystem.release_temporary_folder(spark, str(tmp_path))
+    assert tmp_path.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
