@@ -1,12 +1,17 @@
 """A corpus in blocks of equal size, and corpus-wide lookups of the fingerprints that each block holds.
 
 Text has a fingerprint every few bytes, too many to shuffle as rows. Instead a block *asks* about its
-distinct fingerprints in one packed row per bucket, and each bucket *answers* in the same order. A
-fingerprint therefore reaches its bucket once per block, however many documents contain it.
+distinct fingerprints in one packed row, a *parcel*, per bucket, and each bucket *answers* in the same order.
+A fingerprint therefore reaches its bucket once per block, however many documents contain it.
+
+There are as many buckets as blocks, so in a large corpus a parcel would hold next to nothing. Blocks and
+buckets then form *bands* of the square root of their number, and parcels are repacked on their way by one
+relay per pair of bands. A relay holds as many fingerprints as a block, and the answers are the same.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -18,6 +23,8 @@ from pyspark.sql import functions as F
 from shopsignals.llm.arrays import changes, pack, unpack
 
 BLOCK_BYTES = 4 << 20
+# Up to this many blocks, parcels are full enough that relays would not pay for their two further shuffles.
+DIRECT_BLOCKS = 1 << 15
 
 # What a row weighs besides its text, so that empty texts fill blocks too.
 _ROW_BYTES = 64
@@ -62,32 +69,34 @@ class Blocks:
         fingerprint's ``starts``; it returns one answer for each. About one fingerprint in several thousand
         is pooled with another, so answers may only steer work: they must not be taken as proof of equality.
         """
-        buckets = self.count
+        buckets, is_relayed = self.count, self.count > DIRECT_BLOCKS
+        band = math.isqrt(buckets) if is_relayed else 1
+        routing = {"places": np.uint16} if is_relayed else {}
+        contents = {"keys": np.uint32, **facts, **routing}
 
         def send(block: pa.Table) -> pa.Table:
             fingerprints, values = ask(_numbered(block))
-            bucket = ((fingerprints >> _HALF) * np.uint64(buckets) >> _HALF).astype(np.int64)
-            starts = np.flatnonzero(changes(bucket))
-            offsets = np.append(starts, len(bucket))
-            cells = {name: pack(values[name].astype(dtype), offsets) for name, dtype in facts.items()}
-            sender = np.full(len(starts), block["block"][0].as_py())
-            keys = pack(fingerprints.astype(np.uint32), offsets)
-            return pa.table({"block": sender, "bucket": bucket[starts], "keys": keys, **cells})
+            bands, places = np.divmod(((fingerprints >> _HALF) * np.uint64(buckets) >> _HALF).astype(np.int64), band)
+            values = {"keys": fingerprints, "places": places, **values}
+            entries = {name: values[name].astype(dtype) for name, dtype in contents.items()}
+            return _parcels(("block", block["block"][0].as_py()), ("bucket", bands), entries)
 
         def answer(questions: pa.Table) -> pa.Table:
             keys, offsets = unpack(questions["keys"], np.uint32)
             tagged = np.sort(keys.astype(np.uint64) << _HALF | np.arange(len(keys), dtype=np.uint64))
             order, begins = tagged.astype(np.uint32), changes(tagged >> _HALF)
-            values = {name: unpack(questions[name], dtype)[0][order] for name, dtype in facts.items()}
-            senders = np.repeat(questions["block"].to_numpy(), np.diff(offsets))[order]
+            values = {name: unpack(questions[name], dtype)[0][order] for name, dtype in (facts | routing).items()}
+            senders = np.repeat(questions["block"].to_numpy() * band, np.diff(offsets))[order] + values.pop("places", 0)
             decided = decide(starts=np.flatnonzero(begins), block=senders, **values)
             answers = np.empty(len(keys), decided.dtype)
             answers[order] = decided[np.cumsum(begins) - 1]
-            return questions.select(["block", "bucket"]).append_column("answers", pack(answers, offsets))
+            return questions.select(["block", "bucket", *routing]).append_column("answers", pack(answers, offsets))
 
-        asked = ", ".join(["block long, bucket long, keys binary", *(f"{name} binary" for name in facts)])
-        questions = self.rows.groupBy("block").applyInArrow(send, asked)
-        return questions.groupBy("bucket").applyInArrow(answer, "block long, bucket long, answers binary")
+        questions = self.rows.groupBy("block").applyInArrow(send, _parcel_schema(*contents))
+        if is_relayed:
+            questions = _relay(questions, "block", "bucket", band)
+        answers = questions.groupBy("bucket").applyInArrow(answer, _parcel_schema(*routing, "answers"))
+        return _relay(answers, "bucket", "block", band).drop("places") if is_relayed else answers
 
 
 def read_answers(answers: pa.Table, dtype: type) -> np.ndarray:
@@ -103,6 +112,41 @@ def place_in_block(rows: np.ndarray) -> np.ndarray:
     return rows & 0xFFFFFFFF
 
 
+def _parcel_schema(*contents: str) -> str:
+    return ", ".join(["block long, bucket long", *(f"{name} binary" for name in contents)])
+
+
+def _parcels(sender: tuple[str, int], receivers: tuple[str, np.ndarray], entries: dict[str, np.ndarray]) -> pa.Table:
+    """A row per receiver, from entries that are sorted by theirs. Either address comes with its column's name."""
+    (sender_column, origin), (receiver_column, destinations) = sender, receivers
+    starts = np.flatnonzero(changes(destinations))
+    cells = {name: pack(values, np.append(starts, len(destinations))) for name, values in entries.items()}
+    return pa.table({sender_column: np.full(len(starts), origin), receiver_column: destinations[starts], **cells})
+
+
+def _relay(parcels: DataFrame, sender: str, receiver: str, band: int) -> DataFrame:
+    """Repack parcels from one sender to a band of receivers as parcels from a band of senders to one receiver.
+
+    ``places`` says for each entry which member of the band is meant. Entries end up in the order of their senders.
+    """
+    contents = [name for name in parcels.columns if name not in (sender, receiver, "places")]
+
+    def repack(arrived: pa.Table) -> pa.Table:
+        arrived = arrived.sort_by(sender)
+        places, offsets = unpack(arrived["places"], np.uint16)
+        order = np.argsort(places, kind="stable")
+        sender_bands, sender_places = np.divmod(arrived[sender].to_numpy(), band)
+        entries = {"places": np.repeat(sender_places.astype(np.uint16), np.diff(offsets))[order]}
+        for name in contents:
+            packed = unpack(arrived[name])[0]
+            entries[name] = packed.view(f"u{len(packed) // len(places)}")[order]
+        receivers = arrived[receiver][0].as_py() * band + places[order].astype(np.int64)
+        return _parcels((sender, sender_bands[0]), (receiver, receivers), entries)
+
+    banded = parcels.withColumn("band", F.floor(F.col(sender) / band))
+    return banded.groupBy("band", receiver).applyInArrow(repack, parcels.schema)
+
+
 def _numbered(block: pa.Table) -> pa.Table:
     ordered = block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     return ordered.append_column("row", pa.array(ordered["block"].to_numpy() << 32 | np.arange(len(ordered))))
