@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shopsignals.operators.graphs import connected_components
 from shopsignals.operators.joins import lookup_join
-from shopsignals.workspace import materialize
+from shopsignals.workspace import materialize, materialize_result
 
 SUMMARY = "row long, n_links long, root long"
 
@@ -40,7 +40,7 @@ def merge_summaries(summaries: DataFrame) -> DataFrame:
     totals = F.sum("n_links").alias("n_links"), F.min("root").alias("node"), F.collect_set("root").alias("roots")
     rows = materialize(summaries.groupBy("row").agg(*totals), "linked-rows")
     bridges = rows.select(F.col("node").alias("source"), F.explode("roots").alias("target"))
-    nodes = materialize(connected_components(bridges), "linked-roots")
+    nodes = materialize_result(rows.sparkSession, lambda: connected_components(bridges), "linked-roots")
     names = nodes.groupBy("component").agg(F.min("node").alias("smallest"))
     named = lookup_join(rows, lookup_join(nodes, names, ["component"]), ["node"])
     return named.select("row", "n_links", F.coalesce("smallest", "node").alias("component_id"))
