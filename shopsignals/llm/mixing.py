@@ -11,6 +11,7 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -117,6 +118,24 @@ def mix(
     return Mix(docs, key, plan)
 
 
+def number_in_stored_order(docs: DataFrame, output: str = "position") -> DataFrame:
+    """Add the column ``output``, replacing one of that name: each row's place in a stored ``training_order``, from 0.
+
+    Spark reads Parquet files by size rather than by name, so the order is recovered from where the rows are stored.
+    Rows that do not come straight from files get rising numbers in the order they have.
+    """
+    try:
+        origin = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        return docs.withColumn(output, F.monotonically_increasing_id())
+    placed = docs.select(F.struct("*").alias("doc"), origin.file_path.alias("path"), origin.row_index.alias("row"))
+    file, rows = F.xxhash64("path").alias("file"), F.col("rows")
+    lengths = placed.groupBy("path").agg((F.max("row") + 1).alias("rows"))
+    starts = lengths.select(file, (F.sum(rows).over(Window.orderBy("path")) - rows).alias("start"))
+    joined = placed.select("doc", "row", file).join(materialize(starts, "file-starts"), "file")
+    return joined.select(F.col("doc").withField(output, F.col("start") + F.col("row")).alias("doc")).select("doc.*")
+
+
 def _curve(weights: Sequence[float]) -> Column:
     if not weights or min(weights) < 0:
         raise ValueError("a schedule needs at least one weight, and none may be negative")

@@ -4,8 +4,9 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from shopsignals.llm.mixing import by_name, in_rotation, mix
+from shopsignals.llm.mixing import by_name, in_rotation, mix, number_in_stored_order
 from shopsignals.llm.queries import CURRICULUM
 from tests.llm.corpus import frame, unordered, with_clashes
 
@@ -80,3 +81,19 @@ def test_tables_without_words(spark, rows):
     planned = mix(sourced(spark, rows), CURRICULUM)
     assert [tuple(row)[:5] for row in planned.account().collect()] == [(1, 0, 0, 0.0, 0)] * len(rows)
     assert planned.training_order().isEmpty()
+
+
+def test_a_stored_order_is_recovered_although_larger_files_are_read_first(spark, output):
+    ordered = spark.range(400, numPartitions=4).select("id", F.repeat(F.md5(F.col("id").cast("string")), "id"))
+    with_clashes(ordered.toDF("id", "text"), "position doc row file path _metadata").write.parquet(output)
+    stored = spark.read.parquet(output)
+    assert stored.first().id > 0
+    numbered = number_in_stored_order(stored)
+    assert numbered.columns == stored.columns
+    assert sorted(numbered.select("id", "position").collect()) == [(place, place) for place in range(400)]
+    assert number_in_stored_order(stored.where("id < 0")).isEmpty()
+
+
+def test_rows_that_are_not_stored_are_numbered_as_they_come(spark):
+    numbered = number_in_stored_order(spark.range(9, 0, -1, numPartitions=3))
+    assert [row.id for row in numbered.orderBy("position").collect()] == list(range(9, 0, -1))
