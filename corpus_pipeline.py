@@ -6,12 +6,14 @@ columns of ``documents``.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignals.llm import bpe, jaccard, mixing, quality, queries, secrets
 from shopsignals.llm.starter_findings import starter_findings
-from shopsignals.workspace import materialize
+from shopsignals.workspace import materialize_result
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,10 +39,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ``ids``, and whether they decode to its text."""
-    return bpe.round_trip(docs, queries.default_tokenizer()).select(
+    """Each row's ``position`` in training, its token ``ids``, and whether they decode to its text."""
+    return bpe.round_trip(mixing.number_in_stored_order(docs), queries.default_tokenizer()).select(
         "doc_id",
         "source",
+        "position",
         F.size("ids").cast("long").alias("n_tokens"),
         "ids",
         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"),
@@ -57,8 +60,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table, storing each result as Parquet in the shared folder."""
+    """Apply the stages to the ``documents`` table. Of each, only the result stays in the shared folder, as Parquet."""
     docs = queries.table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name, release_shuffles=True)
+        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir), name, release_shuffles=True)
     return docs
