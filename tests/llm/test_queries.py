@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shopsignals.llm import queries
-from shopsignals.workspace import materialize
+from shopsignals.workspace import materialize, setting
 from tests.sql import assert_matches, statement
 
 CREDENTIAL = r'AKIA[A-Z0-9]{16}|(?i:password=[0-9a-f]{18}|token = "[0-9a-f]{40})'
@@ -58,3 +58,12 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, data_dir):
     draws = Counter(row.doc_id for row in mixed)
     assert set(mixed) < set(redacted) and 1 < max(draws.values()) <= 3
     assert Counter(row.doc_id for row in tokens) == draws and all(row.round_trip for row in tokens)
+
+
+def test_the_pipeline_numbers_its_tokens_in_training_order(spark, data_dir, monkeypatch):
+    ordered = corpus_pipeline.mix_sources(spark, queries.table(spark, data_dir, "documents"), data_dir)
+    expected = list(enumerate(row.doc_id for row in ordered.collect()))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-2:])
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        tokens = corpus_pipeline.run(spark, data_dir)
+    assert sorted(tokens.select("position", "doc_id").collect()) == expected
