@@ -26,6 +26,7 @@ from shopsignals.workspace import materialize
 
 _ENTRY = "struct<probes: array<int>, code: binary, error: float>"
 _VALUES_AT_ONCE = 1 << 20
+_SAMPLES_PER_CENTRE = 16
 # Allows for the rounding of single-precision table lookups.
 _SLACK = 1e-4
 
@@ -38,6 +39,7 @@ def link_embeddings(
     recall: float = 0.99,
     sample_rows: int = 32_768,
     slice_rows: int = 1_500,
+    list_rows: int = 1_500,
     seed: int = 0,
 ) -> DataFrame:
     """Link vectors whose cosine, in double precision, is ``threshold`` or more.
@@ -45,16 +47,16 @@ def link_embeddings(
     Returns a row per input row: ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the
     smallest id that links lead to, its own included) and ``kept`` (whether that is its own). No link is
     false. Enough lists are probed to find about the share ``recall`` of pairs right at the threshold, and more
-    of closer ones; ``measure_recall`` checks that. The index is fitted on at most ``sample_rows`` vectors and
-    has at most a sixteenth as many lists, so raise it for large tables. A task compares about ``slice_rows``
-    codes with as many queries, however full a list is.
+    of closer ones; ``measure_recall`` checks that. The index is fitted on at most ``sample_rows`` vectors. It
+    gets enough lists to keep their mean length within ``list_rows``, up to the square of a sixteenth of the sample
+    (four million by default). A task compares about ``slice_rows`` codes with as many queries, however full a list is.
 
     Rows with a null id, and vectors that are null, zero or hold a null or non-finite component, link with
     nothing. Shorter vectors are filled up with zeros. A repeated row is a copy like any other. Other
     columns are ignored.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("the threshold must be above 0 and at most 1")
+    if not (0 < threshold <= 1 and 0 < recall <= 1):
+        raise ValueError("the threshold and the recall must be above 0 and at most 1")
     vectors = identified(rows, id_column, vector_column)
     usable = vectors.where(_can_link())
     distinct = usable.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
@@ -64,7 +66,7 @@ def link_embeddings(
     count, width = classes.agg(F.count("*"), F.max(F.size("vector"))).first()
     if count:
         sample = bounded_sample(classes.select("vector"), sample_rows, "vector", F.lit(seed)).toArrow()
-        index = _Index.fit(sample["vector"], count, width, threshold, recall, np.random.default_rng(seed))
+        index = _Index.fit(sample["vector"], count, width, list_rows, threshold, recall, np.random.default_rng(seed))
         entry = F.arrow_udf(index.entries, _ENTRY)("vector").alias("entry")
         entries = materialize(classes.select("*", entry).select(*classes.columns, "entry.*"), "vector-index")
         tiles = _place_in_tiles(entries, slice_rows).groupBy("list", "code_slice", "query_slice")
@@ -152,13 +154,16 @@ class _Index:
         sample: pa.ChunkedArray,
         count: int,
         width: int,
+        list_rows: int,
         threshold: float,
         recall: float,
         random: np.random.Generator,
     ) -> _Index:
         width += -width % SUBSPACE_WIDTH
         units = _units(sample, width).astype(np.float32)
-        quantizer = Quantizer.fit(units, max(min(math.isqrt(count), len(units) // 16), 1), random)
+        most_centres = max(len(units) // _SAMPLES_PER_CENTRE, 1)
+        cells = min(math.isqrt(count), most_centres)
+        quantizer = Quantizer.fit(units, cells, random, min(math.ceil(count / cells / list_rows), most_centres))
         return cls(quantizer, width, quantizer.probes_for(units, threshold, recall, random), threshold)
 
     def entries(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

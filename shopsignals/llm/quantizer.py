@@ -11,38 +11,60 @@ SUBSPACE_WIDTH = 4
 _CODEWORDS = 64
 _ITERATIONS = 8
 _POINTS_PER_CENTRE = 64
-_ROWS_AT_ONCE = 1024
+_DISTANCES_AT_ONCE = 1 << 20
 _TRIAL_PAIRS = 2048
 
 
 @dataclass(frozen=True)
 class Quantizer:
-    """A vector belongs to the list of its nearest centroid; what is left of it is one codeword per subspace."""
+    """A vector belongs to the list with the nearest centre; what is left of it is one codeword per subspace.
+
+    A centre is one of the ``centroids`` plus one of the ``shifts``, which divide every centroid's cell alike. A
+    few thousand of each, as many as a bounded sample supports, thus make millions of lists.
+    """
 
     centroids: np.ndarray
+    shifts: np.ndarray
     codebooks: np.ndarray
 
     @classmethod
-    def fit(cls, sample: np.ndarray, lists: int, random: np.random.Generator) -> Quantizer:
-        centroids = _k_means(sample, lists, random)
+    def fit(cls, sample: np.ndarray, cells: int, random: np.random.Generator, divisions: int = 1) -> Quantizer:
+        centroids = _k_means(sample, cells, random)
         residuals = sample - centroids[_nearest(sample, centroids)]
-        return cls(centroids, np.stack([_k_means(part, _CODEWORDS, random) for part in _subspaces(residuals)]))
+        shifts = _k_means(residuals, divisions, random) if divisions > 1 else np.zeros_like(centroids[:1])
+        residuals -= shifts[_nearest(residuals, shifts)]
+        return cls(centroids, shifts, np.stack([_k_means(part, _CODEWORDS, random) for part in _subspaces(residuals)]))
+
+    def centres(self, lists: np.ndarray | int) -> np.ndarray:
+        cells, divisions = np.divmod(lists, len(self.shifts))
+        return self.centroids[cells] + self.shifts[divisions]
 
     def nearest_lists(self, units: np.ndarray, count: int) -> np.ndarray:
-        """Each vector's own list, followed by the next nearest."""
-        ranked = (np.argsort(_remoteness(part, self.centroids), kind="stable") for part in _parts(units))
-        return np.concatenate([order[:, :count].astype(np.int32) for order in ranked])
+        """Each vector's own list, followed by the next nearest.
+
+        They are sought in its nearest cells, as many as ``count`` rounded up to a power of two.
+        """
+        interplay, found = 2 * self.centroids @ self.shifts.T, []
+        beam = min(1 << (count - 1).bit_length(), len(self.centroids))
+        for part in _parts(units, len(self.centroids) + beam * len(self.shifts)):
+            by_cell = _remoteness(part, self.centroids)
+            cells = _lowest(by_cell, beam)
+            by_list = interplay[cells] + np.take_along_axis(by_cell, cells, axis=1)[:, :, None]
+            by_list += _remoteness(part, self.shifts)[:, None]
+            ranks, divisions = np.divmod(_lowest(by_list.reshape(len(part), -1), count), len(self.shifts))
+            found.append(np.take_along_axis(cells, ranks, axis=1) * len(self.shifts) + divisions)
+        return np.concatenate(found, dtype=np.int32)
 
     def encode(self, units: np.ndarray, own_lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A byte per vector and subspace, and how far each vector is from the point that its code stands for."""
-        parts = _subspaces(units - self.centroids[own_lists])
+        parts = _subspaces(units - self.centres(own_lists))
         codes = [_nearest(part, codebook) for part, codebook in zip(parts, self.codebooks)]
         missed = np.hstack([part - codebook[code] for part, codebook, code in zip(parts, self.codebooks, codes)])
         return np.stack(codes, axis=1).astype(np.uint8), np.linalg.norm(missed, axis=1)
 
     def squared_distances(self, list_number: int, codes: np.ndarray, queries: np.ndarray) -> np.ndarray:
         """Asymmetric distances, by table lookup, from one list's codes (rows) to exact queries (columns)."""
-        residuals = queries - self.centroids[list_number]
+        residuals = queries - self.centres(list_number)
         distances = np.tile(np.square(residuals).sum(axis=1), (len(codes), 1))
         for part, codebook, code in zip(_subspaces(residuals), self.codebooks, codes.T):
             distances += np.ascontiguousarray(_remoteness(part, codebook).T)[code]
@@ -62,17 +84,28 @@ class Quantizer:
 
         # The sample itself lies nearer to the centroids than other vectors do, so both ends are turned.
         one = turned(draw())
-        ours, theirs = (self.nearest_lists(end, len(self.centroids)) for end in (one, turned(one)))
-        needed = np.minimum((ours == theirs[:, :1]).argmax(axis=1), (theirs == ours[:, :1]).argmax(axis=1))
-        return int(np.quantile(needed, recall, method="higher")) + 1
+        other, tried = turned(one), 1
+        while True:
+            ours, theirs = self.nearest_lists(one, tried), self.nearest_lists(other, tried)
+            met = np.logical_or.accumulate((ours == theirs[:, :1]) | (theirs == ours[:, :1]), axis=1).mean(axis=0)
+            if met[-1] >= recall:
+                return max(int(np.searchsorted(met, recall)), tried // 2) + 1
+            tried *= 2
 
 
 def _subspaces(points: np.ndarray) -> list[np.ndarray]:
     return np.split(points, points.shape[1] // SUBSPACE_WIDTH, axis=1)
 
 
-def _parts(points: np.ndarray) -> list[np.ndarray]:
-    return np.array_split(points, len(points) // _ROWS_AT_ONCE + 1)
+def _parts(points: np.ndarray, distances_each: int) -> list[np.ndarray]:
+    step = _DISTANCES_AT_ONCE // distances_each + 1
+    return [points[start : start + step] for start in range(0, len(points), step)]
+
+
+def _lowest(values: np.ndarray, count: int) -> np.ndarray:
+    """The columns of each row's ``count`` lowest values, or of all if there are fewer, the lowest first."""
+    columns = np.argpartition(values, min(count, values.shape[1]) - 1)[:, :count]
+    return np.take_along_axis(columns, np.take_along_axis(values, columns, axis=1).argsort(kind="stable"), axis=1)
 
 
 def _remoteness(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -81,7 +114,7 @@ def _remoteness(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.concatenate([_remoteness(part, centres).argmin(axis=1) for part in _parts(points)])
+    return np.concatenate([_remoteness(part, centres).argmin(axis=1) for part in _parts(points, len(centres))])
 
 
 def _k_means(points: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:

@@ -71,12 +71,13 @@ def true_links(ids: list[int], vectors: np.ndarray) -> tuple[list[int], list[int
     return components(ids, np.argwhere(np.triu(normalized(vectors) @ normalized(vectors).T >= 0.9, 1)).tolist())
 
 
-def test_recall_is_high_even_for_pairs_at_the_threshold_and_no_link_is_false(spark):
+@pytest.mark.parametrize("list_rows", [1_500, 4], ids=["whole cells", "divided cells"])
+def test_recall_is_high_even_for_pairs_at_the_threshold_and_no_link_is_false(spark, list_rows):
     random = np.random.default_rng(6)
     originals = normalized(random.normal(size=(1_500, 48)))
     vectors = np.vstack([originals, 3 * at_cosine(random, originals, random.uniform(0.89, 0.92, len(originals)))])
     rows = embeddings(spark, enumerate(vectors.tolist()))
-    linked = link_embeddings(rows, sample_rows=1_000)
+    linked = link_embeddings(rows, sample_rows=1_000, list_rows=list_rows)
     found = linked.toArrow().sort_by("vec_id")["n_links"].to_numpy()
     expected = np.array(true_links(list(range(len(vectors))), vectors)[1])
     assert (found <= expected).all() and found.sum() >= 0.95 * expected.sum()
@@ -102,10 +103,23 @@ def test_odd_vectors(spark):
     assert link_embeddings(embeddings(spark, [])).isEmpty()
 
 
-def test_table_lookups_are_within_the_stated_error_of_true_distances():
+def test_divided_cells_reach_the_same_recall_with_fewer_comparisons():
+    random = np.random.default_rng(9)
+    sample, units = (normalized(random.normal(size=(size, 32))).astype(np.float32) for size in (512, 5_000))
+
+    def comparisons(divisions: int) -> int:
+        quantizer = Quantizer.fit(sample, 32, random, divisions)
+        probes = quantizer.nearest_lists(units, quantizer.probes_for(sample, 0.9, 0.99, random))
+        return np.bincount(probes[:, 0], minlength=32 * divisions)[probes].sum()
+
+    assert comparisons(32) < comparisons(1) / 3
+
+
+@pytest.mark.parametrize("divisions", [1, 3])
+def test_table_lookups_are_within_the_stated_error_of_true_distances(divisions):
     random = np.random.default_rng(8)
     units = normalized(random.normal(size=(600, 16))).astype(np.float32)
-    quantizer = Quantizer.fit(units, 4, random)
+    quantizer = Quantizer.fit(units, 4, random, divisions)
     members = units[quantizer.nearest_lists(units, 1)[:, 0] == 2]
     codes, errors = quantizer.encode(members, np.full(len(members), 2))
     looked_up = np.sqrt(np.maximum(quantizer.squared_distances(2, codes, units), 0))
