@@ -124,17 +124,22 @@ def _place_in_tiles(entries: DataFrame, slice_rows: int) -> DataFrame:
     visits = entries.select("*", F.posexplode(F.concat(F.slice("probes", 1, 1), "probes")).alias("visit", "list"))
     visits = visits.withColumn("is_query", F.col("visit") > 0).drop("visit")
     is_query = F.col("is_query")
+    # Most visits are queries, and of its entry a query needs only its own list.
+    probes = F.when(is_query, F.slice("probes", 1, 1)).otherwise(F.col("probes"))
+    visits = visits.withColumns({"probes": probes, "code": F.when(~is_query, F.col("code"))})
     sliced = visits.groupBy("list").agg(
         F.ceil(F.count_if(~is_query) / slice_rows).alias("code_slices"),
         F.ceil(F.count_if(is_query) / slice_rows).alias("query_slices"),
     )
+    # Once stored, the lists have a known size; if they are few, no vector is shuffled to meet them.
+    sliced = materialize(sliced.where(F.col("code_slices") > 0), "list-slices")
 
     def slices(count: str, only_own: Column) -> Column:
         own = F.array(F.pmod(F.xxhash64("row"), F.col(count)))
         return F.explode(F.when(only_own, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
 
     return (
-        lookup_join(visits, sliced.where(F.col("code_slices") > 0), ["list"], "inner")
+        visits.join(sliced, "list")
         .withColumn("code_slice", slices("code_slices", ~is_query))
         .withColumn("query_slice", slices("query_slices", is_query))
         .drop("code_slices", "query_slices")
@@ -181,8 +186,9 @@ class _Index:
         is_query, rows = tile["is_query"].to_numpy(), tile["row"].to_numpy()
         indexed, queries = np.flatnonzero(~is_query), np.flatnonzero(is_query)
         units = _units(tile["vector"], self.width)
-        codes = unpack(tile["code"])[0].reshape(len(tile), -1)[indexed]
-        probes = whole(tile["probes"]).flatten().to_numpy().reshape(len(tile), -1)
+        codes = unpack(tile["code"])[0].reshape(-1, self.width // SUBSPACE_WIDTH)
+        probes = whole(tile["probes"]).take(indexed).flatten().to_numpy().reshape(-1, self.probes)
+        homes = whole(tile["probes"]).take(queries).flatten().to_numpy()
 
         distances = self.quantizer.squared_distances(tile["list"][0].as_py(), codes, units[queries].astype(np.float32))
         reach = math.sqrt(2 - 2 * self.threshold) + tile["error"].to_numpy()[indexed]
@@ -190,9 +196,10 @@ class _Index:
 
         pairs, step = [], _VALUES_AT_ONCE // self.width + 1
         for start in range(0, len(near_codes), step):
-            one, other = indexed[near_codes[start : start + step]], queries[near_queries[start : start + step]]
+            code, query = near_codes[start : start + step], near_queries[start : start + step]
+            one, other = indexed[code], queries[query]
             # Two vectors that probe each other's lists meet twice, and count once.
-            counted = (rows[one] < rows[other]) | ~(probes[one] == probes[other, :1]).any(axis=1)
+            counted = (rows[one] < rows[other]) | ~(probes[code] == homes[query, None]).any(axis=1)
             one, other = one[counted], other[counted]
             similar = np.einsum("ij,ij->i", units[one], units[other]) >= self.threshold
             pairs.append((one[similar], other[similar]))
