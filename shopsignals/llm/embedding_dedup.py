@@ -71,12 +71,14 @@ def link_embeddings(
         entries = materialize(classes.select("*", entry).select(*classes.columns, "entry.*"), "vector-index")
         tiles = _place_in_tiles(entries, slice_rows).groupBy("list", "code_slice", "query_slice")
         found = links.merge_summaries(tiles.applyInArrow(lambda tile: index.search(tile), links.SUMMARY))
-        verdicts = classes.join(found, "row", "left").select(
-            "vector",
+        named = classes.select(_fingerprint(), "id", "copies", "row")
+        verdicts = named.join(found, "row", "left").select(
+            "fingerprint",
             (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
             F.coalesce("component_id", "id").alias("component_id"),
         )
-        alone = alone.union(lookup_join(usable, verdicts, ["vector"]).drop("vector"))
+        members = lookup_join(usable.select(_fingerprint(), "id"), verdicts, ["fingerprint"])
+        alone = alone.union(members.drop("fingerprint"))
     linked = alone.toDF("vec_id", "n_links", "component_id")
     return linked.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
@@ -112,6 +114,11 @@ def _can_link() -> Column:
     return is_usable() & F.exists("vector", lambda component: component != 0)
 
 
+def _fingerprint() -> Column:
+    """128 bits by which copies of a vector find its verdict, so that the vectors need not travel again."""
+    return F.array(*(F.xxhash64(F.lit(half), "vector") for half in range(2))).alias("fingerprint")
+
+
 def _units(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     rows = matrix(vectors, width)
     # An exact scaling by a power of two keeps the squares of huge and tiny components in range.
