@@ -3,6 +3,9 @@
 Every distinct vector is indexed in one inverted list and probes its nearest few. Table lookups rule out
 the codes that are too far away even allowing for their quantisation error, so they lose no link; the
 rest get an exact cosine. Only a pair in which neither vector probes the other's list is missed.
+
+A large family of near copies is cut into many lists, and the nearest few hold only part of it. Their centres
+lie among the members, so each vector also probes every list whose centre is within the distance of a link.
 """
 
 from __future__ import annotations
@@ -17,14 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsignals.llm import links
-from shopsignals.llm.arrays import lists, pack, unpack, whole
+from shopsignals.llm.arrays import lists, offsets_of, pack, unpack, whole
 from shopsignals.llm.quantizer import SUBSPACE_WIDTH, Quantizer
 from shopsignals.llm.training import bounded_sample
 from shopsignals.llm.vectors import Grid, identified, is_usable, matrix
 from shopsignals.operators.joins import lookup_join
 from shopsignals.workspace import materialize
 
-_ENTRY = "struct<probes: array<int>, code: binary, error: float>"
+_ENTRY = "struct<probes: array<int>, close_lists: array<int>, code: binary, error: float>"
 _VALUES_AT_ONCE = 1 << 20
 _SAMPLES_PER_CENTRE = 16
 # Allows for the rounding of single-precision table lookups.
@@ -47,7 +50,8 @@ def link_embeddings(
     Returns a row per input row: ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the
     smallest id that links lead to, its own included) and ``kept`` (whether that is its own). No link is
     false. Enough lists are probed to find about the share ``recall`` of pairs right at the threshold, and more
-    of closer ones; ``measure_recall`` checks that. The index is fitted on at most ``sample_rows`` vectors. It
+    of closer ones; ``measure_recall`` checks that. Members of a family of near copies probe all the lists around
+    them, so its cost grows with its square. The index is fitted on at most ``sample_rows`` vectors. It
     gets enough lists to keep their mean length within ``list_rows``, up to the square of a sixteenth of the sample
     (four million by default). A task compares about ``slice_rows`` codes with as many queries, however full a list is.
 
@@ -128,7 +132,8 @@ def _units(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 
 def _place_in_tiles(entries: DataFrame, slice_rows: int) -> DataFrame:
     """A row for each tile that a vector takes part in: as a code in its own list, and as a query where it probes."""
-    visits = entries.select("*", F.posexplode(F.concat(F.slice("probes", 1, 1), "probes")).alias("visit", "list"))
+    visited = F.concat(F.slice("probes", 1, 1), "probes", "close_lists")
+    visits = entries.select("*", F.posexplode(visited).alias("visit", "list")).drop("close_lists")
     visits = visits.withColumn("is_query", F.col("visit") > 0).drop("visit")
     is_query = F.col("is_query")
     # Most visits are queries, and of its entry a query needs only its own list.
@@ -178,6 +183,10 @@ class _Index:
         quantizer = Quantizer.fit(units, cells, random, min(math.ceil(count / cells / list_rows), most_centres))
         return cls(quantizer, width, quantizer.probes_for(units, threshold, recall, random), threshold)
 
+    @property
+    def link_distance(self) -> float:
+        return math.sqrt(2 - 2 * self.threshold)
+
     def entries(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         step = _VALUES_AT_ONCE // self.width + 1
         for vectors in batches:
@@ -186,8 +195,23 @@ class _Index:
                 probes = self.quantizer.nearest_lists(units, self.probes)
                 codes, errors = self.quantizer.encode(units, probes[:, 0])
                 rows = np.arange(len(units) + 1)
-                fields = lists(probes.reshape(-1), rows * self.probes), pack(codes, rows * codes.shape[1]), errors
-                yield pa.StructArray.from_arrays(fields, ["probes", "code", "error"])
+                visited = lists(probes.reshape(-1), rows * self.probes), self._close_lists(units, probes)
+                fields = *visited, pack(codes, rows * codes.shape[1]), errors
+                yield pa.StructArray.from_arrays(fields, ["probes", "close_lists", "code", "error"])
+
+    def _close_lists(self, units: np.ndarray, probes: np.ndarray) -> pa.Array:
+        """For each vector, the lists within the link distance that are not among its ``probes``."""
+        rows, close = self.quantizer.lists_within(units, self.link_distance)
+        further = ~np.isin(rows << 32 | close, np.arange(len(units))[:, None] << 32 | probes, assume_unique=True)
+        return lists(close[further], offsets_of(np.bincount(rows[further], minlength=len(units))))
+
+    def _visits(self, units: np.ndarray, probes: np.ndarray, homes: np.ndarray) -> np.ndarray:
+        """Whether each vector (rows) is a query in each of the lists ``homes`` (columns)."""
+        distinct, columns = np.unique(homes, return_inverse=True)
+        visits = self.quantizer.are_within(units, distinct, self.link_distance)
+        rows, ranks = np.nonzero(np.isin(probes, distinct))
+        visits[rows, np.searchsorted(distinct, probes[rows, ranks])] = True
+        return visits[:, columns]
 
     def search(self, tile: pa.Table) -> pa.Table:
         is_query, rows = tile["is_query"].to_numpy(), tile["row"].to_numpy()
@@ -198,16 +222,15 @@ class _Index:
         homes = whole(tile["probes"]).take(queries).flatten().to_numpy()
 
         distances = self.quantizer.squared_distances(tile["list"][0].as_py(), codes, units[queries].astype(np.float32))
-        reach = math.sqrt(2 - 2 * self.threshold) + tile["error"].to_numpy()[indexed]
-        near_codes, near_queries = np.nonzero(distances <= np.square(reach)[:, None] + _SLACK)
+        reach = self.link_distance + tile["error"].to_numpy()[indexed]
+        # Two vectors that probe each other's lists meet twice, and count once.
+        meet_twice = self._visits(units[indexed].astype(np.float32), probes, homes)
+        counted = (rows[indexed, None] < rows[queries]) | ~meet_twice
+        near_codes, near_queries = np.nonzero(counted & (distances <= np.square(reach)[:, None] + _SLACK))
 
         pairs, step = [], _VALUES_AT_ONCE // self.width + 1
         for start in range(0, len(near_codes), step):
-            code, query = near_codes[start : start + step], near_queries[start : start + step]
-            one, other = indexed[code], queries[query]
-            # Two vectors that probe each other's lists meet twice, and count once.
-            counted = (rows[one] < rows[other]) | ~(probes[code] == homes[query, None]).any(axis=1)
-            one, other = one[counted], other[counted]
+            one, other = indexed[near_codes[start : start + step]], queries[near_queries[start : start + step]]
             similar = np.einsum("ij,ij->i", units[one], units[other]) >= self.threshold
             pairs.append((one[similar], other[similar]))
         return links.summarize(tile, pairs)

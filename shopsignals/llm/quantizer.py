@@ -13,6 +13,7 @@ _ITERATIONS = 8
 _POINTS_PER_CENTRE = 64
 _DISTANCES_AT_ONCE = 1 << 20
 _TRIAL_PAIRS = 2048
+_GRID = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -55,6 +56,30 @@ class Quantizer:
             found.append(np.take_along_axis(cells, ranks, axis=1) * len(self.shifts) + divisions)
         return np.concatenate(found, dtype=np.int32)
 
+    def lists_within(self, units: np.ndarray, distance: float) -> tuple[np.ndarray, np.ndarray]:
+        """Every pair of a vector's position and a list whose centre is within ``distance`` of it, by position."""
+        centroids, shifts = _on_grid(self.centroids), _on_grid(self.shifts)
+        interplay = 2 * centroids @ shifts.T
+        least_interplay, done = interplay.min(axis=1), 0
+        positions, found = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for part in _parts(_on_grid(units), len(centroids) + len(shifts)):
+            by_cell = _remoteness(part, centroids) + np.square(part).sum(axis=1, keepdims=True)
+            by_shift = _remoteness(part, shifts)
+            possible = np.argwhere(by_cell + least_interplay + by_shift.min(axis=1, keepdims=True) <= distance**2)
+            for rows, cells in (pairs.T for pairs in _parts(possible, len(shifts))):
+                by_list = by_cell[rows, cells, None] + interplay[cells] + by_shift[rows]
+                close, divisions = np.nonzero(by_list <= distance**2)
+                positions.append(done + rows[close])
+                found.append(cells[close] * len(shifts) + divisions)
+            done += len(part)
+        return np.concatenate(positions), np.concatenate(found, dtype=np.int32)
+
+    def are_within(self, units: np.ndarray, lists: np.ndarray, distance: float) -> np.ndarray:
+        """Whether ``lists_within`` pairs each vector (rows) with each of the ``lists`` (columns)."""
+        cells, divisions = np.divmod(lists, len(self.shifts))
+        units, centres = _on_grid(units), _on_grid(self.centroids[cells]) + _on_grid(self.shifts[divisions])
+        return _remoteness(units, centres) + np.square(units).sum(axis=1, keepdims=True) <= distance**2
+
     def encode(self, units: np.ndarray, own_lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A byte per vector and subspace, and how far each vector is from the point that its code stands for."""
         parts = _subspaces(units - self.centres(own_lists))
@@ -102,6 +127,11 @@ def _parts(points: np.ndarray, distances_each: int) -> list[np.ndarray]:
     return [points[start : start + step] for start in range(0, len(points), step)]
 
 
+def _on_grid(points: np.ndarray) -> np.ndarray:
+    """Rounded so that sums of products are exact, and all tasks agree on a distance in whatever order they add."""
+    return np.rint(points.astype(np.float64) * _GRID) / _GRID
+
+
 def _lowest(values: np.ndarray, count: int) -> np.ndarray:
     """The columns of each row's ``count`` lowest values, or of all if there are fewer, the lowest first."""
     columns = np.argpartition(values, min(count, values.shape[1]) - 1)[:, :count]

@@ -95,6 +95,32 @@ def test_a_crowded_list_is_sliced_without_losing_or_repeating_links(spark):
     assert unordered(linked.collect()) == unordered(zip(ids, counts, labels, np.equal(ids, labels).tolist()))
 
 
+@pytest.mark.parametrize(
+    "size, cosines, options",
+    [(30_000, (0.96, 0.999), {}), (6_000, (0.92, 0.96), {}), (6_000, (0.96, 0.999), {"list_rows": 10})],
+    ids=["all linked", "partly linked", "divided cells"],
+)
+def test_a_large_family_of_distinct_near_copies_keeps_its_links(spark, size, cosines, options):
+    random = np.random.default_rng(10)
+    others = normalized(random.normal(size=(size - size // 3, 32)))
+    family = at_cosine(random, np.tile(others[0], (size // 3, 1)), random.uniform(*cosines, size // 3))
+    vectors = np.vstack([others, family])
+    linked = link_embeddings(embeddings(spark, enumerate(vectors.tolist())), **options)
+    found = linked.toArrow().sort_by("vec_id")["n_links"].to_numpy()
+    expected = np.concatenate([(part @ vectors.T >= 0.9).sum(axis=1) - 1 for part in np.array_split(vectors, 300)])
+    assert (found <= expected).all()
+    assert found.sum() / expected.sum() >= 0.99
+
+
+@pytest.mark.parametrize("divisions", [1, 5])
+def test_all_lists_within_a_distance_are_found(divisions):
+    random = np.random.default_rng(11)
+    units = normalized(random.normal(size=(30_000, 4))).astype(np.float32)
+    quantizer = Quantizer.fit(units, 40, random, divisions)
+    within = quantizer.are_within(units, np.arange(40 * divisions), 0.45)
+    assert within.any() and np.array_equal(quantizer.lists_within(units, 0.45), np.nonzero(within))
+
+
 def test_odd_vectors(spark):
     alone = [*enumerate([*UNUSABLE, [], [0.0, -0.0], [0.0, -0.0]], 10), (None, [1.0, 0.0]), (5, [-1.0, 0.0])]
     alike = [(2, [1.0]), (2, [1.0]), (3, [1e300, 1e299]), (1, [1e-300, 0.0])]
