@@ -36,7 +36,7 @@ class Rule(NamedTuple):
 MASK = "[SECRET]"
 
 _KEY_NAMES = "passw(?:or)?d|passphrase|pwd|secret|token|credential|(?:api|access|private|auth|signing)[_-]?key"
-_ASSIGNED = rf"""(?i:{_KEY_NAMES})[\w-]{{0,20}}["']?[ \t]{{0,4}}(?:=>|:=|[:=])"""
+_ASSIGNED = rf"""(?i:{_KEY_NAMES})[\w-]{{0,20}}["']?[ \t]*(?:=>|:=|[:=])"""
 # The prefixes with which well-known services begin their keys.
 _SERVICES = r"gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|AIza|npm_|hf_|pypi-"
 
@@ -53,7 +53,7 @@ RULES = (
     Rule("web_token", r"eyJ[\w-]{8}", r"(?<![\w-])(eyJ[\w-]{8,}\.[\w-]{8,}\.[\w-]{8,})"),
     Rule("url_password", r"://[^\s/]*@", r"://[^\s:/@]{0,64}:([^\s/@]{6,256})@"),
     Rule("authorization", "(?i:bearer|basic) ", r"\b(?i:bearer|authorization: basic) ([\w.+/~-]{16,}=*)"),
-    Rule("assignment", _ASSIGNED, _ASSIGNED + r"""[ \t]{0,4}["']?([^\s"']{5,}[^\s"'.,;])"""),
+    Rule("assignment", _ASSIGNED, _ASSIGNED + r"""[ \t]*["']?([^\s"']{5,}[^\s"'.,;])"""),
     Rule("random_string", r"\d[\w+/-]{9}|[\w+/-]{9}\d", r"(?<![\w+/-])(?=[\w+/-]*\d)([\w+/-]{20,}={0,2})"),
 )
 
@@ -77,6 +77,7 @@ _SETTINGS_PATH = re.compile(r"\.env|config|setting|secret|credential|deploy|\.ya
 _CANDIDATES = "array<struct<kind: string, start: long, end: long, value: string, before: string, after: string>>"
 _SCAN = "struct<findings: array<struct<kind: string, start: long, end: long, score: double>>, masked: string>"
 _CONTEXT = 48
+_BLANKS = re.compile(r"[ \t]+")
 
 
 class Candidate(NamedTuple):
@@ -195,14 +196,21 @@ def _hinted(texts: pa.Array) -> Iterator[tuple[int, str]]:
 def _candidates(text: str) -> list[Candidate]:
     taken, found = bytearray(len(text)), []
     for rule in RULES:
-        for start, end in (match.span(1) for match in re.finditer(rule.pattern, text, re.ASCII)):
+        for match in re.finditer(rule.pattern, text, re.ASCII):
+            start, end = match.span(1)
             if not any(taken[start:end]):
                 taken[start:end] = b"\1" * (end - start)
-                around = text[max(start - _CONTEXT, 0) : start], text[end : end + _CONTEXT]
+                around = _before(match), text[end : end + _CONTEXT]
                 found.append(Candidate(rule.kind, start, end, text[start:end], *around))
     return sorted(found, key=lambda candidate: candidate.start)
 
 
+def _before(match: re.Match) -> str:
+    """The context before a candidate. Blanks that align an assignment count as one, so its name stays in view."""
+    text, start = match.string, match.start()
+    return (text[max(start - _CONTEXT, 0) : start] + _BLANKS.sub(" ", text[start : match.start(1)]))[-_CONTEXT:]
+
+
 def _features(candidate: Candidate, path: str, dictionary: re.Pattern) -> list[float]:
     value, length = candidate.value, len(candidate.value)
     classes = [0 if c.islower() else 1 if c.isupper() else 2 if c.isdigit() else 3 for c in value]
