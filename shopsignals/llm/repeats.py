@@ -10,6 +10,7 @@ minimizer), so equal windows have equal seeds and neighbouring windows mostly sh
 
 A seed too frequent for one shard is *crowded*. Its passages are searched in slices of their own block,
 and the first occurrences in each slice are then compared window by window, by an aggregation.
+A group needs more than first occurrences, so there all crowded windows are compared, and chained up again.
 Hashes only route text; bytes decide every match.
 """
 
@@ -22,7 +23,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopsignals.llm import arrays
@@ -79,17 +80,19 @@ def maximal_repeats(
 
     Returns ``repeat_id`` (the MD5 of the repeated bytes, which names the group), ``length``, ``doc_id`` and
     ``start``. A repeat is maximal within its shard: one that has too many bytes for a shard, or whose
-    parts first occur in different places, is reported as overlapping pieces. Odd rows are treated as in
-    ``remove_repeats``.
+    parts first occur in different places, is reported as overlapping pieces. One too frequent for a shard is cut
+    where a part of it has further occurrences. Every group lists all occurrences of its bytes in the corpus.
+    Odd rows are treated as in ``remove_repeats``.
     """
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _all_occurrences(pa.Table.from_batches(batches), min_length)
 
-    _, passages = _shard(docs, min_length, id_column, text_column, block_bytes)
-    in_shards = _shards(passages).applyInArrow(occurrences, _OCCURRENCES)
-    windows = _repeated_windows(passages).select(F.md5("text"), F.lit(min_length), "doc_id", "start")
-    return in_shards.union(windows).distinct().withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID)))
+    blocks, passages = _shard(docs, min_length, id_column, text_column, block_bytes)
+    in_shards = _shards(passages.where(F.col("shard") > 0)).applyInArrow(occurrences, _OCCURRENCES)
+    spans = _chained(_all_windows(passages.where(F.col("shard") < 0), min_length), min_length)
+    crowded = blocks.apply_with(spans.withColumn("block", block_of(F.col("row"))), _named, _OCCURRENCES)
+    return in_shards.union(crowded).distinct().withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID)))
 
 
 def _shard(docs: DataFrame, min_length: int, id_column: str, text_column: str, size: int) -> tuple[Blocks, DataFrame]:
@@ -113,6 +116,49 @@ def _repeated_windows(passages: DataFrame) -> DataFrame:
     return lookup_join(windows, holders.where(F.col("first_id") < F.col("last_id")), ["text"], "inner")
 
 
+def _all_windows(passages: DataFrame, length: int) -> DataFrame:
+    """Every window of the crowded ``passages``, with the byte ``before`` and ``after``, or -1 where they end."""
+    in_document, start, text = Window.partitionBy("row").orderBy("start"), F.col("start"), F.col("text")
+    count, nothing = F.length(text) - length + 1, F.lit(-1)
+    # A passage that crosses the border of a slice goes on in the next row.
+    edges = {
+        "before": F.when(F.lag(start + count).over(in_document) == start, F.lag(_byte(count - 1)).over(in_document)),
+        "after": F.when(
+            F.lead(start).over(in_document) == start + count, F.lead(_byte(F.lit(length - 1))).over(in_document)
+        ),
+    }
+    at = F.col("at")
+    return passages.withColumns(edges).withColumn("at", F.explode(F.sequence(F.lit(0), count - 1))).select(
+        "row",
+        "doc_id",
+        (start + at).alias("start"),
+        F.substring(text, at + 1, length).alias("text"),
+        F.when(at > 0, _byte(at - 1)).otherwise(F.coalesce("before", nothing)).alias("before"),
+        F.when(at < count - 1, _byte(at + length)).otherwise(F.coalesce("after", nothing)).alias("after"),
+    )
+
+
+def _byte(at: Column) -> Column:
+    return F.conv(F.hex(F.substring("text", at + 1, 1)), 16, 10).cast("int")
+
+
+def _chained(windows: DataFrame, length: int) -> DataFrame:
+    """The ``_SPANS`` of the longest runs of shared ``windows`` that only ever occur together."""
+
+    def varies(side: str) -> Column:
+        return (F.min(side) < F.max(side)) | (F.min(side) < 0)
+
+    is_shared = F.min("doc_id") < F.max("doc_id")
+    facts = windows.groupBy("text").agg(
+        is_shared.alias("is_shared"), varies("before").alias("opens"), varies("after").alias("closes")
+    )
+    shared = lookup_join(windows, facts.where("is_shared"), ["text"], "inner")
+    in_document, start = Window.partitionBy("row").orderBy("start"), F.col("start")
+    marked = shared.withColumn("begins", F.col("opens") | F.lag("closes", default=True).over(in_document))
+    runs = marked.withColumn("first", F.max(F.when(F.col("begins"), start)).over(in_document))
+    return runs.groupBy("row", "first").agg(F.max(start) + length).toDF("row", "start", "end")
+
+
 class _Stretches(NamedTuple):
     """A block's runs of windows with one seed, as positions in its text laid end to end."""
 
@@ -274,6 +320,17 @@ def _all_occurrences(shard: pa.Table, min_length: int) -> Iterator[pa.RecordBatc
         yield pa.record_batch(columns, names=["repeat_id", "length", "doc_id", "start"])
 
 
+def _named(block: pa.Table, spans: pa.Table) -> pa.Table:
+    """A block's ``_SPANS`` as ``_OCCURRENCES``."""
+    data, offsets = unpack(block["text"])
+    rows, starts, ends = (spans[name].to_numpy() for name in ("row", "start", "end"))
+    documents = place_in_block(rows)
+    places = zip(offsets[documents] + starts, offsets[documents] + ends)
+    names = pa.array((hashlib.md5(data[start:end]).hexdigest() for start, end in places), pa.string())
+    columns = [names, ends - starts, block["doc_id"].take(documents), starts]
+    return pa.table(columns, names=["repeat_id", "length", "doc_id", "start"])
+
+
 def _merge_spans(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     """Each owner's spans in order, those that overlap or touch made one."""
     opens, closes = np.sort(owners << 32 | starts), np.sort(owners << 32 | ends)

@@ -3,7 +3,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -74,6 +74,30 @@ def test_a_group_has_all_occurrences_of_the_whole_passage(spark):
     )
 
 
+def test_the_groups_of_a_crowded_passage_have_all_its_occurrences(spark):
+    draw = random.Random(5)
+    passage = " ".join(words(draw, 25))
+    texts = [passage.join(" ".join(words(draw, draw.randint(0, 150))) for _ in range(2)) for _ in range(80)]
+    rows = [*enumerate([*texts, "z" * 2_000, "z" * 60]), (None, passage + passage)]
+    encoded = {doc_id: text.encode() for doc_id, text in rows}
+    groups = defaultdict(list)
+    for name, length, doc_id, start in maximal_repeats(documents(spark, rows), block_bytes=8_000).collect():
+        groups[name, encoded[doc_id][start : start + length]].append((doc_id, start))
+
+    assert passage.encode() in {string for _, string in groups}
+    for (name, string), places in groups.items():
+        pattern = re.compile(b"(?=%s)" % re.escape(string))
+        expected = [(doc_id, match.start()) for doc_id, text in encoded.items() for match in pattern.finditer(text)]
+        assert name == hashlib.md5(string).hexdigest() and unordered(places) == unordered(expected)
+
+    def windows(text: bytes) -> set[bytes]:
+        return {text[at : at + 50] for at in range(len(text) - 49)}
+
+    holders = Counter(window for text in encoded.values() for window in windows(text))
+    shared = {window for window, count in holders.items() if count > 1}
+    assert {window for _, string in groups for window in windows(string)} == shared
+
+
 @settings(max_examples=150, deadline=None, database=None, derandomize=True)
 @given(
     st.lists(
