@@ -10,13 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopsignals.functions.filters import present
 from shopsignals.functions.times import Duration, plus
+from shopsignals.operators import patterns
 from shopsignals.operators.joins import lookup_join
 from shopsignals.plans.orders import analysis
 from shopsignals.plans.orders.analysis import TIMEOUTS_SCHEMA, WITHIN, creates_and_pays, is_create, is_pay
 from shopsignals.sources.feeds import ORDERS
 from shopsignals.streaming.clock import IN_ORDER, due, require_arrival_order, watermarked
 from shopsignals.streaming.output import StreamOutput
-from shopsignals.streaming.patterns import SPREAD, followed_by, handshakes
+from shopsignals.streaming.patterns import SPREAD, followed_by, handshake_events, handshakes
 from shopsignals.streaming.replay import replay_logs
 from shopsignals.streaming.state import Step, publish_in_event_time, with_event_ts
 
@@ -96,13 +97,14 @@ def _follow_orders(
     require_arrival_order(orders)
     events = creates_and_pays(watermarked(orders, delay))
 
-    def publish(step: Step, decided: DataFrame) -> None:
-        closed = F.when(F.col("closed"), F.timestamp_micros("closed_time"))
-        outcomes = analysis.as_outcomes(with_event_ts(decided).withColumn("closed_ts", closed), within)
+    def publish(step: Step, released: DataFrame) -> None:
+        exchanges = patterns.handshakes(handshake_events(released), ["order_id"], F.col("is_reply"), within)
+        is_waiting = F.col("closed_ts").isNull() & ~F.col("is_reply") & (plus("event_ts", within) >= step.watermark)
+        outcomes = analysis.as_outcomes(exchanges.where(~is_waiting), within)
         output.append(present_as(outcomes), table, step.batch_id, route_by)
 
-    exchanges = handshakes(events, ["order_id"], is_pay(), within, output.shards(orders.sparkSession, table))
-    return publish_in_event_time(events, output, table, publish, exchanges)
+    state = handshakes(events, "order_id", is_pay(), within, output.shards(orders.sparkSession, table))
+    return publish_in_event_time(events, output, table, publish, state)
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:

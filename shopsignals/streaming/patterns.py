@@ -2,7 +2,8 @@
 
 Neighbours, bursts and queues look back only for seconds. Their events are dealt to shards by ``seq``, released
 again (marked ``seen``) while they are that recent, and judged by the batch operators, so hot keys stay split.
-What was left open is worked out beside them, from one summary per key and instant.
+What was left open is worked out beside them, from one summary per key and instant. Handshakes are dealt and
+judged alike, but need nothing from the past except each key's waiting request.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from shopsignals.streaming.state import combine, epoch_time, in_event_time, load
 
 # Over how many tasks the rows of one key are spread, at the price of as many copies of their partners.
 SPREAD = 3
+# Events are summarised in ranges of so many bits of seq, which are dealt to shards whatever their keys.
+_RANGE_BITS = 20
 
 
 def followed_by(
@@ -53,29 +56,55 @@ def _follow(rows: pd.DataFrame, watermark: int, keys: list[str], within: int) ->
     return rows.assign(in_time=in_time, next_time=next_time)[~is_then & is_decided], rows[~is_then & ~is_decided]
 
 
-def handshakes(events: DataFrame, keys: Sequence[str], is_reply: Column, wait: Duration, shards: Shards) -> DataFrame:
-    """Each event that opens an exchange, once that is decided: whether it was ``closed``, and the ``closed_time``.
+def handshakes(events: DataFrame, key: str, is_reply: Column, wait: Duration, shards: Shards) -> DataFrame:
+    """The state behind exchanges; ``handshake_events`` turns a batch of it into events to judge.
 
-    Within an instant the outcome depends on the order of all of a key's events, so these meet in one task.
+    Within an instant the outcome depends on the order of a key's events, so a summary covers consecutive ones:
+    those of one batch and range of ``seq``, which rises from batch to batch.
     """
-    rows = events.select(*keys, epoch_time(), "seq", is_reply.alias("is_reply"))
-    rule = partial(_shake_hands, keys=list(keys), wait=micros(wait))
-    return in_event_time(rows, shards(*keys), rule, micros(wait), "closed boolean, closed_time bigint")
+    rows = events.select(key, epoch_time(), "seq", is_reply.alias("is_reply"))
+    ranges = rows.withColumn("shard", shards(F.shiftright("seq", _RANGE_BITS))).groupBy("shard")
+    instants = ranges.applyInPandas(lambda part: _decisive(part.drop(columns="shard"), key), rows.schema.toNullable())
+    keep = partial(_open_requests, keys=[key], wait=micros(wait))
+    return _with_open(rows, instants, key, keep, 0, shards, patience=micros(wait))
 
 
-def _shake_hands(rows: pd.DataFrame, watermark: int, keys: list[str], wait: int) -> tuple[pd.DataFrame, pd.DataFrame]:
+def handshake_events(released: DataFrame) -> DataFrame:
+    """The newly released events, and the requests that were still waiting, each of which is its own summary."""
+    return with_event_ts(released.drop("seen", "is_summary"))
+
+
+def _decisive(rows: pd.DataFrame, key: str) -> pd.DataFrame:
+    """At most five events per key, instant and range that leave the same waiting as all, whatever waited before.
+
+    Of the last run of one kind, only the first two can open an exchange. Before it, two events of one kind
+    leave that kind waiting, and the alternating ones after them cancel out in pairs.
+    """
+    rows = rows.sort_values([key, "time", "seq"])
+    kinds, positions = rows["is_reply"].to_numpy(), np.arange(len(rows))
+    ranges = rows["seq"].to_numpy() >> _RANGE_BITS
+    is_first = ~rows.duplicated([key, "time"]).to_numpy() | (ranges != np.roll(ranges, 1))
+    is_second = ~is_first & (kinds == np.roll(kinds, 1))
+    firsts, lasts = positions[is_first], positions[np.roll(is_first, -1)]
+    runs = np.maximum.accumulate(positions * ~is_second)[lasts]
+    before = np.maximum(runs - 1, firsts)
+    leads = np.maximum.accumulate(positions * (is_first | is_second))[before]
+    unpaired = before[kinds[before] != kinds[leads]]
+    kept = leads - is_second[leads], leads, unpaired, runs, np.minimum(runs + 1, lasts)
+    return rows.iloc[np.unique(np.concatenate(kept))]
+
+
+def _open_requests(rows: pd.DataFrame, watermark: int, keys: list[str], wait: int) -> pd.DataFrame:
     rows, key_ends = _in_order(rows, keys)
     time, is_reply = rows["time"].to_numpy(), rows["is_reply"].to_numpy()
     limit = np.where(is_reply, time, time + wait)
     answer = np.where(is_reply, _next_where(~is_reply), _next_where(is_reply))
-    closed_time = time.take(answer, mode="clip")
-    closed = (answer < key_ends) & (closed_time <= limit)
+    closed = (answer < key_ends) & (time.take(answer, mode="clip") <= limit)
 
     # If a row opens an exchange, the next one opens after its answer, or else with the first row beyond its limit.
     ranks = np.unique(np.concatenate([time, limit]), return_inverse=True)[1].reshape(2, -1)
     opens = _on_path(np.where(closed, answer + 1, np.searchsorted(*(key_ends << 32 | ranks), side="right")))
-    is_decided = closed | (limit < watermark)
-    return rows.assign(closed=closed, closed_time=closed_time)[opens & is_decided], rows[opens & ~is_decided]
+    return rows[opens & ~closed & (limit >= watermark)]
 
 
 def with_recent(events: DataFrame, lookback: Duration, shards: Shards) -> DataFrame:
@@ -88,7 +117,7 @@ def _repeat(rows: pd.DataFrame, watermark: int, lookback: int) -> tuple[pd.DataF
 
 
 def _with_open(
-    rows: DataFrame, summaries: DataFrame, key: str, keep: Callable, lookback: int, shards: Shards
+    rows: DataFrame, summaries: DataFrame, key: str, keep: Callable, lookback: int, shards: Shards, patience: int = 0
 ) -> DataFrame:
     """As ``with_recent``, and marked ``is_summary``, the summaries that ``keep`` left open at the release before."""
 
@@ -99,7 +128,7 @@ def _with_open(
 
     marked = rows.withColumn("is_summary", F.lit(False))
     both = marked.unionByName(summaries.withColumn("is_summary", F.lit(True)), allowMissingColumns=True)
-    return in_event_time(both, F.when(F.col("is_summary"), shards(key)).otherwise(shards("seq")), rule)
+    return in_event_time(both, F.when(F.col("is_summary"), shards(key)).otherwise(shards("seq")), rule, patience)
 
 
 def bursts(events: DataFrame, key: str, member: Column, within: Duration, shards: Shards) -> DataFrame:

@@ -5,6 +5,7 @@ from functools import partial
 from itertools import count
 from pathlib import Path
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -58,12 +59,16 @@ class LiveJob:
 
     def held(self, column: str) -> set:
         """The values of a column among the rows that the job's stateful functions keep in Spark's state store."""
-        values = set()
+        return {value for shard in self.shards() for value in shard[column]}
+
+    def shards(self) -> list[pd.DataFrame]:
+        """The rows that each shard of the job's stateful functions keeps."""
+        shards = []
         for operator in Path(self.output.folder).glob("_checkpoints/*/state/*"):
             reader = self.spark.read.format("statestore").option("operatorId", operator.name)
             for (stored,) in reader.load(str(operator.parents[1])).select("value.groupState.rows").collect():
-                values.update(pa.ipc.deserialize_pandas(stored)[column])
-        return values
+                shards.append(pa.ipc.deserialize_pandas(stored))
+        return shards
 
 
 @pytest.fixture

@@ -6,6 +6,7 @@ from dataclasses import replace
 from datetime import date
 from itertools import product
 
+import pandas as pd
 import pytest
 
 from shopsignals.sources.feeds import AD_CLICKS, BEHAVIOR, LOGINS, ORDERS, RECEIPTS
@@ -14,7 +15,7 @@ from shopsignals.streaming import logins, orders, payments
 from shopsignals.streaming.ads import start_ad_click_blacklist
 from shopsignals.streaming.late_events import split_late_events
 from shopsignals.streaming.output import StreamOutput
-from shopsignals.streaming.patterns import SPREAD
+from shopsignals.streaming.patterns import SPREAD, _decisive, _open_requests
 from shopsignals.streaming.replay import backfill, replay_logs
 from shopsignals.streaming.shoppers import start_abandoned_carts
 from tests.events import act, click, create, login, pay, receipt, rows, setting
@@ -145,6 +146,29 @@ def test_an_overdue_payment_gives_a_timeout_and_then_an_orphan(live):
     assert job.state_rows() == 0
 
 
+def test_a_flood_of_one_order_is_shared_by_all_shards(live):
+    job = live(orders.start_order_status, ORDERS)
+    job.deliver([create(0), pay(0)] * 1_000 + [create(0)] * 1_000)
+    assert max(map(len, job.shards())) < 1_000
+    job.deliver([create(5)])
+    job.deliver([pay(10), (2, "modify", "", 20)])
+    expected = [(seq, "paid", 0) for seq in range(1, 2_000, 2)] + [(2_001, "paid", 10)]
+    assert sorted(job.table("order_outcomes", "open_seq", "status", "pay_ts")) == expected
+    assert job.state_rows() == 0
+
+
+def test_the_summary_of_an_instant_leaves_the_same_request_waiting():
+    sequences = [kinds for length in range(1, 11) for kinds in product([False, True], repeat=length)]
+    events = pd.DataFrame(
+        [(key, 0, seq, kind) for key, kinds in enumerate(sequences) for seq, kind in enumerate(kinds)],
+        columns=["key", "time", "seq", "is_reply"],
+    )
+    for cut in range(10):
+        parts = [_decisive(part, "key") for _, part in events.groupby(events["seq"] < cut)]
+        assert all(part["key"].value_counts().max() <= 5 for part in parts)
+        assert _open_requests(pd.concat(parts), 1, ["key"], 9).equals(_open_requests(events, 1, ["key"], 9))
+
+
 def test_notices_are_stored_once_and_printed_under_their_labels(live, capsys):
     job = live(orders.start_order_notices, ORDERS)
     job.output = replace(job.output, echo=True)
