@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopsignals.functions.filters import present
 from shopsignals.functions.times import Duration
 from shopsignals.operators.ranking import top_n
-from shopsignals.operators.windows import SlidingWindow
-from shopsignals.plans.behavior import is_view, views
+from shopsignals.operators.windows import SlidingWindow, expand_steps
+from shopsignals.plans.behavior import views
 from shopsignals.plans.items.analysis import PLACES, SIZE, SLIDE
 from shopsignals.sources.feeds import BEHAVIOR
-from shopsignals.streaming import missed
-from shopsignals.streaming.clock import IN_ORDER, due_time, in_each_window, watermarked
+from shopsignals.streaming.clock import IN_ORDER, watermarked
+from shopsignals.streaming.contenders import contending_steps
 from shopsignals.streaming.output import StreamOutput
 from shopsignals.streaming.replay import replay_logs
 
@@ -31,23 +30,27 @@ def start_hot_items(
 ) -> list[StreamingQuery]:
     """Append each sliding window's most viewed items to ``hot_items`` when the window closes.
 
-    The state is one count per open window and item. A late view is left out of the windows that have
-    closed and still counts in the others.
+    The state is one count per item and slide in which it was viewed, until the last window over that slide
+    closes. A late view is left out of the windows that have closed and still counts in the others.
     """
     timed, window = watermarked(behavior, delay), SlidingWindow.of(size, slide)
-    closed = (
-        in_each_window(views(timed, "item_id"), window)
-        .groupBy("due", "item_id")
-        .agg(F.count("*").alias("cnt"))
-        .select(due_time().alias("window_end"), "item_id", "cnt")
-    )
-
-    def rank(batch_id: int, counts: DataFrame) -> None:
+    viewed, shards = views(timed, "item_id"), output.shards(behavior.sparkSession, "hot_items")
+    closed = contending_steps(timed, viewed, "item_id", window, n, shards)
+
+    def rank(batch_id: int, steps: DataFrame) -> None:
+        best = top_n(steps.where(F.col("cnt") > 0), ["first", "last"], "cnt", "item_id", n)
+        counts = expand_steps(best, ["item_id", "cnt"], window)
         rankings = top_n(counts, ["window_end"], "cnt", "item_id", n).select("window_end", "rank", "item_id", "cnt")
         output.append(rankings, "hot_items", batch_id)
 
-    closes = F.when(is_view() & present("item_id"), window.end(window.first("event_ts")))
-    return missed.for_each_batch(closed, output, "hot_items", rank, missed.Missed("hot_items_late", timed, closes))
+    def keep_late(batch_id: int, steps: DataFrame, arrived: DataFrame) -> None:
+        if notice := steps.where(F.col("cnt") == 0).first():
+            output.append(arrived.where(window.first("event_ts") < notice["first"]), "hot_items_late", batch_id)
+        rank(batch_id, steps)
+
+    if output.keep_late:
+        return output.for_each_batch_of([closed, viewed], "hot_items", keep_late)
+    return output.for_each_batch_of([closed], "hot_items", rank)
 
 
 def stream_hot_items(spark: SparkSession, data_dir: str) -> DataFrame:

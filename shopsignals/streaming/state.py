@@ -71,6 +71,15 @@ def store(state: GroupState, rows: pd.DataFrame, time: int = 0) -> None:
     state.update((pa.ipc.serialize_pandas(rows, nthreads=1, preserve_index=False).to_pybytes(), int(time)))
 
 
+def store_compressed(state: GroupState, rows: pd.DataFrame, time: int = 0) -> None:
+    """As ``store``, for large shards: Spark sends a shard's state to Python again with each chunk of its arrivals."""
+    table, sink = pa.Table.from_pandas(rows, nthreads=1, preserve_index=False), pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
+        writer.write_table(table)
+    state.update((sink.getvalue().to_pybytes(), int(time)))
+
+
 def watermark_of(state: GroupState) -> int:
     return state.getCurrentWatermarkMs() * 1_000 - CLOCK_SHIFT
 

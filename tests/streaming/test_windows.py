@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
 from dataclasses import replace
 
 from shopsignals.sources.feeds import ACCESS, AD_CLICKS, BEHAVIOR, MARKETING
 from shopsignals.streaming.ads import start_ad_clicks_by_province
-from shopsignals.streaming.items import start_hot_items
+from shopsignals.streaming.items import RANKING_SCHEMA, start_hot_items
 from shopsignals.streaming.marketing import start_channel_counts
+from shopsignals.streaming.output import StreamOutput
 from shopsignals.streaming.pages import (
     REPORTS_SCHEMA,
     start_hot_pages,
     start_hot_pages_live_reports,
     stream_hot_pages_live_reports,
 )
-from shopsignals.streaming.replay import replay_logs
+from shopsignals.streaming.replay import backfill, replay_logs
 from shopsignals.streaming.traffic import start_page_views, start_unique_visitors, start_visitor_bitmap_upsert
-from tests.events import act, click, ordered, request, rows, view
+from tests.events import act, click, events, ordered, request, rows, view
 from tests.sql import assert_matches, statement
 
 SHORT = {"size": "15 seconds", "slide": "5 seconds"}
@@ -93,6 +96,35 @@ def test_hot_items_are_published_once_and_old_views_forgotten(live):
     job.deliver([view(12, item=7), view(36, item=9)])
     assert job.table("hot_items", "window_end", "item_id", "cnt") == [(5, 7, 1), (10, 8, 2), (15, 8, 2), (20, 8, 1)]
     assert job.state_rows() == 4
+    assert [span for shard in job.shards() for span in zip(shard["name"], shard["cnt"])] == [(9, 1), (9, 1)]
+
+
+def test_views_are_held_once_however_many_windows_they_are_in(live):
+    job = live(start_hot_items, BEHAVIOR)
+    job.deliver([view(second, item=item) for item in range(200) for second in (1, 2)])
+    assert job.state_rows() == job.output.shards(job.spark, "hot_items").count
+    assert sum(map(len, job.shards())) == 200 and job.held("cnt") == {2}
+
+
+def test_late_views_of_new_items_reopen_no_window(live):
+    job = live(start_hot_items, BEHAVIOR, n=1, **SHORT)
+    job.deliver([act("buy", 11)])
+    job.deliver([*(view(1, item=item) for item in range(20)), act("buy", 60)])
+    assert job.table("hot_items", "window_end", "item_id", "cnt") == [(15, 0, 1)]
+    assert job.held("name") == set()
+
+
+def test_hot_items_with_ties_and_large_ids_equal_a_plain_count(spark, tmp_path, output):
+    draw, log, folder = random.Random(1), str(tmp_path / "log"), StreamOutput(output)
+    seen = [(number // 30 + draw.randrange(20), 2**62 + draw.randrange(400)) for number in range(3_000)]
+    events(spark, BEHAVIOR, [view(time, item=item) for time, item in seen]).write.parquet(log)
+    backfill(spark, start_hot_items, {BEHAVIOR: log}, folder, loads=3, size="17 seconds", slide="5 seconds", n=2)
+    expected = []
+    for end in range(2, 140, 5):
+        counts = Counter(item for time, item in seen if end - 17 <= time < end)
+        best = sorted(counts, key=lambda item: (-counts[item], item))[:2]
+        expected += [(end, rank, item, counts[item]) for rank, item in enumerate(best, 1)]
+    assert rows(folder.read(spark, "hot_items", RANKING_SCHEMA)) == ordered(expected)
 
 
 def test_late_requests_revise_a_stored_ranking_until_its_lateness_has_passed(live):
