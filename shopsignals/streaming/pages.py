@@ -51,7 +51,10 @@ def start_hot_pages(
     counted, shards = page_requests(requests), output.shards(requests.sparkSession, "hot_pages")
 
     def publish(batch_id: int, batch: DataFrame, spans: DataFrame) -> None:
-        output.append(batch.join(spans.where("kind = 'late'"), "seq", "left_semi"), "late_requests", batch_id)
+        # If adaptive execution chose a broadcast, it would deal out the batch by runs of its partitions. Only the
+        # first few of those hold requests, so one task would get most of them.
+        late = spans.where("kind = 'late'").hint("merge")
+        output.append(batch.join(late, "seq", "left_semi"), "late_requests", batch_id)
         with cached(sliding_top_n(spans.where("kind != 'late'"), "url", window, n)) as rankings:
             if output.echo:
                 console.show(rankings.orderBy("window_end", "rank"), "hot_pages")

@@ -19,7 +19,7 @@ from shopsignals.streaming.pages import (
 )
 from shopsignals.streaming.replay import backfill, replay_logs
 from shopsignals.streaming.traffic import start_page_views, start_unique_visitors, start_visitor_bitmap_upsert
-from tests.events import act, click, events, ordered, request, rows, view
+from tests.events import act, click, events, ordered, request, rows, setting, view
 from tests.sql import assert_matches, statement
 
 SHORT = {"size": "15 seconds", "slide": "5 seconds"}
@@ -138,6 +138,20 @@ def test_late_requests_revise_a_stored_ranking_until_its_lateness_has_passed(liv
     assert job.held("name") == set()
 
 
+def test_the_search_for_late_requests_is_shared_between_tasks(spark, live):
+    job = live(start_hot_pages, ACCESS, size="5 seconds")
+    # As in a large batch, the late requests turn out to be few only after the shuffle.
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        setting(spark, "spark.sql.adaptive.autoBroadcastJoinThreshold", "10m"),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        job.deliver([request(1_000), *(request(second) for second in range(100))])
+    assert job.table("late_requests", "seq") == [(seq,) for seq in range(2, 102)]
+    by_task = spark.read.parquet(job.output.path("late_requests")).groupBy("_metadata.file_name").count()
+    assert max(count for _, count in rows(by_task)) < 70
+
+
 def test_with_a_long_delay_and_no_lateness_a_ranking_is_published_and_echoed_once(live, capsys):
     job = live(start_hot_pages, ACCESS, size="5 seconds", n=1, delay="1 minute", lateness="0 seconds")
     job.output = replace(job.output, echo=True)
