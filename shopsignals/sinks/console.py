@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,3 +20,20 @@ def show(rows: DataFrame, label: Column | str) -> None:
     for number, row in enumerate(rows.select(F.lit(label), *cells).toLocalIterator(prefetchPartitions=True)):
         for line in (row,) if number else (names, row):
             print("", *(cell.ljust(len(name)) for cell, name in zip(line, names)), "", sep="|")
+
+
+def print_texts(rows: DataFrame, text: Column) -> None:
+    """Print the non-null ``text`` of every row as it is, in the order of the rows.
+
+    Tasks compress their texts in runs. The runs are fetched one partition at a time and unpacked one by one,
+    so texts that resemble each other take little traffic and memory.
+    """
+    runs = rows.select(text).mapInArrow(_compressed, "run binary")
+    for (run,) in runs.toLocalIterator(prefetchPartitions=True):
+        print(zlib.decompress(run).decode(errors="replace"), end="")
+
+
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = batch.column(0).drop_null().cast(pa.large_binary()).to_pylist()
+        yield pa.record_batch({"run": [zlib.compress(b"".join(texts))]})

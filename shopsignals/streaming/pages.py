@@ -92,8 +92,7 @@ def start_hot_pages_live_reports(
             both = closed.unionByName(revised_rankings(rankings, revisions, "url", n), allowMissingColumns=True)
             labelled = both.withColumn("label", F.when(F.col("seq").isNull(), "closed").otherwise("revised"))
             with cached(analysis.hot_pages_report(labelled, "label", "seq")) as reports:
-                for report in reports.orderBy("window_end", "seq").toLocalIterator(prefetchPartitions=True):
-                    print(f"[{report.label}] {report.report}", end="")
+                console.print_texts(reports.orderBy("window_end", "seq"), F.format_string("[%s] %s", "label", "report"))
                 output.append(reports, "hot_page_reports", batch_id)
 
     followed = revisable_spans(requests, page_requests(requests), "url", window, delay, lateness, shards)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 import random
 from collections import Counter
 from dataclasses import replace
@@ -168,6 +169,25 @@ def test_reports_are_printed_on_closing_and_on_revision(live, capsys):
     assert capsys.readouterr().out == f"[closed] {report.format('/b')}[revised] {report.format('/a')}"
 
 
+def test_every_report_is_printed_in_order_from_a_fraction_of_its_bytes(spark, live, capsys, monkeypatch):
+    frame, fetched = type(spark.range(0)), []
+    fetch = frame.toLocalIterator
+
+    def recorded(self, **options):
+        for row in fetch(self, **options):
+            fetched.append(tuple(row))
+            yield row
+
+    monkeypatch.setattr(frame, "toLocalIterator", recorded)
+    job = live(start_hot_pages_live_reports, ACCESS, size="5 seconds", n=1)
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 300):
+        job.deliver([request(0, "/é%s"), request(6), *[request(1, "/é%s")] * 999])
+    report = "[{}] Window end: 2024-01-01 00:00:05.0\nNO1:url = /é%s\tviews = {}\n========================\n\n"
+    printed = capsys.readouterr().out
+    assert printed == "".join(report.format("revised" if views > 1 else "closed", views) for views in range(1, 1_001))
+    assert fetched and len(pickle.dumps(fetched)) < len(printed) / 10
+
+
 def test_reports_do_not_depend_on_batching_and_end_with_the_final_ranking(spark, odd_dir, capsys):
     reports = stream_hot_pages_live_reports(spark, odd_dir)
     assert capsys.readouterr().out.count("] Window end: ") == reports.count() > 100
